@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,6 +51,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(found: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
     """Equal as lists or as multisets. Doubles may differ by what the order of a sum can cause."""
     if not ordered:

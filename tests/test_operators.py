@@ -1,5 +1,6 @@
 """The operators against brute force, with hot keys split as they would be in a large table."""
 
+import operator
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
@@ -8,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.checks import assert_same_rows, rows_of, settings
-from wardtally.operators import asof, skew
+from tests.support.checks import assert_same_rows, plan_of, rows_of, settings
+from wardtally.operators import skew
+from wardtally.operators.asof import nearest_event
 from wardtally.operators.components import connected_components
 from wardtally.operators.near_match import one_edit_candidates
 from wardtally.operators.quantiles import exact_quantiles
@@ -29,15 +31,15 @@ def table(spark, names, rows):
 
 def one_third_hot(spark, rows=60_000):
     """A third of the rows share one key and one moment."""
-    return spark.range(rows).selectExpr(
+    return spark.range(rows, numPartitions=8).selectExpr(
         "string(id) AS id",
         "if(id % 3 = 0, 'hot', string(id % 5000)) AS key",
         "TIMESTAMP_NTZ '2021-03-14 02:30:00.5' + make_dt_interval(0, int(id % 3 * id)) AS moment",
     )
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_timeline_scans_match_a_loop(spark, seed):
+@pytest.mark.parametrize(("seed", "copies_of_one_row"), [(0, 0), (1, 0), (2, 700)])
+def test_timeline_scans_match_a_loop(spark, seed, copies_of_one_row):
     rng = random.Random(seed)
     rows = [
         (rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]), rng.randrange(6), n, rng.randrange(-5, 6))
@@ -50,7 +52,9 @@ def test_timeline_scans_match_a_loop(spark, seed):
         # Marks are rarer than slices, so they must be carried across slices that have none.
         if n % 97 == 0:
             marked[key] = n
-    timeline = Timeline.of(table(spark, "key time n value", rows), ["key"], ["time", "n"])
+    delivered = rows + rows[::3] + rows[:1] * copies_of_one_row
+    timeline = Timeline.of(table(spark, "key time n value", delivered), ["key"], ["time", "n"])
+    assert timeline.hot and timeline.hot.has_hot_copies == bool(copies_of_one_row)
     found = timeline.previous(mark=F.when(F.col("n") % 97 == 0, F.col("n"))).running_total(total=F.col("value"))
     assert_same_rows(rows_of(found.rows().select("n", "mark", "total")), expected)
 
@@ -72,17 +76,17 @@ def test_the_probe_keeps_a_bounded_number_of_cuts(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_join(spark, how):
+def test_a_skew_join_equals_the_plain_join(spark, how):
     facts = one_third_hot(spark, 3000).selectExpr("id", "if(int(id) % 4 = 1, NULL, key) AS key")
     dimension = table(spark, "key label", [("hot", "a"), ("7", "b"), ("unused", "c"), (None, "d")])
-    found = skew.salted_join(facts, dimension, ["key"], how)
+    found = skew.skew_join(facts, dimension, ["key"], how)
     assert_same_rows(rows_of(found), rows_of(facts.join(dimension, "key", how)))
 
 
-def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+def test_a_skew_join_leaves_a_hot_key_spread_over_the_tasks(spark):
     facts = one_third_hot(spark)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = skew.salted_join(facts, facts.select("key").distinct(), ["key"])
+        joined = skew.skew_join(facts, facts.select("key").distinct(), ["key"])
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         assert tasks.agg(F.max("count")).first()[0] < 60_000 / 5
 
@@ -92,22 +96,24 @@ def test_a_lookup_broadcasts_only_what_it_measured_to_be_small(spark, limit, bro
     facts = one_third_hot(spark, 3000)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         joined = skew.lookup(facts, facts.select("key"), ["key"])
-        assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == broadcast
+        assert ("SortMergeJoin" not in plan_of(joined)) == broadcast
         assert joined.count() == 3000
 
 
-@pytest.mark.parametrize(("forward", "strict"), list(product([True, False], repeat=2)))
-def test_as_of_matching_never_matches_a_visit_with_itself(spark, awkward, forward, strict):
+@pytest.mark.parametrize(
+    ("relation", "holds", "nearest"),
+    [("<", operator.lt, max), ("<=", operator.le, max), (">=", operator.ge, min), (">", operator.gt, min)],
+)
+def test_as_of_matching_never_matches_a_visit_with_itself(spark, awkward, relation, holds, nearest):
     visits = read_table(spark, awkward, ENCOUNTERS).select("id", "patient", "start", "stop")
     distinct = {row for row in rows_of(visits) if row[1] is not None}
     expected = []
     for visit, patient, start, stop in distinct:
         if stop is not None:
             others = [row[2] for row in distinct if row[1] == patient and row[0] != visit and row[2]]
-            eligible = [other for other in others if (not strict if other == stop else (other > stop) == forward)]
-            expected.append((visit, patient, start, stop, (min if forward else max)(eligible, default=None)))
-    nearest = asof.next_event if forward else asof.last_event
-    assert_same_rows(rows_of(nearest(visits, F.col("stop"), F.col("start"), "found", strict)), expected)
+            found = nearest((other for other in others if holds(other, stop)), default=None)
+            expected.append((visit, patient, start, stop, found))
+    assert_same_rows(rows_of(nearest_event(visits, "found", F.col("start"), relation, F.col("stop"))), expected)
 
 
 def test_exact_quantiles_match_sorting(spark):

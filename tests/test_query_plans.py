@@ -4,15 +4,11 @@ import re
 
 import pytest
 
+from tests.support.checks import plan_of
 from wardtally import reports
 from wardtally.catalog import REPORTS
 
 
-def plan_of(result):
-    execution = result._jdf.queryExecution()
-    return result.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(execution, "formatted")
-
-
 def scans_of_visits(plan):
     """The columns and pushed filters of every scan of the visits."""
     scans = re.findall(r"encounters\.parquet\]\n(?:PushedFilters: (.*)\n)?ReadSchema: struct<(.*)>", plan)

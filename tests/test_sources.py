@@ -114,6 +114,21 @@ def test_a_stopped_write_changes_nothing(table):
     assert table.read().count() == 3 and table.notes() == {"load": "first"}
 
 
+def test_appends_do_not_pile_up_folders(table, monkeypatch):
+    monkeypatch.setattr("wardtally.sources.stored_table._MAX_FOLDERS_PER_PART", 3)
+    for n in range(7):
+        table.append(rows(table, ("x", JANUARY, n)))
+        assert table.read([JANUARY]).count() == n + 2
+        assert len(table.folders()) <= 3 + 2
+
+
+def test_superseded_folders_are_listed_and_left_in_place(table):
+    (january,) = (folder for folder in table.folders() if str(JANUARY) in folder)
+    assert table.superseded() == []
+    table.replace(rows(table, ("c", JANUARY, 4)), [JANUARY])
+    assert table.superseded() == [january] and Path(january).exists()
+
+
 def test_a_reader_keeps_its_view_while_the_table_changes(table):
     before = table.read()
     table.replace(rows(table))

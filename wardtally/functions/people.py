@@ -7,18 +7,8 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.times import day_or_today, year_of
 
-# The age bands, each with its oldest age. Everyone else, unknown ages included, is in the last band.
-_OLDEST_AGE = {
-    "BELOW 21": 20,
-    "21-30": 30,
-    "31-40": 40,
-    "41-50": 50,
-    "51-60": 60,
-    "61-70": 70,
-    "71-80": 80,
-    "81-90": 90,
-}
-AGE_GROUPS = (*_OLDEST_AGE, "ABOVE 90")
+# The age bands in order of age.
+AGE_GROUPS = ("BELOW 21", "21-30", "31-40", "41-50", "51-60", "61-70", "71-80", "81-90", "ABOVE 90")
 
 # Anything but an ASCII letter or white space. Spelled out because Java's \s also takes the vertical tab.
 _STRAY = r"[^a-zA-Z \t\n\f\r]"
@@ -34,8 +24,9 @@ def patient_age(as_of: date | None = None) -> Column:
 
 def age_band(age: Column) -> Column:
     """The label in `AGE_GROUPS` for an age. Negative ages are in the first band, null ages in the last."""
-    bands = [F.when(age <= oldest, label) for label, oldest in _OLDEST_AGE.items()]
-    return F.coalesce(*bands, F.lit(AGE_GROUPS[-1]))
+    decades_past_twenty = F.ceil(age / 10) - 2
+    band = F.greatest(F.least(decades_past_twenty, F.lit(len(AGE_GROUPS) - 1)), F.lit(0))
+    return F.lit(list(AGE_GROUPS))[band]
 
 
 def age_decade(moment: str) -> Column:

@@ -1,5 +1,7 @@
 """What kind of visit a row describes."""
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -13,7 +15,9 @@ def is_admission(description: Column | str = "description") -> Column:
 
     The wording is the only sign of an admission. The class of the visit plays no part.
     """
-    return F.rlike(description, F.lit("(?i)admission"))
+    # Two letters rule out most texts far faster than the pattern does.
+    might_be = reduce(or_, (F.contains(description, F.lit(pair)) for pair in ("dm", "DM", "dM", "Dm")))
+    return might_be & F.rlike(description, F.lit("(?i)admission"))
 
 
 def stay_hours(start: Column | str = "start", stop: Column | str = "stop") -> Column:
@@ -23,4 +27,6 @@ def stay_hours(start: Column | str = "start", stop: Column | str = "stop") -> Co
 
 def visit_class(encounterclass: Column | str = "encounterclass") -> Column:
     """The class without outer spaces and with ASCII letters in lower case."""
-    return F.translate(F.trim(encounterclass), ascii_uppercase, ascii_lowercase)
+    text = F.trim(encounterclass)
+    all_ascii = F.length(text) == F.octet_length(text)
+    return F.when(all_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

@@ -1,12 +1,13 @@
 """Reduce hand-typed descriptions to what they say."""
 
 import unicodedata
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A remark (a ward, a clerk's note) is set off from the reason by a semicolon or a free-standing dash.
-_REMARK = r"(?sU)(?<=\S)(?:\s*+;|\s++\p{Pd}\s).*"
+# What sets a remark (a ward, a clerk's note) off from the reason: a semicolon or a free-standing dash.
+_REMARK_SIGNS = [";", " - ", " – ", " — "]
 
 # Words that do not tell one reason from another.
 _FILLERS = ["an", "and", "for", "of", "or", "the", "to"]
@@ -20,18 +21,18 @@ _UNACCENTED = {
 
 
 def stated_reason(description: Column | str = "description") -> Column:
-    """The description as typed, without its remark and with single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(description, _REMARK, ""), r"(?U)\s+", " "))
+    """The description as typed, without its remark and with plain single spaces."""
+    spaced = F.regexp_replace(description, r"[\s\h]+", " ")
+    return F.trim(reduce(lambda text, sign: F.substring_index(text, sign, 1), _REMARK_SIGNS, spaced))
 
 
 def plain_wording(description: Column | str = "description") -> Column:
-    """The lower-case words of the reason: "WALK-IN,  fever – north wing; phoned" gives "walk in fever"."""
-    reason = F.regexp_replace(description, _REMARK, "")
-    return F.lower(F.trim(F.regexp_replace(reason, r"[^\p{L}\p{M}\p{N}]+", " ")))
+    """The stated reason in lower case: "WALK-IN,  fever – north wing; phoned" gives "walk-in, fever"."""
+    return F.lower(stated_reason(description))
 
 
 def key_words(description: Column | str = "description") -> Column:
-    """The different words of `plain_wording` in alphabetical order, without accents or filler words."""
+    """The different words of the reason in alphabetical order, without accents, punctuation or fillers."""
     unaccented = F.translate(plain_wording(description), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    words = F.split(F.regexp_replace(unaccented, r"\p{M}", ""), " ")
+    words = F.regexp_extract_all(F.regexp_replace(unaccented, r"\p{M}", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.sort_array(F.array_except(words, F.lit(_FILLERS)))

@@ -31,7 +31,7 @@ class ExtractStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"line_id bigint, file_name string, line string, {VISIT_DDL}, status string"
-        self._lines = StoredTable(spark, path, schema, split_by="status")
+        self._lines = StoredTable(spark, path, schema, split_by="status", gather=False)
 
     def load(self, lines: DataFrame) -> None:
         """Check and store the lines whose `line_id` is not stored yet."""

@@ -17,7 +17,7 @@ class ValidatedVisits:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{VISIT_DDL}, recorded_at timestamp_ntz, copies bigint, reasons string, outcome string"
-        self._visits = StoredTable(spark, path, schema, split_by="outcome")
+        self._visits = StoredTable(spark, path, schema, split_by="outcome", gather=False)
 
     def replace(self, checked: DataFrame) -> None:
         """Store the result of `check_visits` in place of what was there."""
@@ -44,13 +44,16 @@ def check_visits(encounters: DataFrame, patients: DataFrame, payers: DataFrame)
     """Each visit once, with its `copies` and the names of the rules it breaks, comma-separated, in `reasons`."""
     people = keyed(patients, "patient", "birthdate", "deathdate", F.lit(True).alias("registered"))
     insurers = keyed(payers, "payer", F.lit(True).alias("insured"))
-    visits = encounters.groupBy(*encounters.columns).agg(F.count("*").alias("copies"))
-    visits = lookup(visits, people, ["patient"], "left", like=encounters)
-    visits = lookup(visits, insurers, ["payer"], "left", like=encounters)
+    visits = lookup(encounters, insurers, ["payer"], "left")
+    visits = lookup(visits, people, ["patient"], "left", then=_count_copies, like=encounters)
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in _rules().items()))
     return visits.select(*encounters.columns, "copies", reasons.alias("reasons"))
 
 
+def _count_copies(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(*visits.columns).agg(F.count("*").alias("copies"))
+
+
 def _rules() -> dict[str, Column]:
     """When each rule is broken, in reporting order. A comparison with a null breaks nothing."""
     cost, coverage = F.col("total_claim_cost"), F.col("payer_coverage")

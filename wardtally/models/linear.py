@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.sources.scratch import cached
+from wardtally.sources.scratch import materialized
 
 # Category values with a coefficient of their own. Rarer and unseen values get the baseline.
 _MAX_LEVELS = 1024
@@ -53,13 +53,13 @@ def fit(
 ) -> LinearModel:
     """Fit a "gaussian", "binomial" or "poisson" model. Without anything to learn, it predicts a constant."""
     weight = F.lit(1.0) if weight is None else weight
-    cells = (
+    merged = (
         features.add_to(train)
         .groupBy("levels", *features.numbers)
         .agg(F.sum(weight).alias("weight"), F.sum(weight * label.cast("double")).alias("label"))
         .withColumn("label", F.col("label") / F.col("weight"))
     )
-    with cached(cells):
+    with materialized(merged, "model-cells") as cells:
         total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
         if lowest == highest:
             constant = SQLTransformer(statement=f"SELECT *, double({lowest or 0}) AS prediction FROM __THIS__")

@@ -45,25 +45,27 @@ def readmission_risk_model(
 def recent_use(encounters: DataFrame) -> DataFrame:
     """For each discharge `id`, the patient's other visits and admissions that began in the year before it."""
     admitted = F.coalesce(is_admission(), F.lit(False))
-    visits = encounters.where(present("patient")).select(
-        "id", "patient", "start", F.when(admitted, F.col("stop")).alias("stop"), admitted.alias("admitted")
+    start, stop = F.col("start"), F.when(admitted, F.col("stop"))
+    year_before = stop - span_of(_HISTORY_DAYS)
+    # A discharge reads the patient's running counts twice, ahead of any visit that starts at that moment.
+    marks = encounters.where(present("patient")).select(
+        "id",
+        "patient",
+        admitted.alias("admitted"),
+        F.when((year_before <= start) & (start < stop), 1).otherwise(0).alias("itself"),
+        F.posexplode(F.array(year_before, stop, start)).alias("turn", "moment"),
     )
-    start, stop, expiry = F.col("start"), F.col("stop"), F.col("start") + span_of(_HISTORY_DAYS)
-
-    def marks(rows: DataFrame) -> DataFrame:
-        """A visit counts from its start to its expiry. A discharge reads the count before either moves it."""
-        counts_itself = F.coalesce((start < stop) & (stop <= expiry), F.lit(False)).cast("int")
-        moments = F.posexplode(F.array(stop, start, expiry)).alias("turn", "moment")
-        marked = rows.select("id", "patient", "admitted", counts_itself.alias("itself"), moments)
-        return marked.where(present("moment"))
-
-    step = F.lit([0, 1, -1])[F.col("turn")]
+    is_visit, sign = F.col("turn") == 2, 2 * F.col("turn") - 1
     return (
-        Timeline.of(marks(visits.distinct()), ["patient"], ["moment", "turn", "id"], like=marks(visits))
-        .running_total(visits=step, admissions=step * F.col("admitted").cast("int"))
+        Timeline.of(marks.where(present("moment")), ["patient"], ["moment", "turn", "id"])
+        .running_total(visits=is_visit.cast("int"), admissions=(is_visit & F.col("admitted")).cast("int"))
         .rows()
-        .where(F.col("turn") == 0)
-        .select("id", *((F.col(use) - F.col("itself")).alias(f"recent_{use}") for use in ("visits", "admissions")))
+        .where(~is_visit)
+        .groupBy("id")
+        .agg(
+            (F.sum(sign * F.col("visits")) - F.max("itself")).alias("recent_visits"),
+            (F.sum(sign * F.col("admissions")) - F.max("itself")).alias("recent_admissions"),
+        )
     )
 
 

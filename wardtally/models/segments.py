@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.nulls import present
 from wardtally.functions.visits import is_admission
-from wardtally.sources.scratch import cached, materialize
+from wardtally.sources.scratch import materialize
 
 # Centres are fitted to counts on a grid with this many steps per standard deviation, not to every patient.
 _GRID_STEPS = 20
 
 
-def patient_segments(encounters: DataFrame, k: int = 5, starts: int = 4) -> DataFrame:
+def patient_segments(encounters: DataFrame, k: int = 5, starts: int = 3) -> DataFrame:
     """Each patient's use of the hospital and their k-means `segment`, numbered from cheapest to dearest.
 
     Patients are points of log visits, log admissions, log cost and uncovered share, each standardised.
@@ -58,17 +58,16 @@ def patient_usage(encounters: DataFrame) -> DataFrame:
 
 
 def _centres(usage: DataFrame, point: list[Column], k: int, starts: int) -> list[list[float]]:
-    cells = (
+    cells = materialize(
         usage.groupBy(*(F.floor(axis * _GRID_STEPS) for axis in point))
         .agg(F.count("*").alias("weight"), F.array(*(F.avg(axis) for axis in point)).alias("mean"))
-        .select("weight", array_to_vector(F.col("mean")).alias("features"))
+        .select("weight", array_to_vector(F.col("mean")).alias("features")),
+        "patient-cells",
     )
 
     def attempt(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(cells)
         return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
-    with cached(cells):
-        cells.count()
-        with ThreadPoolExecutor(starts) as pool:
-            return min(pool.map(inheritable_thread_target(usage.sparkSession)(attempt), range(starts)))[1]
+    with ThreadPoolExecutor(starts) as pool:
+        return min(pool.map(inheritable_thread_target(usage.sparkSession)(attempt), range(starts)))[1]

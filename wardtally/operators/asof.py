@@ -4,59 +4,53 @@ Joining visits to visits would emit every pair of a patient's rows. Here the mom
 events are merged on one timeline, and each moment reads off its neighbour.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardtally.functions.nulls import present
 from wardtally.functions.times import epoch_micros
 from wardtally.operators.timeline import Timeline
 
 
-def next_event(visits: DataFrame, moment: Column, event: Column, name: str, strict: bool = False) -> DataFrame:
-    """Add `name`: the earliest `event` at (unless `strict`) or after `moment` among other visits.
+def nearest_event(
+    visits: DataFrame,
+    name: str,
+    event: Column,
+    relation: Literal["<", "<=", ">=", ">"],
+    moment: Column,
+    disjoint: bool = False,
+) -> DataFrame:
+    """Add `name`: the nearest `event` of the patient's other visits that stands in `relation` to `moment`.
 
     `visits` needs `id` and `patient`. A null `moment` or `event` means that the row does not play that
-    part. The result has each distinct row with a patient and a moment, and null where there is no event.
+    part; `disjoint` promises that no visit plays both, which saves a scan. The result has each distinct row
+    with a patient and a moment, and null where there is no such event.
     """
-    return _nearest(visits, moment, event, name, direction=-1, strict=strict)
-
-
-def last_event(visits: DataFrame, moment: Column, event: Column, name: str, strict: bool = False) -> DataFrame:
-    """Like `next_event`, but the latest `event` at (unless `strict`) or before `moment`."""
-    return _nearest(visits, moment, event, name, direction=1, strict=strict)
-
-
-def _nearest(
-    visits: DataFrame, moment: Column, event: Column, name: str, direction: int, strict: bool
-) -> DataFrame:
-    other_columns = [column for column in visits.columns if column not in ("id", "patient")]
     is_event = F.col("_is_event")
     time = F.when(is_event, event).otherwise(moment)
+    other_columns = [column for column in visits.columns if column not in ("id", "patient")]
     marks = (
-        visits.where(F.col("patient").isNotNull())
+        visits.where(present("patient"))
         .withColumn("_is_event", F.explode(F.lit([True, False])))
         .where(time.isNotNull())
         .select(
-            "id",
+            (F.when(is_event, "").otherwise(F.col("id")) if disjoint else F.col("id")).alias("id"),
             "patient",
-            (epoch_micros(time) * direction).alias("_position"),
-            # At equal times an event is passed before the moment that asks, unless the match is strict.
-            (is_event == strict).cast("int").alias("_turn"),
+            # The scan looks back, so time runs backwards in a search for later events.
+            (epoch_micros(time) * (1 if "<" in relation else -1)).alias("_position"),
+            # An event at the very moment is passed first if it counts as a match.
+            (~is_event if "=" in relation else is_event).cast("int").alias("_turn"),
             F.when(is_event, time).alias("_event"),
             F.when(~is_event, F.struct(*other_columns)).alias("_visit"),
         )
     )
-    # A visit has one event at most, so if the nearest is its own, the one beyond belongs to another visit.
-    on_event = F.col("_event").isNotNull()
-    scanned = (
-        Timeline.of(marks.distinct(), ["patient"], ["_position", "_turn", "id"], like=marks)
-        .previous(_beyond=F.col("_event"))
-        .previous(_nearest=F.when(on_event, F.struct("id", "_event", "_beyond")))
-        .rows()
-    )
-    nearest = F.col("_nearest")
-    found = F.when(nearest["id"] == F.col("id"), nearest["_beyond"]).otherwise(nearest["_event"])
-    return (
-        scanned.where(~on_event)
-        .select("id", "patient", "_visit.*", found.alias(name))
-        .select(*visits.columns, name)
-    )
+    timeline = Timeline.of(marks, ["patient"], ["_position", "_turn", "id"]).previous(_found=F.col("_event"))
+    found = F.col("_found")
+    if not disjoint:
+        # A visit has one event at most, so if the nearest is its own, the one beyond is another visit's.
+        timeline = timeline.previous(_nearest=F.when(present("_event"), F.struct("id", "_found")))
+        found = F.when(F.col("_nearest.id") == F.col("id"), F.col("_nearest._found")).otherwise(found)
+    answered = timeline.rows().where(present("_visit")).select("id", "patient", "_visit.*", found.alias(name))
+    return answered.select(*visits.columns, name)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.operators.skew import salted_join
+from wardtally.operators.skew import skew_join
 from wardtally.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) ->
     labels = levels.pop()
     for level in reversed(levels):
         above = labels.toDF("component", "merged")
-        merged = salted_join(level, above, ["component"], "left", spread_by=["node"])
+        merged = skew_join(level, above, ["component"], "left")
         component = F.coalesce("merged", "component").alias("component")
         labels = materialize(merged.select("node", component), "components")
     return labels

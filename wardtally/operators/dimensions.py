@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.operators.skew import lookup
+from wardtally.operators.skew import lookup, without_repeats
 
 
 def keyed(dimension: DataFrame, key: str, *attributes: Column | str) -> DataFrame:
@@ -15,4 +15,4 @@ def visits_with_patient(
     visits: DataFrame, patients: DataFrame, *attributes: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Each distinct row of `visits`, which needs `id` and `patient`, with attributes of its patient."""
-    return lookup(visits.distinct(), keyed(patients, "patient", *attributes), ["patient"], how, like=visits)
+    return lookup(visits, keyed(patients, "patient", *attributes), ["patient"], how, then=without_repeats)

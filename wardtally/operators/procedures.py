@@ -1,19 +1,15 @@
 """The join of the two largest tables, procedures and visits."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardtally.functions.nulls import present
-from wardtally.operators.skew import salted_join
+from wardtally.operators.skew import Step, skew_join
 
 
-def procedures_with_visits(procedures: DataFrame, visits: DataFrame) -> DataFrame:
-    """One row per `encounter` and procedure `description`, with the `times` it was done and the visit.
+def procedures_with_visits(procedures: DataFrame, visits: DataFrame, then: Step = lambda rows: rows) -> DataFrame:
+    """Each procedure row's `encounter` and `description`, with the columns of its visit.
 
-    `visits` has one row per `id`, and procedures of other visits drop out. Counting first absorbs repeated
-    rows, and the salt spreads a holding account that has very many different procedures.
+    `visits` has one row per `id`, and procedures of other visits drop out. The rows of a holding account
+    are not shuffled at all. `then` is a step within each visit, as in `skew_join`.
     """
-    assigned = procedures.where(present("encounter"))
-    counted = assigned.groupBy("encounter", "description").agg(F.count("*").alias("times"))
     keyed = visits.withColumnRenamed("id", "encounter")
-    return salted_join(counted, keyed, ["encounter"], spread_by=["description"], like=assigned)
+    return skew_join(procedures.select("encounter", "description"), keyed, ["encounter"], then=then)

@@ -20,6 +20,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
     `quantile`, `sum_to_rank` (of the `rank` smallest values) and `sum_all`.
     """
     number = F.col("_value")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_value"))
@@ -27,7 +28,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
         .select(
             # A struct makes null keys match in the join below.
             F.struct(*keys).alias("_group"),
-            F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT).alias("_band"),
+            # Declared non-null, so that the join adds no filter and both its sides share one shuffle.
+            F.coalesce(band, F.lit(0)).alias("_band"),
             "_value",
             "_count",
             (number.cast("decimal(30,2)") * F.col("_count")).alias("_sum"),

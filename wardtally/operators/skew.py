@@ -7,23 +7,30 @@ every row is still processed, and any division gives the same result.
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-# Session setting: no key is cut into pieces of fewer rows than this.
+# Session setting: a key with fewer rows than this is never treated as hot.
 MIN_PIECE_ROWS_SETTING = "spark.wardtally.minPieceRows"
 
-_MIN_PIECE_ROWS = 2_000
+_MIN_PIECE_ROWS = 5_000
 _PIECES_PER_PARTITION = 8
 _MAX_PIECES = 20_000
 _PROBES_PER_PIECE = 16
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The step that keeps each row once."""
+    return rows.distinct()
+
 
 def key_hash(keys: Sequence[str]) -> Column:
-    """A fixed-width stand-in for a key. Keys that collide are split alike, which is harmless."""
+    """A fixed-width stand-in for a key. Keys that collide are treated alike, which is harmless."""
     return F.xxhash64(F.lit(0), *keys)
 
 
@@ -39,7 +46,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys":
-        """Probe `rows` with two narrow scans and no shuffle. The `order` columns must not be null."""
+        """Probe `rows` with a count and one narrow scan. The `order` columns must not be null."""
         settings = rows.sparkSession.conf
         total = rows.count()
         pieces = min(
@@ -50,7 +57,7 @@ class HotKeys:
         if pieces < 2:
             return cls(keys, [])
         share = min(1.0, pieces * _PROBES_PER_PIECE / total)
-        probe = sorted(rows.select(key_hash(keys), *order).sample(share, seed=0).collect())
+        probe = sorted(rows.sample(share, seed=0).select(key_hash(keys), *order).collect())
         cuts = probe[:: max(1, -(-len(probe) // pieces))]
         cuts_per_key = Counter(cut[0] for cut in cuts)
         return cls(keys, [cut for cut in cuts if cuts_per_key[cut[0]] > 1])
@@ -60,36 +67,40 @@ class HotKeys:
 
     @property
     def is_hot(self) -> Column:
+        """Whether a row belongs to a hot key."""
         return key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
 
     @property
-    def pieces(self) -> int:
-        """How many pieces the hottest key needs."""
-        return max(Counter(cut[0] for cut in self.cuts).values()) + 1
+    def has_hot_copies(self) -> bool:
+        """Whether one row is repeated so often that no cut could divide its copies."""
+        return len(set(self.cuts)) < len(self.cuts)
 
 
-def salted_join(
+def skew_join(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str] = ("id",),
+    then: Step = lambda joined: joined,
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join to a dimension that has one row per key and may be of any size.
 
-    The facts of a hot key are spread over several tasks by a hash of `spread_by`, and only that key's
-    dimension row is copied to each. `like` is probed in place of `facts`; pass the rows as they were before
-    any shuffle, so that the probe is a plain scan.
+    The facts of hot keys stay where they are, and their few dimension rows are broadcast to them. All other
+    facts are shuffled by key as usual. `then` is a step that never mixes keys, such as removing repeats or
+    grouping by the key. It runs on both parts before they are united, so it reuses the join's shuffle.
+    If `facts` are dear to compute, pass the rows they come from as `like` to have those probed instead.
     """
+    if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in on):
+        raise TypeError(f"The keys {list(on)} must have the same types on both sides, or they hash differently")
     hot = HotKeys.find(facts if like is None else like, on)
     if not hot:
-        return facts.join(dimension, list(on), how)
-    salts = F.when(hot.is_hot, hot.pieces).otherwise(1).cast("long")
-    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+        return then(facts.join(dimension, list(on), how))
+    usual = facts.where(~hot.is_hot).join(dimension, list(on), how)
+    # One row per hot key, and HotKeys bounds their number.
+    crowded = facts.where(hot.is_hot).join(F.broadcast(dimension.where(hot.is_hot)), list(on), how)
+    return then(usual).unionByName(then(crowded))
 
 
 def lookup(
@@ -98,17 +109,17 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str] = ("id",),
+    then: Step = lambda joined: joined,
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Join to a stored dimension whose repeated rows count once.
 
     The dimension is measured first. It is broadcast if it is within the session's broadcast limit, and
-    goes through `salted_join` if not.
+    goes through `skew_join` if not.
     """
     if _is_small(dimension):
-        return facts.join(F.broadcast(dimension.distinct()), list(on), how)
-    return salted_join(facts, dimension.distinct(), on, how, spread_by=spread_by, like=like)
+        return then(facts.join(F.broadcast(dimension.distinct()), list(on), how))
+    return skew_join(facts, dimension.dropDuplicates(list(on)), on, how, then=then, like=like)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

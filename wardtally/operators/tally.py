@@ -12,41 +12,31 @@ from pyspark.sql import functions as F
 from wardtally.functions.amounts import rounded_percent, rounded_ratio
 from wardtally.functions.visits import stay_hours
 
-# Sums skip their own nulls and are null without values. Counts are never null.
-SUMS = ("sum_cost", "sum_coverage", "sum_hours")
-COUNTS = (
-    "num_encounter",
-    "with_patient",
-    "with_cost",
-    "with_coverage",
-    "with_hours",
-    "num_covered",
-    "num_uncovered",
-)
+# Each sum with what it adds up. A sum skips its own nulls and is null without values.
+_SUMS = {"sum_cost": "total_claim_cost", "sum_coverage": "payer_coverage", "sum_hours": "hours"}
+
+# Each count with the visits it counts. A count is never null.
+_COUNTS = {
+    "num_encounter": "true",
+    "with_patient": "patient IS NOT NULL",
+    "with_cost": "total_claim_cost IS NOT NULL",
+    "with_coverage": "payer_coverage IS NOT NULL",
+    "with_hours": "hours IS NOT NULL",
+    "num_covered": "payer_coverage > 0",
+    "num_uncovered": "payer_coverage = 0",
+}
+_MEASURES = [*_SUMS, *_COUNTS]
 
 
 def as_tally(visits: DataFrame) -> DataFrame:
     """Give each visit row its measures, and `billed` as a further key. A tally is returned as it is."""
-    if set(SUMS + COUNTS) <= set(visits.columns):
+    if set(_MEASURES) <= set(visits.columns):
         return visits
-    cost, coverage, hours = F.col("total_claim_cost"), F.col("payer_coverage"), stay_hours()
-    counted = {
-        "with_patient": F.col("patient").isNotNull(),
-        "with_cost": cost.isNotNull(),
-        "with_coverage": coverage.isNotNull(),
-        "with_hours": hours.isNotNull(),
-        "num_covered": coverage > 0,
-        "num_uncovered": coverage == 0,
-    }
-    return visits.withColumns(
-        {
-            "billed": cost > 0,
-            "sum_cost": cost,
-            "sum_coverage": coverage,
-            "sum_hours": hours,
-            "num_encounter": F.lit(1),
-            **{name: F.when(condition, 1).otherwise(0) for name, condition in counted.items()},
-        }
+    return visits.withColumn("hours", stay_hours()).selectExpr(
+        "*",
+        "total_claim_cost > 0 AS billed",
+        *(f"{value} AS {name}" for name, value in _SUMS.items()),
+        *(f"if({condition}, 1, 0) AS {name}" for name, condition in _COUNTS.items()),
     )
 
 
@@ -55,8 +45,8 @@ def tally(visits: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -
 
     Spark drops the measures that a report does not use, along with the columns behind them.
     """
-    sums = [F.sum(name).alias(name) for name in SUMS]
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _SUMS]
+    counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS]
     return as_tally(visits).groupBy(*keys).agg(*sums, *counts, *also)
 
 
@@ -77,7 +67,7 @@ def count_copies(dimension: DataFrame, key: str) -> DataFrame:
 
 def times_copies(totals: DataFrame) -> DataFrame:
     """Multiply each row's measures by its `copies`."""
-    return totals.withColumns({name: F.col(name) * F.col("copies") for name in SUMS + COUNTS}).drop("copies")
+    return totals.withColumns({name: F.expr(f"{name} * copies") for name in _MEASURES}).drop("copies")
 
 
 def amounts() -> list[Column]:

@@ -2,7 +2,7 @@
 
 A window partitioned by patient sorts all of a patient's visits in one task. A `Timeline` cuts hot keys
 into slices that follow each other in order, runs the window within each slice, and then hands each slice
-what the slices before it add up to. Other keys are one slice each, so the table is shuffled once.
+what the slices before it add up to. Other keys are one slice each, and their rows are shuffled once.
 """
 
 import json
@@ -20,21 +20,23 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in `order` within `keys`. The order columns must be non-null and tell a key's rows apart."""
+    """Rows in order within their keys. Build one with `Timeline.of`."""
 
     frame: DataFrame
-    keys: Sequence[str]
+    hot: HotKeys
     order: Sequence[str]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-    ) -> "Timeline":
-        """Slice the hot keys of `rows`. They are looked for in `like` if given, as in `salted_join`."""
-        hot = HotKeys.find(rows if like is None else like, keys, order)
-        if hot:
-            rows = rows.withColumn(_SLICE, F.when(hot.is_hot, _cuts_passed(rows, hot, order)))
-        return cls(rows, keys, order)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Order `rows` by non-null columns. Rows equal in keys and order are copies, and one is kept."""
+        hot = HotKeys.find(rows, keys, order)
+        # Copies end up next to each other, so only a hot group of them is worth a shuffle of its own.
+        if hot.has_hot_copies:
+            rows = rows.distinct()
+        timeline = cls(_with_slices(rows, hot, order) if hot else rows, hot, order)
+        in_order = Window.partitionBy(*timeline._piece).orderBy(*order)
+        marked = timeline.frame.withColumn("_first_copy", F.row_number().over(in_order) == F.rank().over(in_order))
+        return replace(timeline, frame=marked.where("_first_copy").drop("_first_copy"))
 
     def previous(self, **values: Column) -> "Timeline":
         """Add a column for each value, holding its latest non-null value among the key's earlier rows."""
@@ -47,6 +49,10 @@ class Timeline:
             combine=F.coalesce,
         )
 
+    def highest_before(self, **values: Column) -> "Timeline":
+        """Add a column for each value, holding its maximum over the key's earlier rows."""
+        return self._scan(values, frame_end=-1, fold=F.max, slice_total=F.max, combine=F.greatest)
+
     def running_total(self, **values: Column) -> "Timeline":
         """Add a column for each non-null value, holding its sum over the key's rows up to this one."""
         return self._scan(
@@ -61,6 +67,10 @@ class Timeline:
         """The rows with the columns added so far."""
         return self.frame.drop(_SLICE)
 
+    @property
+    def _piece(self) -> list[str]:
+        return [*self.hot.keys, _SLICE] if self.hot else list(self.hot.keys)
+
     def _scan(
         self,
         values: dict[str, Column],
@@ -69,23 +79,22 @@ class Timeline:
         slice_total: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "Timeline":
-        sliced = _SLICE in self.frame.columns
-        piece = [*self.keys, _SLICE] if sliced else self.keys
-        within = _from_the_start(piece, self.order, frame_end)
+        within = _from_the_start(self._piece, self.order, frame_end)
         scanned = self.frame.withColumns({name: fold(value).over(within) for name, value in values.items()})
-        if not sliced:
+        if not self.hot:
             return replace(self, frame=scanned)
 
-        earlier_slices = _from_the_start(self.keys, [_SLICE], -1)
+        piece = F.struct(*self._piece)
+        earlier_slices = _from_the_start(self.hot.keys, [_SLICE], -1)
         carried = (
-            self.frame.where(F.col(_SLICE).isNotNull())
-            .groupBy(*piece)
+            self.frame.where(self.hot.is_hot)
+            .groupBy(*self._piece)
             .agg(*(slice_total(value).alias(name) for name, value in values.items()))
             .withColumns({name: fold(F.col(name)).over(earlier_slices) for name in values})
-            .select(F.struct(*piece).alias("_piece"), F.struct(*values).alias("_before"))
+            .select(piece.alias("_piece"), F.struct(*values).alias("_before"))
         )
         # One row per slice, and HotKeys bounds the number of slices.
-        joined = scanned.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
+        joined = scanned.join(F.broadcast(carried), piece == F.col("_piece"), "left")
         combined = {name: combine(F.col(name), F.col("_before")[name]) for name in values}
         return replace(self, frame=joined.withColumns(combined).drop("_piece", "_before"))
 
@@ -94,18 +103,16 @@ def _from_the_start(partition: Sequence[str], order: Sequence[str], end: int) ->
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
-def _cuts_passed(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """How many cuts lie at or before a row, by binary search.
+def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Give each hot row the number of cuts at or before it, one bit at a time by binary search.
 
-    The cuts are a literal in the plan, so a task that is run again puts every row in the same slice.
+    The cuts are literals in the plan, so a task that is run again puts every row in the same slice.
     """
     position = F.struct(key_hash(hot.keys).alias("_key"), *order)
-    layout = rows.select(position).schema[0].dataType
-    text = json.dumps([dict(zip(layout.names, cut)) for cut in hot.cuts], default=str)
-    cuts = F.from_json(F.lit(text), ArrayType(layout))
-    strides = F.lit([2**power for power in reversed(range(len(hot.cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    rows = rows.withColumns({"_sought": position, _SLICE: F.when(hot.is_hot, 0)})
+    layout = rows.schema["_sought"].dataType
+    for bit in reversed(range(len(hot.cuts).bit_length())):
+        middles = [dict(zip(layout.names, cut)) for cut in hot.cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+        middle = F.get(F.from_json(F.lit(json.dumps(middles, default=str)), ArrayType(layout)), _SLICE)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(middle <= F.col("_sought"), 1).otherwise(0))
+    return rows.drop("_sought")

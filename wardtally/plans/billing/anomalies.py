@@ -7,7 +7,7 @@ from wardtally.functions.times import elapsed
 from wardtally.functions.wording import plain_wording
 from wardtally.operators.procedures import procedures_with_visits
 from wardtally.operators.quantiles import exact_quantiles
-from wardtally.operators.skew import salted_join
+from wardtally.operators.skew import lookup
 from wardtally.operators.timeline import Timeline
 from wardtally.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def unusual_billing_patterns(encounters: DataFrame, procedures: DataFrame, min_s
         for signal in _LEAST_SPREAD
     ]
     flagged = (
-        salted_join(visits, _usual_ranges(visits), ["peer_group"])
+        lookup(visits, materialize(_usual_ranges(visits), "usual-ranges"), ["peer_group"])
         .withColumns(deviations)
         .select(
             "id",
@@ -80,14 +80,15 @@ def _with_signals(encounters: DataFrame, procedures: DataFrame) -> DataFrame:
 
 def _procedure_mixes(procedures: DataFrame, visits: DataFrame) -> DataFrame:
     """Per visit, its number of procedures and the one that the fewest of its peers had."""
-    done = materialize(procedures_with_visits(procedures, visits), "peer-procedures")
     kind = ["peer_group", "description"]
+    counted = procedures_with_visits(procedures, visits, lambda rows: rows.groupBy("encounter", *kind).count())
+    done = materialize(counted, "peer-procedures")
     usage = done.groupBy(*kind).agg(F.count("*").alias("peers_with_it"))
     return (
-        salted_join(done, usage, kind, spread_by=["encounter"])
+        lookup(done, usage, kind)
         .groupBy(F.col("encounter").alias("id"))
         .agg(
-            F.sum("times").alias("num_procedure"),
+            F.sum("count").alias("num_procedure"),
             F.min(F.struct("peers_with_it", "description")).alias("rarest"),
         )
     )

@@ -22,7 +22,7 @@ def procedure_bundles(procedures: DataFrame, one_in: int = 1000, min_visits: int
     # which bounds every basket, that of a holding account too.
     common = done.groupBy("description").count().where(F.col("count") >= needed).select("description")
     baskets = (
-        lookup(done, common, ["description"], "left_semi", spread_by=["encounter"])
+        lookup(done, common, ["description"], "left_semi")
         .groupBy("encounter")
         .agg(F.collect_set("description").alias("items"))
         .where(F.size("items") > 1)
@@ -59,7 +59,7 @@ def _grow(baskets: DataFrame, total: int, needed: int) -> DataFrame:
     if total < needed:
         return baskets.select("items", F.lit(0).cast("long").alias("freq")).where(F.lit(False))
     miner = FPGrowth(
-        # Half a basket short, so that the fraction rounds up to exactly `needed`.
+        # Half a basket short, so that the fraction, rounded up, is exactly `needed`.
         minSupport=(needed - 0.5) / total,
         numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )

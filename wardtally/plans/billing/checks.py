@@ -1,31 +1,35 @@
-"""Rule-based checks of claims billed above zero. Repeated rows count once."""
+"""Rule-based checks of visits billed above zero. Repeated rows count once."""
+
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.functions.nulls import present
 from wardtally.functions.times import elapsed, span_of, year_of
+from wardtally.functions.visits import is_admission
 from wardtally.operators.quantiles import exact_quantiles
 from wardtally.operators.ranking import top_k
-from wardtally.operators.skew import salted_join
+from wardtally.operators.skew import lookup
 from wardtally.operators.timeline import Timeline
+from wardtally.sources.scratch import materialize
 
 
 def claim_outliers(encounters: DataFrame, factor: float = 5) -> DataFrame:
     """Visits billed at more than `factor` times the exact lower median of their description and year."""
     peers = ["description", "year"]
-    rows = _billed(encounters, "description", "start").select(
+    claims = _billed(encounters, "description", "start").select(
         "id", "description", year_of("start").alias("year"), "total_claim_cost"
     )
-    claims = rows.distinct()
-    medians = exact_quantiles(claims, peers, "total_claim_cost", [50]).select(
+    medians = exact_quantiles(claims.distinct(), peers, "total_claim_cost", [50]).select(
         *peers, F.col("quantile").alias("median_cost")
     )
-    limit = F.col("median_cost") * F.lit(str(factor)).cast("decimal(12,4)")
+    limit = F.col("median_cost") * F.lit(Decimal(str(factor)))
     return (
-        salted_join(claims, medians, peers, like=rows)
+        lookup(claims, materialize(medians, "median-claims"), peers)
         .where(F.col("total_claim_cost") > limit)
         .select(*claims.columns, "median_cost")
+        .distinct()
     )
 
 
@@ -34,7 +38,7 @@ def double_billing_suspects(encounters: DataFrame, days: int = 1) -> DataFrame:
     alike = ["patient", "description", "total_claim_cost"]
     claims = _billed(encounters, "patient", "description", "start").select("id", "start", *alike)
     return (
-        Timeline.of(claims.distinct(), alike, ["start", "id"], like=claims)
+        Timeline.of(claims, alike, ["start", "id"])
         .previous(earlier=F.struct("id", "start"))
         .rows()
         .where(F.col("start") <= F.col("earlier.start") + span_of(days))
@@ -48,6 +52,26 @@ def double_billing_suspects(encounters: DataFrame, days: int = 1) -> DataFrame:
     )
 
 
+def overlapping_stays(encounters: DataFrame) -> DataFrame:
+    """Admissions that begin while an earlier one of the same patient is still running: one bed, two bills.
+
+    `earlier_id` is the earlier stay that runs longest, and `overlap_hours` the whole hours the two share.
+    """
+    stays = _billed(encounters, "patient").where(is_admission() & (F.col("stop") > F.col("start")))
+    shown = ["id", "patient", "start", "stop", "total_claim_cost"]
+    return (
+        Timeline.of(stays.select(*shown), ["patient"], ["start", "id"])
+        .highest_before(earlier=F.struct("stop", "id"))
+        .rows()
+        .where(F.col("start") < F.col("earlier.stop"))
+        .select(
+            *shown,
+            F.col("earlier.id").alias("earlier_id"),
+            elapsed("start", F.least("stop", "earlier.stop"), "hour").alias("overlap_hours"),
+        )
+    )
+
+
 def claim_audit_sample(encounters: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
     """A simple random sample of `size` claims per payer id, with the `weight` that projects it to all.
 

@@ -30,10 +30,8 @@ def coverage_by_procedure(encounters: DataFrame, procedures: DataFrame) -> DataF
         procedures_with_visits(procedures, visits)
         .groupBy("description")
         .agg(
-            *(
-                F.sum(F.when(F.col(visit_rows) > 0, F.col(visit_rows) * F.col("times"))).alias(name)
-                for name, visit_rows in (("non_coverage", "num_uncovered"), ("coverage", "num_covered"))
-            )
+            F.nullifzero(F.sum("num_uncovered")).alias("non_coverage"),
+            F.nullifzero(F.sum("num_covered")).alias("coverage"),
         )
     )
     return _with_covered_fraction(counts).orderBy(F.desc("cover_percent"), "description")

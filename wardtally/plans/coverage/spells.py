@@ -16,7 +16,7 @@ def payer_spells(encounters: DataFrame) -> DataFrame:
     visits = encounters.where(present("patient", "payer", "start")).select("id", "patient", "payer", "start")
     switches = ~F.col("payer").eqNullSafe(F.col("payer_before"))
     return (
-        Timeline.of(visits.distinct(), ["patient"], ["start", "id"], like=visits)
+        Timeline.of(visits, ["patient"], ["start", "id"])
         .previous(payer_before=F.col("payer"))
         .running_total(spell_no=switches.cast("long"))
         .rows()

@@ -79,7 +79,7 @@ def top_procedures_by_age_group(
     counts = (
         procedures_with_visits(procedures.where(present("description")), visits)
         .groupBy("age_group", "description")
-        .agg(F.count_distinct("patient").alias("patient_count"), F.sum("times").alias("num_procedure"))
+        .agg(F.count_distinct("patient").alias("patient_count"), F.count("*").alias("num_procedure"))
     )
     order = [F.desc("patient_count"), F.desc("num_procedure"), F.asc("description")]
     ranked = top_k(counts, ["age_group"], order, k, "place")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardtally.functions.amounts import rounded_ratio
 from wardtally.functions.nulls import present
 from wardtally.functions.people import AGE_GROUPS, age_band, clean_name, patient_age
-from wardtally.operators.skew import salted_join
+from wardtally.operators.skew import skew_join
 from wardtally.operators.tally import count_copies, mean_amounts, tally, tally_pairs, times_copies
 
 
@@ -42,9 +42,8 @@ def age_group_drilldown(
     """The measures of `cost_by_age_group` per visit description within one band, dearest first."""
     check_age_group(age_group)
     members = count_copies(patients.where(age_band(patient_age(as_of)) == age_group), "patient")
-    visits = encounters.where(present("patient"))
-    pairs = salted_join(
-        tally(visits, "patient", "description"), members, ["patient"], spread_by=["description"], like=visits
+    pairs = skew_join(
+        encounters, members, ["patient"], then=lambda visits: tally(visits, "patient", "copies", "description")
     )
     profile = _cost_profile(times_copies(pairs), "description", _covered_fraction())
     return profile.orderBy(F.desc("avg_cost"), "description")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.components import connected_components
 from wardtally.operators.dimensions import keyed
-from wardtally.operators.skew import lookup, salted_join
+from wardtally.operators.skew import lookup, skew_join
+from wardtally.sources.scratch import materialize
 
 
 def resolve_patient_identities(links: DataFrame, patients: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -15,14 +16,15 @@ def resolve_patient_identities(links: DataFrame, patients: DataFrame, encounters
     both of its ends are registered.
     """
     visits = encounters.groupBy(F.col("patient").alias("node")).agg(F.count_distinct("id").alias("visits"))
-    records = keyed(patients, "node").distinct().join(visits, "node", "left").fillna({"visits": 0})
+    registered = keyed(patients, "node").distinct()
+    records = materialize(registered.join(visits, "node", "left").fillna({"visits": 0}), "visits-per-record")
     members = connected_components(_registered_links(links, patients))
     people = (
         members.join(records, "node")
         .groupBy("component")
         .agg(F.min("node").alias("person"), F.count("*").alias("records"), F.sum("visits").alias("all_visits"))
     )
-    linked = salted_join(members, people, ["component"], spread_by=["node"])
+    linked = skew_join(members, people, ["component"])
     return records.join(linked, "node", "left").select(
         F.col("node").alias("id"),
         F.coalesce("person", "node").alias("person_id"),
@@ -33,7 +35,7 @@ def resolve_patient_identities(links: DataFrame, patients: DataFrame, encounters
 
 def _registered_links(links: DataFrame, patients: DataFrame) -> DataFrame:
     noted = links.select(F.col("patient").alias("a"), F.col("same_as").alias("b")).where(F.col("a") != F.col("b"))
-    edges = noted.distinct()
+    edges = noted
     for end in ("a", "b"):
-        edges = lookup(edges, keyed(patients, end), [end], "left_semi", spread_by=["a", "b"], like=noted)
+        edges = lookup(edges, keyed(patients, end), [end], "left_semi", like=noted)
     return edges

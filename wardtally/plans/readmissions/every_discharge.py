@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.times import elapsed, month_of, span_of
 from wardtally.functions.visits import is_admission, visit_class
-from wardtally.operators.asof import next_event
+from wardtally.operators.asof import nearest_event
 from wardtally.operators.dimensions import keyed
 from wardtally.operators.procedures import procedures_with_visits
-from wardtally.operators.skew import lookup
+from wardtally.operators.skew import lookup, without_repeats
 from wardtally.plans.readmissions.first_discharge import with_rate
+from wardtally.sources.scratch import materialize
 
 ROUTINE_CLASSES = ("ambulatory", "outpatient", "wellness")
 
@@ -23,7 +24,7 @@ ROUTINE_CLASSES = ("ambulatory", "outpatient", "wellness")
 def discharge_outcomes(encounters: DataFrame, days: int, *columns: str) -> DataFrame:
     """Each discharge's id, patient, start, stop and `columns`, with `next_admission` and `readmitted`."""
     admissions = encounters.where(is_admission()).select("id", "patient", "start", "stop", *columns)
-    followed = next_event(admissions, F.col("stop"), F.col("start"), "next_admission")
+    followed = nearest_event(admissions, "next_admission", F.col("start"), ">=", F.col("stop"))
     in_time = F.col("next_admission") <= F.col("stop") + span_of(days)
     return followed.withColumn("readmitted", F.coalesce(in_time, F.lit(False)))
 
@@ -67,9 +68,9 @@ def readmission_rate_by_payer(encounters: DataFrame, payers: DataFrame, days: in
 
 def readmission_rate_by_procedure(encounters: DataFrame, procedures: DataFrame, days: int = 30) -> DataFrame:
     """Per procedure, the discharges in whose stay it was done and how many were followed by a readmission."""
-    discharges = discharge_outcomes(encounters, days).select("id", "readmitted")
+    discharges = materialize(discharge_outcomes(encounters, days).select("id", "readmitted"), "discharges")
     return with_rate(
-        procedures_with_visits(procedures, discharges)
+        procedures_with_visits(procedures, discharges, then=without_repeats)
         .groupBy("description")
         .agg(F.count("*").alias("total_discharged"), F.count_if("readmitted").alias("total_readmitted"))
     )
@@ -87,7 +88,7 @@ def follow_up_after_discharge(encounters: DataFrame, within_days: Sequence[int]
     )
     discharged = F.col("discharged")
     return (
-        next_event(visits, discharged, F.col("seen"), "follow_up", strict=True)
+        nearest_event(visits, "follow_up", F.col("seen"), ">", discharged, disjoint=True)
         .groupBy(month_of(discharged).alias("month"))
         .agg(
             F.count("*").alias("total_discharged"),

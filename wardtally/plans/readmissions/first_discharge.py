@@ -7,7 +7,7 @@ readmission. Repeated rows count each time.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions.amounts import rounded_percent
@@ -15,9 +15,10 @@ from wardtally.functions.nulls import present
 from wardtally.functions.people import age_band, patient_age
 from wardtally.functions.times import span_of, year_of
 from wardtally.functions.visits import is_admission
-from wardtally.operators.skew import salted_join
 from wardtally.operators.tally import count_copies
 
+_SALTS = 16_384
+
 
 def admissions_per_year(encounters: DataFrame) -> DataFrame:
     """Per year, patients admitted exactly once and patients admitted more often; null where there are none.
@@ -105,10 +106,16 @@ def readmission_pairs(encounters: DataFrame, days: int = 30) -> DataFrame:
 
 
 def with_first_discharge(encounters: DataFrame) -> DataFrame:
-    """Every admission row that has a patient, with that patient's first `discharge_date`."""
-    admissions = encounters.where(is_admission() & present("patient"))
-    first = admissions.groupBy("patient").agg(F.min("stop").alias("discharge_date"))
-    return salted_join(admissions, first, ["patient"])
+    """Every admission row that has a patient, with that patient's first `discharge_date`.
+
+    A patient's admissions are salted into buckets. Only the buckets' earliest stops meet in one task, and
+    the overall earliest is joined back bucket by bucket.
+    """
+    salt = F.pmod(F.xxhash64("start", "stop"), F.lit(_SALTS))
+    admissions = encounters.where(is_admission() & present("patient")).withColumn("salt", salt)
+    buckets = admissions.groupBy("patient", "salt").agg(F.min("stop").alias("earliest"))
+    first = F.min("earliest").over(Window.partitionBy("patient")).alias("discharge_date")
+    return admissions.join(buckets.select("patient", "salt", first), ["patient", "salt"]).drop("salt")
 
 
 def with_rate(totals: DataFrame) -> DataFrame:

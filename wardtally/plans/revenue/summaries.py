@@ -66,14 +66,13 @@ def revenue_by_procedure(encounters: DataFrame, procedures: DataFrame) -> DataFr
     """
     parts = procedures.groupBy(F.col("encounter").alias("id")).agg(F.count("*").alias("parts"))
     visits = encounters.select("id", "patient", "total_claim_cost", "payer_coverage").dropDuplicates(["id"])
-    share = F.col("times") / F.col("parts")
     return (
         procedures_with_visits(procedures, visits.join(parts, "id"))
         .groupBy("description")
         .agg(
-            F.sum("times").alias("num_procedure"),
+            F.count("*").alias("num_procedure"),
             F.count_distinct("patient").alias("num_patient"),
-            F.sum(share * F.col("total_claim_cost")).alias("cost"),
-            F.sum(share * F.col("payer_coverage")).alias("coverage"),
+            F.sum(F.col("total_claim_cost").cast("double") / F.col("parts")).alias("cost"),
+            F.sum(F.col("payer_coverage").cast("double") / F.col("parts")).alias("coverage"),
         )
     )

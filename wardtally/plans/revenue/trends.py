@@ -1,11 +1,13 @@
-"""Billing over time."""
+"""Billing over time. Repeated visit rows count each time."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions.amounts import rounded_percent
 from wardtally.functions.nulls import present
-from wardtally.functions.times import month_number, month_of, year_of
+from wardtally.functions.times import day_of, day_or_today, month_number, month_of, year_of
 from wardtally.operators.tally import tally
 
 
@@ -31,3 +33,77 @@ def monthly_revenue_trend(encounters: DataFrame) -> DataFrame:
         F.col("trailing").cast("double").alias("cost_last_12_months"),
         rounded_percent(cost - F.col("earlier"), F.col("earlier")).alias("growth_percent"),
     )
+
+
+def revenue_change_breakdown(encounters: DataFrame) -> DataFrame:
+    """Why each class's billing changed from one year to the next. The three effects add up to `change`.
+
+    `volume_effect` is the change in visits at the old mean claim. `price_effect` is what the new visits cost
+    more than their descriptions did the year before. The rest, `mix_effect`, comes from a shift toward dearer
+    or cheaper descriptions.
+    """
+    billed = encounters.where(present("start", "total_claim_cost")).withColumn("year", year_of("start"))
+    cost, visits = F.col("sum_cost"), F.col("num_encounter")
+
+    def year_before(value: Column, *keys: str) -> Column:
+        return F.max(value).over(Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1))
+
+    def at_old_prices(*keys: str) -> Column:
+        return visits * year_before(cost.cast("double") / visits, *keys)
+
+    descriptions = tally(billed, "encounterclass", "description", "year").withColumn(
+        "dearer", F.coalesce(cost - at_old_prices("encounterclass", "description"), F.lit(0.0))
+    )
+    return (
+        tally(descriptions, "encounterclass", "year", also=[F.sum("dearer").alias("price_effect")])
+        .withColumns({"before": year_before(cost, "encounterclass"), "scaled": at_old_prices("encounterclass")})
+        .where(present("before"))
+        .select(
+            "encounterclass",
+            "year",
+            cost.cast("double").alias("cost"),
+            (cost - F.col("before")).cast("double").alias("change"),
+            (F.col("scaled") - F.col("before")).alias("volume_effect"),
+            "price_effect",
+            (cost - F.col("scaled") - F.col("price_effect")).alias("mix_effect"),
+        )
+    )
+
+
+def unrecorded_revenue_estimate(encounters: DataFrame, as_of: date | None = None, horizon: int = 12) -> DataFrame:
+    """Each month's billing as recorded by `as_of`, and what it will come to once late records are in.
+
+    This is the chain-ladder method: a month is expected to grow as older months did at the same age. Months
+    older than `horizon` count as complete. It needs `recorded_at`, and works best at the end of a month.
+    """
+    today = day_or_today(as_of)
+    known = (day_of("start") <= today) & (day_of("recorded_at") <= today) & present("total_claim_cost")
+
+    def months_until(moment: Column | str) -> Column:
+        return F.least(month_number(moment) - month_number("month"), F.lit(horizon))
+
+    triangle = (
+        encounters.where(known)
+        .withColumn("month", month_of("start"))
+        .groupBy("month", months_until("recorded_at").alias("delay"))
+        .agg(F.sum("total_claim_cost").alias("cost"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), months_until(today))))
+        .groupBy("month", "age")
+        .agg(
+            *(
+                F.sum(F.when(F.col("delay") <= F.col("age") + ahead, F.col("cost")).otherwise(0)).alias(name)
+                for ahead, name in enumerate(["so_far", "a_month_on"])
+            )
+        )
+    )
+    is_now = F.col("age") == months_until(today)
+    earlier, later = (F.sum(F.when(~is_now, F.col(name))).cast("double") for name in ("so_far", "a_month_on"))
+    steps = triangle.groupBy("age").agg(F.when(earlier > 0, later / earlier).otherwise(1.0).alias("step"))
+    # This window has one row per age up to the horizon.
+    growth = steps.select("age", F.product("step").over(Window.orderBy(F.desc("age"))).alias("growth"))
+    recorded = F.col("so_far").cast("double")
+    return (
+        triangle.where(is_now)
+        .join(growth, "age")
+        .select("month", recorded.alias("recorded_cost"), (recorded * F.col("growth")).alias("expected_cost"))
+    )

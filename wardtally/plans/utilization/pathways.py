@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardtally.functions.amounts import rounded_percent
 from wardtally.functions.nulls import present
-from wardtally.functions.times import MICROS_PER_DAY, elapsed, epoch_micros, span_of
+from wardtally.functions.times import MICROS_PER_DAY, elapsed, epoch_micros, month_of, span_of
 from wardtally.functions.visits import is_admission, visit_class
+from wardtally.operators.asof import nearest_event
 from wardtally.operators.timeline import Timeline
 
 
@@ -13,7 +15,7 @@ def care_transitions(encounters: DataFrame) -> DataFrame:
     """How often a visit of one class is followed by a visit of another, and after how many days."""
     visits = encounters.where(present("patient", "start")).select("id", "patient", "start", "encounterclass")
     steps = (
-        Timeline.of(visits.distinct(), ["patient"], ["start", "id"], like=visits)
+        Timeline.of(visits, ["patient"], ["start", "id"])
         .previous(before=F.struct("start", "encounterclass"))
         .rows()
         .where(present("before"))
@@ -72,17 +74,11 @@ def care_episodes(encounters: DataFrame, gap_days: int = 30) -> DataFrame:
 
 def frequent_emergency_patients(encounters: DataFrame, min_visits: int = 4, days: int = 365) -> DataFrame:
     """Patients with at least `min_visits` emergency visits within any `days`, both ends included."""
-    visits = encounters.where(present("patient", "start") & (visit_class() == "emergency")).select(
-        "id", "patient", "start"
-    )
-
-    def marks(rows: DataFrame) -> DataFrame:
-        """A visit joins the patient's load when it starts and leaves it when the period has passed."""
-        moments = F.array("start", F.col("start") + span_of(days))
-        return rows.select("id", "patient", F.posexplode(moments).alias("leaves", "moment"))
-
+    # A visit joins the patient's load when it starts and leaves it when the period has passed.
+    moments = F.posexplode(F.array("start", F.col("start") + span_of(days))).alias("leaves", "moment")
+    visits = encounters.where(present("patient", "start") & (visit_class() == "emergency"))
     return (
-        Timeline.of(marks(visits.distinct()), ["patient"], ["moment", "leaves", "id"], like=marks(visits))
+        Timeline.of(visits.select("id", "patient", moments), ["patient"], ["moment", "leaves", "id"])
         .running_total(load=1 - 2 * F.col("leaves"))
         .rows()
         .where(F.col("leaves") == 0)
@@ -94,3 +90,15 @@ def frequent_emergency_patients(encounters: DataFrame, min_visits: int = 4, days
         )
         .where(F.col("peak_visits") >= min_visits)
     )
+
+
+def emergency_return_visits(encounters: DataFrame, days: int = 3) -> DataFrame:
+    """Per month, the emergency visits that ended and those whose patient was back in emergency within `days`."""
+    visits = encounters.where(visit_class() == "emergency").select("id", "patient", "start", "stop")
+    came_back = F.col("next_start") <= F.col("stop") + span_of(days)
+    return (
+        nearest_event(visits, "next_start", F.col("start"), ">=", F.col("stop"))
+        .groupBy(month_of("stop").alias("month"))
+        .agg(F.count("*").alias("num_emergency"), F.count_if(came_back).alias("num_returned"))
+        .withColumn("return_rate", rounded_percent(F.col("num_returned"), F.col("num_emergency")))
+    )

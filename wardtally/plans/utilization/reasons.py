@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.wording import key_words, stated_reason
 from wardtally.operators.near_match import one_edit_candidates
-from wardtally.operators.skew import salted_join
+from wardtally.operators.skew import skew_join
 from wardtally.operators.tally import revenue_split, tally
 from wardtally.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def _with_reasons(encounters: DataFrame) -> DataFrame:
         F.sum("visits").alias("reason_encounters"),
     )
     by_wording = corrected.select("words", "meant").join(reasons, "meant")
-    return salted_join(descriptions, by_wording, ["words"], spread_by=["description"])
+    return skew_join(descriptions, by_wording, ["words"])
 
 
 def _slips(wordings: DataFrame) -> DataFrame:

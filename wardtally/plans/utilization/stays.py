@@ -80,27 +80,22 @@ def daily_inpatient_census(encounters: DataFrame) -> DataFrame:
 
 def _daily_movements(encounters: DataFrame) -> DataFrame:
     """For each day with a movement: its totals, and how far occupancy got above the night before."""
-    stays = encounters.where(is_admission() & (F.col("stop") >= F.col("start"))).select("id", "start", "stop")
-
-    def movements(rows: DataFrame) -> DataFrame:
-        moves = rows.select(F.posexplode(F.array("start", "stop")).alias("leaves", "moment"))
-        return moves.withColumn("day", day_of("moment"))
-
-    moments = (
-        movements(stays.distinct())
-        .groupBy("day", "moment")
-        .agg(F.sum(1 - F.col("leaves")).alias("admitted"), F.sum("leaves").alias("discharged"))
+    moves = (
+        encounters.where(is_admission() & (F.col("stop") >= F.col("start")))
+        .select("id", F.posexplode(F.array("stop", "start")).alias("arrives", "moment"))
+        .withColumn("day", day_of("moment"))
     )
-    # The night's level is part of the day unless it changes on the stroke of midnight.
-    night_level = F.when(F.min("moment") > F.col("day").cast("timestamp_ntz"), 0)
+    arrives = F.col("arrives") == 1
+    # Departures come first within a moment, so the peak is at an arrival, or at midnight after departures.
+    at_midnight = -F.count_if(~arrives & (F.col("moment") == F.col("day").cast("timestamp_ntz")))
     return (
-        Timeline.of(moments, ["day"], ["moment"], like=movements(stays))
-        .running_total(rise=F.col("admitted") - F.col("discharged"))
+        Timeline.of(moves, ["day"], ["moment", "arrives", "id"])
+        .running_total(rise=2 * F.col("arrives") - 1)
         .rows()
         .groupBy("day")
         .agg(
-            F.sum("admitted").alias("admitted"),
-            F.sum("discharged").alias("discharged"),
-            F.greatest(F.max("rise"), night_level).alias("highest_rise"),
+            F.count_if(arrives).alias("admitted"),
+            F.count_if(~arrives).alias("discharged"),
+            F.greatest(F.max(F.when(arrives, F.col("rise"))), at_midnight).alias("highest_rise"),
         )
     )

@@ -18,7 +18,7 @@ from wardtally.plans.readmissions import every_discharge, first_discharge, outco
 from wardtally.plans.revenue import burden, summaries, trends
 from wardtally.plans.utilization import pathways, reasons, stays, volume
 from wardtally.sources.readers import read_table, read_tables
-from wardtally.sources.schemas import ENCOUNTERS, LINKS, PATIENTS, PAYERS, PROCEDURES
+from wardtally.sources.schemas import ENCOUNTERS, LINKS, PATIENTS, PAYERS, PROCEDURES, RECORDED_ENCOUNTERS
 
 # Utilization
 
@@ -85,6 +85,11 @@ def frequent_emergency_patients(
     return pathways.frequent_emergency_patients(read_table(spark, source, ENCOUNTERS), min_visits, days)
 
 
+def emergency_return_visits(spark: SparkSession, source: str, days: int = 3) -> DataFrame:
+    """How often emergency patients are back within 72 hours, per month."""
+    return pathways.emergency_return_visits(read_table(spark, source, ENCOUNTERS), days)
+
+
 # Revenue
 
 
@@ -133,6 +138,16 @@ def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     return trends.monthly_revenue_trend(read_table(spark, source, ENCOUNTERS))
 
 
+def revenue_change_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    """Each class's yearly change in billing, split into volume, price and mix."""
+    return trends.revenue_change_breakdown(read_table(spark, source, ENCOUNTERS))
+
+
+def unrecorded_revenue_estimate(spark: SparkSession, source: str, as_of: date | None = PERIOD_END) -> DataFrame:
+    """What each month's billing will come to once the late records are in."""
+    return trends.unrecorded_revenue_estimate(read_table(spark, source, RECORDED_ENCOUNTERS), as_of)
+
+
 def cost_concentration(spark: SparkSession, source: str) -> DataFrame:
     """The share of billing that goes to the costliest patients."""
     return burden.cost_concentration(read_table(spark, source, ENCOUNTERS))
@@ -316,6 +331,11 @@ def double_billing_suspects(spark: SparkSession, source: str) -> DataFrame:
     return checks.double_billing_suspects(read_table(spark, source, ENCOUNTERS))
 
 
+def overlapping_stays(spark: SparkSession, source: str) -> DataFrame:
+    """Billed admissions that begin while the patient's earlier one is still running."""
+    return checks.overlapping_stays(read_table(spark, source, ENCOUNTERS))
+
+
 def claim_audit_sample(spark: SparkSession, source: str, size: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable, weighted random sample of claims per payer."""
     return checks.claim_audit_sample(read_table(spark, source, ENCOUNTERS), size, seed)

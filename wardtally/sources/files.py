@@ -29,7 +29,9 @@ class Folder:
         return self._system.exists(self._at(name))
 
     def names(self, folder: str) -> list[str]:
-        """What a subfolder holds, in name order."""
+        """What a subfolder holds, in name order; nothing if it does not exist."""
+        if not self.exists(folder):
+            return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(folder)))
 
     def read_text(self, name: str) -> str:

@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
         return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table.name}"), table)
     path = join(source, f"{table.name}.parquet")
     check_schema(spark.read.parquet(path).schema, table)
-    return spark.read.schema(table.schema).parquet(path).select(*table.schema.names)
+    return spark.read.schema(table.schema).parquet(path).selectExpr(*table.schema.names)
 
 
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:

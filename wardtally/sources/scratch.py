@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from wardtally.sources.files import join, locate
@@ -24,34 +25,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Write rows to a new folder in the shared one and read them back. It is removed when Spark exits.
 
-    This computes them once and cuts their lineage, and unlike a cache it outlives any executor.
+    This computes the rows once and cuts their lineage, and unlike a cache it outlives any executor.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    stored, system, made_here = _write_to_new_folder(rows, purpose)
+    system.deleteOnExit(made_here)
+    return stored
 
 
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """`materialize` for one step of a long-running job. The folder made here is removed after the step."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    stored = _write_and_read(rows, path)
+    """`materialize` for one step of a long-running job. The new folder is removed right after the step."""
+    stored, system, made_here = _write_to_new_folder(rows, purpose)
     try:
         yield stored
     finally:
-        system, made_here = locate(rows.sparkSession, path)
         system.delete(made_here, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a solver iterates over them. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_to_new_folder(rows: DataFrame, purpose: str) -> tuple[DataFrame, JavaObject, JavaObject]:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
     rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), *locate(spark, path)

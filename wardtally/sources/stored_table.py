@@ -6,9 +6,9 @@ way leaves the table as it was. Nothing is overwritten or deleted. A table has o
 """
 
 import json
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -18,16 +18,24 @@ from pyspark.sql.types import StructType
 
 from wardtally.sources.files import Folder, join
 
-_VERSIONS = "_versions"
+# An append merges any part that has been added to this often, so a stream does not pile up small files.
+_MAX_FOLDERS_PER_PART = 32
 
 
 class StoredTable:
-    """A table at `path`, optionally split by one column with few values, such as a month or a year."""
+    """A table at `path`, optionally split by one column with few values, such as a month or a year.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str | None = None):
+    Rows are gathered by part before they are written, so that a small part is one file and a large one is
+    spread over many tasks. With only a handful of parts that shuffle is not worth it; set `gather` to false.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, split_by: str | None = None, gather: bool = True
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.split_by = split_by
+        self._gather = gather
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -39,31 +47,34 @@ class StoredTable:
         return self._current()["notes"]
 
     def folders(self) -> list[str]:
-        """The Parquet folders in force, for other tools to read. All others are history and may be retired."""
+        """The Parquet folders in force, for other tools to read."""
         return [join(self._folder.path, folder) for folder in self._current()["folders"]]
 
+    def superseded(self) -> list[str]:
+        """The folders that were replaced or never published. A retention job may remove these."""
+        current = self._current()
+        unfinished = _write_name(current["number"] + 1)
+        writes = [name for name in self._folder.names("") if _write_name(0) < name < unfinished]
+        written = {folder for name in writes for folder in self._folders_of(name)}
+        return [join(self._folder.path, folder) for folder in sorted(written - set(current["folders"]))]
+
     def read(self, parts: Iterable[Any] | None = None) -> DataFrame:
         """The current rows, or only those with the given values of the split column."""
-        folders = self._current()["folders"]
-        by_write = defaultdict(list)
-        for folder in folders if parts is None else self._of_parts(folders, parts):
-            by_write[join(self._folder.path, folder.split("/")[0])].append(join(self._folder.path, folder))
-        frames = [
-            self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths)
-            for base, paths in by_write.items()
-        ]
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return reduce(DataFrame.unionByName, frames, self.spark.range(0).select(*nulls).where(F.lit(False)))
+        return self._read(self._of_parts(self._current()["folders"], parts))
 
     def replace(self, rows: DataFrame, parts: Iterable[Any] | None = None, **notes: Any) -> None:
         """Replace the whole table, or only the given parts, and record `notes` in the same step."""
         current = self._current()
-        dropped = current["folders"] if parts is None else self._of_parts(current["folders"], parts)
-        self._publish(current, rows, dropped, notes)
+        self._publish(current, rows, self._of_parts(current["folders"], parts), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, and record `notes` in the same step."""
-        self._publish(self._current(), rows, [], notes)
+        current = self._current()
+        per_part = Counter(map(_part_name, current["folders"]))
+        crowded = [name for name in current["folders"] if per_part[_part_name(name)] >= _MAX_FOLDERS_PER_PART]
+        if crowded:
+            rows = self._read(crowded).unionByName(rows.select(*self.schema.names))
+        self._publish(current, rows, crowded, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Put each of `rows` in place of the stored row with its key, rewriting only the parts concerned.
@@ -88,32 +99,64 @@ class StoredTable:
         """The values of the split column among `rows`. There is one per folder, so the list is short."""
         return [row[0] for row in rows.select(self.split_by).distinct().collect()]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
+        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
+        return reader.parquet(*(join(self._folder.path, name) for name in folders)).select(*self.schema.names)
+
     def _publish(self, current: dict[str, Any], rows: DataFrame, dropped: list[str], notes: dict) -> None:
         number = current["number"] + 1
-        written = self._write(rows, f"write-{number:010d}-{uuid4().hex[:8]}")
+        name = f"{_write_name(number)}-{uuid4().hex[:8]}"
+        self._write(rows, join(self._folder.path, name))
         version = {
             "number": number,
-            "folders": sorted(set(current["folders"]) - set(dropped)) + written,
+            "folders": sorted(set(current["folders"]) - set(dropped)) + self._folders_of(name),
             "notes": current["notes"] | notes,
         }
-        self._folder.create_text(join(_VERSIONS, f"{number:010d}.json"), json.dumps(version, indent=1))
+        self._folder.create_text(_version_name(number), json.dumps(version, indent=1))
 
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
+    def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        path = join(self._folder.path, name)
+        if self.split_by and self._gather:
+            rows = rows.hint("rebalance", self.split_by)
+        rows.write.parquet(path, partitionBy=self.split_by)
+
+    def _folders_of(self, write: str) -> list[str]:
         if self.split_by is None:
-            rows.write.parquet(path)
-            return [name]
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by).parquet(path)
-        return [join(name, part) for part in self._folder.names(name) if part.startswith(f"{self.split_by}=")]
+            return [write]
+        return [join(write, name) for name in self._folder.names(write) if name.startswith(self.split_by)]
+
+    def _of_parts(self, folders: list[str], parts: Iterable[Any] | None) -> list[str]:
+        if parts is None:
+            return folders
+        values = {"__HIVE_DEFAULT_PARTITION__" if part is None else str(part) for part in parts}
+        return [folder for folder in folders if _part_name(folder) in values]
 
     def _current(self) -> dict[str, Any]:
-        versions = self._folder.names(_VERSIONS) if self._folder.exists(_VERSIONS) else []
-        if not versions:
+        """The newest version. Numbers have no gaps, so it is found without listing a stream's long history."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(_version_name(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+        if newest == 0:
             return {"number": 0, "folders": [], "notes": {}}
-        return json.loads(self._folder.read_text(join(_VERSIONS, versions[-1])))
+        return json.loads(self._folder.read_text(_version_name(newest)))
+
+
+def _version_name(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
+def _write_name(number: int) -> str:
+    """Named like a partition, so that Spark reads the folders of any number of writes in one scan."""
+    return f"write={number:010d}"
+
 
-    def _of_parts(self, folders: list[str], parts: Iterable[Any]) -> list[str]:
-        names = {f"{self.split_by}={'__HIVE_DEFAULT_PARTITION__' if part is None else part}" for part in parts}
-        return [folder for folder in folders if folder.split("/")[-1] in names]
+def _part_name(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]

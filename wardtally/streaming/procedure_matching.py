@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import month_of, span_of
-from wardtally.operators.skew import salted_join
+from wardtally.operators.skew import skew_join
 from wardtally.sources.files import join
 from wardtally.sources.readers import stream_table
 from wardtally.sources.schemas import RECORDED_ENCOUNTERS, RECORDED_PROCEDURES
@@ -65,9 +65,7 @@ class ProcedureMatcher:
 
     def _match(self, procedures: DataFrame, visits: DataFrame) -> DataFrame:
         visits = visits.select("encounter", F.col("recorded_at").alias("visit_recorded_at"), "covered")
-        paired = salted_join(
-            procedures, visits.distinct(), ["encounter"], "left", spread_by=["description", "recorded_at"]
-        )
+        paired = skew_join(procedures, visits.dropDuplicates(["encounter"]), ["encounter"], "left")
         near = F.abs(F.col("recorded_at") - F.col("visit_recorded_at")) <= span_of(self._days)
         return paired.withColumn("matched", F.coalesce(near, F.lit(False)))
 

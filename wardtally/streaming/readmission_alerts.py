@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardtally.functions.nulls import present
 from wardtally.functions.times import month_of, span_of
 from wardtally.functions.visits import is_admission
-from wardtally.operators.asof import last_event
+from wardtally.operators.asof import nearest_event
 from wardtally.operators.skew import lookup
 from wardtally.sources.files import join
 from wardtally.sources.readers import stream_table
@@ -66,7 +66,7 @@ class ReadmissionAlerts:
     def _alerts_among(self, movements: DataFrame) -> DataFrame:
         is_stop, moment = F.col("is_stop"), F.col("moment")
         return (
-            last_event(movements, F.when(~is_stop, moment), F.when(is_stop, moment), "discharge_date")
+            nearest_event(movements, "discharge_date", F.when(is_stop, moment), "<=", F.when(~is_stop, moment))
             .where(moment <= F.col("discharge_date") + span_of(self._days))
             .withColumnRenamed("moment", "readmission_date")
         )

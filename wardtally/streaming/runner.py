@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wardtally.sources.files import join
 from wardtally.sources.scratch import materialized
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB rather than on the heap, with only each batch's changes copied to the checkpoint.
+_LARGE_STATE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_computed_once).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession, large_state):
+    with _state_store_defaults(rows.sparkSession, _LARGE_STATE if large_state else {}):
         query = writer.option("checkpointLocation", join(output, "checkpoint")).start()
     try:
         query.awaitTermination()
@@ -55,16 +59,17 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession, wanted: bool) -> Iterator[None]:
-    """Have a query started here keep its state in RocksDB, not on the heap, unless the session has a choice.
+def _state_store_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply state store settings that the session has not chosen itself to a query started here.
 
     A query copies the session's settings when it starts, so the session is left as it was.
     """
-    ours = wanted and spark.conf.get(_STATE_STORE_SETTING, None) is None
-    if ours:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    settings = {f"spark.sql.streaming.stateStore.{name}": value for name, value in defaults.items()}
+    ours = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in ours:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if ours:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for key in ours:
+            spark.conf.unset(key)
