@@ -47,11 +47,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name].schema)
 
 
-def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one file to a table's folder."""
-    table = folder / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid4().hex}.parquet")
+def deliver(folder: Path, name: str, rows: list[dict]) -> Path:
+    """Add one file to a table's folder. It is written under a hidden name, so a stream never sees half of it."""
+    hidden = folder / f"{name}.parquet" / "_incoming"
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), hidden)
+    return hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
 
 
 def write_source(folder: Path, files: int = 1, **tables: list[dict]) -> str:

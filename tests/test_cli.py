@@ -7,7 +7,7 @@ from tests.support.checks import assert_matches_statement, rows_of
 from wardtally import reports
 from wardtally.catalog import CATALOG
 from wardtally.cli import main
-from wardtally.streaming.totals import revenue_table
+from wardtally.streaming.totals import revenue_report
 
 
 def test_help_lists_every_command(capsys):
@@ -17,7 +17,7 @@ def test_help_lists_every_command(capsys):
 
 
 def test_a_report_is_printed(spark, sample, capsys):
-    main(["cost_by_age_group", sample, "--as-of", "today"])
+    main(["cost_by_age_group", sample, "--as-of", "2024-06-30"])
     assert "BELOW 21" in capsys.readouterr().out
 
 
@@ -36,7 +36,7 @@ def test_saving_never_overwrites(spark, sample, tmp_path):
 
 def test_a_stream_runs_into_its_output(spark, awkward, tmp_path):
     main(["stream_revenue_by_class", awkward, "--output", str(tmp_path), "--files-per-batch", "2"])
-    assert_matches_statement(revenue_table(spark, str(tmp_path)).read(), "revenue_by_class", awkward)
+    assert_matches_statement(revenue_report(spark, str(tmp_path)), "revenue_by_class", awkward)
 
 
 def test_a_job_needs_an_output(sample, capsys):

@@ -133,11 +133,11 @@ def test_the_forecast_beats_repeating_last_year(spark, hospital):
     assert error <= sum(abs(repeated.get((row.visit_class, row.month), 0) - row.actual) for row in rows)
 
 
-def test_a_short_history_is_carried_forward_level(spark):
-    starts = [f"2023-0{month}-05" for month in (4, 5, 6) for _ in range(10)]
+def test_a_short_history_with_a_misdated_visit_is_carried_forward_level(spark):
+    starts = [f"2023-0{month}-05" for month in (4, 5, 6) for _ in range(20)] + ["2015-01-01"]
     visits = frame(spark, "encounters", [{"id": f"e{n}", "start": start} for n, start in enumerate(starts)])
     found = forecast.monthly_visit_forecast(visits, FORECAST_FROM).collect()
-    assert [row.forecast for row in found] == pytest.approx([10] * 12)
+    assert [row.forecast for row in found] == pytest.approx([20] * 12)
 
 
 def changed_from(encounters, day, **values):

@@ -1,28 +1,40 @@
-"""Every analysis that has a SQL statement returns that statement's columns, types and rows."""
+"""Every analysis that has a SQL statement returns that statement's columns, types and rows.
+
+Each is run on the sample hospital, on awkward rows with hot keys split, and on empty tables.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.checks import assert_matches_statement
+from tests.support.checks import AS_IF_LARGE, assert_matches_statement, settings
 from wardtally.catalog import CATALOG
 from wardtally.statements import statement, statement_names
 
-pytestmark = pytest.mark.parametrize("name", statement_names())
-
 
-def check(spark, name, source):
+def compare(spark, name, source, tuning):
     ordered = re.search("^ORDER BY", statement(name), re.MULTILINE) is not None
-    assert_matches_statement(CATALOG[name](spark, source), name, source, ordered)
-
-
-def test_on_the_sample_hospital(spark, sample, name):
-    check(spark, name, sample)
-
-
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward, as_if_large, name):
-    check(spark, name, awkward)
-
-
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+    with settings(spark, tuning):
+        assert_matches_statement(CATALOG[name](spark, source), name, source, ordered)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward, empty):
+    """The selected cases, running a few at a time, since so little data leaves most cores idle."""
+    inputs = {"sample": (sample, {}), "awkward": (awkward, AS_IF_LARGE), "empty": (empty, {})}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                compare, spark.newSession(), case["name"], *inputs[case["tables"]]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", statement_names())
+def test_result_equals_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

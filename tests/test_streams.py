@@ -1,5 +1,6 @@
 """A stream's stored result is current after every batch, whatever the order, batching or restarts."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -16,7 +17,7 @@ from wardtally.streaming.open_visits import stream_open_visits
 from wardtally.streaming.procedure_matching import ProcedureMatcher, stream_procedure_matching
 from wardtally.streaming.readmission_alerts import stream_readmission_alerts
 from wardtally.streaming.runner import Pace
-from wardtally.streaming.totals import revenue_table, stream_daily_visits, stream_revenue_by_class
+from wardtally.streaming.totals import revenue_report, stream_daily_visits, stream_revenue_by_class
 
 # Each stream with the tables that arrive bit by bit, and the stored tables it publishes, in order.
 STREAMS = {
@@ -53,12 +54,10 @@ def test_shuffled_deliveries_with_a_failure_at_every_step(spark, inbox, output,
                 deliver(inbox, table, tables[table][part::3])
 
     def catch_up():
-        return CATALOG[name](spark, str(inbox), output, Pace(files_per_batch=2 if first_run else 1))
+        return CATALOG[name](spark, str(inbox), output, Pace(files_per_batch=1))
 
-    first_run = True
     deliver_parts(0)
-    assert_matches_statement(catch_up(), name, str(inbox))
-    first_run = False
+    assert_matches_statement(CATALOG[name](spark, str(inbox), output), name, str(inbox))
     deliver_parts(1, 2)
     for table in published:
         with stopped_before_publishing(f"output/{table}/"):
@@ -105,6 +104,13 @@ def test_an_older_change_does_not_reopen_a_visit(spark, inbox, output):
     assert after(3, "insert", "2021-01-05") == [(3,)]
 
 
+def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, inbox, output):
+    stream_revenue_by_class(spark, str(inbox), output)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(deliver(inbox, "encounters", [{"id": "e"}]), (a_year_ago, a_year_ago))
+    assert stream_revenue_by_class(spark, str(inbox), output).first().num_encounter == 1
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, inbox, output):
     before = spark.conf.getAll
     stream_daily_visits(spark, str(inbox), output)
@@ -126,7 +132,7 @@ def test_a_running_stream_starts_on_an_empty_folder_and_picks_up_files(spark, tm
             wait_until(lambda: spark.streams.active)
             deliver(tmp_path, "encounters", [{"id": "e", "total_claim_cost": 7}])
             wait_until(lambda: any(batch.numInputRows for batch in spark.streams.active[0].recentProgress))
-            assert revenue_table(spark, output).read().first().cost == 7
+            assert revenue_report(spark, output).first().cost == 7
         finally:
             for query in spark.streams.active:
                 query.stop()

@@ -2,9 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
-from typing import get_args
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -47,18 +46,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
     elif parameter.name == "output":
         command.add_argument("--output", required=True, help="where the job keeps its tables; reuse it to resume")
+    elif parameter.name == "as_of":
+        command.add_argument("--as-of", type=date.fromisoformat, metavar="DAY", help="default: today")
     else:
+        kind = parameter.annotation
+        reader = kind.fromisoformat if issubclass(kind, date) else kind
         flag = "--" + parameter.name.replace("_", "-")
-        reader = _reader(parameter.annotation)
         command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
-
-
-def _reader(annotation: type) -> Callable[[str], object]:
-    if date in get_args(annotation):
-        return day_or_today
-    return annotation.fromisoformat if annotation in (date, datetime) else annotation
-
-
-def day_or_today(text: str) -> date | None:
-    """An ISO date, or None for the word "today"."""
-    return None if text == "today" else date.fromisoformat(text)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardtally.functions.times import month_of
 from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import CHANGES, ENCOUNTERS, VISIT_COLUMNS, VISIT_DDL
-from wardtally.sources.scratch import materialize, scratch_folder
+from wardtally.sources.scratch import materialized, scratch_folder
 from wardtally.sources.stored_table import StoredTable
 
 
@@ -31,6 +31,8 @@ class VisitStore:
 
     def merge(self, changes: DataFrame) -> None:
         """Insert, update and delete by each visit's last change, where that is newer than the stored row."""
+        if not self.table.exists():
+            raise RuntimeError("Seed the visit table before merging changes into it")
         version = F.struct("changed_at", "change_id")
         applied = self.table.read().where(F.col("change_id").isNotNull()).select("id", version.alias("applied"))
         newer = (
@@ -39,7 +41,8 @@ class VisitStore:
             .where(F.col("applied").isNull() | (version > F.col("applied")))
             .withColumn("month", month_of("start"))
         )
-        self.table.upsert(materialize(newer, "changes"), ["id"])
+        with materialized(newer, "changes") as winners:
+            self.table.upsert(winners, ["id"])
 
     def visits(self) -> DataFrame:
         """The visits that exist now. `last_change_id` is null for those never changed."""

@@ -5,6 +5,7 @@ WITH people AS (
                 ELSE 'ABOVE 90' END AS age_group
     FROM patients
 )
-SELECT DISTINCT encounters.id, patient, year(start) AS year, regexp_matches(description, '(?i:admi)[Ss]{2}(?i:ion)') AS is_admission,
+SELECT DISTINCT encounters.id, patient, year(start) AS year,
+       regexp_matches(description, '(?i:admi)[Ss]{2}(?i:ion)') AS is_admission,
        date_sub('hour', start, stop) AS stay_hours, age_group, name AS payer_name, total_claim_cost, payer_coverage
 FROM encounters LEFT JOIN people USING (patient) LEFT JOIN payers ON payers.id = payer

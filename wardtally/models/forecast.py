@@ -33,7 +33,7 @@ def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int
     )
     counts = materialize(counts, "monthly-visits")
     ahead, in_history = F.col("ahead"), F.col("ahead") < 0
-    begin = counts.where(ahead.between(-_MEMORY_MONTHS, -1)).agg(F.min(ahead)).first()[0] or -1
+    begin = _first_busy_month(counts)
     series = _without_gaps(counts, begin, months).withColumn("month", F.add_months(origin, ahead.cast("int")))
 
     # Season and growth cannot be told apart in less than two years.
@@ -51,6 +51,13 @@ def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int
     return forecast.where(~in_history).select("visit_class", "month", "actual", "forecast")
 
 
+def _first_busy_month(counts: DataFrame) -> int:
+    """Where the history really begins. A few misdated visits before it would look like explosive growth."""
+    remembered = counts.where(F.col("ahead").between(-_MEMORY_MONTHS, -1))
+    totals = dict(remembered.groupBy("ahead").agg(F.sum("actual")).collect())
+    return min((month for month, visits in totals.items() if 10 * visits >= max(totals.values())), default=-1)
+
+
 def _without_gaps(counts: DataFrame, begin: int, end: int) -> DataFrame:
     """Every month from `begin` up to `end` for each class with a history, 0 where it had no visit."""
     return (

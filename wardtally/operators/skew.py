@@ -45,7 +45,7 @@ class HotKeys:
     cuts: list[Row]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> "HotKeys":
         """Probe `rows` with a count and one narrow scan. The `order` columns must not be null."""
         settings = rows.sparkSession.conf
         total = rows.count()
@@ -122,11 +122,6 @@ def lookup(
     return skew_join(facts, dimension.dropDuplicates(list(on)), on, how, then=then, like=like)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if they are measured to be within the session's limit, else leave them be."""
-    return F.broadcast(rows) if _is_small(rows) else rows
-
-
 def _is_small(rows: DataFrame) -> bool:
     limit = _broadcast_limit(rows.sparkSession)
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string"))

@@ -11,8 +11,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, TimestampNTZType
 
+from wardtally.functions.times import epoch_micros
 from wardtally.operators.skew import HotKeys, key_hash
 
 _SLICE = "_slice"
@@ -29,11 +30,16 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Order `rows` by non-null columns. Rows equal in keys and order are copies, and one is kept."""
-        hot = HotKeys.find(rows, keys, order)
+        # Cuts pass through Python and JSON, which cannot hold every timestamp but can hold any number.
+        plain_order = [
+            epoch_micros(name).alias(name) if rows.schema[name].dataType == TimestampNTZType() else F.col(name)
+            for name in order
+        ]
+        hot = HotKeys.find(rows, keys, plain_order)
         # Copies end up next to each other, so only a hot group of them is worth a shuffle of its own.
         if hot.has_hot_copies:
             rows = rows.distinct()
-        timeline = cls(_with_slices(rows, hot, order) if hot else rows, hot, order)
+        timeline = cls(_with_slices(rows, hot, plain_order) if hot else rows, hot, order)
         in_order = Window.partitionBy(*timeline._piece).orderBy(*order)
         marked = timeline.frame.withColumn("_first_copy", F.row_number().over(in_order) == F.rank().over(in_order))
         return replace(timeline, frame=marked.where("_first_copy").drop("_first_copy"))
@@ -103,7 +109,7 @@ def _from_the_start(partition: Sequence[str], order: Sequence[str], end: int) ->
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
-def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[Column]) -> DataFrame:
     """Give each hot row the number of cuts at or before it, one bit at a time by binary search.
 
     The cuts are literals in the plan, so a task that is run again puts every row in the same slice.
@@ -113,6 +119,6 @@ def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFra
     layout = rows.schema["_sought"].dataType
     for bit in reversed(range(len(hot.cuts).bit_length())):
         middles = [dict(zip(layout.names, cut)) for cut in hot.cuts[2**bit - 1 :: 2 ** (bit + 1)]]
-        middle = F.get(F.from_json(F.lit(json.dumps(middles, default=str)), ArrayType(layout)), _SLICE)
+        middle = F.get(F.from_json(F.lit(json.dumps(middles)), ArrayType(layout)), _SLICE)
         rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(middle <= F.col("_sought"), 1).otherwise(0))
     return rows.drop("_sought")

@@ -1,5 +1,7 @@
 WITH stays AS (
-    SELECT DISTINCT id, start, stop FROM encounters WHERE regexp_matches(description, '(?i:admi)[Ss]{2}(?i:ion)') AND stop >= start
+    SELECT DISTINCT id, start, stop
+    FROM encounters
+    WHERE regexp_matches(description, '(?i:admi)[Ss]{2}(?i:ion)') AND stop >= start
 ),
 days AS (
     SELECT unnest(generate_series(min(start)::DATE, max(stop)::DATE, INTERVAL 1 DAY))::DATE AS day FROM stays

@@ -45,7 +45,8 @@ def stream_table(
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark skips a file that is dated more than a week before the newest it has seen.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes no plain file as its path, but the pattern {name} matches a file and a folder alike.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import month_of, span_of
-from wardtally.operators.skew import skew_join
+from wardtally.operators.skew import lookup, skew_join
 from wardtally.sources.files import join
 from wardtally.sources.readers import stream_table
 from wardtally.sources.schemas import RECORDED_ENCOUNTERS, RECORDED_PROCEDURES
@@ -52,11 +52,15 @@ class ProcedureMatcher:
         procedures = arrivals.where(~F.col("is_visit")).select(*self._waiting.schema.names)
         new_months = self._waiting.parts_of(procedures)
         reopened = months_within(self._visits.parts_of(visits), self._days, self._days).union(new_months)
-        earlier_visits = self._visits.read(months_within(new_months, self._days, self._days))
+        known_visits = visits
+        if self._visits.exists():
+            nearby = self._visits.read(months_within(new_months, self._days, self._days))
+            wanted = lookup(nearby, procedures.select("encounter"), ["encounter"], "left_semi")
+            known_visits = visits.unionByName(wanted)
         waiting = self._waiting.read(reopened).withColumn("waited", F.lit(True))
         candidates = waiting.unionByName(procedures.withColumn("waited", F.lit(False)))
 
-        with materialized(self._match(candidates, earlier_visits.unionByName(visits)), "matches") as outcomes:
+        with materialized(self._match(candidates, known_visits), "matches") as outcomes:
             if not _has(self._counts, batch):
                 self._counts.replace(self._counts_after(outcomes), batch=batch)
             if not _has(self._visits, batch):

@@ -1,6 +1,7 @@
 """Running totals: revenue by class, the monthly payer mix and daily visits.
 
-Spark's state holds the totals. A batch brings their new values, so storing it twice does no harm.
+Spark's state holds the totals. A batch brings their new values, so storing it twice does no harm. The
+stored reports can be read while the streams run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from wardtally.functions.nulls import present
 from wardtally.functions.times import day_of, month_of, span_of, year_of
 from wardtally.functions.visits import is_admission
 from wardtally.operators.dimensions import keyed
-from wardtally.operators.skew import broadcast_if_small
 from wardtally.operators.tally import amounts, as_tally, revenue_split
 from wardtally.sources.files import join
 from wardtally.sources.readers import read_table, stream_table
@@ -20,11 +20,9 @@ from wardtally.sources.stored_table import StoredTable
 from wardtally.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def revenue_table(spark: SparkSession, output: str) -> StoredTable:
-    """The report that `stream_revenue_by_class` keeps in `output`. It can be read while the stream runs."""
-    schema = """encounterclass string, num_encounter bigint, cost double, coverage double,
-        patient_payment double, cover_percent double"""
-    return StoredTable(spark, join(output, "report"), schema)
+def revenue_report(spark: SparkSession, output: str) -> DataFrame:
+    """What `stream_revenue_by_class` has stored in `output` so far."""
+    return _revenue(spark, output).read()
 
 
 def stream_revenue_by_class(
@@ -32,45 +30,41 @@ def stream_revenue_by_class(
 ) -> DataFrame:
     """Keep the revenue report per class of visit current. Repeated rows count each time."""
     output = output or scratch_folder(spark, "revenue-stream")
-    table = revenue_table(spark, output)
+    table = _revenue(spark, output)
     visits = stream_table(spark, source, ENCOUNTERS, pace.files_per_batch)
-    report = _running_totals(visits, "encounterclass").select("*", *revenue_split())
+    report = _totals(as_tally(visits), "encounterclass").select("*", *revenue_split())
     run_stream(report, lambda rows, _: table.replace(rows), output, pace, "complete")
-    return table.read()
+    return revenue_report(spark, output)
 
 
-def payer_mix_table(spark: SparkSession, output: str) -> StoredTable:
-    """The report that `stream_payer_mix` keeps in `output`."""
-    schema = """month date, name string, total_encounter bigint, covered_encounter bigint, cost double,
-        coverage double, year bigint"""
-    return StoredTable(spark, join(output, "report"), schema, split_by="year")
+def payer_mix_report(spark: SparkSession, output: str) -> DataFrame:
+    """What `stream_payer_mix` has stored in `output` so far. Payers that share a name merge."""
+    totals = _totals(_payer_months(spark, output).read(), "month", "name")
+    visits = F.col("num_encounter").alias("total_encounter"), F.col("num_covered").alias("covered_encounter")
+    return totals.select("month", "name", *visits, *amounts())
 
 
-def stream_payer_mix(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep visits, covered visits and amounts per month and insurer current. Repeated visits count each time."""
+def stream_payer_mix(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep visits, covered visits and amounts per month and insurer current. Repeated visits count each time.
+
+    Visits are totalled by payer id, and only the totals are joined to the names.
+    """
     output = output or scratch_folder(spark, "payer-mix-stream")
-    table = payer_mix_table(spark, output)
-    names = broadcast_if_small(keyed(read_table(spark, source, PAYERS), "payer", "name").distinct())
-    visits = stream_table(spark, source, ENCOUNTERS, pace.files_per_batch).where(present("start"))
-    named = visits.join(names, "payer").withColumn("month", month_of("start"))
-    report = _running_totals(named, "month", "name").select(
-        "month",
-        "name",
-        F.col("num_encounter").alias("total_encounter"),
-        F.col("num_covered").alias("covered_encounter"),
-        *amounts(),
-        year_of("month").alias("year"),
-    )
-    run_stream(report, lambda rows, _: table.upsert(rows, ["year", "month", "name"]), output, pace, "update")
-    return table.read().drop("year")
+    table = _payer_months(spark, output)
+    names = keyed(read_table(spark, source, PAYERS), "payer", "name").distinct()
 
+    def store(changed: DataFrame, _: int) -> None:
+        table.upsert(changed.join(names, "payer").withColumn("year", year_of("month")), ["year", "month", "payer"])
 
-def daily_visits_table(spark: SparkSession, output: str) -> StoredTable:
-    """The report that `stream_daily_visits` keeps in `output`."""
-    schema = "day date, num_encounter bigint, num_admission bigint, num_late bigint, year bigint"
-    return StoredTable(spark, join(output, "report"), schema, split_by="year")
+    visits = stream_table(spark, source, ENCOUNTERS, pace.files_per_batch).where(present("start", "payer"))
+    totals = _totals(as_tally(visits.withColumn("month", month_of("start"))), "month", "payer")
+    run_stream(totals, store, output, pace, "update")
+    return payer_mix_report(spark, output)
+
+
+def daily_visits_report(spark: SparkSession, output: str) -> DataFrame:
+    """What `stream_daily_visits` has stored in `output` so far."""
+    return _days(spark, output).read().drop("year")
 
 
 def stream_daily_visits(
@@ -81,7 +75,7 @@ def stream_daily_visits(
     A visit counts once however much later it is delivered again, so the state holds every id.
     """
     output = output or scratch_folder(spark, "daily-visits-stream")
-    table = daily_visits_table(spark, output)
+    table = _days(spark, output)
     late = F.col("recorded_at") > F.coalesce("stop", "start") + span_of(late_days)
     report = (
         stream_table(spark, source, RECORDED_ENCOUNTERS, pace.files_per_batch)
@@ -96,13 +90,28 @@ def stream_daily_visits(
         )
         .withColumn("year", year_of("day"))
     )
-    run_stream(
-        report, lambda rows, _: table.upsert(rows, ["year", "day"]), output, pace, "update", large_state=True
-    )
-    return table.read().drop("year")
+    run_stream(report, lambda rows, _: table.upsert(rows, ["year", "day"]), output, pace, "update", large_state=True)
+    return daily_visits_report(spark, output)
 
 
-def _running_totals(visits: DataFrame, *keys: str) -> DataFrame:
+def _totals(tallied: DataFrame, *keys: str) -> DataFrame:
     """The measures are listed here because a stream's state must keep its layout across releases."""
     measures = ("num_encounter", "num_covered", "sum_cost", "sum_coverage")
-    return as_tally(visits).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    return tallied.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _revenue(spark: SparkSession, output: str) -> StoredTable:
+    schema = """encounterclass string, num_encounter bigint, cost double, coverage double,
+        patient_payment double, cover_percent double"""
+    return StoredTable(spark, join(output, "report"), schema)
+
+
+def _payer_months(spark: SparkSession, output: str) -> StoredTable:
+    schema = """month date, payer string, name string, num_encounter bigint, num_covered bigint,
+        sum_cost decimal(28,2), sum_coverage decimal(28,2), year bigint"""
+    return StoredTable(spark, join(output, "report"), schema, split_by="year")
+
+
+def _days(spark: SparkSession, output: str) -> StoredTable:
+    schema = "day date, num_encounter bigint, num_admission bigint, num_late bigint, year bigint"
+    return StoredTable(spark, join(output, "report"), schema, split_by="year")
