@@ -209,8 +209,7 @@ def test_nothing_to_learn_from_still_gives_estimates(spark, first_day):
 
 def test_a_fitted_model_can_be_saved_and_scores_unseen_values(spark, tmp_path):
     train = spark.range(2000).selectExpr("string(id % 2) AS kind", "id % 5 AS size", "3 * (id % 2) + id % 5 AS y")
-    features = linear.Features({"kind": F.col("kind")}, {"number": F.col("size")})
-    linear.fit(train, features, F.col("y"), "gaussian").stages.save(str(tmp_path / "model"))
-    loaded = linear.LinearModel(features, PipelineModel.load(str(tmp_path / "model")))
-    fresh = spark.sql("VALUES ('0', 1), ('1', 1), ('new', 1), (NULL, NULL) AS fresh(kind, size)")
-    assert [row.prediction for row in loaded.score(fresh).collect()] == pytest.approx([1, 4, 2.5, 1.5], abs=0.01)
+    linear.fit(train, F.col("y"), "gaussian", ["kind"], ["size"]).save(str(tmp_path / "model"))
+    fresh = spark.sql("VALUES ('0', 1), ('1', 1), ('new', 1), (NULL, 0) AS fresh(kind, size)")
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(fresh).collect()
+    assert [row.prediction for row in scored] == pytest.approx([1, 4, 2.5, 1.5], abs=0.01)

@@ -111,6 +111,14 @@ def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, inbox, output):
     assert stream_revenue_by_class(spark, str(inbox), output).first().num_encounter == 1
 
 
+def test_an_output_is_not_resumed_by_another_stream_or_window(spark, inbox, output):
+    stream_readmission_alerts(spark, str(inbox), output)
+    with pytest.raises(ValueError, match="use another folder"):
+        stream_readmission_alerts(spark, str(inbox), output, days=7)
+    with pytest.raises(ValueError, match="use another folder"):
+        stream_daily_visits(spark, str(inbox), output)
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, inbox, output):
     before = spark.conf.getAll
     stream_daily_visits(spark, str(inbox), output)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wardtally.functions.nulls import present
 from wardtally.functions.sketches import distinct_sketch
 from wardtally.functions.times import month_of
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import ENCOUNTERS
-from wardtally.sources.scratch import scratch_folder
 from wardtally.sources.stored_table import StoredTable
 
 
@@ -52,6 +52,6 @@ class ActivePatients:
 
 def approx_active_patients(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store monthly patient sketches and return the monthly and trailing twelve-month estimates."""
-    active = ActivePatients(spark, output or scratch_folder(spark, "active-patients"))
+    active = ActivePatients(spark, claim_output(spark, output, "active-patients"))
     active.add(read_table(spark, source, ENCOUNTERS))
     return active.by_month()

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import month_of
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import CHANGES, ENCOUNTERS, VISIT_COLUMNS, VISIT_DDL
-from wardtally.sources.scratch import materialized, scratch_folder
+from wardtally.sources.scratch import materialized
 from wardtally.sources.stored_table import StoredTable
 
 
@@ -52,7 +53,7 @@ class VisitStore:
 
 def merge_encounter_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the visits if that has not been done, merge the change feed into them, and return the result."""
-    store = VisitStore(spark, output or scratch_folder(spark, "visits"))
+    store = VisitStore(spark, claim_output(spark, output, "visit-table"))
     store.seed(read_table(spark, source, ENCOUNTERS))
     store.merge(read_table(spark, source, CHANGES))
     return store.visits()

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import EXTRACT, MOMENT, MONEY, VISIT_COLUMNS, VISIT_DDL
-from wardtally.sources.scratch import scratch_folder
 from wardtally.sources.stored_table import StoredTable
 
 # A field is wholly quoted with inner quotes doubled, or has no comma or quote. The possessive quantifiers
@@ -53,7 +53,7 @@ class ExtractStore:
 
 def load_encounter_extract(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load delivered lines into a typed visit table and a quarantine; return what became of each line."""
-    store = ExtractStore(spark, output or scratch_folder(spark, "extract"))
+    store = ExtractStore(spark, claim_output(spark, output, "extract"))
     store.load(read_table(spark, source, EXTRACT))
     return store.outcomes()
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wardtally.functions.times import moment_at, month_of
 from wardtally.operators.tally import amounts, tally
 from wardtally.period import FIRST_LOAD_END
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import RECORDED_ENCOUNTERS
-from wardtally.sources.scratch import materialize, scratch_folder
+from wardtally.sources.scratch import materialize
 from wardtally.sources.stored_table import StoredTable
 
 _KEYS = ["month", "encounterclass"]
@@ -70,7 +71,7 @@ def refresh_monthly_revenue(
     A later run on the same output adds only what has been recorded after the last load ended.
     """
     encounters = read_table(spark, source, RECORDED_ENCOUNTERS)
-    revenue = MonthlyRevenue(spark, output or scratch_folder(spark, "monthly-revenue"))
+    revenue = MonthlyRevenue(spark, claim_output(spark, output, "monthly-revenue"))
     revenue.add_recorded_before(encounters, cutoff)
     latest = encounters.where(F.col("recorded_at") >= moment_at(cutoff)).agg(F.max("recorded_at")).first()[0]
     revenue.add_recorded_before(encounters, (latest or cutoff) + timedelta(microseconds=1))

@@ -4,7 +4,6 @@ Each report is written under `_staging` and then renamed to a folder of its name
 always complete and a resumed run skips it. Reports that need the same totals share one scan of the visits.
 """
 
-import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,11 +25,10 @@ from wardtally.plans.readmissions import first_discharge
 from wardtally.plans.revenue import summaries
 from wardtally.plans.utilization import stays, volume
 from wardtally.sources.files import Folder, join
+from wardtally.sources.outputs import claim_output, recorded_settings
 from wardtally.sources.readers import read_tables
 from wardtally.sources.schemas import ENCOUNTERS, PATIENTS, PAYERS, PROCEDURES
-from wardtally.sources.scratch import materialize, scratch_folder
-
-_SETTINGS = "_settings.json"
+from wardtally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -58,8 +56,9 @@ def publish_report_suite(
     """
     costs.check_age_group(age_group)
     tables = read_tables(spark, source, ENCOUNTERS, PATIENTS, PAYERS, PROCEDURES)
-    folder = Folder(spark, output or scratch_folder(spark, "reports"))
-    as_of = _agree_on_settings(folder, source, as_of, days, age_group)
+    as_of = as_of or _day_of_first_run(spark, output)
+    parameters = {"source": join(source), "as_of": as_of.isoformat(), "days": days, "age_group": age_group}
+    folder = Folder(spark, claim_output(spark, output, "report-suite", **parameters))
     sections = _sections(*tables, as_of, days, age_group)
 
     def prepare(section: _Section) -> list[tuple[str, Callable[[], DataFrame]]]:
@@ -142,17 +141,10 @@ def _sections(
     ]
 
 
-def _agree_on_settings(folder: Folder, source: str, as_of: date | None, days: int, age_group: str) -> date:
-    """Record the parameters, or check them against the run being resumed. Returns the day ages refer to."""
-    recorded = json.loads(folder.read_text(_SETTINGS)) if folder.exists(_SETTINGS) else None
-    if as_of is None:
-        as_of = date.fromisoformat(recorded["as_of"]) if recorded else datetime.now(timezone.utc).date()
-    settings = {"source": join(source), "as_of": as_of.isoformat(), "days": days, "age_group": age_group}
-    if recorded is None:
-        folder.create_text(_SETTINGS, json.dumps(settings))
-    elif recorded != settings:
-        raise ValueError(f"{folder.path} holds reports for {recorded}; use another folder for {settings}")
-    return as_of
+def _day_of_first_run(spark: SparkSession, output: str | None) -> date:
+    """Today, unless a run is being resumed after midnight: all its reports must use the same ages."""
+    recorded = recorded_settings(spark, output) if output else {}
+    return date.fromisoformat(recorded["as_of"]) if "as_of" in recorded else datetime.now(timezone.utc).date()
 
 
 def _row_counts(spark: SparkSession, folder: Folder, names: list[str]) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wardtally.functions.times import day_of
 from wardtally.operators.dimensions import keyed
 from wardtally.operators.skew import lookup
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_tables
 from wardtally.sources.schemas import PATIENTS, PAYERS, RECORDED_ENCOUNTERS, VISIT_DDL
-from wardtally.sources.scratch import scratch_folder
 from wardtally.sources.stored_table import StoredTable
 
 
@@ -35,7 +35,7 @@ class ValidatedVisits:
 
 def validate_encounters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store a clean visit table and a quarantine; return each quarantined id with its copies and reasons."""
-    store = ValidatedVisits(spark, output or scratch_folder(spark, "validated"))
+    store = ValidatedVisits(spark, claim_output(spark, output, "validation"))
     store.replace(check_visits(*read_tables(spark, source, RECORDED_ENCOUNTERS, PATIENTS, PAYERS)))
     return store.quarantine().select("id", "copies", "reasons")
 

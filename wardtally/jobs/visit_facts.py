@@ -11,9 +11,9 @@ from wardtally.functions.visits import is_admission, stay_hours
 from wardtally.operators.dimensions import keyed, visits_with_patient
 from wardtally.operators.skew import lookup
 from wardtally.period import PERIOD_END
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_tables
 from wardtally.sources.schemas import ENCOUNTERS, PATIENTS, PAYERS
-from wardtally.sources.scratch import scratch_folder
 from wardtally.sources.stored_table import StoredTable
 
 _SCHEMA = """id string, patient string, year bigint, is_admission boolean, stay_hours bigint,
@@ -29,7 +29,7 @@ def publish_visit_facts(
     spark: SparkSession, source: str, output: str | None = None, as_of: date | None = PERIOD_END
 ) -> DataFrame:
     """Replace the stored visit facts with those of `source`, and return them as stored."""
-    table = facts_table(spark, output or scratch_folder(spark, "visit-facts"))
+    table = facts_table(spark, claim_output(spark, output, "visit-facts"))
     table.replace(visit_facts(*read_tables(spark, source, ENCOUNTERS, PATIENTS, PAYERS), as_of))
     return table.read()
 

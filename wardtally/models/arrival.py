@@ -4,6 +4,7 @@ Each learns from the visits that started before `test_from` ("train"), and score
 ("test") and those whose outcome is unknown ("score"). Repeated rows count once.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,9 @@ from wardtally.functions.people import age_decade
 from wardtally.functions.times import moment_at, year_of
 from wardtally.functions.visits import is_admission, stay_hours, visit_class
 from wardtally.functions.wording import plain_wording
-from wardtally.models.linear import Features, fit
+from wardtally.models.linear import Family, fit
 from wardtally.operators.dimensions import visits_with_patient
+from wardtally.sources.scratch import materialize
 
 _KNOWN_ON_ARRIVAL = ["id", "patient", "start", "encounterclass", "description", "payer"]
 
@@ -27,7 +29,7 @@ def visit_cost_model(encounters: DataFrame, patients: DataFrame, test_from: date
     """Estimate the claim of every billed visit. Effects multiply, so the model is linear in the logarithm."""
     billed = encounters.where(_is_billed()).select(*_KNOWN_ON_ARRIVAL, "total_claim_cost")
     visits = visits_with_patient(billed, patients, "birthdate", "gender", how="left")
-    scored = _fit_and_score(visits, _features(test_from, **_person()), F.log("total_claim_cost"), test_from)
+    scored = _fit_and_score(visits, "total_claim_cost", F.log, "gaussian", _person(), test_from)
     return scored.select("id", "split", "total_claim_cost", F.exp("prediction").alias("predicted_cost"))
 
 
@@ -36,7 +38,7 @@ def length_of_stay_model(encounters: DataFrame, patients: DataFrame, test_from:
     hours = F.when(F.col("stop") >= F.col("start"), stay_hours()).alias("stay_hours")
     admissions = encounters.where(is_admission() & present("start")).select(*_KNOWN_ON_ARRIVAL, hours)
     stays = visits_with_patient(admissions, patients, "birthdate", "gender", how="left")
-    scored = _fit_and_score(stays, _features(test_from, **_person()), F.log1p("stay_hours"), test_from)
+    scored = _fit_and_score(stays, "stay_hours", F.log1p, "gaussian", _person(), test_from)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return scored.select("id", "split", "stay_hours", predicted.alias("predicted_hours"))
 
@@ -46,8 +48,8 @@ def uncovered_visit_model(encounters: DataFrame, test_from: date) -> DataFrame:
     coverage = F.col("payer_coverage")
     uncovered = F.when(coverage >= 0, coverage == 0).alias("uncovered")
     visits = encounters.where(_is_billed()).select(*_KNOWN_ON_ARRIVAL, uncovered).drop("patient").distinct()
-    features = _features(test_from, payer_and_class=F.concat_ws("/", "payer", visit_class()))
-    scored = _fit_and_score(visits, features, F.col("uncovered"), test_from, "binomial")
+    terms = {"payer_and_class": F.concat_ws("/", "payer", visit_class())}
+    scored = _fit_and_score(visits, "uncovered", F.col, "binomial", terms, test_from)
     return scored.select("id", "split", "uncovered", F.col("prediction").alias("risk"))
 
 
@@ -55,19 +57,23 @@ def _is_billed() -> Column:
     return present("start") & (F.col("total_claim_cost") > 0)
 
 
-def _features(test_from: date, **more_categories: Column) -> Features:
-    years = F.greatest(F.least(year_of("start") - test_from.year, F.lit(_TREND_YEARS)), F.lit(-_TREND_YEARS))
-    categories = {"reason": plain_wording(), "class": visit_class(), "payer": F.col("payer")}
-    return Features(categories | more_categories, {"years": years})
-
-
 def _person() -> dict[str, Column]:
     return {"age": age_decade("start"), "gender": F.upper(F.trim("gender"))}
 
 
 def _fit_and_score(
-    visits: DataFrame, features: Features, label: Column, test_from: date, family: str = "gaussian"
+    visits: DataFrame,
+    outcome: str,
+    to_label: Callable[[str], Column],
+    family: Family,
+    more_categories: dict[str, Column],
+    test_from: date,
 ) -> DataFrame:
-    split = F.when(label.isNull(), "score").when(F.col("start") < moment_at(test_from), "train")
-    visits = visits.withColumn("split", split.otherwise("test"))
-    return fit(visits.where(F.col("split") == "train"), features, label, family).score(visits)
+    """Every visit's `split` and `prediction`, from its reason, class, payer, year and `more_categories`."""
+    categories = {"reason": plain_wording(), "class": visit_class(), "payer": F.col("payer")} | more_categories
+    years = F.greatest(F.least(year_of("start") - test_from.year, F.lit(_TREND_YEARS)), F.lit(-_TREND_YEARS))
+    split = F.when(F.isnull(outcome), "score").when(F.col("start") < moment_at(test_from), "train").otherwise("test")
+    columns = categories | {"years": years, "split": split}
+    rows = materialize(visits.withColumns(columns).select("id", outcome, *columns), "features")
+    train = rows.where(F.col("split") == "train")
+    return fit(train, to_label(outcome), family, list(categories), ["years"]).transform(rows)

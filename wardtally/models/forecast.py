@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardtally.functions.nulls import present
 from wardtally.functions.times import day_of, moment_at, month_number
 from wardtally.functions.visits import visit_class
-from wardtally.models.linear import Features, fit
+from wardtally.models.linear import fit
 from wardtally.sources.scratch import materialize
 
 # A month's weight in the fit halves every two years, so months more than ten years back have no say.
@@ -34,20 +34,21 @@ def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int
     counts = materialize(counts, "monthly-visits")
     ahead, in_history = F.col("ahead"), F.col("ahead") < 0
     begin = _first_busy_month(counts)
-    series = _without_gaps(counts, begin, months).withColumn("month", F.add_months(origin, ahead.cast("int")))
+    month = F.add_months(origin, ahead.cast("int"))
+    calendar = {"month": month, "season": F.month(month), "years": ahead / 12}
+    series = _without_gaps(counts, begin, months).withColumns(calendar)
 
     # Season and growth cannot be told apart in less than two years.
-    level, season = {"class": F.col("visit_class")}, {"season": F.month("month")}
-    features = Features(level | season, {"years": ahead / 12}) if begin <= -24 else Features(level, {})
+    categories, numbers = (["visit_class", "season"], ["years"]) if begin <= -24 else (["visit_class"], [])
     recency = F.pow(2.0, ahead / _HALF_LIFE_MONTHS)
-    fitted = fit(series.where(in_history), features, F.col("actual"), "poisson", recency).score(series)
+    model = fit(series.where(in_history), F.col("actual"), "poisson", categories, numbers, recency)
 
-    same_season = Window.partitionBy("visit_class", F.month("month"))
+    same_season = Window.partitionBy("visit_class", "season")
     seen, expected = (
         F.sum(F.when(in_history, F.col(name)).otherwise(0)).over(same_season) + _SEASON_EVIDENCE
         for name in ("actual", "prediction")
     )
-    forecast = fitted.withColumn("forecast", F.col("prediction") * seen / expected)
+    forecast = model.transform(series).withColumn("forecast", F.col("prediction") * seen / expected)
     return forecast.where(~in_history).select("visit_class", "month", "actual", "forecast")
 
 

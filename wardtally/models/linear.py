@@ -4,9 +4,10 @@ Rows with equal features are merged into weighted cells in one pass. That loses
 and the solver's iterations then run on the cells instead of on the visits.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from wardtally.sources.scratch import materialized
 
+Family = Literal["gaussian", "binomial", "poisson"]
+
 # Category values with a coefficient of their own. Rarer and unseen values get the baseline.
 _MAX_LEVELS = 1024
 
@@ -21,58 +24,41 @@ _MAX_LEVELS = 1024
 _PENALTY = {"gaussian": 0.2, "binomial": 20.0, "poisson": 0.001}
 
 
-@dataclass(frozen=True)
-class Features:
-    """What a model may look at. A null category is a value like any other, and a null number is 0."""
-
-    categories: dict[str, Column]
-    numbers: dict[str, Column]
-
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        levels = [
-            F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in self.categories.items()
-        ]
-        numbers = {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in self.numbers.items()}
-        return rows.withColumns({"levels": F.array(*levels), **numbers})
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    """A fitted model. `stages` is an ordinary Spark ML model that can be saved and loaded."""
-
-    features: Features
-    stages: PipelineModel
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, the expected value of the label."""
-        return self.stages.transform(self.features.add_to(rows)).select(*rows.columns, "prediction")
-
-
 def fit(
-    train: DataFrame, features: Features, label: Column, family: str, weight: Column | None = None
-) -> LinearModel:
-    """Fit a "gaussian", "binomial" or "poisson" model. Without anything to learn, it predicts a constant."""
+    train: DataFrame,
+    label: Column,
+    family: Family,
+    categories: Sequence[str],
+    numbers: Sequence[str] = (),
+    weight: Column | None = None,
+) -> PipelineModel:
+    """A Spark ML model whose `prediction` is the expected label; a constant if there is nothing to learn.
+
+    A null category is a value like any other. Numbers must not be null.
+    """
     weight = F.lit(1.0) if weight is None else weight
-    merged = (
-        features.add_to(train)
-        .groupBy("levels", *features.numbers)
-        .agg(F.sum(weight).alias("weight"), F.sum(weight * label.cast("double")).alias("label"))
-        .withColumn("label", F.col("label") / F.col("weight"))
+    merged = train.groupBy(*categories, *numbers).agg(
+        F.sum(weight).alias("weight"), (F.sum(weight * label.cast("double")) / F.sum(weight)).alias("label")
     )
     with materialized(merged, "model-cells") as cells:
         total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
         if lowest == highest:
-            constant = SQLTransformer(statement=f"SELECT *, double({lowest or 0}) AS prediction FROM __THIS__")
-            return LinearModel(features, PipelineModel([constant]))
+            return PipelineModel([_adding("prediction", f"double({lowest or 0})")])
+        levels = ", ".join(f"concat_ws('=', '{name}', string(`{name}`))" for name in categories)
         stages = [
+            _adding("levels", f"array({levels})"),
             CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=_MAX_LEVELS),
-            VectorAssembler(inputCols=["indicators", *features.numbers], outputCol="features"),
+            VectorAssembler(inputCols=["indicators", *numbers], outputCol="features"),
             _solver(family, _PENALTY[family] / total),
         ]
-        return LinearModel(features, Pipeline(stages=stages).fit(cells))
+        return Pipeline(stages=stages).fit(cells)
+
+
+def _adding(name: str, expression: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")
 
 
-def _solver(family: str, penalty: float) -> LinearRegression | GeneralizedLinearRegression:
+def _solver(family: Family, penalty: float) -> Estimator:
     if family == "gaussian":
         return LinearRegression(weightCol="weight", regParam=penalty, standardization=False, solver="normal")
     return GeneralizedLinearRegression(weightCol="weight", regParam=penalty, family=family, tol=1e-3)

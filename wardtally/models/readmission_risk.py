@@ -10,7 +10,7 @@ from wardtally.functions.people import age_decade
 from wardtally.functions.times import moment_at, span_of
 from wardtally.functions.visits import is_admission, stay_hours, visit_class
 from wardtally.functions.wording import plain_wording
-from wardtally.models.linear import Features, fit
+from wardtally.models.linear import fit
 from wardtally.operators.dimensions import keyed
 from wardtally.operators.skew import lookup
 from wardtally.operators.timeline import Timeline
@@ -34,12 +34,21 @@ def readmission_risk_model(
         keyed(patients, "patient", "birthdate", "gender"),
         ["patient"],
         "left",
-        like=encounters.where(is_admission()),
+        like=encounters,
     )
+    categories = {"reason": plain_wording(), "class": visit_class(), "gender": F.upper(F.trim("gender"))}
+    numbers = {
+        "decades_past_fifty": F.coalesce(age_decade("stop") - 5, F.lit(0)),
+        "log_hours": _coarse_log(stay_hours()),
+        "log_visits": _coarse_log(F.col("recent_visits")),
+        "log_admissions": _coarse_log(F.col("recent_admissions")),
+    }
     split = F.when(F.col("stop") < moment_at(test_from), "train").otherwise("test")
-    discharges = materialize(discharges.withColumn("split", split), "discharges")
-    model = fit(discharges.where(F.col("split") == "train"), _features(), F.col("readmitted"), "binomial")
-    return model.score(discharges).select("id", "split", "readmitted", F.col("prediction").alias("risk"))
+    columns = categories | numbers | {"split": split}
+    rows = materialize(discharges.withColumns(columns).select("id", "readmitted", *columns), "features")
+    train = rows.where(F.col("split") == "train")
+    model = fit(train, F.col("readmitted"), "binomial", list(categories), list(numbers))
+    return model.transform(rows).select("id", "split", "readmitted", F.col("prediction").alias("risk"))
 
 
 def recent_use(encounters: DataFrame) -> DataFrame:
@@ -69,16 +78,6 @@ def recent_use(encounters: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> Features:
-    def coarse_log(count: Column) -> Column:
-        return F.floor(F.log1p(F.greatest(count, F.lit(0))) * 4) / 4
-
-    return Features(
-        categories={"reason": plain_wording(), "class": visit_class(), "gender": F.upper(F.trim("gender"))},
-        numbers={
-            "decades_past_fifty": age_decade("stop") - 5,
-            "log_hours": coarse_log(stay_hours()),
-            "log_visits": coarse_log(F.col("recent_visits")),
-            "log_admissions": coarse_log(F.col("recent_admissions")),
-        },
-    )
+def _coarse_log(count: Column) -> Column:
+    """The logarithm in steps of a quarter, which keeps the cells few; 0 for a null or negative count."""
+    return F.floor(F.log1p(F.greatest(count, F.lit(0))) * 4) / 4

@@ -17,6 +17,10 @@ _LEAST_SPREAD = {"claim": 0.25, "stay": 0.5, "coverage": 0.1, "procedure_count":
 # The 5th and 95th percentile of a normal distribution lie this many standard deviations from its median.
 _TAIL = 1.645
 
+# Refunds, free visits and reversed times lie very far below their peers, but are easy to find by rule. They are
+# held at this deviation so that they do not bury overbilling.
+_LOWEST_DEVIATION = -5.0
+
 
 def unusual_billing_patterns(encounters: DataFrame, procedures: DataFrame, min_score: float = 4.0) -> DataFrame:
     """Visits that stand out from their peers, most unusual first in `place`, with the signals behind that.
@@ -118,7 +122,8 @@ def _deviation(signal: str) -> Column:
     value, median = F.col(signal), F.col(f"{signal}_50")
     edge = F.when(value > median, F.col(f"{signal}_95")).otherwise(F.col(f"{signal}_5"))
     spread = F.greatest(F.abs(edge - median) / _TAIL, F.lit(100 * _LEAST_SPREAD[signal]))
-    return F.coalesce(F.round((value - median) / spread, 2), F.lit(0.0))
+    deviation = F.coalesce(F.round((value - median) / spread, 2), F.lit(0.0))
+    return F.greatest(deviation, F.lit(_LOWEST_DEVIATION))
 
 
 def _signed_log(value: Column) -> Column:

@@ -24,6 +24,7 @@ ROUTINE_CLASSES = ("ambulatory", "outpatient", "wellness")
 def discharge_outcomes(encounters: DataFrame, days: int, *columns: str) -> DataFrame:
     """Each discharge's id, patient, start, stop and `columns`, with `next_admission` and `readmitted`."""
     admissions = encounters.where(is_admission()).select("id", "patient", "start", "stop", *columns)
+    admissions = materialize(admissions, "admissions")
     followed = nearest_event(admissions, "next_admission", F.col("start"), ">=", F.col("stop"))
     in_time = F.col("next_admission") <= F.col("stop") + span_of(days)
     return followed.withColumn("readmitted", F.coalesce(in_time, F.lit(False)))
@@ -47,7 +48,7 @@ def readmission_rate_by_payer(encounters: DataFrame, payers: DataFrame, days: in
         discharge_outcomes(encounters, days, "payer", "description"),
         keyed(payers, "payer", "name"),
         ["payer"],
-        like=encounters.where(is_admission()),
+        like=encounters,
     )
     alike = Window.partitionBy("description")
     totals = (

@@ -9,6 +9,7 @@ from wardtally.functions.times import MICROS_PER_DAY, elapsed, epoch_micros, mon
 from wardtally.functions.visits import is_admission, visit_class
 from wardtally.operators.asof import nearest_event
 from wardtally.operators.timeline import Timeline
+from wardtally.sources.scratch import materialize
 
 
 def care_transitions(encounters: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def frequent_emergency_patients(encounters: DataFrame, min_visits: int = 4, days
     """Patients with at least `min_visits` emergency visits within any `days`, both ends included."""
     # A visit joins the patient's load when it starts and leaves it when the period has passed.
     moments = F.posexplode(F.array("start", F.col("start") + span_of(days))).alias("leaves", "moment")
-    visits = encounters.where(present("patient", "start") & (visit_class() == "emergency"))
+    visits = _emergency_visits(encounters).where(present("start"))
     return (
         Timeline.of(visits.select("id", "patient", moments), ["patient"], ["moment", "leaves", "id"])
         .running_total(load=1 - 2 * F.col("leaves"))
@@ -94,11 +95,15 @@ def frequent_emergency_patients(encounters: DataFrame, min_visits: int = 4, days
 
 def emergency_return_visits(encounters: DataFrame, days: int = 3) -> DataFrame:
     """Per month, the emergency visits that ended and those whose patient was back in emergency within `days`."""
-    visits = encounters.where(visit_class() == "emergency").select("id", "patient", "start", "stop")
     came_back = F.col("next_start") <= F.col("stop") + span_of(days)
     return (
-        nearest_event(visits, "next_start", F.col("start"), ">=", F.col("stop"))
+        nearest_event(_emergency_visits(encounters), "next_start", F.col("start"), ">=", F.col("stop"))
         .groupBy(month_of("stop").alias("month"))
         .agg(F.count("*").alias("num_emergency"), F.count_if(came_back).alias("num_returned"))
         .withColumn("return_rate", rounded_percent(F.col("num_returned"), F.col("num_emergency")))
     )
+
+
+def _emergency_visits(encounters: DataFrame) -> DataFrame:
+    visits = encounters.where(present("patient") & (visit_class() == "emergency"))
+    return materialize(visits.select("id", "patient", "start", "stop"), "emergency-visits")

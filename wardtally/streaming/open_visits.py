@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wardtally.functions.times import year_of
 from wardtally.jobs.changes import latest_changes
 from wardtally.sources.files import join
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table, stream_table
 from wardtally.sources.schemas import CHANGES, ENCOUNTERS
-from wardtally.sources.scratch import scratch_folder
 from wardtally.sources.stored_table import StoredTable
 from wardtally.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -30,7 +30,7 @@ def stream_open_visits(
     The state holds the newest change of every changed visit, closed and cancelled ones too, so an older
     change that arrives later cannot reopen anything.
     """
-    output = output or scratch_folder(spark, "open-visits-stream")
+    output = claim_output(spark, output, "open-visits-stream")
     table = open_visits_table(spark, output)
     is_open = F.col("start").isNotNull() & F.col("stop").isNull()
     year = year_of("start")

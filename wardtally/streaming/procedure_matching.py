@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from wardtally.functions.times import month_of, span_of
 from wardtally.operators.skew import lookup, skew_join
 from wardtally.sources.files import join
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import stream_table
 from wardtally.sources.schemas import RECORDED_ENCOUNTERS, RECORDED_PROCEDURES
-from wardtally.sources.scratch import materialized, scratch_folder
+from wardtally.sources.scratch import materialized
 from wardtally.sources.stored_table import StoredTable
 from wardtally.streaming.months import months_within
 from wardtally.streaming.runner import CATCH_UP, Pace, run_stream
@@ -40,7 +41,7 @@ class ProcedureMatcher:
         """The procedure rows that have no visit recorded near enough to them, so far."""
         return self._waiting.read().select("encounter", "description", "recorded_at")
 
-    def add(self, arrivals: DataFrame, batch: int) -> None:
+    def add(self, arrived: DataFrame, batch: int) -> None:
         """Take in one numbered batch of `arrivals`.
 
         Each table notes the batch number with its change. The waiting rows change last, so a batch that
@@ -48,8 +49,8 @@ class ProcedureMatcher:
         """
         if _has(self._waiting, batch):
             return
-        visits = arrivals.where("is_visit").select(*self._visits.schema.names)
-        procedures = arrivals.where(~F.col("is_visit")).select(*self._waiting.schema.names)
+        visits = arrived.where("is_visit").select(*self._visits.schema.names)
+        procedures = arrived.where(~F.col("is_visit")).select(*self._waiting.schema.names)
         new_months = self._waiting.parts_of(procedures)
         reopened = months_within(self._visits.parts_of(visits), self._days, self._days).union(new_months)
         known_visits = visits
@@ -99,7 +100,7 @@ def stream_procedure_matching(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP, days: int = 30
 ) -> DataFrame:
     """Count, per procedure, the rows whose visit was and was not recorded within `days` of them."""
-    output = output or scratch_folder(spark, "matching-stream")
+    output = claim_output(spark, output, "matching-stream", days=days)
     matcher = ProcedureMatcher(spark, output, days)
     encounters = stream_table(spark, source, RECORDED_ENCOUNTERS, pace.files_per_batch)
     procedures = stream_table(spark, source, RECORDED_PROCEDURES, pace.files_per_batch)

@@ -14,9 +14,10 @@ from wardtally.functions.visits import is_admission
 from wardtally.operators.asof import nearest_event
 from wardtally.operators.skew import lookup
 from wardtally.sources.files import join
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import stream_table
 from wardtally.sources.schemas import ENCOUNTERS
-from wardtally.sources.scratch import materialized, scratch_folder
+from wardtally.sources.scratch import materialized
 from wardtally.sources.stored_table import StoredTable
 from wardtally.streaming.months import months_within
 from wardtally.streaming.runner import CATCH_UP, Pace, run_stream
@@ -86,7 +87,7 @@ def stream_readmission_alerts(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP, days: int = 30
 ) -> DataFrame:
     """Alert on each admission within `days` of another's discharge, as soon as both have arrived."""
-    output = output or scratch_folder(spark, "alerts-stream")
+    output = claim_output(spark, output, "alerts-stream", days=days)
     alerts = ReadmissionAlerts(spark, output, days)
     visits = stream_table(spark, source, ENCOUNTERS, pace.files_per_batch)
     run_stream(admission_movements(visits), alerts.add, output, pace)

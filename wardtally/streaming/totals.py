@@ -13,9 +13,9 @@ from wardtally.functions.visits import is_admission
 from wardtally.operators.dimensions import keyed
 from wardtally.operators.tally import amounts, as_tally, revenue_split
 from wardtally.sources.files import join
+from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table, stream_table
 from wardtally.sources.schemas import ENCOUNTERS, PAYERS, RECORDED_ENCOUNTERS
-from wardtally.sources.scratch import scratch_folder
 from wardtally.sources.stored_table import StoredTable
 from wardtally.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -29,7 +29,7 @@ def stream_revenue_by_class(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the revenue report per class of visit current. Repeated rows count each time."""
-    output = output or scratch_folder(spark, "revenue-stream")
+    output = claim_output(spark, output, "revenue-stream")
     table = _revenue(spark, output)
     visits = stream_table(spark, source, ENCOUNTERS, pace.files_per_batch)
     report = _totals(as_tally(visits), "encounterclass").select("*", *revenue_split())
@@ -49,7 +49,7 @@ def stream_payer_mix(spark: SparkSession, source: str, output: str | None = None
 
     Visits are totalled by payer id, and only the totals are joined to the names.
     """
-    output = output or scratch_folder(spark, "payer-mix-stream")
+    output = claim_output(spark, output, "payer-mix-stream")
     table = _payer_months(spark, output)
     names = keyed(read_table(spark, source, PAYERS), "payer", "name").distinct()
 
@@ -74,7 +74,7 @@ def stream_daily_visits(
 
     A visit counts once however much later it is delivered again, so the state holds every id.
     """
-    output = output or scratch_folder(spark, "daily-visits-stream")
+    output = claim_output(spark, output, "daily-visits-stream", late_days=late_days)
     table = _days(spark, output)
     late = F.col("recorded_at") > F.coalesce("stop", "start") + span_of(late_days)
     report = (
