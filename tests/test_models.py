@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tests.support.checks import assert_same_rows, rows_of, sql_rows
@@ -211,5 +211,5 @@ def test_a_fitted_model_can_be_saved_and_scores_unseen_values(spark, tmp_path):
     train = spark.range(2000).selectExpr("string(id % 2) AS kind", "id % 5 AS size", "3 * (id % 2) + id % 5 AS y")
     linear.fit(train, F.col("y"), "gaussian", ["kind"], ["size"]).save(str(tmp_path / "model"))
     fresh = spark.sql("VALUES ('0', 1), ('1', 1), ('new', 1), (NULL, 0) AS fresh(kind, size)")
-    scored = PipelineModel.load(str(tmp_path / "model")).transform(fresh).collect()
+    scored = SQLTransformer.load(str(tmp_path / "model")).transform(fresh).collect()
     assert [row.prediction for row in scored] == pytest.approx([1, 4, 2.5, 1.5], abs=0.01)

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support.checks import plan_of
+from tests.support.checks import assert_same_rows, plan_of, rows_of
 from wardtally import reports
 from wardtally.catalog import REPORTS
+from wardtally.sources.readers import read_table
+from wardtally.sources.schemas import ENCOUNTERS, PROCEDURES
 
 
 def scans_of_visits(plan):
@@ -38,6 +40,25 @@ def test_one_scan_of_only_the_columns_needed(spark, sample, report, columns):
     assert [scan[0] for scan in scans_of_visits(plan_of(report(spark, sample)))] == [columns]
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.readmission_rate,
+        reports.readmission_rate_by_age,
+        reports.readmissions_per_patient,
+        reports.time_to_readmission_curve,
+        reports.length_of_stay_distribution,
+        reports.cost_concentration,
+        reports.claim_audit_sample,
+    ],
+)
+def test_both_sides_of_a_self_join_share_one_scan(spark, sample, as_if_large, report):
+    result = report(spark, sample)
+    result.collect()
+    as_executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in as_executed
+
+
 @pytest.mark.parametrize("report", [reports.revenue_by_description, reports.claim_outliers])
 def test_the_filter_on_billed_visits_reaches_the_files(spark, sample, report):
     scans = scans_of_visits(plan_of(report(spark, sample)))
@@ -64,3 +85,13 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample, report):
 def test_no_window_holds_all_of_a_hot_patient(spark, awkward, as_if_large, report):
     windows = re.findall(r"windowspecdefinition\(patient#\d+, (\w+)", plan_of(report(spark, awkward)))
     assert set(windows) == {"_slice"}
+
+
+def test_bucketed_catalog_tables_are_joined_without_a_shuffle(spark, sample, as_if_large):
+    spark.sql("CREATE DATABASE bucketed")
+    for table, key in ((ENCOUNTERS, "id"), (PROCEDURES, "encounter")):
+        read_table(spark, sample, table).write.bucketBy(8, key).saveAsTable(f"bucketed.{table.name}")
+    for report in (reports.coverage_by_procedure, reports.revenue_by_procedure, reports.claim_audit_sample):
+        result = report(spark, "catalog:bucketed")
+        assert not re.search(r"hashpartitioning\((id|encounter)#", plan_of(result))
+        assert_same_rows(rows_of(result), rows_of(report(spark, sample)))

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, save, file_format, show = (options.pop(name) for name in ("command", "save", "format", "show"))
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wardtally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or SparkSession.builder.appName(command).getOrCreate()
     result = CATALOG[command](spark, **options)
     if save:

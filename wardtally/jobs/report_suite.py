@@ -4,6 +4,7 @@ Each report is written under `_staging` and then renamed to a folder of its name
 always complete and a resumed run skips it. Reports that need the same totals share one scan of the visits.
 """
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ from wardtally.sources.readers import read_tables
 from wardtally.sources.schemas import ENCOUNTERS, PATIENTS, PAYERS, PROCEDURES
 from wardtally.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Section:
@@ -74,6 +77,7 @@ def publish_report_suite(
         staged = join("_staging", f"{name}-{uuid4().hex}")
         report().write.parquet(join(folder.path, staged))
         folder.move(staged, name)
+        log.info("Published %s", join(folder.path, name))
 
     in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(threads) as pool:

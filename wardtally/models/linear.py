@@ -1,13 +1,15 @@
 """Ridge-penalised generalised linear models on categories and a few coarse numbers.
 
 Rows with equal features are merged into weighted cells in one pass. That loses nothing for these models,
-and the solver's iterations then run on the cells instead of on the visits.
+and the solver's iterations then run on the cells instead of on the visits. The fitted model is one SQL formula,
+so scoring builds no vectors and stays in generated code.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,9 @@ _MAX_LEVELS = 1024
 # The ridge penalty per family, in total rather than per row, so that it fades as the data grows.
 _PENALTY = {"gaussian": 0.2, "binomial": 20.0, "poisson": 0.001}
 
+# How each family turns the sum of the effects into an expected label.
+_RESPONSE = {"gaussian": "{}", "binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})"}
+
 
 def fit(
     train: DataFrame,
@@ -31,8 +36,8 @@ def fit(
     categories: Sequence[str],
     numbers: Sequence[str] = (),
     weight: Column | None = None,
-) -> PipelineModel:
-    """A Spark ML model whose `prediction` is the expected label; a constant if there is nothing to learn.
+) -> SQLTransformer:
+    """A savable transformer that adds the expected label as `prediction`; a constant if there is nothing to learn.
 
     A null category is a value like any other. Numbers must not be null.
     """
@@ -43,19 +48,32 @@ def fit(
     with materialized(merged, "model-cells") as cells:
         total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
         if lowest == highest:
-            return PipelineModel([_adding("prediction", f"double({lowest or 0})")])
-        levels = ", ".join(f"concat_ws('=', '{name}', string(`{name}`))" for name in categories)
+            return _predicting(f"double({lowest or 0})")
+        levels = F.array(*(F.concat_ws("=", F.lit(name), F.xxhash64(name)) for name in categories))
         stages = [
-            _adding("levels", f"array({levels})"),
             CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=_MAX_LEVELS),
-            VectorAssembler(inputCols=["indicators", *numbers], outputCol="features"),
+            VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
             _solver(family, _PENALTY[family] / total),
         ]
-        return Pipeline(stages=stages).fit(cells)
+        encoder, _, solution = Pipeline(stages=stages).fit(cells.withColumn("levels", levels)).stages
+    effects = _effects(numbers, encoder.vocabulary, solution.coefficients.toArray().tolist())
+    return _predicting(_RESPONSE[family].format(" + ".join([f"{solution.intercept}D", *effects])))
+
+
+def _effects(numbers: Sequence[str], levels: list[str], coefficients: list[float]) -> list[str]:
+    """One SQL term per feature: a slope for a number, and a lookup by hashed value for a category."""
+    entries = defaultdict(list)
+    for level, coefficient in zip(levels, coefficients[len(numbers) :]):
+        name, value_hash = level.rsplit("=", 1)
+        entries[name].append(f"{value_hash}L, {coefficient}D")
+    return [
+        *(f"{slope}D * `{name}`" for name, slope in zip(numbers, coefficients)),
+        *(f"coalesce(map({', '.join(pairs)})[xxhash64(`{name}`)], 0)" for name, pairs in entries.items()),
+    ]
 
 
-def _adding(name: str, expression: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")
+def _predicting(formula: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")
 
 
 def _solver(family: Family, penalty: float) -> Estimator:

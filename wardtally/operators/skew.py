@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.cuts)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot key."""
         return key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))

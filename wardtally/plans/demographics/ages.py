@@ -9,9 +9,11 @@ from wardtally.functions.amounts import rounded_ratio
 from wardtally.functions.nulls import present
 from wardtally.functions.people import age_band, clean_name, patient_age
 from wardtally.functions.times import year_of
-from wardtally.operators.dimensions import visits_with_patient
+from wardtally.operators.dimensions import keyed, visits_with_patient
 from wardtally.operators.procedures import procedures_with_visits
 from wardtally.operators.ranking import top_k
+from wardtally.operators.skew import lookup
+from wardtally.sources.scratch import materialize
 
 
 def patient_profiles(patients: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -71,15 +73,14 @@ def top_procedures_by_age_group(
     encounters: DataFrame, patients: DataFrame, procedures: DataFrame, as_of: date | None = None, k: int = 10
 ) -> DataFrame:
     """The `k` procedures that the most patients of each age band received."""
-    visits = visits_with_patient(
-        encounters.where(present("patient")).select("id", "patient"),
-        patients,
-        age_band(patient_age(as_of)).alias("age_group"),
-    )
+    visits = encounters.where(present("patient")).select("id", "patient").dropDuplicates(["id"])
+    done = procedures_with_visits(procedures.where(present("description")), visits)
+    received = materialize(done.groupBy("patient", "description").count(), "procedures-per-patient")
+    bands = keyed(patients, "patient", age_band(patient_age(as_of)).alias("age_group"))
     counts = (
-        procedures_with_visits(procedures.where(present("description")), visits)
+        lookup(received, bands, ["patient"])
         .groupBy("age_group", "description")
-        .agg(F.count_distinct("patient").alias("patient_count"), F.count("*").alias("num_procedure"))
+        .agg(F.count("*").alias("patient_count"), F.sum("count").alias("num_procedure"))
     )
     order = [F.desc("patient_count"), F.desc("num_procedure"), F.asc("description")]
     ranked = top_k(counts, ["age_group"], order, k, "place")

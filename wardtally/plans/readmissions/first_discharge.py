@@ -15,9 +15,11 @@ from wardtally.functions.nulls import present
 from wardtally.functions.people import age_band, patient_age
 from wardtally.functions.times import span_of, year_of
 from wardtally.functions.visits import is_admission
+from wardtally.operators.skew import lookup
 from wardtally.operators.tally import count_copies
+from wardtally.sources.scratch import materialize
 
-_SALTS = 16_384
+_SALT_BITS = 14
 
 
 def admissions_per_year(encounters: DataFrame) -> DataFrame:
@@ -42,11 +44,11 @@ def admissions_per_year(encounters: DataFrame) -> DataFrame:
 def readmissions_per_patient(encounters: DataFrame, days: int = 30) -> DataFrame:
     """Each admitted patient's first discharge, all their admissions, and those within `days` after it."""
     return (
-        with_first_discharge(encounters)
+        stays_with_first_discharge(encounters)
         .groupBy("patient", "discharge_date")
         .agg(
-            F.count("*").alias("discharge_count"),
-            F.count_if(_in_window(days)).alias("num_readmission"),
+            F.sum("stays").alias("discharge_count"),
+            F.sum(F.when(_in_window(days), F.col("stays")).otherwise(0)).alias("num_readmission"),
         )
     )
 
@@ -88,34 +90,40 @@ def rate_over_patients(per_patient: DataFrame, patients: DataFrame, as_of: date
 
 def readmission_pairs(encounters: DataFrame, days: int = 30) -> DataFrame:
     """The cases behind `readmission_rate`: a row per readmission, or one empty row for a patient without."""
-    admissions = with_first_discharge(encounters)
-    matches = admissions.where(_in_window(days)).select(
-        "patient",
-        "discharge_date",
-        F.col("id").alias("readmission_id"),
-        F.col("start").alias("readmission_date"),
-        "total_claim_cost",
-    )
-    without = (
-        admissions.groupBy("patient", "discharge_date")
-        .agg(F.count_if(_in_window(days)).alias("matches"))
-        .where(F.col("matches") == 0)
-        .drop("matches")
+    per_patient = materialize(readmissions_per_patient(encounters, days), "first-discharges")
+    readmitted = F.col("num_readmission") > 0
+    matches = (
+        lookup(_admissions(encounters), per_patient.where(readmitted), ["patient"])
+        .where(_in_window(days))
+        .select(
+            "patient",
+            "discharge_date",
+            F.col("id").alias("readmission_id"),
+            F.col("start").alias("readmission_date"),
+            "total_claim_cost",
+        )
     )
+    without = per_patient.where(~readmitted).select("patient", "discharge_date")
     return matches.unionByName(without, allowMissingColumns=True)
 
 
-def with_first_discharge(encounters: DataFrame) -> DataFrame:
-    """Every admission row that has a patient, with that patient's first `discharge_date`.
+def stays_with_first_discharge(encounters: DataFrame) -> DataFrame:
+    """The number of admission rows (`stays`) per patient, start and stop, with the first `discharge_date`.
 
-    A patient's admissions are salted into buckets. Only the buckets' earliest stops meet in one task, and
-    the overall earliest is joined back bucket by bucket.
+    A patient's stays are salted into buckets. Only the buckets' earliest stops meet in one task, and the
+    overall earliest is joined back bucket by bucket.
     """
-    salt = F.pmod(F.xxhash64("start", "stop"), F.lit(_SALTS))
-    admissions = encounters.where(is_admission() & present("patient")).withColumn("salt", salt)
-    buckets = admissions.groupBy("patient", "salt").agg(F.min("stop").alias("earliest"))
+    counted = (
+        _admissions(encounters)
+        .groupBy("patient", "start", "stop")
+        .agg(F.count("*").alias("stays"))
+        # Always true. It keeps the count on both sides of the join below, so that they share one scan.
+        .where(F.col("stays") > 0)
+        .withColumn("salt", F.shiftright(F.xxhash64("start", "stop"), 64 - _SALT_BITS))
+    )
+    buckets = counted.groupBy("patient", "salt").agg(F.min("stop").alias("earliest"))
     first = F.min("earliest").over(Window.partitionBy("patient")).alias("discharge_date")
-    return admissions.join(buckets.select("patient", "salt", first), ["patient", "salt"]).drop("salt")
+    return counted.join(buckets.select("patient", "salt", first), ["patient", "salt"]).drop("salt")
 
 
 def with_rate(totals: DataFrame) -> DataFrame:
@@ -124,5 +132,9 @@ def with_rate(totals: DataFrame) -> DataFrame:
     return totals.withColumn("readmission_rate", rate)
 
 
+def _admissions(encounters: DataFrame) -> DataFrame:
+    return encounters.where(is_admission() & present("patient"))
+
+
 def _in_window(days: int) -> Column:
     return F.col("start").between(F.col("discharge_date"), F.col("discharge_date") + span_of(days))

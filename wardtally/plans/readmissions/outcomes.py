@@ -11,7 +11,7 @@ from wardtally.functions.times import day_of, day_or_today
 from wardtally.functions.visits import is_admission
 from wardtally.operators.dimensions import visits_with_patient
 from wardtally.operators.tally import count_copies
-from wardtally.plans.readmissions.first_discharge import with_first_discharge
+from wardtally.plans.readmissions.first_discharge import stays_with_first_discharge
 
 
 def time_to_readmission_curve(
@@ -22,7 +22,7 @@ def time_to_readmission_curve(
     A patient is followed until `as_of` (today if omitted) or their death, and is at risk only until then.
     """
     returns = (
-        with_first_discharge(encounters)
+        stays_with_first_discharge(encounters)
         .groupBy("patient", "discharge_date")
         .agg(day_of(F.min(F.when(F.col("start") > F.col("discharge_date"), F.col("start")))).alias("back"))
     )

@@ -24,7 +24,7 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """The declared columns of one table."""
-    if source.startswith(CATALOG_PREFIX):
+    if str(source).startswith(CATALOG_PREFIX):
         return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table.name}"), table)
     path = join(source, f"{table.name}.parquet")
     check_schema(spark.read.parquet(path).schema, table)

@@ -6,6 +6,7 @@ way leaves the table as it was. Nothing is overwritten or deleted. A table has o
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from wardtally.sources.files import Folder, join
 
+log = logging.getLogger(__name__)
+
 # An append merges any part that has been added to this often, so a stream does not pile up small files.
 _MAX_FOLDERS_PER_PART = 32
 
@@ -116,6 +119,7 @@ class StoredTable:
             "notes": current["notes"] | notes,
         }
         self._folder.create_text(_version_name(number), json.dumps(version, indent=1))
+        log.info("Published version %d of %s, replacing %d folders", number, self._folder.path, len(dropped))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))

@@ -62,7 +62,7 @@ class ReadmissionAlerts:
             known = known.unionByName(lookup(history, movements.select("patient"), ["patient"], "left_semi"))
         with materialized(self._alerts_among(known).where(F.col("month").isin(*affected)), "alerts") as alerts:
             self._alerts.upsert(alerts, ["month", "id"])
-        self._movements.append(movements, batch=batch)
+        self._movements.append(movements.distinct(), batch=batch)
 
     def _alerts_among(self, movements: DataFrame) -> DataFrame:
         is_stop, moment = F.col("is_stop"), F.col("moment")

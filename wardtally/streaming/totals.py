@@ -4,6 +4,9 @@ Spark's state holds the totals. A batch brings their new values, so storing it t
 stored reports can be read while the streams run.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +84,7 @@ def stream_daily_visits(
         stream_table(spark, source, RECORDED_ENCOUNTERS, pace.files_per_batch)
         .where(present("start"))
         .select("id", day_of("start").alias("day"), is_admission().alias("admitted"), late.alias("late"))
+        .transform(_without_nearby_copies)
         .dropDuplicates(["id"])
         .groupBy("day")
         .agg(
@@ -94,6 +98,19 @@ def stream_daily_visits(
     return daily_visits_report(spark, output)
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a row sent over and over does not swamp one task.
+
+    Unlike its batch form, a stream's `dropDuplicates` does nothing before it shuffles.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
 def _totals(tallied: DataFrame, *keys: str) -> DataFrame:
     """The measures are listed here because a stream's state must keep its layout across releases."""
     measures = ("num_encounter", "num_covered", "sum_cost", "sum_coverage")
