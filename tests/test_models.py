@@ -140,6 +140,16 @@ def test_a_short_history_with_a_misdated_visit_is_carried_forward_level(spark):
     assert [row.forecast for row in found] == pytest.approx([20] * 12)
 
 
+def test_growth_and_season_are_followed_despite_a_placeholder_date(spark):
+    months = spark.range(72).selectExpr(
+        "timestampadd(MONTH, id, TIMESTAMP_NTZ '2018-07-09') AS start",
+        "int((1000 + 6 * id) * (1 + 0.2 * cos(id * pi() / 6))) + if(id = 40, 40000, 0) AS visits",
+    )
+    visits = months.selectExpr("start", "'ward' AS encounterclass", "explode(sequence(1, visits)) AS id")
+    found = forecast.monthly_visit_forecast(visits, FORECAST_FROM).collect()
+    assert sum(abs(row.forecast - row.actual) for row in found) < 0.04 * sum(row.actual for row in found)
+
+
 def changed_from(encounters, day, **values):
     """The visits, with other values in those that start on or after a day."""
     later = F.col("start") >= moment_at(day)

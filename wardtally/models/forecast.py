@@ -36,16 +36,19 @@ def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int
     begin = _first_busy_month(counts)
     month = F.add_months(origin, ahead.cast("int"))
     calendar = {"month": month, "season": F.month(month), "years": ahead / 12}
-    series = _without_gaps(counts, begin, months).withColumns(calendar)
+    # A freak month, such as one that holds a placeholder date, would teach a false season.
+    busy = F.percentile(F.when(in_history, F.col("actual")), 0.9).over(Window.partitionBy("visit_class"))
+    usual = in_history & (F.col("actual") <= 2 * busy + 5)
+    series = _without_gaps(counts, begin, months).withColumns(calendar | {"usual": usual})
 
     # Season and growth cannot be told apart in less than two years.
     categories, numbers = (["visit_class", "season"], ["years"]) if begin <= -24 else (["visit_class"], [])
     recency = F.pow(2.0, ahead / _HALF_LIFE_MONTHS)
-    model = fit(series.where(in_history), F.col("actual"), "poisson", categories, numbers, recency)
+    model = fit(series.where("usual"), F.col("actual"), "poisson", categories, numbers, recency)
 
     same_season = Window.partitionBy("visit_class", "season")
     seen, expected = (
-        F.sum(F.when(in_history, F.col(name)).otherwise(0)).over(same_season) + _SEASON_EVIDENCE
+        F.sum(F.when(F.col("usual"), F.col(name)).otherwise(0)).over(same_season) + _SEASON_EVIDENCE
         for name in ("actual", "prediction")
     )
     forecast = model.transform(series).withColumn("forecast", F.col("prediction") * seen / expected)
@@ -56,7 +59,10 @@ def _first_busy_month(counts: DataFrame) -> int:
     """Where the history really begins. A few misdated visits before it would look like explosive growth."""
     remembered = counts.where(F.col("ahead").between(-_MEMORY_MONTHS, -1))
     totals = dict(remembered.groupBy("ahead").agg(F.sum("actual")).collect())
-    return min((month for month, visits in totals.items() if 10 * visits >= max(totals.values())), default=-1)
+    if not totals:
+        return -1
+    busy = sorted(totals.values())[len(totals) * 9 // 10]
+    return min(month for month, visits in totals.items() if 10 * visits >= busy)
 
 
 def _without_gaps(counts: DataFrame, begin: int, end: int) -> DataFrame:

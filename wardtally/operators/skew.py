@@ -5,6 +5,7 @@ A probe of bounded size shows which keys are that large. The probe only decides
 every row is still processed, and any division gives the same result.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -14,6 +15,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wardtally.operators.ranking import top_k
+
 # Session setting: a key with fewer rows than this is never treated as hot.
 MIN_PIECE_ROWS_SETTING = "spark.wardtally.minPieceRows"
 
@@ -47,19 +50,22 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> "HotKeys":
-        """Probe `rows` with a count and one narrow scan. The `order` columns must not be null."""
+        """Probe `rows` in one narrow scan. The `order` columns must not be null."""
         settings = rows.sparkSession.conf
-        total = rows.count()
-        pieces = min(
-            total // int(settings.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))),
-            int(settings.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION,
-            _MAX_PIECES,
+        piece_rows = int(settings.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
+        pieces = min(int(settings.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION, _MAX_PIECES)
+        per_piece = min(_PROBES_PER_PIECE, piece_rows)
+
+        # The draw is sized for the smallest pieces. Dealing it into lots of limited size bounds it for any table.
+        drawn = (
+            rows.select(key_hash(keys).alias("_key"), *order)
+            .sample(per_piece / piece_rows, seed=0)
+            .withColumn("_draw", F.rand(seed=1 << 32))
+            .withColumn("_lot", F.floor(F.col("_draw") * pieces))
         )
-        if pieces < 2:
-            return cls(keys, [])
-        share = min(1.0, pieces * _PROBES_PER_PIECE / total)
-        probe = sorted(rows.sample(share, seed=0).select(key_hash(keys), *order).collect())
-        cuts = probe[:: max(1, -(-len(probe) // pieces))]
+        kept = top_k(drawn, ["_lot"], [F.col("_draw")], _PROBES_PER_PIECE, "_place")
+        probe = sorted(kept.drop("_draw", "_lot", "_place").collect())
+        cuts = probe[:: max(per_piece, math.ceil(len(probe) / pieces))]
         cuts_per_key = Counter(cut[0] for cut in cuts)
         return cls(keys, [cut for cut in cuts if cuts_per_key[cut[0]] > 1])
 

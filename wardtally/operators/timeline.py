@@ -31,7 +31,7 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Order `rows` by non-null columns. Rows equal in keys and order are copies, and one is kept.
 
-        `rows` are scanned up to four times, so materialize them first if they are a small part of their table.
+        `rows` are scanned up to three times, so materialize them first if they are a small part of their table.
         """
         # Cuts pass through Python and JSON, which cannot hold every timestamp but can hold any number.
         plain_order = [

@@ -1,5 +1,7 @@
 """Procedures that are often done together, as candidates for bundled prices."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ def procedure_bundles(procedures: DataFrame, one_in: int = 1000, min_visits: int
     """Every set of two or more procedures found in at least one in `one_in` visits, and in `min_visits`."""
     done = procedures.where(present("encounter", "description")).select("encounter", "description")
     num_visits = done.agg(F.count_distinct("encounter")).first()[0]
-    needed = max(min_visits, -(-num_visits // one_in), 1)
+    needed = max(min_visits, math.ceil(num_visits / one_in), 1)
 
     # A procedure with too few rows is in no bundle. At most one_in times the mean rows per visit remain,
     # which bounds every basket, that of a holding account too.

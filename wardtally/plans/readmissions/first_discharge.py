@@ -19,6 +19,7 @@ from wardtally.operators.skew import lookup
 from wardtally.operators.tally import count_copies
 from wardtally.sources.scratch import materialize
 
+# A patient's stays are spread over up to 2^14 buckets.
 _SALT_BITS = 14
 
 
