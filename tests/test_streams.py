@@ -119,6 +119,12 @@ def test_an_output_is_not_resumed_by_another_stream_or_window(spark, inbox, outp
         stream_daily_visits(spark, str(inbox), output)
 
 
+def test_a_catalog_table_can_be_streamed(spark, awkward, output):
+    spark.sql("CREATE DATABASE streamed")
+    spark.read.parquet(f"{awkward}/encounters.parquet").write.saveAsTable("streamed.encounters")
+    assert_matches_statement(stream_daily_visits(spark, "catalog:streamed", output), "stream_daily_visits", awkward)
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, inbox, output):
     before = spark.conf.getAll
     stream_daily_visits(spark, str(inbox), output)

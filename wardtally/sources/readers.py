@@ -15,8 +15,6 @@ from wardtally.functions.times import EPOCH, moment_at
 from wardtally.sources.files import join
 from wardtally.sources.schemas import MOMENT, MONEY, NUMBER, Table
 
-CATALOG_PREFIX = "catalog:"
-
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it in the wrong type."""
@@ -24,8 +22,8 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """The declared columns of one table."""
-    if str(source).startswith(CATALOG_PREFIX):
-        return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table.name}"), table)
+    if name := _catalog_name(source, table):
+        return conform(spark.table(name), table)
     path = join(source, f"{table.name}.parquet")
     check_schema(spark.read.parquet(path).schema, table)
     return spark.read.schema(table.schema).parquet(path).selectExpr(*table.schema.names)
@@ -36,21 +34,22 @@ def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFr
     return [read_table(spark, source, table) for table in tables]
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """One table as a stream of the files that arrive in it. The table's folder may still be empty."""
+def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """One table as a stream of the files that arrive in it. The table may still be empty."""
+    # By default Spark skips a file that is dated more than a week before the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if name := _catalog_name(source, table):
+        return conform(reader.table(name), table)
     try:
-        check_schema(spark.read.parquet(join(folder, f"{table.name}.parquet")).schema, table)
+        check_schema(spark.read.parquet(join(source, f"{table.name}.parquet")).schema, table)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    # By default Spark skips a file that is dated more than a week before the newest it has seen.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes no plain file as its path, but the pattern {name} matches a file and a folder alike.
-    return reader.parquet(join(folder, f"{{{table.name}.parquet}}")).select(*table.schema.names)
+    pattern = join(source, f"{{{table.name}.parquet}}")
+    return reader.schema(table.schema).parquet(pattern).select(*table.schema.names)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -71,6 +70,11 @@ def check_schema(found: StructType, table: Table) -> None:
         raise SchemaError(f"Table {table.name} has columns of the wrong type: {'; '.join(wrong)}")
 
 
+def _catalog_name(source: str, table: Table) -> str | None:
+    scheme, _, database = str(source).partition(":")
+    return f"{database}.{table.name}" if scheme == "catalog" and database else None
+
+
 def _stored_types(found: StructType, table: Table) -> dict[str, DataType]:
     stored = {field.name.lower(): field.dataType for field in found}
     missing = [name for name in table.schema.names if name not in stored]
