@@ -49,6 +49,15 @@ def test_the_suite_resumes_without_redoing_finished_reports(spark, awkward, tmp_
         publish_report_suite(spark, awkward, output, days=7)
 
 
+def test_a_report_that_was_moved_only_in_part_is_made_again(spark, awkward, tmp_path, output):
+    with stopped_before_publishing("/visit_reasons/_FINISHED"):
+        publish_report_suite(spark, awkward, output)
+    for part in tmp_path.glob("output/visit_reasons/*.parquet"):
+        part.write_bytes(b"made-up half of a file")
+    publish_report_suite(spark, awkward, output)
+    assert_matches_statement(spark.read.parquet(f"{output}/visit_reasons"), "visit_reasons", awkward)
+
+
 def test_the_suite_lists_empty_reports(spark, empty, output):
     counts = dict(rows_of(publish_report_suite(spark, empty, output, as_of=None)))
     assert sorted(counts.values()) == [0] * 15 + [1] * 7

@@ -1,7 +1,7 @@
 """Publish the 22 standard reports as one restartable job.
 
-Each report is written under `_staging` and then renamed to a folder of its name, so a report folder is
-always complete and a resumed run skips it. Reports that need the same totals share one scan of the visits.
+Each report is written under `_staging`, renamed to a folder of its name and then marked `_FINISHED`. A resumed
+run skips the marked ones. Reports that need the same totals share one scan of the visits.
 """
 
 import logging
@@ -33,6 +33,8 @@ from wardtally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_FINISHED = "_FINISHED"
+
 
 @dataclass(frozen=True)
 class _Section:
@@ -65,24 +67,18 @@ def publish_report_suite(
     sections = _sections(*tables, as_of, days, age_group)
 
     def prepare(section: _Section) -> list[tuple[str, Callable[[], DataFrame]]]:
-        missing = {name: report for name, report in section.reports.items() if not folder.exists(name)}
+        missing = [name for name in section.reports if not folder.exists(join(name, _FINISHED))]
         if not missing:
             return []
         basis = section.basis()
         if section.shared and len(missing) > 1:
             basis = materialize(basis, "report-basis")
-        return [(name, partial(report, basis)) for name, report in missing.items()]
-
-    def publish(name: str, report: Callable[[], DataFrame]) -> None:
-        staged = join("_staging", f"{name}-{uuid4().hex}")
-        report().write.parquet(join(folder.path, staged))
-        folder.move(staged, name)
-        log.info("Published %s", join(folder.path, name))
+        return [(name, partial(section.reports[name], basis)) for name in missing]
 
     in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(threads) as pool:
         prepared = pool.map(in_this_job(prepare), sections)
-        writes = [pool.submit(in_this_job(publish), *report) for reports in prepared for report in reports]
+        writes = [pool.submit(in_this_job(_publish), folder, *report) for reports in prepared for report in reports]
         for write in writes:
             write.result()
     return _row_counts(spark, folder, [name for section in sections for name in section.reports])
@@ -145,6 +141,17 @@ def _sections(
     ]
 
 
+def _publish(folder: Folder, name: str, report: Callable[[], DataFrame]) -> None:
+    attempt = f"{name}-{uuid4().hex}"
+    report().write.parquet(join(folder.path, "_staging", attempt))
+    # An object store renames file by file, so a stop can leave part of a report. It is kept for inspection.
+    if folder.exists(name):
+        folder.move(name, join("_unfinished", attempt))
+    folder.move(join("_staging", attempt), name)
+    folder.create_text(join(name, _FINISHED), "")
+    log.info("Published %s", join(folder.path, name))
+
+
 def _day_of_first_run(spark: SparkSession, output: str | None) -> date:
     """Today, unless a run is being resumed after midnight: all its reports must use the same ages."""
     recorded = recorded_settings(spark, output) if output else {}

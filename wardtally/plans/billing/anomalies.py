@@ -57,14 +57,15 @@ def unusual_billing_patterns(encounters: DataFrame, procedures: DataFrame, min_s
 def _with_signals(encounters: DataFrame, procedures: DataFrame) -> DataFrame:
     """One row per visit with its signals, on a grid of hundredths so that their quantiles are cheap."""
     wording = F.coalesce(plain_wording(), F.lit(""))
-    visits = encounters.select(
+    shown = encounters.select(
         "id",
         "patient",
         wording.alias("peer_group"),
         "total_claim_cost",
         "payer_coverage",
         elapsed("start", "stop", "minute").alias("stay_minutes"),
-    ).dropDuplicates(["id"])
+    )
+    visits = materialize(shown.distinct(), "visits-with-peers")
     mixes = _procedure_mixes(procedures.withColumn("description", wording), visits.select("id", "peer_group"))
     signals = {
         "claim": _signed_log(F.col("total_claim_cost")),
@@ -101,7 +102,8 @@ def _procedure_mixes(procedures: DataFrame, visits: DataFrame) -> DataFrame:
 def _usual_ranges(visits: DataFrame) -> DataFrame:
     """Per peer group, its size and the columns SIGNAL_5, SIGNAL_50 and SIGNAL_95."""
     percents = (5, 50, 95)
-    values = visits.unpivot("peer_group", list(_LEAST_SPREAD), "signal", "value")
+    by_name = F.map_from_arrays(F.lit(list(_LEAST_SPREAD)), F.array(*_LEAST_SPREAD))
+    values = visits.select("peer_group", F.explode(by_name).alias("signal", "value"))
 
     def quantile(signal: str, percent: int) -> Column:
         chosen = (F.col("signal") == signal) & (F.col("percent") == percent)

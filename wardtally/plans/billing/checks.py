@@ -60,7 +60,7 @@ def overlapping_stays(encounters: DataFrame) -> DataFrame:
     stays = _billed(encounters, "patient").where(is_admission() & (F.col("stop") > F.col("start")))
     shown = ["id", "patient", "start", "stop", "total_claim_cost"]
     return (
-        Timeline.of(stays.select(*shown), ["patient"], ["start", "id"])
+        Timeline.of(materialize(stays.select(*shown), "stays"), ["patient"], ["start", "id"])
         .highest_before(earlier=F.struct("stop", "id"))
         .rows()
         .where(F.col("start") < F.col("earlier.stop"))
