@@ -25,6 +25,9 @@ _MAX_LEVELS = 1024
 # The ridge penalty per family, in total rather than per row, so that it fades as the data grows.
 _PENALTY = {"gaussian": 0.2, "binomial": 20.0, "poisson": 0.001}
 
+# The levels of a category always add up to the intercept, so the solver needs some penalty at any size.
+_LEAST_PENALTY_PER_ROW = 1e-7
+
 # How each family turns the sum of the effects into an expected label.
 _RESPONSE = {"gaussian": "{}", "binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})"}
 
@@ -53,7 +56,7 @@ def fit(
         stages = [
             CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=_MAX_LEVELS),
             VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
-            _solver(family, _PENALTY[family] / total),
+            _solver(family, max(_PENALTY[family] / total, _LEAST_PENALTY_PER_ROW)),
         ]
         encoder, _, solution = Pipeline(stages=stages).fit(cells.withColumn("levels", levels)).stages
     effects = _effects(numbers, encoder.vocabulary, solution.coefficients.toArray().tolist())

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardtally.sources.scratch import materialize
+
 
 def rake(cells: DataFrame, group: str, traits: Sequence[str], size: str, sweeps: int) -> DataFrame:
     """Add a `weight` that moves every group's mix of each trait toward the mix of all groups together.
@@ -14,8 +16,9 @@ def rake(cells: DataFrame, group: str, traits: Sequence[str], size: str, sweeps:
     others of their group.
     """
     targets = {f"_target_{trait}": F.sum(size).over(Window.partitionBy(trait)) for trait in traits}
+    start = materialize(cells.withColumns({**targets, "weight": F.col(size).cast("double")}), "cells")
     # Every step below partitions by the group and more, so this is the last shuffle.
-    fitted = cells.withColumns({**targets, "weight": F.col(size).cast("double")}).repartition(group)
+    fitted = start.repartition(group)
     steps = [
         F.col("weight") * F.col(target) / F.sum("weight").over(Window.partitionBy(group, trait))
         for trait, target in zip(traits, targets)

@@ -11,8 +11,8 @@ from wardtally.operators.raking import rake
 from wardtally.operators.skew import lookup
 from wardtally.operators.tally import count_copies, tally, tally_pairs
 
-# The estimate of a percentile is off by at most 1/5000 of the group's rows.
-_PERCENTILE_ACCURACY = 5_000
+# The estimate of a percentile is off by at most 1/1000 of the group's rows. Finer sketches cost more to merge.
+_PERCENTILE_ACCURACY = 1_000
 
 
 def coverage_rate_by_payer(encounters: DataFrame, payers: DataFrame) -> DataFrame:

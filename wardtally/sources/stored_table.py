@@ -10,6 +10,7 @@ import logging
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
@@ -40,6 +41,8 @@ class StoredTable:
         self.split_by = split_by
         self._gather = gather
         self._folder = Folder(spark, path)
+        # Published folders never change, so reading the same ones again need not list their files again.
+        self._read = lru_cache(maxsize=1)(self._scan)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -63,7 +66,7 @@ class StoredTable:
 
     def read(self, parts: Iterable[Any] | None = None) -> DataFrame:
         """The current rows, or only those with the given values of the split column."""
-        return self._read(self._of_parts(self._current()["folders"], parts))
+        return self._read(*self._of_parts(self._current()["folders"], parts))
 
     def replace(self, rows: DataFrame, parts: Iterable[Any] | None = None, **notes: Any) -> None:
         """Replace the whole table, or only the given parts, and record `notes` in the same step."""
@@ -76,7 +79,7 @@ class StoredTable:
         per_part = Counter(map(_part_name, current["folders"]))
         crowded = [name for name in current["folders"] if per_part[_part_name(name)] >= _MAX_FOLDERS_PER_PART]
         if crowded:
-            rows = self._read(crowded).unionByName(rows.select(*self.schema.names))
+            rows = self._read(*crowded).unionByName(rows.select(*self.schema.names))
         self._publish(current, rows, crowded, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
@@ -102,7 +105,7 @@ class StoredTable:
         """The values of the split column among `rows`. There is one per folder, so the list is short."""
         return [row[0] for row in rows.select(self.split_by).distinct().collect()]
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _scan(self, *folders: str) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
