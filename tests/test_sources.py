@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.checks import assert_same_rows, rows_of
+from tests.support.checks import assert_same_rows, connect, rows_of
 from tests.support.failures import stopped_before_publishing
 from tests.support.tables import arrow_table
 from wardtally import reports
@@ -62,6 +62,19 @@ def test_catalog_tables_with_floating_point_money_give_the_same_report(spark, sa
     assert rows_of(from_catalog) == rows_of(reports.revenue_by_class(spark, sample))
 
 
+def test_a_csv_export_gives_the_same_reports(spark, sample, tmp_path):
+    for name in ("encounters", "patients"):
+        connect(sample).table(name).write_csv(str(tmp_path / f"{name}.csv"))
+    for report in (reports.length_of_stay, reports.readmission_rate_by_age, reports.cost_by_age_group):
+        assert rows_of(report(spark, str(tmp_path))) == rows_of(report(spark, sample))
+
+
+def test_times_written_as_text_are_brought_to_utc(spark):
+    texts = ["2021-03-14 02:30:00", "2021-03-14T02:30:00Z", "2021-03-14 02:30:00 UTC", "2021-03-14T04:30:00+02:00"]
+    done = spark.createDataFrame([("e", "d", text) for text in texts], RECORDED_PROCEDURES.schema.names)
+    assert {row.recorded_at for row in conform(done, RECORDED_PROCEDURES).collect()} == {datetime(2021, 3, 14, 2, 30)}
+
+
 def session_on(master, **conf):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)

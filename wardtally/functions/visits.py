@@ -28,5 +28,6 @@ def stay_hours(start: Column | str = "start", stop: Column | str = "stop") -> Co
 def visit_class(encounterclass: Column | str = "encounterclass") -> Column:
     """The class without outer spaces and with ASCII letters in lower case."""
     text = F.trim(encounterclass)
+    # `lower` is faster than `translate`, but would also change letters beyond ASCII.
     all_ascii = F.length(text) == F.octet_length(text)
     return F.when(all_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

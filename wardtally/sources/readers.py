@@ -1,6 +1,6 @@
 """Read input tables with their declared schemas.
 
-A source is a folder that holds `NAME.parquet` (one file or a folder of files) for each table, or
+A source is a folder that holds `NAME.parquet` or `NAME.csv` (one file or a folder of files) for each table, or
 `catalog:DATABASE` for tables in the session catalog. Column names match in any case and extra columns are
 ignored. A missing column is an error: Spark would otherwise read it as nulls and every report would be
 quietly wrong.
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
 
 from wardtally.functions.times import EPOCH, moment_at
-from wardtally.sources.files import join
-from wardtally.sources.schemas import MOMENT, MONEY, NUMBER, Table
+from wardtally.sources.files import Folder, join
+from wardtally.sources.schemas import MOMENT, MONEY, NUMBER, TEXT, Table
+
+# One record per line with quotes doubled. A broken line, or a file with another header, stops the job.
+_STRICT_CSV = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
 
 
 class SchemaError(ValueError):
@@ -24,6 +27,9 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """The declared columns of one table."""
     if name := _catalog_name(source, table):
         return conform(spark.table(name), table)
+    folder, exported = Folder(spark, source), f"{table.name}.csv"
+    if folder.exists(exported) and not folder.exists(f"{table.name}.parquet"):
+        return conform(spark.read.options(**_STRICT_CSV).csv(join(source, exported)), table)
     path = join(source, f"{table.name}.parquet")
     check_schema(spark.read.parquet(path).schema, table)
     return spark.read.schema(table.schema).parquet(path).selectExpr(*table.schema.names)
@@ -35,7 +41,7 @@ def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFr
 
 
 def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """One table as a stream of the files that arrive in it. The table may still be empty."""
+    """One table as a stream of the Parquet files that arrive in it. The table may still be empty."""
     # By default Spark skips a file that is dated more than a week before the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
@@ -94,7 +100,13 @@ def _fits(stored: DataType, declared: DataType) -> bool:
 def _cast(name: str, stored: DataType, declared: DataType) -> Column:
     value = F.col(name)
     if stored == TimestampType():
-        # A plain cast would give the clock of the session's zone; the tables hold UTC.
-        since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(value)
-        value = moment_at(EPOCH) + since_epoch
+        value = _utc_clock(value)
+    elif (stored, declared) == (TEXT, MOMENT):
+        has_offset = value.rlike(r":.*[+-]\d")
+        value = F.when(has_offset, _utc_clock(value.cast(TimestampType()))).otherwise(value.cast(MOMENT))
     return value.cast(declared).alias(name)
+
+
+def _utc_clock(zoned: Column) -> Column:
+    """A plain cast would give the clock of the session's zone; the tables hold UTC."""
+    return moment_at(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(zoned)
