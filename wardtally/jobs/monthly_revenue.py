@@ -68,7 +68,8 @@ def refresh_monthly_revenue(
 ) -> DataFrame:
     """Load the visits recorded before `cutoff`, then all recorded since, and return the stored summary.
 
-    A later run on the same output adds only what has been recorded after the last load ended.
+    A later run on the same output adds only what has been recorded after the last load ended. Give
+    deliveries that carry older times of recording to `MonthlyRevenue.add`, each under a name of its own.
     """
     encounters = read_table(spark, source, RECORDED_ENCOUNTERS)
     revenue = MonthlyRevenue(spark, claim_output(spark, output, "monthly-revenue"))
