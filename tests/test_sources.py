@@ -17,7 +17,14 @@ from tests.support.tables import arrow_table
 from wardtally import reports
 from wardtally.sources.readers import SchemaError, conform, read_table, stream_table
 from wardtally.sources.schemas import ENCOUNTERS, PAYERS, RECORDED_PROCEDURES
-from wardtally.sources.scratch import SHARED_FOLDER_SETTING, materialized, scratch_folder
+from wardtally.sources.scratch import (
+    LOCAL_FOLDER_VARIABLE,
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialized,
+    scratch_folder,
+    workspace,
+)
 from wardtally.sources.stored_table import StoredTable
 
 JANUARY, FEBRUARY = date(2020, 1, 1), date(2020, 2, 1)
@@ -83,11 +90,18 @@ def session_on(master, **conf):
 def test_a_cluster_works_only_in_its_shared_folder():
     cluster = session_on("yarn", **{SHARED_FOLDER_SETTING: "hdfs:///shared/"})
     assert scratch_folder(cluster, "step").startswith("hdfs:///shared/wardtally-app/step-")
-    assert scratch_folder(session_on("local[2]"), "step")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(session_on("yarn"), "step")
 
 
+def test_one_machine_without_a_shared_folder_works_where_it_is_told_or_in_its_warehouse(monkeypatch):
+    local = session_on("local[2]", **{"spark.sql.warehouse.dir": "file:/warehouse"})
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    assert scratch_folder(local, "step").startswith("file:/warehouse/")
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert scratch_folder(local, "step").startswith("/scratch/")
+
+
 def test_a_step_removes_its_own_working_folder(spark):
     with materialized(spark.range(3), "step") as rows:
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent
@@ -95,6 +109,14 @@ def test_a_step_removes_its_own_working_folder(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_a_workspace_frees_its_steps_and_leaves_the_result(spark):
+    with workspace() as store:
+        step = store(spark.range(3), "step")
+        folder = Path(urlparse(step.inputFiles()[0]).path).parent
+        result = materialize(step.groupBy().count(), "result")
+    assert not folder.exists() and result.first()[0] == 3
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), "id string, month date, n bigint", split_by="month")

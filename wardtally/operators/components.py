@@ -14,33 +14,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.operators.skew import skew_join
-from wardtally.sources.scratch import materialize
+from wardtally.sources.scratch import materialize, workspace
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) -> DataFrame:
-    """Label every `node` of undirected string edges (`a`, `b`) with one member of its `component`.
+    """Label every `node` of undirected edges (`a`, `b`) with one member of its `component`.
 
-    A task holds about `edges_in_memory` edges at a time at most, whatever the degree of a node.
+    Nodes are strings or integers. A task holds about `edges_in_memory` edges at a time at most, whatever the
+    degree of a node. The graph is contracted until what is left of it is within that bound.
     """
-    levels = []
-    while not levels or not edges.isEmpty():
-        seen = materialize(_local_leaders(edges, len(levels), edges_in_memory), "leaders")
-        chosen = seen.where("home").groupBy("node").agg(F.min("leader").alias("component"))
-        levels.append(chosen)
-        crossing = (
-            seen.join(chosen, "node")
-            .where(F.col("leader") != F.col("component"))
-            .select(F.least("leader", "component").alias("a"), F.greatest("leader", "component").alias("b"))
-        )
-        edges = materialize(crossing.distinct(), "edges")
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        above = labels.toDF("component", "merged")
-        merged = skew_join(level, above, ["component"], "left")
-        component = F.coalesce("merged", "component").alias("component")
-        labels = materialize(merged.select("node", component), "components")
-    return labels
+    with workspace() as store:
+        levels = []
+        edges = store(edges.select("a", "b"), "edges")
+        while 2 * edges.count() > edges_in_memory:
+            # Rebalancing splits the partition of a hub over several tasks.
+            by_node = _both_ways(edges).hint("rebalance", "a").sortWithinPartitions("a")
+            seen = store(_local_leaders(by_node, len(levels), edges_in_memory), "leaders")
+            chosen = seen.where("home").groupBy("node").agg(F.min("leader").alias("component"))
+            levels.append(chosen)
+            crossing = (
+                seen.join(chosen, "node")
+                .where(F.col("leader") != F.col("component"))
+                .select(F.least("leader", "component").alias("a"), F.greatest("leader", "component").alias("b"))
+            )
+            edges = store(crossing.distinct(), "edges")
+
+        last_chunk = _local_leaders(_both_ways(edges).coalesce(1), len(levels), edges_in_memory)
+        labels = last_chunk.select("node", F.col("leader").alias("component"))
+        for level in reversed(levels):
+            above = store(labels, "components").toDF("component", "merged")
+            merged = skew_join(level, above, ["component"], "left")
+            labels = merged.select("node", F.coalesce("merged", "component").alias("component"))
+        return materialize(labels, "components")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    reversed_edge = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return edges.select(F.inline(F.array(F.struct("a", "b"), reversed_edge)))
 
 
 def _local_leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
@@ -51,7 +61,7 @@ def _local_leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFra
 
     def collapse(chunk: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(np.concatenate([chunk["a"], chunk["b"]]))
-        by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes, categorize=False) + np.uint64(seed)))
         nodes = nodes[by_hash]
         a, b = np.split(np.argsort(by_hash)[codes], 2)
         leader = np.arange(len(nodes))
@@ -72,11 +82,5 @@ def _local_leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFra
         if chunk:
             yield collapse(pd.concat(chunk))
 
-    reversed_edge = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return (
-        edges.select(F.inline(F.array(F.struct("a", "b"), reversed_edge)))
-        # Rebalancing splits the partition of a hub over several tasks.
-        .hint("rebalance", "a")
-        .sortWithinPartitions("a")
-        .mapInPandas(collapse_chunks, "node string, leader string, home boolean")
-    )
+    node = edges.schema["a"].dataType.simpleString()
+    return edges.mapInPandas(collapse_chunks, f"node {node}, leader {node}, home boolean")

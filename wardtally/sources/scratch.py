@@ -1,8 +1,8 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+import os
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -11,23 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from wardtally.sources.files import join, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "WARDTALLY_WORK_DIR"
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path that every executor can reach. Only a local session may fall back on a temporary folder."""
+    """A new path that every executor can reach.
+
+    A cluster must name its shared folder. A session on one machine that names none works in the folder in the
+    environment variable `WARDTALLY_WORK_DIR`, or else in its warehouse.
+    """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
+        shared = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return join(shared, f"wardtally-{context.applicationId}", f"{purpose}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a new folder in the shared one and read them back. It is removed when Spark exits.
 
-    This computes the rows once and cuts their lineage, and unlike a cache it outlives any executor.
+    This computes the rows once and cuts their lineage, and unlike a cache it outlives any executor. Use it for
+    what a returned DataFrame still reads, and `workspace` for the steps before that.
     """
     stored, system, made_here = _write_to_new_folder(rows, purpose)
     system.deleteOnExit(made_here)
@@ -36,7 +46,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """`materialize` for one step of a long-running job. The new folder is removed right after the step."""
+    """`materialize` for one step of a job. The new folder is removed right after the step."""
     stored, system, made_here = _write_to_new_folder(rows, purpose)
     try:
         yield stored
@@ -44,8 +54,28 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         system.delete(made_here, True)
 
 
+@contextmanager
+def workspace() -> Iterator[Store]:
+    """A function like `materialize` whose folders are all removed when the block ends."""
+    with ExitStack() as steps:
+        yield lambda rows, purpose: steps.enter_context(materialized(rows, purpose))
+
+
 def _write_to_new_folder(rows: DataFrame, purpose: str) -> tuple[DataFrame, JavaObject, JavaObject]:
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.mode("errorifexists").parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.mode("errorifexists").parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path), *locate(spark, path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
