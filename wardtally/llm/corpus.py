@@ -6,6 +6,8 @@ each input row and ignore other columns. Operators that filter or edit documents
 untouched, whatever they are called.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,8 @@ def free_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once. Spark would compute it for each element inside a lambda."""
+    return F.transform(F.array(value), use)[0]

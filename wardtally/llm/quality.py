@@ -7,13 +7,12 @@ limits however the data is divided. A document fails when it lies far outside th
 rejects nothing in a clean corpus, where cutting at a percentile always would.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardtally.llm.corpus import document_key, text_of
+from wardtally.llm.corpus import document_key, once, text_of
 from wardtally.operators.skew import lookup
 from wardtally.sources.scratch import Store, materialize, workspace
 
@@ -176,7 +175,7 @@ def _repeat_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         in_order = F.sort_array(F.transform(windows, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
         repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, _once(_once(in_order, repeated_starts), words_from)).otherwise(0)
+        return F.when(repeats, once(once(in_order, repeated_starts), words_from)).otherwise(0)
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -190,9 +189,4 @@ def _repeat_words(words: Column) -> Column:
 
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
     windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW))))
-    return F.when(F.size(words) > REPEAT_WINDOW, _once(windows, covered)).otherwise(0)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once. Spark would compute it for each element inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(F.size(words) > REPEAT_WINDOW, once(windows, covered)).otherwise(0)

@@ -11,6 +11,8 @@ from wardtally.llm.byte_bpe import decode_ids, encode_texts
 from wardtally.llm.corpus import read_corpus
 from wardtally.llm.decontamination import benchmark_overlaps
 from wardtally.llm.language_id import identify_languages, train_language_model
+from wardtally.llm.line_dedup import duplicate_line_report
+from wardtally.llm.near_duplicates import near_duplicate_classes
 from wardtally.llm.quality import judge_quality
 from wardtally.llm.secret_scan import SHAPES, find_secrets
 from wardtally.llm.token_counts import count_tokens
@@ -55,6 +57,11 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judge_urls(read_corpus(spark, source, "pages"), rules)
 
 
+def deduplicated_lines(spark: SparkSession, source: str, threshold: float = 0.8) -> DataFrame:
+    """Each document without the lines that repeat or closely resemble an earlier line of the corpus."""
+    return duplicate_line_report(read_corpus(spark, source), threshold)
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of how many items."""
     found = benchmark_overlaps(read_corpus(spark, source), read_corpus(spark, source, "benchmark"))
@@ -101,3 +108,8 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         F.sha2(listed(of_kind(*known)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, source: str, threshold: float = 0.8) -> DataFrame:
+    """Each document's class of exact and near copies, and whether another document stands for that class."""
+    return near_duplicate_classes(read_corpus(spark, source), threshold)
