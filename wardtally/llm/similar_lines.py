@@ -281,14 +281,14 @@ def _packs(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     buckets, entries = map(np.concatenate, zip(*waiting))
     order = np.argsort(buckets)
     starts = offsets_of(run_lengths(buckets[order]))[:-1]
-    packs = [entries[chosen].T.tobytes() for chosen in np.split(order, starts[1:])]
+    packs = [entries[chosen].T.copy().tobytes() for chosen in np.split(order, starts[1:])]
     return pa.record_batch({"bucket": buckets[order[starts]], "pack": packs})
 
 
 def _unpacked(packs: list[bytes]) -> np.ndarray:
     """The entries of some packs, sorted by list and size."""
     planes = np.concatenate([np.frombuffer(pack, np.uint8).reshape(_ENTRY.itemsize, -1) for pack in packs], axis=1)
-    entries = np.frombuffer(planes.T.tobytes(), _ENTRY)
+    entries = planes.T.copy().view(_ENTRY).ravel()
     return entries.take(np.argsort(_list_order(entries)))
 
 

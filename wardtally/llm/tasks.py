@@ -1,24 +1,17 @@
 """Run Python inside Spark tasks on slices of bounded size."""
 
-import zipfile
 from collections.abc import Callable, Iterator
-from io import BytesIO
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from wardtally.sources.files import join, locate
-from wardtally.sources.scratch import scratch_folder
+from wardtally.sources.shipping import supply_package
 
 SLICE_ROWS = 2048
 
 _SLICE_LENGTH = 1 << 21
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts = WeakSet()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,26 +22,6 @@ def map_slices(rows: DataFrame, work: Callable[[Batches], Batches], schema: str,
     return rows.mapInArrow(lambda batches: work(_slices(batches, sized_by)), schema)
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed. It is sent once per application."""
-    context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    system, made_here = locate(spark, join(scratch_folder(spark, "code"), f"{_PACKAGE.name}-tasks.zip"))
-    stream = system.create(made_here, False)
-    try:
-        stream.write(bytearray(content.getvalue()))
-    finally:
-        stream.close()
-    system.deleteOnExit(made_here.getParent())
-    context.addPyFile(system.makeQualified(made_here).toString())
-    _supplied_contexts.add(context)
-
-
 def _slices(batches: Batches, sized_by: str) -> Batches:
     for batch in batches:
         values = batch[sized_by]
