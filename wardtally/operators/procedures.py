@@ -1,10 +1,20 @@
 """The join of the two largest tables, procedures and visits."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardtally.operators.skew import Step, skew_join
 
 
+def procedure_counts(procedures: DataFrame) -> DataFrame:
+    """How many `times` each visit `id` had each `description`.
+
+    Tasks count before they shuffle, so a holding account shrinks to its distinct descriptions and is no hot key.
+    """
+    known = procedures.where(F.col("encounter").isNotNull())
+    return known.groupBy(F.col("encounter").alias("id"), "description").agg(F.count("*").alias("times"))
+
+
 def procedures_with_visits(procedures: DataFrame, visits: DataFrame, then: Step = lambda rows: rows) -> DataFrame:
     """Each procedure row's `encounter` and `description`, with the columns of its visit.
 

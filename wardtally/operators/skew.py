@@ -121,8 +121,8 @@ def lookup(
 ) -> DataFrame:
     """Join to a stored dimension whose repeated rows count once.
 
-    The dimension is measured first. It is broadcast if it is within the session's broadcast limit, and
-    goes through `skew_join` if not.
+    The dimension is broadcast if the files behind it show that it is within the session's broadcast limit, and
+    goes through `skew_join` if not. It is not computed to find that out.
     """
     if _is_small(dimension):
         return then(facts.join(F.broadcast(dimension.distinct()), list(on), how))
@@ -130,9 +130,8 @@ def lookup(
 
 
 def _is_small(rows: DataFrame) -> bool:
-    limit = _broadcast_limit(rows.sparkSession)
-    row_bytes = F.octet_length(F.struct(*rows.columns).cast("string"))
-    return limit >= 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_limit(rows.sparkSession)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.functions.nulls import present
-from wardtally.operators.skew import lookup
-from wardtally.sources.scratch import materialize
+from wardtally.sources.scratch import materialize, materialized
 
 # FP-growth serialises its trees recursively, and a much longer basket than this overflows the stack.
 _DEEPEST_BASKET = 250
@@ -16,20 +15,21 @@ _DEEPEST_BASKET = 250
 
 def procedure_bundles(procedures: DataFrame, one_in: int = 1000, min_visits: int = 5) -> DataFrame:
     """Every set of two or more procedures found in at least one in `one_in` visits, and in `min_visits`."""
-    done = procedures.where(present("encounter", "description")).select("encounter", "description")
-    num_visits = done.agg(F.count_distinct("encounter")).first()[0]
-    needed = max(min_visits, math.ceil(num_visits / one_in), 1)
+    named = procedures.where(present("encounter", "description")).select("encounter", "description")
+    with materialized(named.distinct(), "visit-procedures") as done:
+        num_visits = done.agg(F.count_distinct("encounter")).first()[0]
+        needed = max(min_visits, math.ceil(num_visits / one_in), 1)
 
-    # A procedure with too few rows is in no bundle. At most one_in times the mean rows per visit remain,
-    # which bounds every basket, that of a holding account too.
-    common = done.groupBy("description").count().where(F.col("count") >= needed).select("description")
-    baskets = (
-        lookup(done, common, ["description"], "left_semi")
-        .groupBy("encounter")
-        .agg(F.collect_set("description").alias("items"))
-        .where(F.size("items") > 1)
-    )
-    return _frequent_sets(materialize(baskets, "baskets"), needed).select(
+        # A procedure of too few visits is in no bundle. At most one_in times the mean procedures per visit
+        # remain, which bounds every basket, that of a holding account too.
+        common = done.groupBy("description").count().where(F.col("count") >= needed).select("description")
+        baskets = (
+            done.join(common, "description", "left_semi")
+            .groupBy("encounter")
+            .agg(F.collect_set("description").alias("items"))
+        )
+        baskets = materialize(baskets.where(F.size("items") > 1), "baskets")
+    return _frequent_sets(baskets, needed).select(
         F.array_join(F.sort_array("items"), " | ").alias("bundle"),
         F.size("items").cast("long").alias("num_procedure"),
         F.col("freq").alias("num_encounter"),

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from wardtally.functions.nulls import present
 from wardtally.functions.people import name_letters
 from wardtally.operators.near_match import one_edit_candidates
+from wardtally.operators.skew import lookup
+from wardtally.sources.scratch import materialize
 
 _RECORDS_PER_TILE = 256
 
@@ -25,7 +27,7 @@ def duplicate_patient_candidates(patients: DataFrame) -> DataFrame:
     )
     a, b = F.col("record_a"), F.col("record_b")
     return (
-        _candidate_pairs(records)
+        _candidate_pairs(materialize(records, "spelled-records"))
         .where(a["birthdate"] == b["birthdate"])
         .select(
             F.least(a["id"], b["id"]).alias("patient_a"),
@@ -42,18 +44,25 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     spellings = records.select("spelling", "birthdate", "name").distinct()
     near = one_edit_candidates(spellings, F.col("spelling"), F.col("name"), F.col("birthdate"))
     # The records of a much-used spelling are dealt into tiles, so that many tasks share its pairs.
-    sizes = records.groupBy(F.col("spelling").alias("b")).agg(F.count("*").alias("size"))
+    sizes = materialize(records.groupBy(F.col("spelling").alias("b")).agg(F.count("*").alias("size")), "spellings")
     tiles = F.ceil(F.col("size") / _RECORDS_PER_TILE)
     matches = near.join(sizes, "b").unionByName(sizes.where(F.col("size") > 1).withColumn("a", F.col("b")))
+    # The alphabet and the length of a name bound its neighbours.
+    neighbours = matches.groupBy("a").agg(F.collect_list(F.struct("b", "size")).alias("neighbours"))
 
     def side(name: str) -> DataFrame:
         record = F.struct("id", "birthdate", "name").alias(f"record_{name}")
         return records.select(F.col("spelling").alias(name), record)
 
-    left = side("a").join(matches, "a").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    right = side("b").join(sizes, "b").withColumn("tile", F.pmod(F.xxhash64("record_b.id"), tiles))
     # A fixed number of tasks: Spark would merge these small inputs, not knowing how many pairs they give.
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = (
+        lookup(side("a"), materialize(neighbours, "neighbours"), ["a"])
+        .repartition(tasks, "record_a.id")
+        .select("a", "record_a", F.inline("neighbours"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    )
+    right = lookup(side("b"), sizes, ["b"]).withColumn("tile", F.pmod(F.xxhash64("record_b.id"), tiles))
     return (
         left.repartition(tasks, "b", "tile")
         .join(right.repartition(tasks, "b", "tile"), ["b", "tile"])

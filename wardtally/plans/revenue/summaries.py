@@ -1,10 +1,10 @@
 """Billing totals and means. Repeated visit rows count each time unless a function says otherwise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import year_of
-from wardtally.operators.procedures import procedures_with_visits
+from wardtally.operators.procedures import procedure_counts
 from wardtally.operators.tally import mean_amounts, revenue_split, tally
 
 
@@ -64,15 +64,16 @@ def revenue_by_procedure(encounters: DataFrame, procedures: DataFrame) -> DataFr
 
     Repeated visits count once, so the costs add up to the claims of the visits that have a procedure.
     """
-    parts = procedures.groupBy(F.col("encounter").alias("id")).agg(F.count("*").alias("parts"))
+    done = procedure_counts(procedures).withColumn("parts", F.sum("times").over(Window.partitionBy("id")))
     visits = encounters.select("id", "patient", "total_claim_cost", "payer_coverage").dropDuplicates(["id"])
+    share = F.col("times") / F.col("parts")
     return (
-        procedures_with_visits(procedures, visits.join(parts, "id"))
+        done.join(visits, "id")
         .groupBy("description")
         .agg(
-            F.count("*").alias("num_procedure"),
+            F.sum("times").alias("num_procedure"),
             F.count_distinct("patient").alias("num_patient"),
-            F.sum(F.col("total_claim_cost").cast("double") / F.col("parts")).alias("cost"),
-            F.sum(F.col("payer_coverage").cast("double") / F.col("parts")).alias("coverage"),
+            F.sum(F.col("total_claim_cost") * share).alias("cost"),
+            F.sum(F.col("payer_coverage") * share).alias("coverage"),
         )
     )
