@@ -1,29 +1,38 @@
-"""Monthly visits per class, forecast for capacity planning."""
+"""Monthly visits per class, forecast for capacity planning.
+
+Spark counts the visits per class and month. Each class's series, which the calendar bounds, then gets a
+Poisson regression on level, growth and month of the year. Every month since the class's first visit takes part.
+Penalties draw growth and season toward those of the whole hospital, and the hospital's toward none, so a short
+or thin history borrows what it cannot show, and a class with a season of its own keeps that.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.functions.nulls import present
 from wardtally.functions.times import day_of, moment_at, month_number
 from wardtally.functions.visits import visit_class
-from wardtally.models.linear import fit
 from wardtally.sources.scratch import materialize
+from wardtally.sources.shipping import supply_package
 
-# A month's weight in the fit halves every two years, so months more than ten years back have no say.
 _HALF_LIFE_MONTHS = 24
-_MEMORY_MONTHS = 120
 
-# A class needs about this many visits in a month of the year before its own season counts half.
-_SEASON_EVIDENCE = 500
+# How far yearly growth and a month's season are expected to depart from the wider pattern, in logarithms.
+_GROWTH_SPREAD, _SEASON_SPREAD = 0.02, 0.04
+
+# The terms of a pattern are its level, its growth per year and twelve seasons.
+_TERMS = 14
+_NEWTON_STEPS, _LOOSE_STEPS = 40, 8
 
 
 def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int = 12) -> DataFrame:
-    """Forecast `months` of visits per class from the visits before `first_month`, beside what really came.
+    """Forecast `months` of visits per class from all visits before `first_month`, beside what really came.
 
-    A Poisson regression finds each class's level and the hospital's season and growth, which small classes
-    could not show on their own. Large classes then bend the season to their own. Repeated rows count once.
+    Repeated rows count once.
     """
     origin = day_of(moment_at(first_month.replace(day=1)))
     counts = (
@@ -32,46 +41,65 @@ def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int
         .agg(F.count_distinct("id").alias("actual"))
     )
     counts = materialize(counts, "monthly-visits")
-    ahead, in_history = F.col("ahead"), F.col("ahead") < 0
-    begin = _first_busy_month(counts)
-    month = F.add_months(origin, ahead.cast("int"))
-    calendar = {"month": month, "season": F.month(month), "years": ahead / 12}
-    # A freak month, such as one that holds a placeholder date, would teach a false season.
-    busy = F.percentile(F.when(in_history, F.col("actual")), 0.9).over(Window.partitionBy("visit_class"))
-    usual = in_history & (F.col("actual") <= 2 * busy + 5)
-    series = _without_gaps(counts, begin, months).withColumns(calendar | {"usual": usual})
-
-    # Season and growth cannot be told apart in less than two years.
-    categories, numbers = (["visit_class", "season"], ["years"]) if begin <= -24 else (["visit_class"], [])
-    recency = F.pow(2.0, ahead / _HALF_LIFE_MONTHS)
-    model = fit(series.where("usual"), F.col("actual"), "poisson", categories, numbers, recency)
-
-    same_season = Window.partitionBy("visit_class", "season")
-    seen, expected = (
-        F.sum(F.when(F.col("usual"), F.col(name)).otherwise(0)).over(same_season) + _SEASON_EVIDENCE
-        for name in ("actual", "prediction")
-    )
-    forecast = model.transform(series).withColumn("forecast", F.col("prediction") * seen / expected)
-    return forecast.where(~in_history).select("visit_class", "month", "actual", "forecast")
-
-
-def _first_busy_month(counts: DataFrame) -> int:
-    """Where the history really begins. A few misdated visits before it would look like explosive growth."""
-    remembered = counts.where(F.col("ahead").between(-_MEMORY_MONTHS, -1))
-    totals = dict(remembered.groupBy("ahead").agg(F.sum("actual")).collect())
-    if not totals:
-        return -1
-    busy = sorted(totals.values())[len(totals) * 9 // 10]
-    return min(month for month, visits in totals.items() if 10 * visits >= busy)
-
-
-def _without_gaps(counts: DataFrame, begin: int, end: int) -> DataFrame:
-    """Every month from `begin` up to `end` for each class with a history, 0 where it had no visit."""
-    return (
-        counts.where(F.col("ahead") < 0)
-        .select("visit_class")
-        .distinct()
-        .select(F.struct("visit_class").alias("key"), F.explode(F.lit(list(range(begin, end)))).alias("ahead"))
-        .join(counts.select(F.struct("visit_class").alias("key"), "ahead", "actual"), ["key", "ahead"], "left")
-        .select("key.visit_class", "ahead", F.coalesce("actual", F.lit(0)).alias("actual"))
-    )
+    totals = dict(counts.where(F.col("ahead") < 0).groupBy("ahead").sum("actual").collect())
+    hospital = _fit(pd.Series(totals), np.zeros(_TERMS)) if totals else np.zeros(_TERMS)
+
+    def forecast_class(rows: pd.DataFrame) -> pd.DataFrame:
+        visits, ahead = rows.set_index("ahead")["actual"], np.arange(months)
+        history = visits[visits.index < 0]
+        if history.empty:
+            return pd.DataFrame()
+        forecast = np.exp(_design(ahead) @ _fit(history, hospital))
+        actual = visits.reindex(ahead, fill_value=0).to_numpy()
+        return pd.DataFrame({"visit_class": rows["visit_class"][0], "ahead": ahead, "actual": actual, "forecast": forecast})
+
+    supply_package(encounters.sparkSession)
+    schema = "visit_class string, ahead int, actual long, forecast double"
+    forecasts = counts.groupBy("visit_class").applyInPandas(forecast_class, schema)
+    return forecasts.select("visit_class", F.add_months(origin, "ahead").alias("month"), "actual", "forecast")
+
+
+def _design(ahead: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(ahead)), ahead / 12, np.eye(12)[ahead % 12]])
+
+
+def _fit(history: pd.Series, wider: np.ndarray) -> np.ndarray:
+    """The pattern of visits that are indexed by months ahead, penalised for departing from the `wider` one.
+
+    The penalty on the seasons starts loose and then settles at the spread that the series itself shows.
+    """
+    ahead = np.arange(history.index.min(), 0)
+    visits, design = history.reindex(ahead, fill_value=0).to_numpy(float), _design(ahead)
+    weights = _weights(visits, ahead)
+    pattern, season_variance, noise = wider.copy(), 10.0, 1.0
+    pattern[0] = np.log(np.average(visits, weights=weights))
+    for step in range(_NEWTON_STEPS):
+        # Months centuries back weigh nothing, but their expected visits must stay finite.
+        expected = np.exp(np.minimum(design @ pattern, 100))
+        penalty = np.array([1e-9, _GROWTH_SPREAD**-2, *[1 / season_variance] * 12])
+        covariance = np.linalg.inv(design.T * (weights * expected / noise) @ design + np.diag(penalty))
+        move = covariance @ (design.T @ (weights * (visits - expected) / noise) - penalty * (pattern - wider))
+        pattern += move / max(1, np.abs(move).max())
+        if step >= _LOOSE_STEPS:
+            determined = (1 - np.diag(covariance)[2:] / season_variance).sum()
+            season_variance = (np.square(pattern - wider)[2:].sum() + 2 * _SEASON_SPREAD**2) / (determined + 2)
+            noise = max(1, np.average(np.square(visits - expected) / (expected + 0.1), weights=weights))
+    return pattern
+
+
+def _weights(visits: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """How much each month says about the future.
+
+    Weights halve every two years. They are also low for a month that towers over its neighbours and over the same
+    month of the years around it, as a placeholder date makes one do, and while a class has not yet had one typical
+    month's visits in all, since a few misdated visits before it opened would look like explosive growth.
+    """
+    recency = 2.0 ** (ahead / _HALF_LIFE_MONTHS)
+    padded = np.pad(visits, 12)
+    company = np.max([np.roll(padded, shift)[12:-12] for shift in (-12, -1, 1, 12)], axis=0)
+    excess = np.maximum(visits - 2 * company, 0) / (company + 4)
+    plausible = 1 / (1 + excess**4)
+    typical = np.average(visits, weights=plausible * visits)
+    opened = np.minimum(np.cumsum(visits) / typical, 1) ** 6
+    weights = np.maximum(recency * plausible * opened, 1e-200)
+    return weights / weights.max()
