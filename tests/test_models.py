@@ -4,7 +4,6 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tests.support.checks import assert_same_rows, rows_of, sql_rows
@@ -150,6 +149,28 @@ def test_growth_and_season_are_followed_despite_a_placeholder_date(spark):
     assert sum(abs(row.forecast - row.actual) for row in found) < 0.04 * sum(row.actual for row in found)
 
 
+def test_a_new_class_and_a_seasonal_one_are_forecast_at_their_own_level(spark, sample):
+    months = spark.range(114).selectExpr("timestampadd(MONTH, id, TIMESTAMP_NTZ '2015-01-09') AS start")
+    sizes = "map('new', if(start > '2022-11-01', 300, 0), 'autumn', if(month(start) = 10, 400, 0))"
+    added = months.selectExpr("start", f"explode({sizes}) AS (encounterclass, visits)").where("visits > 0")
+    added = added.selectExpr("*", "explode(sequence(1, visits)) AS n").selectExpr("string(n) AS id", "* EXCEPT (n, visits)")
+    visits = read_table(spark, sample, ENCOUNTERS).unionByName(added, allowMissingColumns=True)
+    found = forecast.monthly_visit_forecast(visits, FORECAST_FROM).where("visit_class IN ('new', 'autumn')").collect()
+    assert len(found) == 24 and all(row.forecast == pytest.approx(row.actual, rel=0.25, abs=2) for row in found)
+
+
+def test_thousands_of_descriptions_each_keep_their_own_price(spark):
+    visits = spark.range(18_000).selectExpr(
+        "string(id) AS id",
+        "timestampadd(YEAR, id div 3000, TIMESTAMP_NTZ '2018-05-01') AS start",
+        "concat('Treatment ', id % 3000) AS description",
+        "cast(exp(3 + id % 3000 * 0.618 % 6) AS decimal(18,2)) AS total_claim_cost",
+    )
+    visits = frame(spark, "encounters", []).unionByName(visits, allowMissingColumns=True)
+    scored = arrival.visit_cost_model(visits, frame(spark, "patients", []), TEST_FROM).where("split = 'test'")
+    assert scored.selectExpr("max(abs(ln(predicted_cost / total_claim_cost)))").first()[0] < 0.15
+
+
 def changed_from(encounters, day, **values):
     """The visits, with other values in those that start on or after a day."""
     later = F.col("start") >= moment_at(day)
@@ -221,5 +242,5 @@ def test_a_fitted_model_can_be_saved_and_scores_unseen_values(spark, tmp_path):
     train = spark.range(2000).selectExpr("string(id % 2) AS kind", "id % 5 AS size", "3 * (id % 2) + id % 5 AS y")
     linear.fit(train, F.col("y"), "gaussian", ["kind"], ["size"]).save(str(tmp_path / "model"))
     fresh = spark.sql("VALUES ('0', 1), ('1', 1), ('new', 1), (NULL, 0) AS fresh(kind, size)")
-    scored = SQLTransformer.load(str(tmp_path / "model")).transform(fresh).collect()
+    scored = linear.LinearModel.load(spark, str(tmp_path / "model")).transform(fresh).collect()
     assert [row.prediction for row in scored] == pytest.approx([1, 4, 2.5, 1.5], abs=0.01)

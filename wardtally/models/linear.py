@@ -1,85 +1,143 @@
-"""Ridge-penalised generalised linear models on categories and a few coarse numbers.
+"""Ridge-penalised generalised linear models on categories of any size and a few coarse numbers.
 
-Rows with equal features are merged into weighted cells in one pass. That loses nothing for these models,
-and the solver's iterations then run on the cells instead of on the visits. The fitted model is one SQL formula,
-so scoring builds no vectors and stays in generated code.
+Rows with equal features are merged into weighted cells in one pass, which loses nothing for these models. Every
+value of a category has an effect of its own. The effects are kept in a table, fitted by coordinate descent with
+one aggregation for each step, and applied by joins, so nothing limits their number.
 """
 
-from collections import defaultdict
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.sources.scratch import materialized
+from wardtally.operators.skew import lookup
+from wardtally.sources.files import Folder, join
+from wardtally.sources.scratch import Store, materialize, workspace
 
-Family = Literal["gaussian", "binomial", "poisson"]
-
-# Category values with a coefficient of their own. Rarer and unseen values get the baseline.
-_MAX_LEVELS = 1024
+Family = Literal["gaussian", "binomial"]
 
 # The ridge penalty per family, in total rather than per row, so that it fades as the data grows.
-_PENALTY = {"gaussian": 0.2, "binomial": 20.0, "poisson": 0.001}
+_PENALTY = {"gaussian": 0.2, "binomial": 20.0}
 
 # The levels of a category always add up to the intercept, so the solver needs some penalty at any size.
 _LEAST_PENALTY_PER_ROW = 1e-7
 
-# How each family turns the sum of the effects into an expected label.
-_RESPONSE = {"gaussian": "{}", "binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})"}
+# Descent is slow where large levels overlap, so it starts from a joint solution for this many of the largest.
+_STARTING_LEVELS = 512
+
+# The descent ends when no step would lower the loss by this much per row.
+_TOLERANCE = 1e-3
+
+_EFFECTS = "category string, level long, effect double"
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept, a slope for each number, and a table of (`category`, hashed `level`, `effect`)."""
+
+    family: Family
+    intercept: float
+    slopes: dict[str, float]
+    categories: list[str]
+    effects: DataFrame
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the expected label as `prediction`. A value that was not seen in training has no effect."""
+        scored = rows.withColumn("prediction", sum((F.col(n) * s for n, s in self.slopes.items()), F.lit(self.intercept)))
+        for name in self.categories:
+            effects = self.effects.where(F.col("category") == name).select("level", "effect").toDF("_level", "_effect")
+            joined = lookup(scored.withColumn("_level", F.xxhash64(name)), effects, ["_level"], "left")
+            scored = joined.withColumn("prediction", F.col("prediction") + F.zeroifnull("_effect")).drop("_effect")
+        expected = 1 / (1 + F.exp(-F.col("prediction"))) if self.family == "binomial" else F.col("prediction")
+        return scored.select(*rows.columns, expected.alias("prediction"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.effects.write.parquet(join(path, "effects"))
+        rest = {name: value for name, value in vars(self).items() if name != "effects"}
+        Folder(self.effects.sparkSession, path).create_text("model.json", json.dumps(rest))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """Read what `save` wrote."""
+        effects = spark.read.schema(_EFFECTS).parquet(join(path, "effects"))
+        return cls(effects=effects, **json.loads(Folder(spark, path).read_text("model.json")))
 
 
 def fit(
-    train: DataFrame,
-    label: Column,
-    family: Family,
-    categories: Sequence[str],
-    numbers: Sequence[str] = (),
-    weight: Column | None = None,
-) -> SQLTransformer:
-    """A savable transformer that adds the expected label as `prediction`; a constant if there is nothing to learn.
+    train: DataFrame, label: Column, family: Family, categories: Sequence[str], numbers: Sequence[str] = ()
+) -> LinearModel:
+    """Fit a model of `label`; a constant if there is nothing to learn.
 
     A null category is a value like any other. Numbers must not be null.
     """
-    weight = F.lit(1.0) if weight is None else weight
     merged = train.groupBy(*categories, *numbers).agg(
-        F.sum(weight).alias("weight"), (F.sum(weight * label.cast("double")) / F.sum(weight)).alias("label")
+        F.count("*").cast("double").alias("weight"), F.avg(label.cast("double")).alias("label")
     )
-    with materialized(merged, "model-cells") as cells:
+    with workspace() as store:
+        cells = store(merged, "model-cells")
         total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
         if lowest == highest:
-            return _predicting(f"double({lowest or 0})")
-        levels = F.array(*(F.concat_ws("=", F.lit(name), F.xxhash64(name)) for name in categories))
-        stages = [
-            CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=_MAX_LEVELS),
-            VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
-            _solver(family, max(_PENALTY[family] / total, _LEAST_PENALTY_PER_ROW)),
-        ]
-        encoder, _, solution = Pipeline(stages=stages).fit(cells.withColumn("levels", levels)).stages
-    effects = _effects(numbers, encoder.vocabulary, solution.coefficients.toArray().tolist())
-    return _predicting(_RESPONSE[family].format(" + ".join([f"{solution.intercept}D", *effects])))
-
-
-def _effects(numbers: Sequence[str], levels: list[str], coefficients: list[float]) -> list[str]:
-    """One SQL term per feature: a slope for a number, and a lookup by hashed value for a category."""
-    entries = defaultdict(list)
-    for level, coefficient in zip(levels, coefficients[len(numbers) :]):
-        name, value_hash = level.rsplit("=", 1)
-        entries[name].append(f"{value_hash}L, {coefficient}D")
-    return [
-        *(f"{slope}D * `{name}`" for name, slope in zip(numbers, coefficients)),
-        *(f"coalesce(map({', '.join(pairs)})[xxhash64(`{name}`)], 0)" for name, pairs in entries.items()),
-    ]
+            return LinearModel(family, lowest or 0.0, {}, [], _effect_table(cells.sparkSession, []))
+        model = _starting_model(cells, total, family, list(categories), list(numbers), store)
+        while True:
+            steps = store(_newton_steps(model, cells), "model-steps")
+            gain, steepest = max(steps.groupBy("category").sum("gain").select("sum(gain)", "category").collect())
+            if gain <= _TOLERANCE * total:
+                effects = steps.select("category", "level", F.coalesce("effect", "improved").alias("effect"))
+                return replace(model, effects=materialize(effects, "model-effects"))
+            effect = F.when(F.col("category") == steepest, F.col("improved")).otherwise(F.col("effect"))
+            model = replace(model, effects=steps.select("category", "level", effect.alias("effect")))
+
+
+def _levels(categories: list[str]) -> Column:
+    levels = (F.struct(F.lit(name).alias("category"), F.xxhash64(name).alias("level")) for name in categories)
+    return F.inline(F.array(*levels))
+
+
+def _newton_steps(model: LinearModel, cells: DataFrame) -> DataFrame:
+    """Each level's `improved` effect if only its category moved, and the `gain` in penalised loss from that."""
+    weight, penalty = F.col("weight"), _PENALTY[model.family]
+    # The logistic loss curves by a quarter at most, so a step that assumes as much never overshoots.
+    curvature = F.col("rows") * (0.25 if model.family == "binomial" else 1.0) + penalty
+    step = (F.col("missed") - penalty * F.zeroifnull("effect")) / curvature
+    return (
+        model.transform(cells)
+        .select(weight, (weight * (F.col("label") - F.col("prediction"))).alias("missed"), _levels(model.categories))
+        .groupBy("category", "level")
+        .agg(F.sum(weight).alias("rows"), F.sum("missed").alias("missed"))
+        .join(model.effects, ["category", "level"], "left")
+        .withColumns({"improved": F.zeroifnull("effect") + step, "gain": curvature * step * step / 2})
+    )
 
 
-def _predicting(formula: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")
+def _starting_model(
+    cells: DataFrame, total: float, family: Family, categories: list[str], numbers: list[str], store: Store
+) -> LinearModel:
+    sizes = cells.select("weight", _levels(categories)).groupBy("category", "level").sum("weight")
+    largest = sizes.orderBy(F.desc("sum(weight)"), "category", "level").limit(_STARTING_LEVELS).collect()
+    settings = {"weightCol": "weight", "regParam": max(_PENALTY[family] / total, _LEAST_PENALTY_PER_ROW)}
+    stages = [
+        CountVectorizerModel.from_vocabulary([f"{row.category}={row.level}" for row in largest], "levels", "indicators"),
+        VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
+        LinearRegression(standardization=False, solver="normal", **settings)
+        if family == "gaussian"
+        else GeneralizedLinearRegression(family=family, tol=1e-3, **settings),
+    ]
+    levels = F.array(*(F.concat_ws("=", F.lit(name), F.xxhash64(name)) for name in categories))
+    solution = Pipeline(stages=stages).fit(cells.withColumn("levels", levels)).stages[-1]
+    coefficients = solution.coefficients.toArray().tolist()
+    effects = [row.asDict() | {"effect": effect} for row, effect in zip(largest, coefficients[len(numbers) :])]
+    effects = store(_effect_table(cells.sparkSession, effects), "model-start")
+    return LinearModel(family, solution.intercept, dict(zip(numbers, coefficients)), categories, effects)
 
 
-def _solver(family: Family, penalty: float) -> Estimator:
-    if family == "gaussian":
-        return LinearRegression(weightCol="weight", regParam=penalty, standardization=False, solver="normal")
-    return GeneralizedLinearRegression(weightCol="weight", regParam=penalty, family=family, tol=1e-3)
+def _effect_table(spark: SparkSession, effects: list[dict]) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(effects)), f"array<struct<{_EFFECTS}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
