@@ -36,16 +36,27 @@ def test_planted_oddities_are_ranked_with_their_signal(spark):
     add("coverage", "Check-up", 100, 30, ["Swab"], share=5)
     add("procedure_count", "Check-up", 100, 30, ["Swab"] * 40)
     add("procedure_mix", "Check-up", 100, 30, ["Incision"])
+    add("reworded", "Check up", 1_000_000, 30, ["Swab"])
+    add("refund", "Check-up", -100, 30, ["Swab"])
     visits += [visits[-1], {"id": "blank"}]
 
     tables = frame(spark, "encounters", visits), frame(spark, "visit_procedures", procedures)
     found = sorted(unusual_billing_patterns(*tables).collect())
-    assert [row.place for row in found] == [1, 2, 3, 4, 5]
-    assert all(row.main_signal == row.id for row in found)
+    assert [row.flagged for row in found] == [True] * 6 + [False] * 802
+    assert found[0].id == "reworded" and all(row.main_signal == row.id for row in found[1:6])
+    (refund,) = (row for row in found if row.plain_findings)
+    assert refund.id == refund.plain_findings == "refund" and refund.claim_deviation < -20
 
 
-def test_every_visit_can_be_ranked(spark, awkward, as_if_large):
-    found = rows_of(reports.unusual_billing_patterns(spark, awkward, min_score=0).select("place", "score", "id"))
+def test_a_visit_without_peers_is_compared_with_its_class(spark):
+    visits = [{"id": f"e{n}", "description": "Check-up", "total_claim_cost": 90 + n} for n in range(40)]
+    visits.append({"id": "alone", "description": "Never seen before", "total_claim_cost": 50_000})
+    found = unusual_billing_patterns(frame(spark, "encounters", visits), frame(spark, "visit_procedures", []))
+    assert rows_of(found.where("flagged").select("place", "id")) == [(1, "alone")]
+
+
+def test_every_visit_is_ranked(spark, awkward, as_if_large):
+    found = rows_of(reports.unusual_billing_patterns(spark, awkward).select("place", "score", "id"))
     by_score = sorted(found, key=lambda row: (-row[1], row[2]))
     assert [row[0] for row in by_score] == list(range(1, len(found) + 1))
     assert_same_rows([row[2:] for row in found], sql_rows(awkward, "SELECT DISTINCT id FROM encounters"))
@@ -63,8 +74,13 @@ def test_wordings_of_one_reason_merge_and_different_reasons_do_not(spark):
         "Cita de admisión": {"cita de admision", "CITA DE ADMISIÓN"},
         "Diabetes type 1": set(),
         "Hepatitis A shot": set(),
-        "Gout": set(),
-        "Goat": set(),
+        "Gout": {"Gout - north wing; phoned later"},
+        "Goat": {"Goat — north wing", "Goat; later phoned"},
+        "Emergency - hospital admission": {"Emergency - hospital admission – north wing"},
+        "Emergency - sprained ankle": set(),
+        "Chest pain": {"; chest pain"},
+        "Transfer from ward to ICU": set(),
+        "Transfer from ICU to ward": set(),
     }
     rare = ["Diabetes type 2", "Hepatitis B shot", "Review"]
     texts = [*rewordings] * 30 + [text for group in rewordings.values() for text in group] + rare + [None, "", " ?"]

@@ -85,7 +85,7 @@ def test_only_spaces_and_ascii_case_are_taken_out_of_a_class(spark):
     assert each(spark, visits.visit_class("value"), ["  ER ", "ÉR\t", "", None]) == ["er", "Ér\t", "", None]
 
 
-def test_wording_drops_remarks_case_and_odd_spacing(spark):
-    texts = ["WALK-IN,\xa0 fever –\tnorth wing; phoned", " walk-in, fever ;\nx", f"walk-in,{' ' * 99_999}fever"]
-    assert each(spark, wording.plain_wording("value"), texts) == ["walk-in, fever"] * 3
-    assert each(spark, wording.key_words("value"), texts) == [["fever", "in", "walk"]] * 3
+def test_word_keys_read_the_whole_text_and_keep_an_order_that_matters(spark):
+    texts = ["WALK-IN,\xa0 fever", f"fever,{' ' * 99_999}walk-in", "Fever –\tnorth wing; phoned", "From ward to the ICU"]
+    keys = ["fever in walk", "fever in walk", "fever north phoned wing", "from ward to icu"]
+    assert each(spark, wording.word_key(wording.telling_words("value")), texts) == keys

@@ -1,16 +1,15 @@
-"""Reduce hand-typed descriptions to what they say."""
+"""Reduce hand-typed descriptions to what they say. Every function reads the whole text."""
 
 import unicodedata
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What sets a remark (a ward, a clerk's note) off from the reason: a semicolon or a free-standing dash.
-_REMARK_SIGNS = [";", " - ", " – ", " — "]
-
 # Words that do not tell one reason from another.
-_FILLERS = ["an", "and", "for", "of", "or", "the", "to"]
+_FILLERS = ["an", "and", "for", "of", "or", "the"]
+
+# Words that give the order of the others a meaning: a transfer from ward to ICU is not one from ICU to ward.
+_DIRECTIONS = ["after", "before", "from", "into", "no", "not", "to", "with", "without"]
 
 # The Latin letters that are a plain letter with accents, each with that plain letter.
 _UNACCENTED = {
@@ -20,19 +19,24 @@ _UNACCENTED = {
 }
 
 
-def stated_reason(description: Column | str = "description") -> Column:
-    """The description as typed, without its remark and with plain single spaces."""
-    spaced = F.regexp_replace(description, r"[\s\h]+", " ")
-    return F.trim(reduce(lambda text, sign: F.substring_index(text, sign, 1), _REMARK_SIGNS, spaced))
+def evenly_spaced(description: Column | str = "description") -> Column:
+    """The description as typed, with plain single spaces."""
+    return F.trim(F.regexp_replace(description, r"[\s\h]+", " "))
 
 
-def plain_wording(description: Column | str = "description") -> Column:
-    """The stated reason in lower case: "WALK-IN,  fever – north wing; phoned" gives "walk-in, fever"."""
-    return F.lower(stated_reason(description))
+def segments(description: Column | str = "description") -> Column:
+    """The evenly spaced description, cut before each semicolon and each free-standing dash."""
+    return F.split(evenly_spaced(description), "(?=;| [-–—] )")
 
 
-def key_words(description: Column | str = "description") -> Column:
-    """The different words of the reason in alphabetical order, without accents, punctuation or fillers."""
-    unaccented = F.translate(plain_wording(description), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+def telling_words(description: Column | str = "description") -> Column:
+    """The words in lower case, without accents, punctuation or fillers."""
+    unaccented = F.translate(F.lower(description), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
     words = F.regexp_extract_all(F.regexp_replace(unaccented, r"\p{M}", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.sort_array(F.array_except(words, F.lit(_FILLERS)))
+    return F.filter(words, lambda word: ~word.isin(_FILLERS))
+
+
+def word_key(words: Column) -> Column:
+    """One text for all wordings with the same `telling_words`: sorted, unless their order has a meaning."""
+    ordered = F.arrays_overlap(words, F.lit(_DIRECTIONS))
+    return F.array_join(F.when(ordered, words).otherwise(F.sort_array(F.array_distinct(words))), " ")

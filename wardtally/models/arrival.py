@@ -14,15 +14,15 @@ from wardtally.functions.nulls import present
 from wardtally.functions.people import age_decade
 from wardtally.functions.times import moment_at, year_of
 from wardtally.functions.visits import is_admission, stay_hours, visit_class
-from wardtally.functions.wording import plain_wording
 from wardtally.models.linear import Family, fit
 from wardtally.operators.dimensions import visits_with_patient
+from wardtally.operators.remarks import with_reason
 from wardtally.sources.scratch import materialize
 
 _KNOWN_ON_ARRIVAL = ["id", "patient", "start", "encounterclass", "description", "payer"]
 
-# A trend is not followed further than this many years, so that a mistyped date cannot blow up an estimate.
-_TREND_YEARS = 25
+# The exponential of more than this, which only a date mistyped by centuries can reach, is no finite double.
+_LARGEST_LOGARITHM = 700.0
 
 
 def visit_cost_model(encounters: DataFrame, patients: DataFrame, test_from: date) -> DataFrame:
@@ -30,7 +30,7 @@ def visit_cost_model(encounters: DataFrame, patients: DataFrame, test_from: date
     billed = encounters.where(_is_billed()).select(*_KNOWN_ON_ARRIVAL, "total_claim_cost")
     visits = visits_with_patient(billed, patients, "birthdate", "gender", how="left")
     scored = _fit_and_score(visits, "total_claim_cost", F.log, "gaussian", _person(), test_from)
-    return scored.select("id", "split", "total_claim_cost", F.exp("prediction").alias("predicted_cost"))
+    return scored.select("id", "split", "total_claim_cost", F.exp(_finite_prediction()).alias("predicted_cost"))
 
 
 def length_of_stay_model(encounters: DataFrame, patients: DataFrame, test_from: date) -> DataFrame:
@@ -39,7 +39,7 @@ def length_of_stay_model(encounters: DataFrame, patients: DataFrame, test_from:
     admissions = encounters.where(is_admission() & present("start")).select(*_KNOWN_ON_ARRIVAL, hours)
     stays = visits_with_patient(admissions, patients, "birthdate", "gender", how="left")
     scored = _fit_and_score(stays, "stay_hours", F.log1p, "gaussian", _person(), test_from)
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    predicted = F.greatest(F.expm1(_finite_prediction()), F.lit(0.0))
     return scored.select("id", "split", "stay_hours", predicted.alias("predicted_hours"))
 
 
@@ -53,6 +53,10 @@ def uncovered_visit_model(encounters: DataFrame, test_from: date) -> DataFrame:
     return scored.select("id", "split", "uncovered", F.col("prediction").alias("risk"))
 
 
+def _finite_prediction() -> Column:
+    return F.greatest(F.least("prediction", F.lit(_LARGEST_LOGARITHM)), F.lit(-_LARGEST_LOGARITHM))
+
+
 def _is_billed() -> Column:
     return present("start") & (F.col("total_claim_cost") > 0)
 
@@ -70,10 +74,10 @@ def _fit_and_score(
     test_from: date,
 ) -> DataFrame:
     """Every visit's `split` and `prediction`, from its reason, class, payer, year and `more_categories`."""
-    categories = {"reason": plain_wording(), "class": visit_class(), "payer": F.col("payer")} | more_categories
-    years = F.greatest(F.least(year_of("start") - test_from.year, F.lit(_TREND_YEARS)), F.lit(-_TREND_YEARS))
+    categories = {"class": visit_class(), "payer": F.col("payer")} | more_categories
     split = F.when(F.isnull(outcome), "score").when(F.col("start") < moment_at(test_from), "train").otherwise("test")
-    columns = categories | {"years": years, "split": split}
-    rows = materialize(visits.withColumns(columns).select("id", outcome, *columns), "features")
-    train = rows.where(F.col("split") == "train")
-    return fit(train, to_label(outcome), family, list(categories), ["years"]).transform(rows)
+    columns = categories | {"years": year_of("start") - test_from.year, "split": split}
+    rows = materialize(visits.withColumns(columns).select("id", "description", outcome, *columns), "features")
+    in_train = "split = 'train'"
+    rows = with_reason(rows, evidence=in_train)
+    return fit(rows.where(in_train), to_label(outcome), family, ["reason", *categories], ["years"]).transform(rows)

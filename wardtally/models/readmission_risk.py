@@ -9,9 +9,9 @@ from wardtally.functions.nulls import present
 from wardtally.functions.people import age_decade
 from wardtally.functions.times import moment_at, span_of
 from wardtally.functions.visits import is_admission, stay_hours, visit_class
-from wardtally.functions.wording import plain_wording
 from wardtally.models.linear import fit
 from wardtally.operators.dimensions import keyed
+from wardtally.operators.remarks import with_reason
 from wardtally.operators.skew import lookup
 from wardtally.operators.timeline import Timeline
 from wardtally.plans.readmissions.every_discharge import discharge_outcomes
@@ -36,7 +36,7 @@ def readmission_risk_model(
         "left",
         like=encounters,
     )
-    categories = {"reason": plain_wording(), "class": visit_class(), "gender": F.upper(F.trim("gender"))}
+    categories = {"class": visit_class(), "gender": F.upper(F.trim("gender"))}
     numbers = {
         "decades_past_fifty": F.coalesce(age_decade("stop") - 5, F.lit(0)),
         "log_hours": _coarse_log(stay_hours()),
@@ -45,9 +45,10 @@ def readmission_risk_model(
     }
     split = F.when(F.col("stop") < moment_at(test_from), "train").otherwise("test")
     columns = categories | numbers | {"split": split}
-    rows = materialize(discharges.withColumns(columns).select("id", "readmitted", *columns), "features")
-    train = rows.where(F.col("split") == "train")
-    model = fit(train, F.col("readmitted"), "binomial", list(categories), list(numbers))
+    rows = materialize(discharges.withColumns(columns).select("id", "description", "readmitted", *columns), "features")
+    in_train = "split = 'train'"
+    rows = with_reason(rows, evidence=in_train)
+    model = fit(rows.where(in_train), F.col("readmitted"), "binomial", ["reason", *categories], list(numbers))
     return model.transform(rows).select("id", "split", "readmitted", F.col("prediction").alias("risk"))
 
 

@@ -1,122 +1,140 @@
 """Visits that are unlike others made for the same reason."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import elapsed
-from wardtally.functions.wording import plain_wording
-from wardtally.operators.procedures import procedures_with_visits
-from wardtally.operators.quantiles import exact_quantiles
+from wardtally.functions.visits import visit_class
+from wardtally.functions.wording import evenly_spaced
+from wardtally.operators.procedures import procedure_counts
 from wardtally.operators.skew import lookup
 from wardtally.operators.timeline import Timeline
-from wardtally.sources.scratch import materialize
+from wardtally.plans.utilization.reasons import NO_REASON, visit_reason_groups
+from wardtally.sources.scratch import Store, materialize, workspace
 
 # Each signal with the least spread assumed for it, so that a group at one list price flags no small change.
 _LEAST_SPREAD = {"claim": 0.25, "stay": 0.5, "coverage": 0.1, "procedure_count": 0.4, "procedure_mix": 1.0}
 
 # The 5th and 95th percentile of a normal distribution lie this many standard deviations from its median.
-_TAIL = 1.645
+_PERCENTS, _TAIL = (5, 50, 95), 1.645
 
-# Refunds, free visits and reversed times lie very far below their peers, but are easy to find by rule. They are
-# held at this deviation so that they do not bury overbilling.
-_LOWEST_DEVIATION = -5.0
+# A group's usual range is drawn toward that of the wider group as if this many of its visits came from there.
+_PRIOR_VISITS = 5
 
+_PEERS = ["visit_class", "reason"]
 
-def unusual_billing_patterns(encounters: DataFrame, procedures: DataFrame, min_score: float = 4.0) -> DataFrame:
-    """Visits that stand out from their peers, most unusual first in `place`, with the signals behind that.
 
-    Peers share the wording of the reason for the visit. Five signals (claim, length of stay, covered share,
-    number of procedures, and how rare the rarest procedure is among peers) are measured in robust standard
-    deviations from the peers' median. `score` is their Euclidean length and `main_signal` the largest.
-    A `min_score` of 0 ranks every visit. Repeated visit rows count once.
+def unusual_billing_patterns(encounters: DataFrame, procedures: DataFrame, flag_from: float = 4.0) -> DataFrame:
+    """Every visit, the most unusual first in `place`, with the signals behind that. Repeated rows count once.
+
+    Peers share a class and a reason of `visit_reason_groups`. Small groups lean on their class, and small classes on
+    the hospital. Five signals (claim, length of stay, covered share, number of procedures, and how rare the rarest
+    procedure is among peers) are measured in robust standard deviations from the peers' median. `score` is their
+    Euclidean length, `main_signal` the largest, and a visit is `flagged` from a score of `flag_from`.
+
+    Refunds, free visits and stays without length are easy to find by rule. They are named in `plain_findings`, and
+    the deviation that they explain is reported but not scored, so that they do not bury overbilling.
     """
-    visits = materialize(_with_signals(encounters, procedures), "billing-signals")
-    deviations = {f"{signal}_deviation": _deviation(signal) for signal in _LEAST_SPREAD}
-    sizes = [
-        F.struct(F.abs(f"{signal}_deviation").alias("size"), F.lit(signal).alias("signal"))
-        for signal in _LEAST_SPREAD
-    ]
-    flagged = (
-        lookup(visits, materialize(_usual_ranges(visits), "usual-ranges"), ["peer_group"])
+    with workspace() as store:
+        visits = materialize(_with_evidence(encounters, procedures, store), "billing-signals")
+        ranges = materialize(_usual_ranges(visits, store), "usual-ranges")
+    sizes = {name: F.when(_explained(name), 0.0).otherwise(F.abs(f"{name}_deviation")) for name in _LEAST_SPREAD}
+    largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()))
+    deviations = {f"{name}_deviation": _deviation(name) for name in _LEAST_SPREAD}
+    scored = (
+        lookup(visits, ranges, _PEERS)
         .withColumns(deviations)
-        .select(
-            "id",
-            F.round(F.sqrt(sum(F.col(name) ** 2 for name in deviations)), 3).alias("score"),
-            F.greatest(*sizes)["signal"].alias("main_signal"),
-            *(name for name in visits.columns if name != "id" and name not in _LEAST_SPREAD),
-            "num_peers",
-            *deviations,
-        )
-        .where(F.col("score") >= min_score)
+        .withColumn("score", F.round(F.sqrt(sum(size**2 for size in sizes.values())), 3))
+        .select("*", (-F.col("score")).alias("descending"), largest["name"].alias("main_signal"))
     )
-    by_score = materialize(flagged, "billing-scores").withColumn("descending", -F.col("score"))
-    ranked = Timeline.of(by_score, [], ["descending", "id"]).running_total(place=F.lit(1)).rows()
-    return ranked.select("place", *flagged.columns)
+    ranked = Timeline.of(scored, [], ["descending", "id"]).running_total(place=F.lit(1)).rows()
+    shown = (name for name in visits.columns if name != "id" and name not in _LEAST_SPREAD)
+    flagged = (F.col("score") >= flag_from).alias("flagged")
+    return ranked.select("place", "id", "score", flagged, "main_signal", *shown, "num_peers", *deviations)
 
 
-def _with_signals(encounters: DataFrame, procedures: DataFrame) -> DataFrame:
+def _with_evidence(encounters: DataFrame, procedures: DataFrame, store: Store) -> DataFrame:
     """One row per visit with its signals, on a grid of hundredths so that their quantiles are cheap."""
-    wording = F.coalesce(plain_wording(), F.lit(""))
-    shown = encounters.select(
+    reasons = store(visit_reason_groups(encounters).select("description", "reason"), "visit-reasons")
+    claim, minutes = F.col("total_claim_cost"), F.col("stay_minutes")
+    visits = lookup(encounters, reasons, ["description"], "left").select(
         "id",
         "patient",
-        wording.alias("peer_group"),
-        "total_claim_cost",
+        F.coalesce(visit_class(), F.lit("")).alias("visit_class"),
+        F.coalesce("reason", F.lit(NO_REASON)).alias("reason"),
+        claim,
         "payer_coverage",
         elapsed("start", "stop", "minute").alias("stay_minutes"),
     )
-    visits = materialize(shown.distinct(), "visits-with-peers")
-    mixes = _procedure_mixes(procedures.withColumn("description", wording), visits.select("id", "peer_group"))
+    visits = visits.dropDuplicates(["id"])
     signals = {
-        "claim": _signed_log(F.col("total_claim_cost")),
-        "stay": _signed_log(F.col("stay_minutes")),
-        "coverage": _signed_log(F.try_divide("payer_coverage", "total_claim_cost")),
+        "claim": _signed_log(claim),
+        "stay": _signed_log(minutes),
+        "coverage": _signed_log(F.try_divide("payer_coverage", claim)),
         "procedure_count": F.log1p("num_procedure"),
-        "procedure_mix": -F.log("rarest.peers_with_it"),
+        "procedure_mix": -F.log("rarest.share"),
     }
+    findings = {"refund": claim < 0, "free": claim == 0, "reversed_stay": minutes < 0, "no_stay": minutes == 0}
     return (
-        visits.join(mixes, "id", "left")
+        visits.join(_procedure_mixes(procedures, visits, store), "id", "left")
         .fillna({"num_procedure": 0})
         .withColumn("rarest_procedure", F.col("rarest.description"))
+        .withColumn("plain_findings", F.concat_ws(",", *(F.when(holds, name) for name, holds in findings.items())))
         .withColumns({name: F.floor(value * 100 + 0.5) for name, value in signals.items()})
         .drop("rarest")
     )
 
 
-def _procedure_mixes(procedures: DataFrame, visits: DataFrame) -> DataFrame:
-    """Per visit, its number of procedures and the one that the fewest of its peers had."""
-    kind = ["peer_group", "description"]
-    counted = procedures_with_visits(procedures, visits, lambda rows: rows.groupBy("encounter", *kind).count())
-    done = materialize(counted, "peer-procedures")
-    usage = done.groupBy(*kind).agg(F.count("*").alias("peers_with_it"))
+def _procedure_mixes(procedures: DataFrame, visits: DataFrame, store: Store) -> DataFrame:
+    """Per visit, its number of procedures and the one with the smallest share of all those done for its reason."""
+    counted = procedure_counts(procedures.withColumn("description", F.lower(evenly_spaced())).fillna({"description": ""}))
+    done = store(counted.join(visits.select("id", "reason"), "id"), "peer-procedures")
+    usage = store(done.groupBy("reason", "description").agg(F.count("*").alias("visits")), "procedure-usage")
+    totals = usage.groupBy("reason").agg(F.sum("visits").alias("total"))
+    shares = lookup(usage, totals, ["reason"]).withColumn("share", F.col("visits") / F.col("total"))
     return (
-        lookup(done, usage, kind)
-        .groupBy(F.col("encounter").alias("id"))
-        .agg(
-            F.sum("count").alias("num_procedure"),
-            F.min(F.struct("peers_with_it", "description")).alias("rarest"),
-        )
+        lookup(done, store(shares, "procedure-shares"), ["reason", "description"])
+        .groupBy("id")
+        .agg(F.sum("times").alias("num_procedure"), F.min(F.struct("share", "description")).alias("rarest"))
     )
 
 
-def _usual_ranges(visits: DataFrame) -> DataFrame:
-    """Per peer group, its size and the columns SIGNAL_5, SIGNAL_50 and SIGNAL_95."""
-    percents = (5, 50, 95)
-    by_name = F.map_from_arrays(F.lit(list(_LEAST_SPREAD)), F.array(*_LEAST_SPREAD))
-    values = visits.select("peer_group", F.explode(by_name).alias("signal", "value"))
+def _usual_ranges(visits: DataFrame, store: Store) -> DataFrame:
+    """Per group of peers, its size and the columns SIGNAL_5, SIGNAL_50 and SIGNAL_95."""
+    measured = [F.when(~_explained(name), F.col(name)) for name in _LEAST_SPREAD]
+    by_name = F.map_from_arrays(F.lit(list(_LEAST_SPREAD)), F.array(*measured))
+    # The grid bounds the rows of each group, so no window below grows with the visits.
+    counts = visits.select(*_PEERS, F.explode(by_name).alias("signal", "value")).groupBy(*_PEERS, "signal", "value")
+    grains = [[*_PEERS[:depth], "signal", "value"] for depth in range(len(_PEERS) + 1)]
+    counts = counts.agg(F.count("value").alias("n")).groupingSets(grains, *grains[-1]).agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*_PEERS, "signal")
+    reached = F.try_divide(100 * F.sum("n").over(group.orderBy("value")), F.sum("n").over(group))
+    marks = (F.min(F.when(F.col("reached") >= percent, F.col("value"))) for percent in _PERCENTS)
+    own = counts.withColumn("reached", reached).groupBy(*_PEERS, "signal")
+    own = store(own.agg(F.sum("n").alias("n"), F.array(*marks).cast("array<double>").alias("marks")), "signal-quantiles")
+
+    def blend(ours: Column, wider: Column) -> Column:
+        return (F.col("n") * F.zeroifnull(ours) + _PRIOR_VISITS * wider) / (F.col("n") + _PRIOR_VISITS)
+
+    depth_of_row = sum(F.col(name).isNotNull().cast("int") for name in _PEERS)
+    ranges = own.where(depth_of_row == 0)
+    for depth in range(len(_PEERS)):
+        keys = [*_PEERS[:depth], "signal"]
+        wider = store(ranges.select(*keys, F.col("marks").alias("wider")), "wider-ranges")
+        ranges = lookup(own.where(depth_of_row == depth + 1), wider, keys)
+        ranges = ranges.withColumn("marks", F.zip_with("marks", "wider", blend))
+    columns = (
+        F.max(F.when(F.col("signal") == name, F.col("marks")[place])).alias(f"{name}_{percent}")
+        for name in _LEAST_SPREAD
+        for place, percent in enumerate(_PERCENTS)
+    )
+    return ranges.groupBy(*_PEERS).agg(F.max("n").alias("num_peers"), *columns)
 
-    def quantile(signal: str, percent: int) -> Column:
-        chosen = (F.col("signal") == signal) & (F.col("percent") == percent)
-        return F.max(F.when(chosen, F.col("quantile"))).alias(f"{signal}_{percent}")
 
-    return (
-        exact_quantiles(values, ["peer_group", "signal"], "value", percents)
-        .groupBy("peer_group")
-        .agg(
-            F.max("size").alias("num_peers"),
-            *(quantile(signal, percent) for signal in _LEAST_SPREAD for percent in percents),
-        )
-    )
+def _explained(signal: str) -> Column:
+    """Whether a plain finding accounts for a signal."""
+    column = {"claim": "total_claim_cost", "coverage": "total_claim_cost", "stay": "stay_minutes"}.get(signal)
+    return F.coalesce(F.col(column) <= 0, F.lit(False)) if column else F.lit(False)
 
 
 def _deviation(signal: str) -> Column:
@@ -124,8 +142,7 @@ def _deviation(signal: str) -> Column:
     value, median = F.col(signal), F.col(f"{signal}_50")
     edge = F.when(value > median, F.col(f"{signal}_95")).otherwise(F.col(f"{signal}_5"))
     spread = F.greatest(F.abs(edge - median) / _TAIL, F.lit(100 * _LEAST_SPREAD[signal]))
-    deviation = F.coalesce(F.round((value - median) / spread, 2), F.lit(0.0))
-    return F.greatest(deviation, F.lit(_LOWEST_DEVIATION))
+    return F.coalesce(F.round((value - median) / spread, 2), F.lit(0.0))
 
 
 def _signed_log(value: Column) -> Column:

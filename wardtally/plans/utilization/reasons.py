@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.functions.wording import key_words, stated_reason
 from wardtally.operators.near_match import one_edit_candidates
-from wardtally.operators.skew import skew_join
+from wardtally.operators.remarks import stated_reasons
+from wardtally.operators.skew import lookup
 from wardtally.operators.tally import revenue_split, tally
-from wardtally.sources.scratch import materialize
+from wardtally.sources.scratch import materialize, materialized
 
 NO_REASON = "(not stated)"
 
@@ -18,9 +18,9 @@ _SLIP_RATIO = 10
 def visit_reason_groups(encounters: DataFrame) -> DataFrame:
     """Every stored description with the `reason` it stands for, and the visit rows of each and of the reason.
 
-    Descriptions share a reason if they differ only in case, spacing, punctuation, accents, word order,
-    filler words, an added ward or note, or one mistyped letter. A reason is named by its commonest wording.
-    Join on `description` to regroup any report.
+    Descriptions share a reason if they differ only in case, spacing, punctuation, accents, filler words, one
+    mistyped letter, word order that has no meaning, or a remark such as a ward (see `wardtally.operators.remarks`).
+    A reason is named by its commonest wording. Join on `description` to regroup any report.
     """
     return _with_reasons(encounters).select(
         "description", "reason", "num_encounter", "reason_descriptions", "reason_encounters"
@@ -38,9 +38,10 @@ def revenue_by_reason(encounters: DataFrame) -> DataFrame:
 
 def _with_reasons(encounters: DataFrame) -> DataFrame:
     """The tally per description with its reason. The text work is done once per description, not per visit."""
-    words = F.coalesce(F.array_join(key_words(), " "), F.lit(""))
-    descriptions = materialize(tally(encounters, "description").withColumn("words", words), "descriptions")
-    popularity = F.struct((-F.col("num_encounter")).alias("rarity"), "description")
+    with materialized(tally(encounters, "description"), "description-totals") as totals:
+        worded = totals.join(stated_reasons(totals), "description", "left").fillna({"words": ""})
+        descriptions = materialize(worded, "descriptions")
+    popularity = F.struct((-F.col("num_encounter")).alias("rarity"), "stated")
     wordings = descriptions.groupBy("words").agg(
         F.sum("num_encounter").alias("visits"),
         F.count("*").alias("descriptions"),
@@ -48,14 +49,14 @@ def _with_reasons(encounters: DataFrame) -> DataFrame:
     )
     meant = F.coalesce("meant", "words")
     corrected = wordings.join(_slips(wordings), "words", "left").withColumn("meant", meant)
-    name = F.when(F.col("meant") == "", NO_REASON).otherwise(stated_reason(F.min("commonest")["description"]))
+    name = F.when(F.col("meant") == "", NO_REASON).otherwise(F.min("commonest")["stated"])
     reasons = corrected.groupBy("meant").agg(
         name.alias("reason"),
         F.sum("descriptions").alias("reason_descriptions"),
         F.sum("visits").alias("reason_encounters"),
     )
     by_wording = corrected.select("words", "meant").join(reasons, "meant")
-    return skew_join(descriptions, by_wording, ["words"])
+    return lookup(descriptions, materialize(by_wording, "reasons"), ["words"])
 
 
 def _slips(wordings: DataFrame) -> DataFrame:
