@@ -1,6 +1,6 @@
 """Keep a stored monthly revenue summary current, load by load, without rebuilding it."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from wardtally.functions.times import moment_at, month_of
 from wardtally.operators.tally import amounts, tally
 from wardtally.period import FIRST_LOAD_END
+from wardtally.sources.files import join
 from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import RECORDED_ENCOUNTERS
-from wardtally.sources.scratch import materialize
+from wardtally.sources.scratch import materialized
 from wardtally.sources.stored_table import StoredTable
 
 _KEYS = ["month", "encounterclass"]
@@ -25,37 +26,56 @@ class MonthlyRevenue:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _SCHEMA, split_by="month")
+        self._files = StoredTable(spark, join(path, "_files"), "file string, delivery bigint")
 
     def loads(self) -> list[str]:
         """The names of the loads that are in, oldest first."""
         return self.table.notes().get("loads", [])
 
-    def add(self, encounters: DataFrame, load: str, **notes: str) -> None:
+    def add(self, encounters: DataFrame, load: str) -> None:
         """Add the visits of a named load to the months they belong to. A load that is in is skipped."""
         loads = self.loads()
         if load in loads:
             return
         totals = tally(encounters.withColumn("month", month_of("start")), *_KEYS).select(*_KEYS, *_MEASURES)
-        added = materialize(totals.withColumn("num_added", F.col("num_encounter")), "revenue-load")
-        months = self.table.parts_of(added)
-        stored = self.table.read(months).select(*_KEYS, *_MEASURES, F.lit(0).alias("num_added"))
-        merged = (
-            stored.unionByName(added)
-            .groupBy(*_KEYS)
-            .agg(*(F.sum(name).alias(name) for name in [*_MEASURES, "num_added"]))
-            .withColumn("last_load", F.lit(len(loads) + 1))
-        )
-        self.table.replace(merged, months, loads=[*loads, load], **notes)
-
-    def add_recorded_before(self, encounters: DataFrame, end: datetime) -> None:
-        """Add the visits recorded from where the last such load ended up to, but not at, `end`."""
-        fresh = encounters.where(F.col("recorded_at") < moment_at(end))
-        if reached := self.table.notes().get("recorded_before"):
-            begin = datetime.fromisoformat(reached)
-            if end <= begin:
-                return
-            fresh = fresh.where(F.col("recorded_at") >= moment_at(begin))
-        self.add(fresh, f"recorded before {end}", recorded_before=end.isoformat())
+        with materialized(totals.withColumn("num_added", F.col("num_encounter")), "revenue-load") as added:
+            months = self.table.parts_of(added)
+            stored = self.table.read(months).select(*_KEYS, *_MEASURES, F.lit(0).alias("num_added"))
+            merged = (
+                stored.unionByName(added)
+                .groupBy(*_KEYS)
+                .agg(*(F.sum(name).alias(name) for name in [*_MEASURES, "num_added"]))
+                .withColumn("last_load", F.lit(len(loads) + 1))
+            )
+            self.table.replace(merged, months, loads=[*loads, load])
+
+    def add_new_files(self, encounters: DataFrame, cutoff: datetime) -> None:
+        """Add every row of the files behind `encounters` that no earlier call has seen, whatever its times.
+
+        The files are first noted as a numbered delivery, which then names its load, so a stop in between loses and
+        repeats nothing. The first delivery is two loads: the rows recorded before `cutoff`, and the others.
+        """
+        rows = encounters.withColumn("file", F.col("_metadata.file_path"))
+        self._load_last_delivery(rows, cutoff)
+        unseen = rows.select("file").distinct().join(self._files.read(), "file", "left_anti")
+        with materialized(unseen, "new-files") as files:
+            if not files.isEmpty():
+                delivery = self._files.notes().get("delivery", 0) + 1
+                self._files.append(files.withColumn("delivery", F.lit(delivery)), delivery=delivery)
+                self._load_last_delivery(rows, cutoff)
+
+    def _load_last_delivery(self, rows: DataFrame, cutoff: datetime) -> None:
+        delivery = self._files.notes().get("delivery")
+        if delivery is None or f"delivery {delivery}" in self.loads():
+            return
+        # Spark lists these files anyway, and a filter on their paths keeps it from opening others.
+        files = self._files.read().where(F.col("delivery") == delivery).select("file").collect()
+        delivered = rows.where(F.col("file").isin([row.file for row in files]))
+        if delivery == 1:
+            early = F.coalesce(F.col("recorded_at") < moment_at(cutoff), F.lit(False))
+            self.add(delivered.where(early), f"recorded before {cutoff}")
+            delivered = delivered.where(~early)
+        self.add(delivered, f"delivery {delivery}")
 
     def summary(self) -> DataFrame:
         """The stored totals. `num_added` counts the visits that the latest load brought."""
@@ -66,14 +86,11 @@ class MonthlyRevenue:
 def refresh_monthly_revenue(
     spark: SparkSession, source: str, output: str | None = None, cutoff: datetime = FIRST_LOAD_END
 ) -> DataFrame:
-    """Load the visits recorded before `cutoff`, then all recorded since, and return the stored summary.
+    """Load the visits recorded before `cutoff`, then all others, and return the stored summary.
 
-    A later run on the same output adds only what has been recorded after the last load ended. Give
-    deliveries that carry older times of recording to `MonthlyRevenue.add`, each under a name of its own.
+    A later run on the same output adds the files that have arrived since, late and repeated rows included. As for a
+    stream, a delivered file must not be changed or renamed.
     """
-    encounters = read_table(spark, source, RECORDED_ENCOUNTERS)
-    revenue = MonthlyRevenue(spark, claim_output(spark, output, "monthly-revenue"))
-    revenue.add_recorded_before(encounters, cutoff)
-    latest = encounters.where(F.col("recorded_at") >= moment_at(cutoff)).agg(F.max("recorded_at")).first()[0]
-    revenue.add_recorded_before(encounters, (latest or cutoff) + timedelta(microseconds=1))
+    revenue = MonthlyRevenue(spark, claim_output(spark, output, "monthly-revenue", cutoff=cutoff.isoformat()))
+    revenue.add_new_files(read_table(spark, source, RECORDED_ENCOUNTERS), cutoff)
     return revenue.summary()
