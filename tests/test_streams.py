@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.awkward import awkward_tables
@@ -92,6 +93,19 @@ def test_a_procedure_waits_for_its_visit(spark, inbox, output):
     assert after("visit_procedures", scans[0]) == ([("Scan", 2, 1, 2)], [too_early])
 
 
+@pytest.mark.parametrize("stream", [stream_readmission_alerts, stream_procedure_matching])
+def test_a_small_batch_writes_a_few_rows_however_full_its_month_is(spark, inbox, tmp_path, output, stream):
+    def rows_on_disk_after(numbers):
+        stay = {"description": "admission", "start": "2021-03-02", "stop": "2021-03-02"}
+        deliver(inbox, "encounters", [stay | {"id": f"e{n}", "patient": f"p{n % 100}"} for n in numbers])
+        deliver(inbox, "visit_procedures", [{"encounter": f"e{n + 300}"} for n in numbers])
+        stream(spark, str(inbox), output)
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet"))
+
+    before = rows_on_disk_after(range(300))
+    assert 0 < rows_on_disk_after([300]) - before <= 4
+
+
 def test_an_older_change_does_not_reopen_a_visit(spark, inbox, output):
     def after(number, op, changed_at):
         change = {"change_id": number, "op": op, "changed_at": changed_at, "id": "e", "start": "2021-01-01"}

@@ -8,19 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import month_of
+from wardtally.sources.files import join
 from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import CHANGES, ENCOUNTERS, VISIT_COLUMNS, VISIT_DDL
 from wardtally.sources.scratch import materialized
 from wardtally.sources.stored_table import StoredTable
 
+_SCHEMA = f"{VISIT_DDL}, changed_at timestamp_ntz, change_id bigint, deleted boolean, month date"
+
 
 class VisitStore:
-    """One row per visit id, in a folder per month of start. A merge rewrites only the months it touches."""
+    """One row per visit id in a folder per month of start, and the changes that are still `pending` beside it.
+
+    A merge only appends its winning changes, and reading lays them over the table. Once they outnumber
+    `compact_from` times the table's rows they are folded in, so over time a change costs a few rows of writing.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{VISIT_DDL}, changed_at timestamp_ntz, change_id bigint, deleted boolean, month date"
-        self.table = StoredTable(spark, path, schema, split_by="month")
+    def __init__(self, spark: SparkSession, path: str, compact_from: float = 0.25):
+        self.table = StoredTable(spark, path, _SCHEMA, split_by="month")
+        self.pending = StoredTable(spark, join(path, "_pending"), _SCHEMA)
+        self._compact_from = compact_from
 
     def seed(self, encounters: DataFrame) -> None:
         """Store the starting state, unless the table has one already."""
@@ -31,25 +39,37 @@ class VisitStore:
         self.table.append(visits.withColumns({**unchanged, "month": month_of("start")}))
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert, update and delete by each visit's last change, where that is newer than the stored row."""
+        """Insert, update and delete by each visit's last change, where that is newer than what is stored."""
         if not self.table.exists():
             raise RuntimeError("Seed the visit table before merging changes into it")
-        version = F.struct("changed_at", "change_id")
-        applied = self.table.read().where(F.col("change_id").isNotNull()).select("id", version.alias("applied"))
-        newer = (
-            latest_changes(changes, *(name for name in VISIT_COLUMNS if name != "id"))
-            .join(applied, "id", "left")
-            .where(F.col("applied").isNull() | (version > F.col("applied")))
-            .withColumn("month", month_of("start"))
-        )
-        with materialized(newer, "changes") as winners:
-            self.table.upsert(winners, ["id"])
+        winners = latest_changes(changes, *(name for name in VISIT_COLUMNS if name != "id"))
+        fresh = winners.join(self.pending.read(), "change_id", "left_anti").withColumn("month", month_of("start"))
+        table_rows = self.pending.notes().get("table_rows") or self.table.read().count()
+        self.pending.append(fresh, table_rows=table_rows)
+        if self.pending.read().count() > self._compact_from * table_rows:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending changes into the months they touch. A stop half way leaves them pending, to no effect."""
+        with materialized(self._overlay()[0], "changes") as newer:
+            self.table.upsert(newer, ["id"])
+        self.pending.replace(self.pending.read().limit(0), table_rows=None)
 
     def visits(self) -> DataFrame:
         """The visits that exist now. `last_change_id` is null for those never changed."""
-        live = self.table.read().where(~F.col("deleted"))
+        newer, stored = self._overlay()
+        live = stored.join(newer, "id", "left_anti").unionByName(newer).where(~F.col("deleted"))
         return live.select(*VISIT_COLUMNS, F.col("change_id").alias("last_change_id"))
 
+    def _overlay(self) -> tuple[DataFrame, DataFrame]:
+        """The pending rows that beat the table's, and the table. Reading in this order is safe during a compaction."""
+        pending, stored = self.pending.read(), self.table.read()
+        version = F.struct("changed_at", "change_id")
+        newest = pending.groupBy("id").agg(F.max_by(F.struct(*pending.columns), version).alias("row")).select("row.*")
+        applied = stored.where(F.col("change_id").isNotNull()).select("id", version).toDF("applied_id", "applied")
+        outdated = (F.col("id") == F.col("applied_id")) & (version <= F.col("applied"))
+        return newest.join(applied, outdated, "left_anti"), stored
+
 
 def merge_encounter_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the visits if that has not been done, merge the change feed into them, and return the result."""

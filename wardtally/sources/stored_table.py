@@ -31,14 +31,22 @@ class StoredTable:
 
     Rows are gathered by part before they are written, so that a small part is one file and a large one is
     spread over many tasks. With only a handful of parts that shuffle is not worth it; set `gather` to false.
+    Files are sorted by the column `sorted_by`, so that a filter on it skips most of their pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, split_by: str | None = None, gather: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        split_by: str | None = None,
+        gather: bool = True,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.split_by = split_by
+        self.sorted_by = sorted_by
         self._gather = gather
         self._folder = Folder(spark, path)
         # Published folders never change, so reading the same ones again need not list their files again.
@@ -128,6 +136,8 @@ class StoredTable:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self.split_by and self._gather:
             rows = rows.hint("rebalance", self.split_by)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self.split_by, self.sorted_by]))
         rows.write.parquet(path, partitionBy=self.split_by)
 
     def _folders_of(self, write: str) -> list[str]:

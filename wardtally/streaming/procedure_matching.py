@@ -2,20 +2,22 @@
 
 Spark's outer stream join reports unmatched rows only behind a watermark, which would drop late ones. Here
 both streams feed one query, and visits and waiting procedures are filed by the month they were recorded.
-A batch reads back only the months near its own rows.
+A batch reads back only its own visits in the months near its rows, and only appends: a procedure when it starts
+to wait, and once more when its wait ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import month_of, span_of
-from wardtally.operators.skew import lookup, skew_join
+from wardtally.operators.skew import skew_join
 from wardtally.sources.files import join
 from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import stream_table
 from wardtally.sources.schemas import RECORDED_ENCOUNTERS, RECORDED_PROCEDURES
 from wardtally.sources.scratch import materialized
 from wardtally.sources.stored_table import StoredTable
+from wardtally.streaming.history import history_of
 from wardtally.streaming.months import months_within
 from wardtally.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -28,8 +30,10 @@ class ProcedureMatcher:
     def __init__(self, spark: SparkSession, output: str, days: int = 30):
         self._days = days
         filed = "encounter string, recorded_at timestamp_ntz, month date"
-        self._visits = StoredTable(spark, join(output, "visits"), f"{filed}, covered boolean", "month")
-        self._waiting = StoredTable(spark, join(output, "unmatched"), f"{filed}, description string", "month")
+        self._visits, self._waiting = (
+            StoredTable(spark, join(output, name), f"{filed}, {more}", split_by="month", sorted_by="encounter")
+            for name, more in [("visits", "covered boolean"), ("unmatched", "description string, matched boolean")]
+        )
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self._counts = StoredTable(spark, join(output, "counts"), f"description string, {counts}")
 
@@ -39,7 +43,7 @@ class ProcedureMatcher:
 
     def unmatched(self) -> DataFrame:
         """The procedure rows that have no visit recorded near enough to them, so far."""
-        return self._waiting.read().select("encounter", "description", "recorded_at")
+        return _still_waiting(self._waiting.read()).select("encounter", "description", "recorded_at")
 
     def add(self, arrived: DataFrame, batch: int) -> None:
         """Take in one numbered batch of `arrivals`.
@@ -50,23 +54,20 @@ class ProcedureMatcher:
         if _has(self._waiting, batch):
             return
         visits = arrived.where("is_visit").select(*self._visits.schema.names)
-        procedures = arrived.where(~F.col("is_visit")).select(*self._waiting.schema.names)
-        new_months = self._waiting.parts_of(procedures)
-        reopened = months_within(self._visits.parts_of(visits), self._days, self._days).union(new_months)
-        known_visits = visits
-        if self._visits.exists():
-            nearby = self._visits.read(months_within(new_months, self._days, self._days))
-            wanted = lookup(nearby, procedures.select("encounter"), ["encounter"], "left_semi")
-            known_visits = visits.unionByName(wanted)
-        waiting = self._waiting.read(reopened).withColumn("waited", F.lit(True))
-        candidates = waiting.unionByName(procedures.withColumn("waited", F.lit(False)))
+        procedures = arrived.where(~F.col("is_visit")).select("encounter", "recorded_at", "month", "description")
+        around_procedures, around_visits = (
+            months_within(self._visits.parts_of(rows), self._days, self._days) for rows in (procedures, visits)
+        )
+        known_visits = visits.unionByName(history_of(self._visits, around_procedures, procedures))
+        waiting = _still_waiting(history_of(self._waiting, around_visits, visits))
+        candidates = waiting.withColumn("waited", F.lit(True)).unionByName(procedures.withColumn("waited", F.lit(False)))
 
         with materialized(self._match(candidates, known_visits), "matches") as outcomes:
             if not _has(self._counts, batch):
                 self._counts.replace(self._counts_after(outcomes), batch=batch)
             if not _has(self._visits, batch):
                 self._visits.append(visits, batch=batch)
-            self._waiting.replace(outcomes.where(~F.col("matched")), reopened, batch=batch)
+            self._waiting.append(outcomes.where(F.col("matched") == F.col("waited")), batch=batch)
 
     def _match(self, procedures: DataFrame, visits: DataFrame) -> DataFrame:
         visits = visits.select("encounter", F.col("recorded_at").alias("visit_recorded_at"), "covered")
@@ -108,5 +109,10 @@ def stream_procedure_matching(
     return matcher.counts()
 
 
+def _still_waiting(filed: DataFrame) -> DataFrame:
+    ended = filed.where("matched").select("encounter", "recorded_at").distinct()
+    return filed.where(~F.col("matched")).join(ended, ["encounter", "recorded_at"], "left_anti").drop("matched")
+
+
 def _has(table: StoredTable, batch: int) -> bool:
     return batch <= table.notes().get("batch", -1)

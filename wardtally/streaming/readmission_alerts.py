@@ -12,13 +12,12 @@ from wardtally.functions.nulls import present
 from wardtally.functions.times import month_of, span_of
 from wardtally.functions.visits import is_admission
 from wardtally.operators.asof import nearest_event
-from wardtally.operators.skew import lookup
 from wardtally.sources.files import join
 from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import stream_table
 from wardtally.sources.schemas import ENCOUNTERS
-from wardtally.sources.scratch import materialized
 from wardtally.sources.stored_table import StoredTable
+from wardtally.streaming.history import history_of
 from wardtally.streaming.months import months_within
 from wardtally.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -33,35 +32,37 @@ class ReadmissionAlerts:
             join(output, "movements"),
             "id string, patient string, is_stop boolean, moment timestamp_ntz, month date",
             split_by="month",
+            sorted_by="patient",
         )
         self._alerts = StoredTable(
             spark,
             join(output, "alerts"),
             "id string, patient string, readmission_date timestamp_ntz, discharge_date timestamp_ntz, month date",
             split_by="month",
+            sorted_by="patient",
         )
 
     def read(self) -> DataFrame:
         """Each alerted admission once, with the latest discharge before it."""
-        return self._alerts.read().drop("month")
+        alerts = self._alerts.read().groupBy("id", "patient", "readmission_date")
+        return alerts.agg(F.max("discharge_date").alias("discharge_date"))
 
     def add(self, movements: DataFrame, batch: int) -> None:
         """Take in one numbered batch of `admission_movements`.
 
-        The movements are filed last, with the batch number. A batch that stopped before that is redone from
-        the same history and stores the same alerts again; one that got that far is skipped.
+        Only new alerts and corrections are written. A correction always names a later discharge, so it needs to
+        replace nothing. The movements are filed last, with the batch number. A batch that stopped before that is
+        redone from the same history and finds its alerts stored; one that got that far is skipped.
         """
         if batch <= self._movements.notes().get("batch", -1):
             return
         affected = months_within(self._movements.parts_of(movements), days_after=self._days)
         if not affected:
             return
-        known = movements
-        if self._movements.exists():
-            history = self._movements.read(months_within(affected, days_before=self._days))
-            known = known.unionByName(lookup(history, movements.select("patient"), ["patient"], "left_semi"))
-        with materialized(self._alerts_among(known).where(F.col("month").isin(*affected)), "alerts") as alerts:
-            self._alerts.upsert(alerts, ["month", "id"])
+        history = history_of(self._movements, months_within(affected, days_before=self._days), movements)
+        due = self._alerts_among(movements.unionByName(history)).where(F.col("month").isin(*affected))
+        raised = history_of(self._alerts, affected, movements)
+        self._alerts.append(due.join(raised, ["id", "discharge_date"], "left_anti"))
         self._movements.append(movements.distinct(), batch=batch)
 
     def _alerts_among(self, movements: DataFrame) -> DataFrame:
