@@ -35,75 +35,91 @@ def monthly_revenue_trend(encounters: DataFrame) -> DataFrame:
     )
 
 
-def revenue_change_breakdown(encounters: DataFrame) -> DataFrame:
-    """Why each class's billing changed from one year to the next. The three effects add up to `change`.
+def revenue_change_breakdown(encounters: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Why each class's billing changed from one year to the next, up to `as_of`. The effects add up to `change`.
 
-    `volume_effect` is the change in visits at the old mean claim. `price_effect` is what the new visits cost
-    more than their descriptions did the year before. The rest, `mix_effect`, comes from a shift toward dearer
-    or cheaper descriptions.
+    `volume_effect` is the change in visits at the old mean claim, and all of the change for a class that opens or
+    closes. `price_effect` is what the new visits cost more than their descriptions did the year before. The rest,
+    `mix_effect`, comes from a shift toward dearer or cheaper descriptions. A year's changes add up to the hospital's.
+    A year that is not yet a `whole_year` is compared with the same days of the year before.
     """
-    billed = encounters.where(present("start", "total_claim_cost")).withColumn("year", year_of("start"))
-    cost, visits = F.col("sum_cost"), F.col("num_encounter")
-
-    def year_before(value: Column, *keys: str) -> Column:
-        return F.max(value).over(Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1))
-
-    def at_old_prices(*keys: str) -> Column:
-        return visits * year_before(cost.cast("double") / visits, *keys)
-
-    descriptions = tally(billed, "encounterclass", "description", "year").withColumn(
-        "dearer", F.coalesce(cost - at_old_prices("encounterclass", "description"), F.lit(0.0))
+    today = day_or_today(as_of)
+    billed = encounters.where((day_of("start") <= today) & present("total_claim_cost")).withColumns(
+        {"year": year_of("start"), "comparable": F.add_months(day_of("start"), 12) <= today}
     )
+    totals = F.struct("sum_cost", "num_encounter")
+
+    def role(years_on: int, this: Column, past: Column) -> Column:
+        return F.struct((F.col("year") + years_on).alias("year"), this.alias("this"), past.alias("past"))
+
+    roles = F.array(role(0, totals, F.lit(None)), F.when(F.col("comparable"), role(1, F.lit(None), totals)))
+    sums = {
+        "cost": "this.sum_cost",
+        "visits": "this.num_encounter",
+        "past_cost": "past.sum_cost",
+        "past_visits": "past.num_encounter",
+    }
+    cost, past_cost = F.col("cost"), F.col("past_cost")
+    at_old_prices = F.coalesce(F.col("visits") * F.try_divide(past_cost.cast("double"), "past_visits"), cost)
     return (
-        tally(descriptions, "encounterclass", "year", also=[F.sum("dearer").alias("price_effect")])
-        .withColumns({"before": year_before(cost, "encounterclass"), "scaled": at_old_prices("encounterclass")})
-        .where(present("before"))
+        tally(billed, "encounterclass", "description", "year", "comparable")
+        .select("encounterclass", "description", F.inline(F.array_compact(roles)))
+        .groupBy("encounterclass", "description", "year")
+        .agg(*(F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items()))
+        .withColumn("price_effect", cost - at_old_prices)
+        .groupBy("encounterclass", "year")
+        .agg(*(F.sum(name).alias(name) for name in [*sums, "price_effect"]))
         .select(
             "encounterclass",
             "year",
+            (F.col("year") < year_of(F.date_add(today, 1))).alias("whole_year"),
             cost.cast("double").alias("cost"),
-            (cost - F.col("before")).cast("double").alias("change"),
-            (F.col("scaled") - F.col("before")).alias("volume_effect"),
+            (cost - past_cost).cast("double").alias("change"),
+            (at_old_prices - past_cost).alias("volume_effect"),
             "price_effect",
-            (cost - F.col("scaled") - F.col("price_effect")).alias("mix_effect"),
+            (cost - at_old_prices - F.col("price_effect")).alias("mix_effect"),
         )
     )
 
 
-def unrecorded_revenue_estimate(encounters: DataFrame, as_of: date | None = None, horizon: int = 12) -> DataFrame:
+def unrecorded_revenue_estimate(encounters: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each month's billing as recorded by `as_of`, and what it will come to once late records are in.
 
-    This is the chain-ladder method: a month is expected to grow as older months did at the same age. Months
-    older than `horizon` count as complete. It needs `recorded_at`, and works best at the end of a month.
+    This is the chain-ladder method: a month is expected to grow as older months did at the same age, up to the
+    longest delay seen. Growth is measured against at least half an average month, so that a few misdated visits,
+    alone at their great age, do not multiply every month. It needs `recorded_at`, and works best at a month's end.
     """
     today = day_or_today(as_of)
     known = (day_of("start") <= today) & (day_of("recorded_at") <= today) & present("total_claim_cost")
 
     def months_until(moment: Column | str) -> Column:
-        return F.least(month_number(moment) - month_number("month"), F.lit(horizon))
+        return month_number(moment) - month_number("month")
 
+    def cost_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("cost")).otherwise(0))
+
+    # The calendar bounds the rows from here on.
+    delay, age = F.col("delay"), F.col("age")
     triangle = (
         encounters.where(known)
         .withColumn("month", month_of("start"))
         .groupBy("month", months_until("recorded_at").alias("delay"))
         .agg(F.sum("total_claim_cost").alias("cost"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), months_until(today))))
-        .groupBy("month", "age")
-        .agg(
-            *(
-                F.sum(F.when(F.col("delay") <= F.col("age") + ahead, F.col("cost")).otherwise(0)).alias(name)
-                for ahead, name in enumerate(["so_far", "a_month_on"])
-            )
-        )
     )
-    is_now = F.col("age") == months_until(today)
-    earlier, later = (F.sum(F.when(~is_now, F.col(name))).cast("double") for name in ("so_far", "a_month_on"))
-    steps = triangle.groupBy("age").agg(F.when(earlier > 0, later / earlier).otherwise(1.0).alias("step"))
-    # This window has one row per age up to the horizon.
-    growth = steps.select("age", F.product("step").over(Window.orderBy(F.desc("age"))).alias("growth"))
-    recorded = F.col("so_far").cast("double")
+    is_now = age == months_until(today)
+    ages = triangle.groupBy("age").agg(
+        F.max(F.when(is_now, F.col("month"))).alias("month"),
+        F.sum(F.when(is_now, F.col("cost"))).cast("double").alias("recorded_cost"),
+        cost_if(~is_now & (delay <= age)).cast("double").alias("so_far"),
+        cost_if(delay == age + 1).cast("double").alias("added"),
+    )
+    oldest_first = Window.orderBy(F.desc("age"))
+    all_ages = oldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    step = F.when(F.col("base") > 0, 1 + F.col("added") / F.col("base")).otherwise(1.0)
     return (
-        triangle.where(is_now)
-        .join(growth, "age")
-        .select("month", recorded.alias("recorded_cost"), (recorded * F.col("growth")).alias("expected_cost"))
+        ages.withColumn("base", F.greatest("so_far", F.avg("recorded_cost").over(all_ages) / 2))
+        .withColumn("expected_cost", F.col("recorded_cost") * F.product(step).over(oldest_first))
+        .where(present("month"))
+        .select("month", "recorded_cost", "expected_cost")
     )
