@@ -1,10 +1,12 @@
 """Reports that count the same thing in different ways agree with each other."""
 
+from datetime import date
 from itertools import accumulate
 
 import pytest
 
-from tests.support.checks import assert_same_rows, rows_of, settings
+from tests.support.checks import assert_same_rows, rows_of, settings, sql_rows
+from tests.support.period import LAST_DAY
 from wardtally import reports
 from wardtally.plans.coverage.spells import payer_spells
 from wardtally.plans.readmissions.every_discharge import readmission_after_every_discharge
@@ -55,3 +57,20 @@ def test_partitioning_time_zone_and_sql_mode_change_nothing(spark, awkward, as_i
     other = {"session.timeZone": "Asia/Kathmandu", "ansi.enabled": "false", "shuffle.partitions": "3"}
     with settings(spark, {f"spark.sql.{name}": value for name, value in other.items()}):
         assert_same_rows(rows_of(analysis(encounters.repartition(5, "description"))), expected)
+
+
+def test_the_changes_of_the_classes_add_up_to_that_of_the_hospital(spark, sample):
+    billed = dict(sql_rows(sample, "SELECT year(start), sum(total_claim_cost)::DOUBLE FROM encounters GROUP BY ALL"))
+    breakdown = reports.revenue_change_breakdown(spark, sample, LAST_DAY).where("whole_year")
+    changes = dict(breakdown.groupBy("year").sum("change").collect())
+    assert len(changes) >= 9
+    assert changes == pytest.approx({year: billed.get(year, 0) - billed.get(year - 1, 0) for year in changes})
+
+
+def test_expected_billing_was_nearer_the_final_one_than_the_recorded(spark, data_dir):
+    source = str(data_dir / "sf0.1")
+    by_month = "SELECT date_trunc('month', start)::DATE, sum(total_claim_cost)::DOUBLE FROM encounters GROUP BY ALL"
+    final = dict(sql_rows(source, by_month))
+    then = reports.unrecorded_revenue_estimate(spark, source, date(2022, 6, 30)).collect()
+    recorded, expected = (sum(abs(row[column] - final[row.month]) for row in then) for column in (1, 2))
+    assert expected < 0.7 * recorded

@@ -1,24 +1,30 @@
 """What the batch jobs store, and how they behave when stopped or run again."""
 
+import hmac
 import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
 from tests.support.checks import assert_matches_statement, assert_same_rows, rows_of, sql_rows
 from tests.support.failures import stopped_before_publishing
+from tests.support.period import LAST_DAY
 from tests.support.tables import deliver, frame, write_source
 from wardtally.jobs.active_patients import ActivePatients
 from wardtally.jobs.changes import VisitStore, merge_encounter_changes
+from wardtally.jobs.consolidation import ConsolidatedVisits, consolidate_visit_sources
 from wardtally.jobs.extract import ExtractStore, load_encounter_extract, parse_lines
 from wardtally.jobs.monthly_revenue import MonthlyRevenue, refresh_monthly_revenue
 from wardtally.jobs.report_suite import publish_report_suite
+from wardtally.jobs.research_extract import check_group_sizes, publish_research_extract
 from wardtally.jobs.validation import ValidatedVisits, validate_encounters
 from wardtally.jobs.visit_facts import facts_table, publish_visit_facts
+from wardtally.jobs.visit_history import VisitHistory, visit_history_as_of
 from wardtally.sources.readers import read_table
-from wardtally.sources.schemas import ENCOUNTERS, EXTRACT, RECORDED_ENCOUNTERS
+from wardtally.sources.schemas import CHANGES, ENCOUNTERS, EXTRACT, RECORDED_ENCOUNTERS
 from wardtally.statements import statement
 
 
@@ -32,29 +38,29 @@ def test_the_suite_resumes_without_redoing_finished_reports(spark, awkward, tmp_
         return set(tmp_path.glob("output/[a-z]*/*.parquet"))
 
     with stopped_before_publishing("/cost_by_"):
-        publish_report_suite(spark, awkward, output)
+        publish_report_suite(spark, awkward, output, LAST_DAY)
     finished = report_files()
     assert finished and not list(tmp_path.glob("output/cost_by_*"))
 
-    counts = dict(rows_of(publish_report_suite(spark, awkward, output)))
+    counts = dict(rows_of(publish_report_suite(spark, awkward, output, LAST_DAY)))
     assert finished < report_files() and len(counts) == 22
     for name, count in counts.items():
         assert_matches_statement(spark.read.parquet(f"{output}/{name}"), name, awkward)
         assert count == len(sql_rows(awkward, statement(name)))
 
     complete = report_files()
-    assert dict(rows_of(publish_report_suite(spark, awkward, output))) == counts
+    assert dict(rows_of(publish_report_suite(spark, awkward, output, LAST_DAY))) == counts
     assert report_files() == complete
     with pytest.raises(ValueError, match="use another folder"):
-        publish_report_suite(spark, awkward, output, days=7)
+        publish_report_suite(spark, awkward, output, LAST_DAY, days=7)
 
 
 def test_a_report_that_was_moved_only_in_part_is_made_again(spark, awkward, tmp_path, output):
     with stopped_before_publishing("/visit_reasons/_FINISHED"):
-        publish_report_suite(spark, awkward, output)
+        publish_report_suite(spark, awkward, output, LAST_DAY)
     for part in tmp_path.glob("output/visit_reasons/*.parquet"):
         part.write_bytes(b"made-up half of a file")
-    publish_report_suite(spark, awkward, output)
+    publish_report_suite(spark, awkward, output, LAST_DAY)
     assert_matches_statement(spark.read.parquet(f"{output}/visit_reasons"), "visit_reasons", awkward)
 
 
@@ -98,7 +104,7 @@ def test_every_visit_is_either_clean_or_quarantined(spark, awkward, output):
 
 def test_visit_facts_are_split_by_year_and_replaced(spark, sample, awkward, output):
     publish_visit_facts(spark, sample, output)
-    facts = publish_visit_facts(spark, awkward, output)
+    facts = publish_visit_facts(spark, awkward, output, LAST_DAY)
     assert_matches_statement(facts, "publish_visit_facts", awkward)
     assert len(facts_table(spark, output).folders()) == facts.select("year").distinct().count()
 
@@ -120,7 +126,31 @@ def test_changes_may_come_in_any_order_twice_or_after_a_stop(spark, awkward, out
     assert_matches_statement(merge_encounter_changes(spark, awkward, output), "merge_encounter_changes", awkward)
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(spark, output):
+def test_a_change_in_every_month_writes_only_as_many_rows(spark, sample, tmp_path, output):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet"))
+
+    encounters, store = read_table(spark, sample, ENCOUNTERS), VisitStore(spark, output)
+    store.seed(encounters)
+    before = rows_on_disk()
+    chosen = encounters.groupBy(F.trunc("start", "month")).agg(F.min("id").alias("id"), F.min("start").alias("start"))
+    update = {"op": "update", "changed_at": "2024-01-01"}
+    changes = [update | row.asDict() | {"change_id": number} for number, row in enumerate(chosen.collect())]
+    for _ in range(2):
+        store.merge(frame(spark, "encounter_changes", changes))
+    assert rows_on_disk() - before == len(changes) == store.visits().where("last_change_id IS NOT NULL").count() > 100
+
+
+def test_a_compaction_that_stops_half_way_changes_nothing(spark, awkward, output):
+    store = VisitStore(spark, output, compact_from=100)
+    store.seed(read_table(spark, awkward, ENCOUNTERS))
+    store.merge(read_table(spark, awkward, CHANGES))
+    with stopped_before_publishing("_pending"):
+        store.compact()
+    assert_matches_statement(store.visits(), "merge_encounter_changes", awkward)
+
+
+def test_a_compaction_rewrites_only_the_months_it_touches(spark, output):
     store = VisitStore(spark, output)
     store.seed(frame(spark, "encounters", [{"id": f"e{month}", "start": f"2020-0{month}-05"} for month in (1, 2, 3)]))
     before = set(store.table.folders())
@@ -154,6 +184,68 @@ def test_a_later_refresh_adds_only_new_rows_to_their_month(spark, tmp_path, outp
     assert [path[-10:] for path in before & set(MonthlyRevenue(spark, output).table.folders())] == ["2024-01-01"]
 
 
+def test_a_refresh_counts_a_late_file_and_a_redelivered_copy_once(spark, tmp_path, output):
+    visit = {"id": "e", "start": "2023-11-05", "recorded_at": "2024-02-01"}
+    source = write_source(tmp_path / "the source", encounters=[visit])
+    refresh_monthly_revenue(spark, source, output)
+    deliver(tmp_path / "the source", "encounters", [visit, visit | {"id": "late", "recorded_at": "2023-11-06"}])
+    with stopped_before_publishing("output/_versions"):
+        refresh_monthly_revenue(spark, source, output)
+    for _ in range(2):
+        assert rows_of(refresh_monthly_revenue(spark, source, output).select("num_encounter", "num_added")) == [(3, 2)]
+
+
+def test_the_stored_history_ends_in_the_merged_visits(spark, awkward, output):
+    assert visit_history_as_of(spark, awkward, output, datetime(1000, 1, 1)).count() == 0
+    latest = VisitHistory(spark, output).as_of(datetime(9999, 12, 31)).drop("valid_from", "valid_to")
+    assert_matches_statement(latest, "merge_encounter_changes", awkward)
+
+
+def test_sources_are_consolidated_by_precedence_and_only_once(spark, tmp_path, output):
+    def visit(name, cost, **more):
+        known = {"start": "2020-01-01", "patient": "p", "payer": "x", "payer_coverage": 1}
+        return known | {"id": name, "total_claim_cost": cost} | more
+
+    # Made-up lines from a clinic; the last is broken.
+    lines = [f"{name},2020-01-01T00:00:00Z,,p,x,,,{cost},1" for name, cost in zip("accd", [99, 98, 30, 40])] + ["e,"]
+    changes = [visit("b", 25, op="update"), {"id": "d", "op": "delete"}, visit("f", 60, op="insert", payer="unknown")]
+    source = write_source(
+        tmp_path / "source",
+        encounters=[visit("a", 10), visit("a", 10), visit("b", -20)],
+        encounter_extract=[{"line_id": n, "file_name": "f", "line": line} for n, line in enumerate(lines)],
+        encounter_changes=[row | {"change_id": n, "changed_at": "2024-01-01"} for n, row in enumerate(changes)],
+        patients=[{"id": "p"}],
+        payers=[{"id": "x"}],
+    )
+    expected = [
+        ("hospital", "published", 2, 1, -10.0, 35.0, 2.0),
+        ("clinic", "published", 1, 0, 30.0, 30.0, 1.0),
+        ("clinic", "cancelled", 1, 1, 40.0, 0.0, 0.0),
+        ("feed", "quarantined", 1, 1, 0.0, 60.0, 1.0),
+    ]
+    for _ in range(2):
+        assert_same_rows(rows_of(consolidate_visit_sources(spark, source, output)), expected)
+    store = ConsolidatedVisits(spark, output)
+    assert_same_rows(rows_of(store.published().select("id")), [("a",), ("b",), ("c",)])
+    assert rows_of(store.quarantine().select("id", "reasons")) == [("f", "unknown_payer")]
+    assert rows_of(store.lines.quarantine()) == [("f", 4, "e,", "bad_shape")]
+
+
+def test_the_research_extract_hides_rare_kinds_of_patient(spark, tmp_path, output):
+    kinds = dict(zip("abcdefg", [("F", None), ("F", None), ("F", "x"), ("M", "x"), ("M", "y"), (None, "y"), ("F", "x")]))
+    patients = [{"id": name, "gender": gender, "race": race} for name, (gender, race) in kinds.items()]
+    visits = [{"id": f"e{number}", "patient": name} for number, name in enumerate("abccdefz")]
+    source = write_source(tmp_path / "source", encounters=visits * 2, patients=patients * 2)
+    # The secret is made up for the test.
+    found = publish_research_extract(spark, source, output, k=2, secret="made up")
+    shown = dict.fromkeys("ab", ("ABOVE 90", "F", None, 0)) | dict.fromkeys("de", ("ABOVE 90", "M", None, 1))
+    keys = {name: hmac.digest(b"made up", name.encode(), "sha256").hex() for name in kinds}
+    expected = [(keys[name], *shown.get(name, (None, None, None, 2))) for name in "abccdef"]
+    assert_same_rows([row[:5] for row in found.collect()], expected)
+    with pytest.raises(RuntimeError, match="fewer than 3"):
+        check_group_sizes(found, 3)
+
+
 def test_sketches_answer_any_range_and_absorb_repeated_loads(spark, data_dir, output):
     source = str(data_dir / "sf0.1")
     encounters, active = read_table(spark, source, ENCOUNTERS), ActivePatients(spark, output)

@@ -6,6 +6,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from tests.support.checks import rows_of
+from tests.support.period import LAST_DAY, run_for_period
 from tests.support.tables import write_source
 from wardtally import reports
 from wardtally.functions.people import AGE_GROUPS
@@ -119,7 +120,7 @@ def source(tmp_path_factory):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_report(spark, source, name):
-    assert rows_of(getattr(reports, name)(spark, source)) == EXPECTED[name]
+    assert rows_of(run_for_period(spark, name, source)) == EXPECTED[name]
 
 
 @pytest.mark.parametrize(("days", "expected"), [(0, (4, 1, 25)), (7, (4, 2, 50)), (60, (6, 5, 83.33))])
@@ -128,7 +129,7 @@ def test_the_readmission_window_is_a_parameter(spark, source, days, expected):
 
 
 def test_every_age_band_can_be_drilled_into(spark, source):
-    rows = {band: reports.age_group_drilldown(spark, source, age_group=band).count() for band in AGE_GROUPS}
+    rows = {band: reports.age_group_drilldown(spark, source, LAST_DAY, band).count() for band in AGE_GROUPS}
     assert {band: n for band, n in rows.items() if n} == {"BELOW 21": 1, "31-40": 3, "71-80": 2, "ABOVE 90": 1}
 
 
@@ -144,3 +145,8 @@ def test_only_the_living_grow_older(spark, source):
     later, today = ages(date(2040, 1, 1)), ages(None)
     assert (later["p1"], later["p2"]) == (47, 71)
     assert (today["p1"], today["p2"]) == (datetime.now(timezone.utc).year - 1993, 71)
+
+
+def test_reports_are_as_of_today_unless_told_otherwise(spark, tmp_path):
+    source = write_source(tmp_path, patients=[{"id": "p", "birthdate": "2000-06-01"}])
+    assert reports.patient_profiles(spark, source).first().age == datetime.now(timezone.utc).year - 2000

@@ -9,14 +9,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support.checks import AS_IF_LARGE, assert_matches_statement, settings
-from wardtally.catalog import CATALOG
+from tests.support.period import run_for_period
 from wardtally.statements import statement, statement_names
 
 
 def compare(spark, name, source, tuning):
     ordered = re.search("^ORDER BY", statement(name), re.MULTILINE) is not None
     with settings(spark, tuning):
-        assert_matches_statement(CATALOG[name](spark, source), name, source, ordered)
+        assert_matches_statement(run_for_period(spark, name, source), name, source, ordered)
 
 
 @pytest.fixture(scope="module")

@@ -9,11 +9,14 @@ from wardtally import reports
 from wardtally.jobs.active_patients import approx_active_patients
 from wardtally.jobs.audit import audit_table_columns
 from wardtally.jobs.changes import merge_encounter_changes
+from wardtally.jobs.consolidation import consolidate_visit_sources
 from wardtally.jobs.extract import load_encounter_extract
 from wardtally.jobs.monthly_revenue import refresh_monthly_revenue
 from wardtally.jobs.report_suite import publish_report_suite
+from wardtally.jobs.research_extract import publish_research_extract
 from wardtally.jobs.validation import validate_encounters
 from wardtally.jobs.visit_facts import publish_visit_facts
+from wardtally.jobs.visit_history import visit_history_as_of
 from wardtally.streaming.open_visits import stream_open_visits
 from wardtally.streaming.procedure_matching import stream_procedure_matching
 from wardtally.streaming.readmission_alerts import stream_readmission_alerts
@@ -27,6 +30,9 @@ JOBS = [
     audit_table_columns,
     validate_encounters,
     merge_encounter_changes,
+    consolidate_visit_sources,
+    visit_history_as_of,
+    publish_research_extract,
     refresh_monthly_revenue,
     approx_active_patients,
 ]

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +49,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
     elif parameter.name == "output":
         command.add_argument("--output", required=True, help="where the job keeps its tables; reuse it to resume")
+    elif parameter.name == "secret":
+        # Other users can see a command line, so secrets come from the environment.
+        return
+    elif parameter.annotation == datetime | None:
+        command.add_argument("--as-of", type=datetime.fromisoformat, metavar="MOMENT", help="in UTC; default: now")
     elif parameter.name == "as_of":
         command.add_argument("--as-of", type=date.fromisoformat, metavar="DAY", help="default: today")
     else:

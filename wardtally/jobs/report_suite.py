@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardtally.operators.tally import tally
-from wardtally.period import PERIOD_END
 from wardtally.plans.coverage import payers as by_payer
 from wardtally.plans.coverage import shares
 from wardtally.plans.demographics import costs
@@ -49,7 +48,7 @@ def publish_report_suite(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date | None = PERIOD_END,
+    as_of: date | None = None,
     days: int = 30,
     age_group: str = "31-40",
     threads: int = 6,

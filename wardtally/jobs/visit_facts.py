@@ -10,7 +10,6 @@ from wardtally.functions.times import year_of
 from wardtally.functions.visits import is_admission, stay_hours
 from wardtally.operators.dimensions import keyed, visits_with_patient
 from wardtally.operators.skew import lookup
-from wardtally.period import PERIOD_END
 from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_tables
 from wardtally.sources.schemas import ENCOUNTERS, PATIENTS, PAYERS
@@ -26,7 +25,7 @@ def facts_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def publish_visit_facts(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = PERIOD_END
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Replace the stored visit facts with those of `source`, and return them as stored."""
     table = facts_table(spark, claim_output(spark, output, "visit-facts"))

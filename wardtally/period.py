@@ -1,14 +1,7 @@
-"""The reporting period that folder-level entry points use unless told otherwise.
-
-Fixed dates make published figures repeatable: ages do not drift and models keep their held-out period.
-Pass `as_of=None` for ages as of today, which is also what the DataFrame functions default to.
-"""
+"""The dates at which folder-level entry points divide the history unless told otherwise."""
 
 from datetime import date, datetime
 
-# The last day of the period.
-PERIOD_END = date(2024, 6, 30)
-
 # Where the first load of the monthly revenue summary ends, by time of recording.
 FIRST_LOAD_END = datetime(2024, 1, 1)
 

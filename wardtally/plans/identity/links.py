@@ -33,6 +33,14 @@ def resolve_patient_identities(links: DataFrame, patients: DataFrame, encounters
     )
 
 
+def linked_people(links: DataFrame, patients: DataFrame) -> DataFrame:
+    """A stored table of each `patient` record that is linked to another, with its `person_id` and `num_record`."""
+    members = connected_components(_registered_links(links, patients))
+    people = members.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("num_record"))
+    named = lookup(members, people, ["component"]).select(F.col("node").alias("patient"), "person_id", "num_record")
+    return materialize(named, "people")
+
+
 def _registered_links(links: DataFrame, patients: DataFrame) -> DataFrame:
     noted = links.select(F.col("patient").alias("a"), F.col("same_as").alias("b")).where(F.col("a") != F.col("b"))
     edges = noted

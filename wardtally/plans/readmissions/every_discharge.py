@@ -24,7 +24,11 @@ ROUTINE_CLASSES = ("ambulatory", "outpatient", "wellness")
 def discharge_outcomes(encounters: DataFrame, days: int, *columns: str) -> DataFrame:
     """Each discharge's id, patient, start, stop and `columns`, with `next_admission` and `readmitted`."""
     admissions = encounters.where(is_admission()).select("id", "patient", "start", "stop", *columns)
-    admissions = materialize(admissions, "admissions")
+    return with_readmission(materialize(admissions, "admissions"), days)
+
+
+def with_readmission(admissions: DataFrame, days: int) -> DataFrame:
+    """The discharges among stored admissions, each once, with `next_admission` and `readmitted`."""
     followed = nearest_event(admissions, "next_admission", F.col("start"), ">=", F.col("stop"))
     in_time = F.col("next_admission") <= F.col("stop") + span_of(days)
     return followed.withColumn("readmitted", F.coalesce(in_time, F.lit(False)))

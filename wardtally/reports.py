@@ -9,16 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardtally.models import arrival, forecast, readmission_risk, segments
-from wardtally.period import FORECAST_FROM, OUTCOMES_KNOWN_BEFORE, PERIOD_END, TEST_FROM
+from wardtally.period import FORECAST_FROM, OUTCOMES_KNOWN_BEFORE, TEST_FROM
 from wardtally.plans.billing import anomalies, bundles, checks
-from wardtally.plans.coverage import payers, shares, spells
+from wardtally.plans.coverage import members, payers, recovery, shares, spells
 from wardtally.plans.demographics import ages, costs
 from wardtally.plans.identity import duplicates, links
-from wardtally.plans.readmissions import every_discharge, first_discharge, outcomes
+from wardtally.plans.readmissions import every_discharge, first_discharge, outcomes, people
 from wardtally.plans.revenue import burden, summaries, trends
 from wardtally.plans.utilization import pathways, reasons, stays, volume
 from wardtally.sources.readers import read_table, read_tables
-from wardtally.sources.schemas import ENCOUNTERS, LINKS, PATIENTS, PAYERS, PROCEDURES, RECORDED_ENCOUNTERS
+from wardtally.sources.schemas import CHANGES, ENCOUNTERS, LINKS, PATIENTS, PAYERS, PROCEDURES, RECORDED_ENCOUNTERS
 
 # Utilization
 
@@ -138,12 +138,12 @@ def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     return trends.monthly_revenue_trend(read_table(spark, source, ENCOUNTERS))
 
 
-def revenue_change_breakdown(spark: SparkSession, source: str) -> DataFrame:
+def revenue_change_breakdown(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Each class's yearly change in billing, split into volume, price and mix."""
-    return trends.revenue_change_breakdown(read_table(spark, source, ENCOUNTERS))
+    return trends.revenue_change_breakdown(read_table(spark, source, ENCOUNTERS), as_of)
 
 
-def unrecorded_revenue_estimate(spark: SparkSession, source: str, as_of: date | None = PERIOD_END) -> DataFrame:
+def unrecorded_revenue_estimate(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """What each month's billing will come to once the late records are in."""
     return trends.unrecorded_revenue_estimate(read_table(spark, source, RECORDED_ENCOUNTERS), as_of)
 
@@ -201,21 +201,31 @@ def payer_spells(spark: SparkSession, source: str) -> DataFrame:
     return spells.payer_spells(read_table(spark, source, ENCOUNTERS))
 
 
+def cost_per_member_month(spark: SparkSession, source: str) -> DataFrame:
+    """Yearly billing per insurer and member month, counting months without a visit too."""
+    return members.cost_per_member_month(*read_tables(spark, source, ENCOUNTERS, PATIENTS))
+
+
+def uncovered_claim_recovery(spark: SparkSession, source: str) -> DataFrame:
+    """Per insurer, how many uncovered claims were paid after all, how much and how soon."""
+    return recovery.uncovered_claim_recovery(*read_tables(spark, source, RECORDED_ENCOUNTERS, CHANGES))
+
+
 # Demographics
 
 
-def cost_by_patient(spark: SparkSession, source: str, as_of: date | None = PERIOD_END) -> DataFrame:
+def cost_by_patient(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Age and mean amounts per patient name."""
     return costs.cost_by_patient(*read_tables(spark, source, ENCOUNTERS, PATIENTS), as_of)
 
 
-def cost_by_age_group(spark: SparkSession, source: str, as_of: date | None = PERIOD_END) -> DataFrame:
+def cost_by_age_group(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Patients, mean amounts and coverage per age band."""
     return costs.cost_by_age_group(*read_tables(spark, source, ENCOUNTERS, PATIENTS), as_of)
 
 
 def age_group_drilldown(
-    spark: SparkSession, source: str, as_of: date | None = PERIOD_END, age_group: str = "31-40"
+    spark: SparkSession, source: str, as_of: date | None = None, age_group: str = "31-40"
 ) -> DataFrame:
     """Patients, mean amounts and coverage per description within one age band."""
     return costs.age_group_drilldown(*read_tables(spark, source, ENCOUNTERS, PATIENTS), as_of, age_group)
@@ -231,7 +241,7 @@ def cost_by_gender(spark: SparkSession, source: str) -> DataFrame:
     return costs.cost_by_gender(*read_tables(spark, source, ENCOUNTERS, PATIENTS))
 
 
-def patient_profiles(spark: SparkSession, source: str, as_of: date | None = PERIOD_END) -> DataFrame:
+def patient_profiles(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Every patient's cleaned name, age and age band."""
     return ages.patient_profiles(read_table(spark, source, PATIENTS), as_of)
 
@@ -242,14 +252,14 @@ def cost_by_age_at_visit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def age_adjusted_cost_by_demographic(
-    spark: SparkSession, source: str, as_of: date | None = PERIOD_END
+    spark: SparkSession, source: str, as_of: date | None = None
 ) -> DataFrame:
     """The mean claim per race and gender at the hospital's own age mix."""
     return ages.age_adjusted_cost_by_demographic(*read_tables(spark, source, ENCOUNTERS, PATIENTS), as_of)
 
 
 def top_procedures_by_age_group(
-    spark: SparkSession, source: str, as_of: date | None = PERIOD_END, k: int = 10
+    spark: SparkSession, source: str, as_of: date | None = None, k: int = 10
 ) -> DataFrame:
     """The procedures that the most patients of each age band received."""
     tables = read_tables(spark, source, ENCOUNTERS, PATIENTS, PROCEDURES)
@@ -269,8 +279,13 @@ def readmission_rate(spark: SparkSession, source: str, days: int = 30) -> DataFr
     return first_discharge.readmission_rate(read_table(spark, source, ENCOUNTERS), days)
 
 
+def readmission_rate_by_person(spark: SparkSession, source: str, days: int = 30) -> DataFrame:
+    """Each person's readmissions over all their linked records, and how many one record alone misses."""
+    return people.readmission_rate_by_person(*read_tables(spark, source, ENCOUNTERS, PATIENTS, LINKS), days)
+
+
 def readmission_rate_by_age(
-    spark: SparkSession, source: str, as_of: date | None = PERIOD_END, days: int = 30
+    spark: SparkSession, source: str, as_of: date | None = None, days: int = 30
 ) -> DataFrame:
     """The share of patients readmitted after their first discharge, per age band."""
     tables = read_tables(spark, source, ENCOUNTERS, PATIENTS)
@@ -308,7 +323,7 @@ def follow_up_after_discharge(spark: SparkSession, source: str) -> DataFrame:
     return every_discharge.follow_up_after_discharge(read_table(spark, source, ENCOUNTERS))
 
 
-def time_to_readmission_curve(spark: SparkSession, source: str, as_of: date | None = PERIOD_END) -> DataFrame:
+def time_to_readmission_curve(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The share of patients not yet readmitted, day by day."""
     return outcomes.time_to_readmission_curve(*read_tables(spark, source, ENCOUNTERS, PATIENTS), as_of)
 
@@ -346,9 +361,9 @@ def procedure_bundles(spark: SparkSession, source: str) -> DataFrame:
     return bundles.procedure_bundles(read_table(spark, source, PROCEDURES))
 
 
-def unusual_billing_patterns(spark: SparkSession, source: str, min_score: float = 4.0) -> DataFrame:
-    """Visits ranked by how unlike their peers they are."""
-    return anomalies.unusual_billing_patterns(*read_tables(spark, source, ENCOUNTERS, PROCEDURES), min_score)
+def unusual_billing_patterns(spark: SparkSession, source: str, flag_from: float = 4.0) -> DataFrame:
+    """Every visit, ranked by how unlike its peers it is."""
+    return anomalies.unusual_billing_patterns(*read_tables(spark, source, ENCOUNTERS, PROCEDURES), flag_from)
 
 
 # Identity
