@@ -232,7 +232,7 @@ def test_sources_are_consolidated_by_precedence_and_only_once(spark, tmp_path, o
 
 
 def test_the_research_extract_hides_rare_kinds_of_patient(spark, tmp_path, output):
-    kinds = dict(zip("abcdefg", [("F", None), ("F", None), ("F", "x"), ("M", "x"), ("M", "y"), (None, "y"), ("F", "x")]))
+    kinds = dict(zip("abcdefg", zip([*"FFFMM", None, "F"], [None, None, *"xxyyx"])))
     patients = [{"id": name, "gender": gender, "race": race} for name, (gender, race) in kinds.items()]
     visits = [{"id": f"e{number}", "patient": name} for number, name in enumerate("abccdefz")]
     source = write_source(tmp_path / "source", encounters=visits * 2, patients=patients * 2)

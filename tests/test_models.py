@@ -153,7 +153,7 @@ def test_a_new_class_and_a_seasonal_one_are_forecast_at_their_own_level(spark, s
     months = spark.range(114).selectExpr("timestampadd(MONTH, id, TIMESTAMP_NTZ '2015-01-09') AS start")
     sizes = "map('new', if(start > '2022-11-01', 300, 0), 'autumn', if(month(start) = 10, 400, 0))"
     added = months.selectExpr("start", f"explode({sizes}) AS (encounterclass, visits)").where("visits > 0")
-    added = added.selectExpr("*", "explode(sequence(1, visits)) AS n").selectExpr("string(n) AS id", "* EXCEPT (n, visits)")
+    added = added.selectExpr("start", "encounterclass", "explode(cast(sequence(1, visits) AS array<string>)) AS id")
     visits = read_table(spark, sample, ENCOUNTERS).unionByName(added, allowMissingColumns=True)
     found = forecast.monthly_visit_forecast(visits, FORECAST_FROM).where("visit_class IN ('new', 'autumn')").collect()
     assert len(found) == 24 and all(row.forecast == pytest.approx(row.actual, rel=0.25, abs=2) for row in found)

@@ -51,7 +51,12 @@ PAYERS = [{"id": "x", "name": "X"}, {"id": "x", "name": "X"}, {"id": "y", "name"
 # For each analysis, its tables and the rows it must return.
 EXAMPLES = {
     "audit_table_columns": (
-        {"encounters": CHAIN, "patients": [person("P", first="")], "payers": PAYERS, "visit_procedures": done("as", "zs")},
+        {
+            "encounters": CHAIN,
+            "patients": [person("P", first="")],
+            "payers": PAYERS,
+            "visit_procedures": done("as", "zs"),
+        },
         [
             *(("encounters", name, 4, 0, 3, None) for name in ("id", "start", "stop")),
             *(("encounters", name, 4, 4, 0, None) for name in ("encounterclass", "payer_coverage")),
@@ -89,7 +94,9 @@ EXAMPLES = {
     ),
     "time_to_readmission_curve": (
         {
-            "encounters": [*CHAIN, stay("d", "q", 0, 0), stay("e", "q", 9.6), stay("f", "r", 0, 0), stay("g", "s", 0, 0)],
+            "encounters": [
+                *CHAIN, stay("d", "q", 0, 0), stay("e", "q", 9.6), stay("f", "r", 0, 0), stay("g", "s", 0, 0)
+            ],
             "patients": [person("p"), person("q"), person("r", deathdate="2021-01-11"), person("s")],
         },
         [(10, 4, 1, 0.75), (30, 2, 1, 0.375)],
@@ -130,7 +137,9 @@ EXAMPLES = {
         [(JANUARY, 3, 1, 33.33)],
     ),
     "care_episodes": (
-        {"encounters": [*CHAIN, stay("long", "q", 0, 90, 1), stay("inside", "q", 1, 2, 2), stay("after", "q", 120, 121)]},
+        {
+            "encounters": [*CHAIN, stay("long", "q", 0, 90, 1), stay("inside", "q", 1, 2, 2), stay("after", "q", 120, 121)]
+        },
         [("p", at(-1), at(31), 2, 30.0), ("p", at(61 + SECOND), at(62), 1, None), ("q", at(0), at(121), 3, 3.0)],
     ),
     "length_of_stay_distribution": (
@@ -138,7 +147,9 @@ EXAMPLES = {
         [(2021, True, 10, 95, 191, 215, 215), (2021, None, 1, -2, -2, -2, -2)],
     ),
     "care_transitions": (
-        {"encounters": [visit("b", "p", 0), *(visit(n, "p", day, kind="x") for n, day in zip("acdde", [0, 1.5, 2, 2, 4]))]},
+        {
+            "encounters": [visit("b", "p", 0), *(visit(n, "p", d, kind="x") for n, d in zip("acdde", [0, 1.5, 2, 2, 4]))]
+        },
         [("x", None, 1, 1 / 3, 0.0), (None, "x", 1, 1.0, 1.5), ("x", "x", 2, 2 / 3, 1.25)],
     ),
     "patient_retention": (
@@ -146,7 +157,9 @@ EXAMPLES = {
         [(2021, 2021, 3, 3, 100.0), (2021, 2023, 1, 3, 33.33)],
     ),
     "monthly_revenue_trend": (
-        {"encounters": [*[visit("a", "p", 0, cost=15)] * 2, visit("b", "p", 31, cost=5), visit("c", "p", 365, cost=40)]},
+        {
+            "encounters": [*[visit("a", "p", 0, cost=15)] * 2, visit("b", "p", 31, cost=5), visit("c", "p", 365, cost=40)]
+        },
         [
             (None, JANUARY, 30.0, 30.0, 30.0, None),
             (None, FEBRUARY, 5.0, 35.0, 35.0, None),
@@ -185,14 +198,20 @@ EXAMPLES = {
     ),
     "cost_concentration": (
         {"encounters": [visit(name, name, 0, cost=cost) for name, cost in zip("ppqrs", [20, 20, 40, 10, -5])]},
-        [*((top, 1, 40.0, 40.0, 44.44) for top in (1, 5, 10, 20)), (50, 2, 80.0, 40.0, 88.89), (100, 3, 90.0, 10.0, 100.0)],
+        [
+            *((top, 1, 40.0, 40.0, 44.44) for top in (1, 5, 10, 20)), (50, 2, 80.0, 40.0, 88.89), (100, 3, 90.0, 10.0, 100.0)
+        ],
     ),
     "top_out_of_pocket_patients": (
-        {"encounters": [visit(n, n, 0, None, *amounts) for n, *amounts in zip("qqprs", [5, 5, 9, 3, 9], [1, 1, 1, 3, None])]},
+        {
+            "encounters": [visit(n, n, 0, 0, *sums) for n, *sums in zip("qqprs", [5, 5, 9, 3, 9], [1, 1, 1, 3, None])]
+        },
         [(2021, 1, "p", 1, 9.0, 1.0, 8.0), (2021, 2, "q", 2, 10.0, 2.0, 8.0)],
     ),
     "claim_outliers": (
-        {"encounters": [visit(n, "p", 0, cost=cost, description="d") for n, cost in zip("abcddd", [1, 10, 50, 51, 51, 51])]},
+        {
+            "encounters": [visit(n, "p", 0, cost=cost, description="d") for n, cost in zip("abcddd", [1, 10, 50, 51, 51, 51])]
+        },
         [("d", "d", 2021, 51, 10)],
     ),
     "double_billing_suspects": (
@@ -222,7 +241,9 @@ EXAMPLES = {
     ),
     "age_adjusted_cost_by_demographic": (
         {
-            "encounters": [visit(n, patient, 0, cost=cost) for n, patient, cost in zip("aabcd", "ppqrr", [10, 10, 50, 1, 3])],
+            "encounters": [
+                visit(n, patient, 0, cost=cost) for n, patient, cost in zip("aabcd", "ppqrr", [10, 10, 50, 1, 3])
+            ],
             "patients": [person("p", 2010), person("q", 1950), person("r", 1950, gender="F")],
         },
         [(None, None, 2, 30.0, 40.0), (None, "F", 2, 2.0, 2.0)],

@@ -44,14 +44,14 @@ def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int
     totals = dict(counts.where(F.col("ahead") < 0).groupBy("ahead").sum("actual").collect())
     hospital = _fit(pd.Series(totals), np.zeros(_TERMS)) if totals else np.zeros(_TERMS)
 
-    def forecast_class(rows: pd.DataFrame) -> pd.DataFrame:
+    def forecast_class(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         visits, ahead = rows.set_index("ahead")["actual"], np.arange(months)
         history = visits[visits.index < 0]
         if history.empty:
             return pd.DataFrame()
         forecast = np.exp(_design(ahead) @ _fit(history, hospital))
         actual = visits.reindex(ahead, fill_value=0).to_numpy()
-        return pd.DataFrame({"visit_class": rows["visit_class"][0], "ahead": ahead, "actual": actual, "forecast": forecast})
+        return pd.DataFrame({"visit_class": key[0], "ahead": ahead, "actual": actual, "forecast": forecast})
 
     supply_package(encounters.sparkSession)
     schema = "visit_class string, ahead int, actual long, forecast double"

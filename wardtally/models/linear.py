@@ -49,7 +49,8 @@ class LinearModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the expected label as `prediction`. A value that was not seen in training has no effect."""
-        scored = rows.withColumn("prediction", sum((F.col(n) * s for n, s in self.slopes.items()), F.lit(self.intercept)))
+        trends = (F.col(name) * slope for name, slope in self.slopes.items())
+        scored = rows.withColumn("prediction", sum(trends, F.lit(self.intercept)))
         for name in self.categories:
             effects = self.effects.where(F.col("category") == name).select("level", "effect").toDF("_level", "_effect")
             joined = lookup(scored.withColumn("_level", F.xxhash64(name)), effects, ["_level"], "left")
@@ -123,8 +124,9 @@ def _starting_model(
     sizes = cells.select("weight", _levels(categories)).groupBy("category", "level").sum("weight")
     largest = sizes.orderBy(F.desc("sum(weight)"), "category", "level").limit(_STARTING_LEVELS).collect()
     settings = {"weightCol": "weight", "regParam": max(_PENALTY[family] / total, _LEAST_PENALTY_PER_ROW)}
+    names = [f"{row.category}={row.level}" for row in largest]
     stages = [
-        CountVectorizerModel.from_vocabulary([f"{row.category}={row.level}" for row in largest], "levels", "indicators"),
+        CountVectorizerModel.from_vocabulary(names, "levels", "indicators"),
         VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
         LinearRegression(standardization=False, solver="normal", **settings)
         if family == "gaussian"

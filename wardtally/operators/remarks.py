@@ -32,7 +32,8 @@ def stated_reasons(descriptions: DataFrame, evidence: str = "true") -> DataFrame
     with workspace() as store:
         parts = store(parts.withColumn("part", F.xxhash64("description", "place")), "description-segments")
         follows = (F.col("place") > F.col("opening.place")).alias("follows")
-        uses = parts.select("part", "is_evidence", follows, "opening.key", F.explode(F.array_distinct("terms")).alias("term"))
+        term = F.explode(F.array_distinct("terms")).alias("term")
+        uses = parts.select("part", "is_evidence", follows, "opening.key", term)
         marked = lookup(uses.where("follows"), store(_remark_words(uses), "remark-words"), ["term"], "left")
         remarks = marked.groupBy("part").agg((2 * F.count("openings") > F.count("*")).alias("is_remark"))
         kept = parts.join(remarks.where("is_remark"), "part", "left_anti")

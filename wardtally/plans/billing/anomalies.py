@@ -87,7 +87,7 @@ def _with_evidence(encounters: DataFrame, procedures: DataFrame, store: Store) -
 
 def _procedure_mixes(procedures: DataFrame, visits: DataFrame, store: Store) -> DataFrame:
     """Per visit, its number of procedures and the one with the smallest share of all those done for its reason."""
-    counted = procedure_counts(procedures.withColumn("description", F.lower(evenly_spaced())).fillna({"description": ""}))
+    counted = procedure_counts(procedures.withColumn("description", F.coalesce(F.lower(evenly_spaced()), F.lit(""))))
     done = store(counted.join(visits.select("id", "reason"), "id"), "peer-procedures")
     usage = store(done.groupBy("reason", "description").agg(F.count("*").alias("visits")), "procedure-usage")
     totals = usage.groupBy("reason").agg(F.sum("visits").alias("total"))
@@ -111,7 +111,7 @@ def _usual_ranges(visits: DataFrame, store: Store) -> DataFrame:
     reached = F.try_divide(100 * F.sum("n").over(group.orderBy("value")), F.sum("n").over(group))
     marks = (F.min(F.when(F.col("reached") >= percent, F.col("value"))) for percent in _PERCENTS)
     own = counts.withColumn("reached", reached).groupBy(*_PEERS, "signal")
-    own = store(own.agg(F.sum("n").alias("n"), F.array(*marks).cast("array<double>").alias("marks")), "signal-quantiles")
+    own = store(own.agg(F.sum("n").alias("n"), F.array(*marks).cast("array<double>").alias("marks")), "quantiles")
 
     def blend(ours: Column, wider: Column) -> Column:
         return (F.col("n") * F.zeroifnull(ours) + _PRIOR_VISITS * wider) / (F.col("n") + _PRIOR_VISITS)

@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT DISTINCT *, date_trunc('month', start) AS month FROM encounters WHERE patient IS NOT NULL AND start IS NOT NULL
+    SELECT DISTINCT *, date_trunc('month', start) AS month
+    FROM encounters WHERE patient IS NOT NULL AND start IS NOT NULL
 ),
 members AS (
     SELECT DISTINCT patient, month + to_months(later::INT) AS covered

@@ -12,7 +12,9 @@ from wardtally.plans.readmissions.every_discharge import with_readmission
 from wardtally.sources.scratch import materialize
 
 
-def readmission_rate_by_person(encounters: DataFrame, patients: DataFrame, links: DataFrame, days: int = 30) -> DataFrame:
+def readmission_rate_by_person(
+    encounters: DataFrame, patients: DataFrame, links: DataFrame, days: int = 30
+) -> DataFrame:
     """Each person's discharges and readmissions over all their linked records.
 
     `num_missed` are the readmissions that show only under another of their records. Repeated rows count once.
@@ -20,9 +22,9 @@ def readmission_rate_by_person(encounters: DataFrame, patients: DataFrame, links
     stays = encounters.where(is_admission() & present("patient")).select("id", "patient", "start", "stop")
     stays = materialize(lookup(stays, linked_people(links, patients), ["patient"], "left"), "admissions-of-people")
     as_person = with_readmission(stays.withColumn("patient", F.coalesce("person_id", "patient")), days)
-    as_record = with_readmission(stays.where(present("person_id")), days).select("id", F.col("readmitted").alias("seen"))
+    as_record = with_readmission(stays.where(present("person_id")), days)
     return (
-        as_person.join(as_record, "id", "left")
+        as_person.join(as_record.select("id", F.col("readmitted").alias("seen")), "id", "left")
         .groupBy(F.col("patient").alias("person_id"), F.coalesce("num_record", F.lit(1)).alias("num_record"))
         .agg(
             F.count("*").alias("total_discharged"),

@@ -23,6 +23,7 @@ discharges AS (
     GROUP BY ALL
 )
 SELECT person_id, num_record, count(*) AS total_discharged, count(missed) AS total_readmitted,
-       count(*) FILTER (missed) AS num_missed, round(10000 * total_readmitted / total_discharged) / 100 AS readmission_rate
+       count(*) FILTER (missed) AS num_missed,
+       round(10000 * total_readmitted / total_discharged) / 100 AS readmission_rate
 FROM discharges
 GROUP BY person_id, num_record

@@ -19,7 +19,8 @@ classes AS (
           AND past.description IS NOT DISTINCT FROM now.description AND past.year = now.year
     GROUP BY ALL
 )
-SELECT encounterclass, year, year < 2024 AS whole_year, billed::DOUBLE AS cost, (billed - past_billed)::DOUBLE AS change,
+SELECT encounterclass, year, year < 2024 AS whole_year,
+       billed::DOUBLE AS cost, (billed - past_billed)::DOUBLE AS change,
        coalesce((n - past_n) * (past_billed / past_n), change) AS volume_effect, dearer AS price_effect,
        change - volume_effect - price_effect AS mix_effect
 FROM classes

@@ -59,8 +59,8 @@ class ProcedureMatcher:
             months_within(self._visits.parts_of(rows), self._days, self._days) for rows in (procedures, visits)
         )
         known_visits = visits.unionByName(history_of(self._visits, around_procedures, procedures))
-        waiting = _still_waiting(history_of(self._waiting, around_visits, visits))
-        candidates = waiting.withColumn("waited", F.lit(True)).unionByName(procedures.withColumn("waited", F.lit(False)))
+        waiting = _still_waiting(history_of(self._waiting, around_visits, visits)).withColumn("waited", F.lit(True))
+        candidates = waiting.unionByName(procedures.withColumn("waited", F.lit(False)))
 
         with materialized(self._match(candidates, known_visits), "matches") as outcomes:
             if not _has(self._counts, batch):
