@@ -40,6 +40,13 @@ def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def packed_ids(lists: pa.Array) -> pa.Array:
+    """Lists of ids as little-endian unsigned 32-bit integers, the form in which trainers map and checksum them."""
+    offsets = lists.offsets.to_numpy()
+    buffers = [4 * (offsets - offsets[0]), lists.flatten().to_numpy().astype("<u4")]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
+
+
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, without copying them, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_string())
@@ -55,7 +62,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8_of(pc.binary_join_element_wise(folded, " " * 8, ""))
     in_word = (data >= 128) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts = edges[::2]
+    return span_hashes(data, starts, edges[1::2] - starts), np.diff(np.searchsorted(starts, offsets))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of bytes. At least seven bytes must follow the last span."""
     eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
 
     def chunk_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -67,4 +79,4 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word, skipped = np.repeat(long, chunks), 8 * ranges(1, chunks)
     further = mix(chunk_hashes(starts[word] + skipped, lengths[word] - skipped) + skipped.astype(np.uint64))
     hashes[long] = mix(hashes[long] + np.add.reduceat(further, offsets_of(chunks)[:-1]))
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return hashes

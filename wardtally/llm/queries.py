@@ -7,6 +7,7 @@ reported as counts and checksums that two runs can be compared by.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardtally.llm.arrays import packed_ids
 from wardtally.llm.byte_bpe import decode_ids, encode_texts
 from wardtally.llm.corpus import read_corpus
 from wardtally.llm.decontamination import benchmark_overlaps
@@ -18,7 +19,6 @@ from wardtally.llm.secret_scan import SHAPES, find_secrets
 from wardtally.llm.token_counts import count_tokens
 from wardtally.llm.token_files import read_token_files, write_token_files
 from wardtally.llm.url_rules import ALLOW, BLOCK, judge_urls
-from wardtally.llm.vocabulary import packed_ids
 from wardtally.sources.scratch import scratch_folder
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -38,7 +38,7 @@ def token_file_index(
     """Write the corpus as token files, and read back each document's place, length and checksum."""
     output = output or scratch_folder(spark, "token-files")
     write_token_files(read_corpus(spark, source), output, tokenizer, end_id)
-    checksum = F.crc32(packed_ids(F.col("token_ids")))
+    checksum = F.crc32(F.arrow_udf(packed_ids, "binary")("token_ids"))
     return read_token_files(spark, output).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
@@ -73,7 +73,7 @@ def bpe_round_trip(spark: SparkSession, source: str, ranks: str = RANKS) -> Data
     return decode_ids(encode_texts(read_corpus(spark, source), ranks), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2(F.arrow_udf(packed_ids, "binary")("token_ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

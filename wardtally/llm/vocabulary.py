@@ -5,7 +5,7 @@ import json
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -13,16 +13,14 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from wardtally.llm.arrays import offsets_of, ranges, utf8_of
+from wardtally.llm.arrays import offsets_of, ranges
+from wardtally.llm.word_cache import WORD_ENDS, Encoded, WordCache, flattened
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MAX_FILE_BYTES = 256 << 20
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED_WORD = 40
 _WORDS_PER_CALL = 128
 _PROBE = "It's one  of the\n 12 345 (odd) Ünïts, in a  row. \t日本 語 to be"
 
@@ -59,47 +57,27 @@ class Vocabulary:
         steps = normalizer.get("normalizers", [normalizer])
         return {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "} in steps
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids that the file's library gives for the texts, without added tokens, and their number per text."""
         return _encoder(self).encode(texts)
 
 
-def packed_ids(ids: Column) -> Column:
-    """Lists of ids as little-endian unsigned 32-bit integers, the form in which they are checksummed."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets = lists.offsets.to_numpy()
-        buffers = [4 * (offsets - offsets[0]), lists.flatten().to_numpy().astype("<u4")]
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
-
-    return pack(ids)
-
-
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> "_PieceEncoder | _WordEncoder":
     kind = _PieceEncoder if vocabulary.suffix == ".model" else _WordEncoder
     return kind(vocabulary.content.value)
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
-
-
 class _PieceEncoder:
     def __init__(self, content: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _flat(self._model.encode(texts.to_pylist(), num_threads=1))
+    def encode(self, texts: pa.Array) -> Encoded:
+        return flattened(self._model.encode(texts.to_pylist(), num_threads=1))
 
 
 class _WordEncoder:
-    """Asks the tokenizers library once per distinct word instead of once per occurrence.
-
-    Byte-level tokenizers never carry a token from a word into the space after it, so a text's ids are those of
-    its words in turn. Any other tokenizer is given whole texts.
-    """
+    """Asks a byte-level tokenizer once per distinct word. Any other tokenizer is given whole texts."""
 
     def __init__(self, content: bytes):
         # Spark already runs one task on each core.
@@ -107,66 +85,35 @@ class _WordEncoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = pa.array([_PROBE])
-        self._splits_at_words = "ByteLevel" in repr(self._tokenizer.pre_tokenizer) and np.array_equal(
-            self._encode_by_word(probe)[0], self._encode_whole([_PROBE])[0]
+        # An added token is matched before anything else, so nothing that occurs in one may end a word.
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._words = WordCache(self._encode_words, WORD_ENDS.difference(added))
+        self._splits_at_words = (
+            "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
+            and " " not in added
+            and np.array_equal(self._words.encode(pa.array([_PROBE]))[0], self._encode_whole([_PROBE])[0])
         )
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode_by_word(texts) if self._splits_at_words else self._encode_whole(texts.to_pylist())
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _flat([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts])
-
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = _cut_before_spaces(texts)
-        coded = words.dictionary_encode()
-        packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes, chosen = np.fromiter(map(len, packed), np.int64) // 4, coded.indices.to_numpy()
-        lengths = sizes[chosen]
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets_of(sizes)[chosen], lengths)]
-        return ids, np.diff(offsets_of(lengths)[first_words])
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) + len(words) > _REMEMBERED_WORDS:
-            # Common words are met early, so the older entries are the ones to keep.
-            for word in list(islice(self._known, len(self._known) * 3 // 4, None)):
-                del self._known[word]
-        packed = list(map(self._known.get, words))
-        chained, alone = [], []
-        for place in (place for place, ids in enumerate(packed) if ids is None):
-            word = words[place]
-            (chained if word[0] == " " and not word[-1].isspace() else alone).append(place)
-        for places, encode in ((chained, self._encode_chained), (alone, self._encode_whole)):
-            ids, lengths = encode([words[place] for place in places])
-            data, bounds = ids.tobytes(), (4 * offsets_of(lengths)).tolist()
-            for place, start, stop in zip(places, bounds, bounds[1:]):
-                packed[place] = data[start:stop]
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = packed[place]
-        return packed
-
-    def _encode_chained(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A call costs more than a word does, so words are strung together and their tokens told apart by offset."""
-        ids, lengths = [], [np.zeros(0, np.int64)]
+    def encode(self, texts: pa.Array) -> Encoded:
+        return self._words.encode(texts) if self._splits_at_words else self._encode_whole(texts.to_pylist())
+
+    def _encode_whole(self, texts: list[str]) -> Encoded:
+        return flattened([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts])
+
+    def _encode_words(self, words: list[str]) -> Encoded:
+        """A call costs more than a word does, so the words that cannot run into each other are strung together."""
+        alone = np.array([word[0] != " " or word[-1].isspace() for word in words], bool)
+        groups = self._encode_chained(list(compress(words, ~alone))), self._encode_whole(list(compress(words, alone)))
+        ids, lengths = map(np.concatenate, zip(*groups))
+        places = np.argsort(np.argsort(alone, kind="stable"))
+        return ids[ranges(offsets_of(lengths)[places], lengths[places])], lengths[places]
+
+    def _encode_chained(self, words: list[str]) -> Encoded:
+        bounds, ids, ends = offsets_of(list(map(len, words))), [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode("".join(some), add_special_tokens=False)
-            owners = np.searchsorted(np.cumsum(list(map(len, some))), [end for _, end in encoded.offsets])
+            encoded = self._tokenizer.encode("".join(words[start : start + _WORDS_PER_CALL]), add_special_tokens=False)
             ids += encoded.ids
-            lengths.append(np.bincount(owners, minlength=len(some)))
-        return np.array(ids, np.int32), np.concatenate(lengths)
-
-
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words with their leading space, and the offsets of each text's words. Runs of white space stay in context."""
-    data, offsets = utf8_of(texts)
-    visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
-    letter = (data | 32) - np.uint8(ord("a")) < 26
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | letter[2:])
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, offsets)
+            ends.append([end for _, end in encoded.offsets])
+        ends, per_call = flattened(ends)
+        owners = np.searchsorted(bounds[1:], ends + np.repeat(bounds[:-1:_WORDS_PER_CALL], per_call))
+        return np.array(ids, np.int32), np.bincount(owners, minlength=len(words))
