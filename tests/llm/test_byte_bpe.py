@@ -3,15 +3,17 @@ import struct
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import HARD_TEXTS, ODD_ROWS, documents, tokenizer_file, unordered, with_clashing_columns
-from wardtally.llm.byte_bpe import SPLIT_PATTERN, RankCodec, decode_ids, encode_texts
+from tests.llm.support import HARD_TEXTS, ODD_ROWS, documents, prose, tokenizer_file, unordered, with_clashing_columns
+from wardtally.llm.byte_bpe import SPLIT_PATTERN, RankCodec, decode_ids, encode_texts, round_trip
 from wardtally.llm.queries import RANKS, bpe_round_trip
+from wardtally.llm.word_cache import WordCache, flattened
 
 
 def library(file=RANKS):
@@ -32,8 +34,20 @@ def test_joining_encodings_is_encoding_the_joined_bytes_for_any_ranks(tokens, le
 @pytest.mark.parametrize("file", [RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_the_library_and_decode_to_the_text(spark, file):
     rows, encode = [*ODD_ROWS, *enumerate(HARD_TEXTS)], library(file).encode_ordinary
-    found = decode_ids(encode_texts(with_clashing_columns(documents(spark, rows)), file), file)
-    assert unordered(found) == unordered((row[0], encode(row[1] or ""), (row[1] or "").encode()) for row in rows)
+    docs = with_clashing_columns(documents(spark, rows))
+    expected = unordered((row[0], encode(row[1] or ""), (row[1] or "").encode()) for row in rows)
+    assert unordered(decode_ids(encode_texts(docs, file), file)) == unordered(round_trip(docs, file)) == expected
+
+
+def test_another_split_pattern(spark):
+    assert unordered(encode_texts(documents(spark, ["a b"]), RANKS, pattern=".")) == [(0, [64, 220, 65])]
+
+
+def test_a_full_word_cache_forgets_words_but_stays_right():
+    encode = library().encode_ordinary
+    cache = WordCache(lambda words: flattened(list(map(encode, words))), capacity=3000)
+    for texts in [[""], HARD_TEXTS, *([prose(seed % 7, 90), "\0", "a", "a\0"] for seed in range(20))]:
+        assert cache.encode(pa.array(texts))[0].tolist() == [rank for text in texts for rank in encode(text)]
 
 
 def test_ids_that_stand_for_nothing(spark):

@@ -11,26 +11,25 @@ around the seam, stable pairs at the window's two edges prove that nothing outsi
 
 import base64
 import heapq
-import struct
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.llm.arrays import list_array
+from wardtally.llm.arrays import list_array, packed_ids
 from wardtally.llm.corpus import texts_of
 from wardtally.llm.tasks import Batches, map_slices
 from wardtally.llm.vocabulary import Vocabulary
+from wardtally.llm.word_cache import Encoded, WordCache, flattened
 
 # The split pattern published with the 50k byte-level rank files. No token crosses the border of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_BYTES, _LEAF_IDS = 6, 1024
-_REMEMBERED, _LONGEST_REMEMBERED = 150_000, 32
+_REMEMBERED, _LONGEST_REMEMBERED = 340_000, 32
 
 Ids = tuple[int, ...]
 
@@ -42,15 +41,7 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> D
     first. Ids are passed on as they are, repeated rows stay repeated, other columns are ignored, and an empty table
     gives an empty result. Nothing is shuffled.
     """
-    vocabulary = Vocabulary.load(docs.sparkSession, ranks)
-
-    def encode(slices: Batches) -> Batches:
-        codec, split = _codec(vocabulary), regex.compile(pattern).findall
-        for rows in slices:
-            packed = [codec.encode_pieces(split(text)) for text in rows["text"].to_pylist()]
-            ids, lengths = np.frombuffer(b"".join(packed), "<i4"), [len(one) // 4 for one in packed]
-            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": list_array(ids, lengths)})
-
+    encode = partial(_encoded, Vocabulary.load(docs.sparkSession, ranks), pattern)
     return map_slices(texts_of(docs), encode, "doc_id long, token_ids array<int>")
 
 
@@ -60,23 +51,44 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     A null list is an empty one. `decoded` is null if an id is null or not in the rank file. Otherwise rows are
     treated as in `encode_texts`.
     """
-    vocabulary = Vocabulary.load(encoded.sparkSession, ranks)
+    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
+    lists = encoded.select(F.col("doc_id").cast("long"), ids.alias("token_ids"))
+    decode = partial(_decoded, Vocabulary.load(encoded.sparkSession, ranks))
+    return map_slices(lists, decode, "doc_id long, token_ids array<int>, decoded binary", sized_by="token_ids")
 
-    def decode(slices: Batches) -> Batches:
-        codec = _codec(vocabulary)
 
-        def decode_list(ids: pa.ListScalar) -> bytes | None:
-            try:
-                return codec.decode(ids.values.to_numpy(zero_copy_only=False).tolist())
-            except KeyError:
-                return None
+def round_trip(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN, packed: bool = False) -> DataFrame:
+    """`decode_ids` of `encode_texts`, with one Python worker for each task instead of two.
 
-        for rows in slices:
-            yield rows.append_column("decoded", pa.array(map(decode_list, rows["token_ids"]), pa.binary()))
+    With `packed`, `token_ids` is binary: little-endian unsigned 32-bit integers.
+    """
+    vocabulary = Vocabulary.load(docs.sparkSession, ranks)
 
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    lists = encoded.select(F.col("doc_id").cast("long"), ids.alias("token_ids"))
-    return map_slices(lists, decode, "doc_id long, token_ids array<int>, decoded binary", sized_by="token_ids")
+    def there_and_back(slices: Batches) -> Batches:
+        for rows in _decoded(vocabulary, _encoded(vocabulary, pattern, slices)):
+            yield rows.set_column(1, "token_ids", packed_ids(rows["token_ids"])) if packed else rows
+
+    schema = f"doc_id long, token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    return map_slices(texts_of(docs), there_and_back, schema)
+
+
+def _encoded(vocabulary: Vocabulary, pattern: str, slices: Batches) -> Batches:
+    encode = _text_encoder(vocabulary, pattern)
+    for rows in slices:
+        yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": list_array(*encode(rows["text"]))})
+
+
+def _decoded(vocabulary: Vocabulary, slices: Batches) -> Batches:
+    codec = _codec(vocabulary)
+
+    def decode_list(ids: pa.ListScalar) -> bytes | None:
+        try:
+            return codec.decode(ids.values.to_numpy(zero_copy_only=False).tolist())
+        except KeyError:
+            return None
+
+    for rows in slices:
+        yield rows.append_column("decoded", pa.array(map(decode_list, rows["token_ids"]), pa.binary()))
 
 
 @lru_cache(maxsize=1)
@@ -85,18 +97,28 @@ def _codec(vocabulary: Vocabulary) -> "RankCodec":
     return RankCodec({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
+@lru_cache(maxsize=1)
+def _text_encoder(vocabulary: Vocabulary, pattern: str) -> Callable[[pa.Array], Encoded]:
+    """Only the published pattern is known to end every match where `WordCache` cuts."""
+    encode_piece, split = _codec(vocabulary).encode_piece, regex.compile(pattern).findall
+
+    def encode(texts: list[str]) -> Encoded:
+        return flattened([[rank for piece in split(text) for rank in encode_piece(piece.encode())] for text in texts])
+
+    return WordCache(encode).encode if pattern == SPLIT_PATTERN else lambda texts: encode(texts.to_pylist())
+
+
 class RankCodec:
     """Encodes and decodes by a table of ranks, which must hold every single byte that occurs."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._pieces = _Memo(self._encode_piece)
         self._merged = _Memo(self.merge)
 
-    def encode_pieces(self, pieces: list[str]) -> bytes:
-        """The ids of all pieces in turn, as little-endian 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, pieces))
+    def encode_piece(self, data: bytes) -> Ids:
+        """The ids of one match of the split pattern. A piece that is a token is not taken apart."""
+        return (self._ranks[data],) if data in self._ranks else self.reduce(data)
 
     def reduce(self, data: bytes) -> Ids:
         """Encode both halves and join them."""
@@ -151,20 +173,15 @@ class RankCodec:
             return True
         return self._merged[self._tokens[left[-1]] + self._tokens[right[0]]] == (left[-1], right[0])
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = (self._ranks[data],) if data in self._ranks else self.reduce(data)
-        return struct.pack(f"<{len(ids)}i", *ids)
-
 
 class _Memo(dict):
     """The results of a function for a bounded number of short keys."""
 
-    def __init__(self, function):
+    def __init__(self, function: Callable[[bytes], Ids]):
         super().__init__()
         self._function = function
 
-    def __missing__(self, key):
+    def __missing__(self, key: bytes) -> Ids:
         value = self._function(key)
         if len(key) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import packed_ids
-from wardtally.llm.byte_bpe import decode_ids, encode_texts
+from wardtally.llm.byte_bpe import round_trip
 from wardtally.llm.corpus import read_corpus
 from wardtally.llm.decontamination import benchmark_overlaps
 from wardtally.llm.language_id import identify_languages, train_language_model
@@ -70,10 +70,10 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source: str, ranks: str = RANKS) -> DataFrame:
     """Encode and decode each document, and report its number of tokens and digests of both forms."""
-    return decode_ids(encode_texts(read_corpus(spark, source), ranks), ranks).select(
+    return round_trip(read_corpus(spark, source), ranks, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.arrow_udf(packed_ids, "binary")("token_ids"), 256).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
