@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.llm.byte_bpe import decode_ids, encode_texts
+from wardtally.llm.byte_bpe import round_trip
 from wardtally.llm.corpus import read_corpus
 from wardtally.llm.decontamination import drop_contaminated
 from wardtally.llm.line_dedup import drop_duplicate_lines
@@ -44,7 +44,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens` and `token_ids`, and the `text` that these decode to."""
-    return decode_ids(encode_texts(docs, RANKS), RANKS).select(
+    return round_trip(docs, RANKS).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
