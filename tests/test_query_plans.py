@@ -87,6 +87,18 @@ def test_no_window_holds_all_of_a_hot_patient(spark, awkward, as_if_large, repor
     assert set(windows) == {"_slice"}
 
 
+@pytest.mark.parametrize(
+    "report",
+    [reports.care_transitions, reports.payer_spells, reports.follow_up_after_discharge, reports.revenue_by_procedure],
+)
+def test_hot_keys_cost_no_further_scan_after_the_probe(spark, awkward, as_if_large, report):
+    result = report(spark, awkward)
+    result.collect()
+    as_executed = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    scans = re.findall(r"FileScan parquet \[(\w+)", as_executed)
+    assert len([first_column for first_column in scans if first_column != "encounter"]) == 1 >= scans.count("encounter")
+
+
 def test_bucketed_catalog_tables_are_joined_without_a_shuffle(spark, sample, as_if_large):
     spark.sql("CREATE DATABASE bucketed")
     for table, key in ((ENCOUNTERS, "id"), (PROCEDURES, "encounter")):

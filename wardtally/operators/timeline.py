@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, TimestampNTZType
 from wardtally.functions.times import epoch_micros
 from wardtally.operators.skew import HotKeys, key_hash
 
-_SLICE = "_slice"
+_SLICE, _IS_HOT = "_slice", "_is_hot"
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Order `rows` by non-null columns. Rows equal in keys and order are copies, and one is kept.
 
-        `rows` are scanned up to three times, so materialize them first if they are a small part of their table.
+        `rows` are scanned twice, so materialize them first if they are a small part of their table.
         """
         # Cuts pass through Python and JSON, which cannot hold every timestamp but can hold any number.
         plain_order = [
@@ -42,7 +42,7 @@ class Timeline:
         # Copies end up next to each other, so only a hot group of them is worth a shuffle of its own.
         if hot.has_hot_copies:
             rows = rows.distinct()
-        timeline = cls(_with_slices(rows, hot, plain_order) if hot else rows, hot, order)
+        timeline = cls(_shuffled_once(_with_slices(rows, hot, plain_order), keys) if hot else rows, hot, order)
         in_order = Window.partitionBy(*timeline._piece).orderBy(*order)
         marked = timeline.frame.withColumn("_first_copy", F.row_number().over(in_order) == F.rank().over(in_order))
         return replace(timeline, frame=marked.where("_first_copy").drop("_first_copy"))
@@ -74,7 +74,7 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop(_SLICE)
+        return self.frame.drop(_SLICE, _IS_HOT)
 
     @property
     def _piece(self) -> list[str]:
@@ -96,7 +96,7 @@ class Timeline:
         piece = F.struct(*self._piece)
         earlier_slices = _from_the_start(self.hot.keys, [_SLICE], -1)
         carried = (
-            self.frame.where(self.hot.is_hot)
+            self.frame.where(_IS_HOT)
             .groupBy(*self._piece)
             .agg(*(slice_total(value).alias(name) for name, value in values.items()))
             .withColumns({name: fold(F.col(name)).over(earlier_slices) for name in values})
@@ -112,6 +112,18 @@ def _from_the_start(partition: Sequence[str], order: Sequence[str], end: int) ->
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
+def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out the slices by one shuffle that both the windows and the slice totals read.
+
+    The other columns cross it as one value. Otherwise Spark would narrow the shuffle differently for each reader,
+    and then scan the table for each.
+    """
+    piece = [*keys, _SLICE]
+    others = F.struct(*(name for name in rows.columns if name not in piece), F.col(_SLICE).isNotNull().alias(_IS_HOT))
+    dealt = rows.select(*piece, others.alias("_others")).repartition(*piece)
+    return dealt.select(*piece, F.inline(F.array("_others"))).select(*rows.columns, _IS_HOT)
+
+
 def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[Column]) -> DataFrame:
     """Give each hot row the number of cuts at or before it, one bit at a time by binary search.
 

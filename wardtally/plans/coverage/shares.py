@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.functions.amounts import rounded_ratio, whole_percent
-from wardtally.operators.procedures import procedures_with_visits
+from wardtally.operators.procedures import procedure_counts
 from wardtally.operators.tally import tally
 
 
@@ -27,11 +27,12 @@ def coverage_by_procedure(encounters: DataFrame, procedures: DataFrame) -> DataF
     """
     visits = tally(encounters, "id").select("id", "num_uncovered", "num_covered")
     counts = (
-        procedures_with_visits(procedures, visits)
+        procedure_counts(procedures)
+        .join(visits, "id")
         .groupBy("description")
         .agg(
-            F.nullifzero(F.sum("num_uncovered")).alias("non_coverage"),
-            F.nullifzero(F.sum("num_covered")).alias("coverage"),
+            F.nullifzero(F.sum(F.col("times") * F.col("num_uncovered"))).alias("non_coverage"),
+            F.nullifzero(F.sum(F.col("times") * F.col("num_covered"))).alias("coverage"),
         )
     )
     return _with_covered_fraction(counts).orderBy(F.desc("cover_percent"), "description")
