@@ -40,7 +40,8 @@ _LISTED, _SEARCHING = 1, 2
 _FOUND = "line long, partner long, distance long, key long, role long, entry binary"
 
 _PART_WORDS, _MOST_SPLITS = 128, 15
-_FIRST_PARTNERS, _PARTNER_GROWTH = 2, 64
+_FIRST_PARTNERS, _PARTNER_GROWTH, _LANE_PARTNERS = 2, 64, 16
+_SIEVE_WORDS = 1 << 17
 _BUCKET_ENTRIES, _BUFFERED_ENTRIES, _PAIRS_AT_ONCE = 100_000, 400_000, 1 << 18
 _MOST_CROWDED_LISTS, _PROBES_PER_BLOCK = 100_000, 16
 
@@ -55,10 +56,9 @@ def lines_with_earlier_match(lines: DataFrame, threshold: Fraction, block_entrie
     partners, matched = _FIRST_PARTNERS, []
     found = store(join.first_search(lines, partners), "line-candidates")
     while True:
-        pairs = store(_best_first(found), "line-pairs")
-        tried = pairs.select("line", F.explode(F.slice("partners", 1, partners - 1)).alias("partner"))
-        matched.append(store(join.verify(tried, lines, store), "matched-lines"))
-        untried = pairs.select("line", F.explode(F.slice("partners", partners, F.size("partners"))).alias("partner"))
+        pairs = store(_with_turns(found, partners - 1), "line-pairs")
+        matched.append(store(join.verify(pairs.where("is_due"), lines, store), "matched-lines"))
+        untried = pairs.where(~F.col("is_due")).drop("is_due")
         unfinished = found.where(F.col("role") == _SEARCHING).unionByName(untried, allowMissingColumns=True)
         unfinished = store(unfinished.join(matched[-1], "line", "left_anti"), "unsettled-lines")
         if unfinished.isEmpty():
@@ -75,10 +75,25 @@ def word_sets(texts: pa.Array) -> Sets:
     return distinct_tokens(*word_hashes(texts))
 
 
-def _best_first(found: DataFrame) -> DataFrame:
-    """Each line's `partners` of this pass, the closest bitmaps first."""
-    partners = F.array_distinct(F.sort_array(F.collect_list(F.struct("distance", "partner")))["partner"])
-    return found.where(F.col("partner").isNotNull()).repartition("line").groupBy("line").agg(partners.alias("partners"))
+def _with_turns(found: DataFrame, tries: int) -> DataFrame:
+    """The distinct pairs, and whether each `is_due`: one of about `tries` for its line, with the closest bitmaps.
+
+    The many partners of one line are ranked in several lanes, so that they do not meet in one task.
+    """
+    pairs = found.dropna(subset="partner").groupBy("line", "partner").agg(F.min("distance").alias("distance"))
+    lane = F.pmod(F.xxhash64("partner"), F.lit(-(-tries // _LANE_PARTNERS)))
+    queue = F.sort_array(F.collect_list(F.struct("distance", "partner"))).alias("queue")
+    turns = pairs.groupBy("line", lane).agg(queue).select("line", F.posexplode("queue").alias("turn", "pair"))
+    return turns.select("line", "pair.*", (F.col("turn") < min(tries, _LANE_PARTNERS)).alias("is_due"))
+
+
+def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi-join on `line`. A hashed bitmap of fixed size keeps the text of most other lines out of the shuffle."""
+    word = F.pmod(F.xxhash64("line"), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("line"), F.lit(64)))
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    sieved = lines.join(F.broadcast(sieve), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+    return sieved.join(wanted.distinct(), "line", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -133,8 +148,8 @@ class _PrefixJoin:
                 ours, theirs = word_sets(rows["text"]), word_sets(rows["partner_text"])
                 yield rows.select(["line"]).filter(self._suffices(overlaps(ours, theirs), ours[1] + theirs[1]))
 
-        involved = pairs.select(F.explode(F.array("line", "partner")).alias("line")).distinct()
-        texts = store(lines.join(involved, "line", "left_semi").select("line", "first", "text"), "paired-lines")
+        involved = pairs.select(F.explode(F.array("line", "partner")).alias("line"))
+        texts = store(_among(lines, involved).select("line", "first", "text"), "paired-lines")
         both = pairs.join(texts.toDF("partner", "partner_first", "partner_text"), "partner").join(texts, "line")
         both = both.where(F.col("partner_first") < F.col("first")).select("line", "text", "partner_text")
         return map_slices(both, similar, "line long")
