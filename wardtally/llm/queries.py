@@ -7,7 +7,6 @@ reported as counts and checksums that two runs can be compared by.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.llm.arrays import packed_ids
 from wardtally.llm.byte_bpe import round_trip
 from wardtally.llm.corpus import read_corpus
 from wardtally.llm.decontamination import benchmark_overlaps
@@ -17,7 +16,7 @@ from wardtally.llm.near_duplicates import near_duplicate_classes
 from wardtally.llm.quality import judge_quality
 from wardtally.llm.secret_scan import SHAPES, find_secrets
 from wardtally.llm.token_counts import count_tokens
-from wardtally.llm.token_files import read_token_files, write_token_files
+from wardtally.llm.token_files import checksums, read_token_files, write_token_files
 from wardtally.llm.url_rules import ALLOW, BLOCK, judge_urls
 from wardtally.sources.scratch import scratch_folder
 
@@ -38,8 +37,7 @@ def token_file_index(
     """Write the corpus as token files, and read back each document's place, length and checksum."""
     output = output or scratch_folder(spark, "token-files")
     write_token_files(read_corpus(spark, source), output, tokenizer, end_id)
-    checksum = F.crc32(F.arrow_udf(packed_ids, "binary")("token_ids"))
-    return read_token_files(spark, output).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    return checksums(read_token_files(spark, output))
 
 
 def token_counts(

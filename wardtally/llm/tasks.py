@@ -11,13 +11,13 @@ from wardtally.sources.shipping import supply_package
 
 SLICE_ROWS = 2048
 
-_SLICE_LENGTH = 1 << 21
+_SLICE_LENGTH = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_slices(rows: DataFrame, work: Callable[[Batches], Batches], schema: str, sized_by: str = "text") -> DataFrame:
-    """`mapInArrow` on slices of at most `SLICE_ROWS` rows and, but for their last row, 2 Mi bytes or list items."""
+    """`mapInArrow` on slices of at most `SLICE_ROWS` rows and, but for their last row, 1 Mi bytes or list items."""
     supply_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: work(_slices(batches, sized_by)), schema)
 

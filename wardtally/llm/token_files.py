@@ -6,6 +6,7 @@ documents, a stretch of the token stream or only the lengths therefore decodes l
 each shard starts in the stream. It is written last, so an unfinished output cannot be read by mistake.
 """
 
+import zlib
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtally.llm.arrays import list_array, offsets_of
+from wardtally.llm.arrays import list_array, offsets_of, packed_ids
 from wardtally.llm.corpus import texts_of
 from wardtally.llm.tasks import Batches, map_slices
 from wardtally.llm.vocabulary import Vocabulary
@@ -122,6 +123,17 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     )
 
 
+def checksums(tokens: DataFrame) -> DataFrame:
+    """Rows read from token files, with the CRC-32 of their packed ids, `ids_crc32`, in place of the ids."""
+
+    def sum_up(slices: Batches) -> Batches:
+        for rows in slices:
+            sums = pa.array(map(zlib.crc32, packed_ids(rows["token_ids"]).to_pylist()), pa.int64())
+            yield rows.drop_columns("token_ids").append_column("ids_crc32", sums)
+
+    return map_slices(tokens, sum_up, f"{tokens.drop('token_ids').schema.toDDL()}, ids_crc32 long", "token_ids")
+
+
 def _read(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(join(path, name))
 

@@ -15,6 +15,8 @@ from wardtally.llm.arrays import offsets_of, ranges, span_hashes, utf8_of
 
 WORD_ENDS = frozenset(".,;:!?)#$%&*")
 
+_SLOT = np.uint64((1 << 32) - 1)
+
 # The ids of several texts one after the other, and their number for each text.
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -28,22 +30,19 @@ class WordCache:
     """The results of `encode_words` in flat arrays, whose words and ids take about `capacity` bytes at most."""
 
     def __init__(
-        self, encode_words: Callable[[list[str]], Encoded], word_ends: frozenset = WORD_ENDS, capacity: int = 56 << 20
+        self, encode_words: Callable[[list[str]], Encoded], word_ends: frozenset = WORD_ENDS, capacity: int = 32 << 20
     ):
         self._encode_words, self._capacity = encode_words, capacity
         self._ends_word = bytes(chr(code) in word_ends for code in range(256))
-        # Words in the order they were met, starting with the empty one, and their slots in the order of their hashes.
-        self._words, self._ids, self._offsets = pa.array([""], pa.large_string()), np.zeros(0, np.int32), offsets_of([0])
-        self._hashes, self._slots = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        # Each word has a slot, in the order they were met. The index holds them sorted, behind half of their hash.
+        self._words, self._ids, self._index = _Lists(np.uint8), _Lists(np.int32), np.zeros(1, np.uint64)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of whole texts."""
         words, first_words = self._cut_into_words(texts)
         coded = words.dictionary_encode()
-        slots, chosen = self._slots_of(coded.dictionary), coded.indices.to_numpy()
-        starts = self._offsets[slots]
-        lengths = (self._offsets[slots + 1] - starts)[chosen]
-        return self._ids[ranges(starts[chosen], lengths)], np.diff(offsets_of(lengths)[first_words])
+        ids, lengths = self._ids.take(self._slots_of(coded.dictionary)[coded.indices.to_numpy()])
+        return ids, np.diff(offsets_of(lengths)[first_words])
 
     def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Words with their leading space, and the offsets of each text's words. Runs of white space stay in context."""
@@ -55,33 +54,64 @@ class WordCache:
         is_cut[1:-1] |= letter[:-1] & np.frombuffer(data[1:].tobytes().translate(self._ends_word), bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return words, np.searchsorted(cuts, offsets)
+        return _strings(data, cuts), np.searchsorted(cuts, offsets)
 
     def _slots_of(self, words: pa.Array) -> np.ndarray:
         """Where distinct words are stored, after adding the new ones. A hash only says where to compare."""
         self._make_room()
         data, offsets = utf8_of(words)
-        hashes = span_hashes(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets))
-        order, slots = np.argsort(hashes), np.empty(len(words), np.int32)
-        places = np.searchsorted(self._hashes, hashes[order], "right")
-        slots[order] = self._slots[places - 1]
-        is_new = pc.not_equal(self._words.take(slots), words).to_numpy(zero_copy_only=False)[order]
-
-        new, places = order[is_new], places[is_new]
-        ids, lengths = self._encode_words(words.take(new).to_numpy(zero_copy_only=False).tolist())
-        slots[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
-        self._hashes = np.insert(self._hashes, places, hashes[new])
-        self._slots = np.insert(self._slots, places, slots[new])
+        sizes = np.diff(offsets)
+        hashes = span_hashes(np.pad(data, (0, 8)), offsets[:-1], sizes) & ~_SLOT
+        order, slots = np.argsort(hashes), np.empty(len(words), np.uint32)
+        places = np.searchsorted(self._index, hashes[order] | _SLOT)
+        slots[order] = self._index[places - 1] & _SLOT
+        stored, stored_sizes = self._words.take(slots)
+        is_new = pc.not_equal(_strings(stored, offsets_of(stored_sizes)), words).to_numpy(zero_copy_only=False)[order]
+
+        new = order[is_new]
+        slots[new] = self._words.count + np.arange(len(new))
+        self._ids.extend(*self._encode_words(words.take(new).to_numpy(zero_copy_only=False).tolist()))
+        self._words.extend(data[ranges(offsets[new], sizes[new])], sizes[new])
+        self._index = np.insert(self._index, places[is_new], hashes[new] | slots[new])
         return slots
 
     def _make_room(self) -> None:
         """Common words are met early, so the older ones are kept."""
-        while self._words.nbytes + self._ids.nbytes > self._capacity and len(self._words) > 1:
-            kept = len(self._words) * 3 // 4
-            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-            self._hashes, self._slots = self._hashes[self._slots < kept], self._slots[self._slots < kept]
+        while self._words.nbytes + self._ids.nbytes > self._capacity and self._words.count > 1:
+            self._words.count = self._ids.count = self._words.count * 3 // 4
+            self._index = self._index[self._index & _SLOT < self._words.count]
+
+
+class _Lists:
+    """`count` lists, of which the first is empty, in arrays with room to grow. Lowering `count` drops the last."""
+
+    def __init__(self, dtype: type):
+        self.count, self._values, self._offsets = 1, np.zeros(0, dtype), np.zeros(2, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return int(self._offsets[self.count]) * self._values.itemsize
+
+    def take(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self._offsets[slots]
+        lengths = self._offsets[slots + 1] - starts
+        return self._values[ranges(starts, lengths)], lengths
+
+    def extend(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        end = int(self._offsets[self.count])
+        self._values = _written(self._values, end, values)
+        self._offsets = _written(self._offsets, self.count + 1, end + np.cumsum(lengths))
+        self.count += len(lengths)
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    stop = start + len(values)
+    if stop > len(array):
+        array, old = np.empty(2 * stop, array.dtype), array
+        array[:start] = old[:start]
+    array[start:stop] = values
+    return array
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
