@@ -71,6 +71,8 @@ def test_expected_billing_was_nearer_the_final_one_than_the_recorded(spark, data
     source = str(data_dir / "sf0.1")
     by_month = "SELECT date_trunc('month', start)::DATE, sum(total_claim_cost)::DOUBLE FROM encounters GROUP BY ALL"
     final = dict(sql_rows(source, by_month))
-    then = reports.unrecorded_revenue_estimate(spark, source, date(2022, 6, 30)).collect()
+    # A few large claims decide any single month, so the errors of seven years are added up.
+    days = (date(year, 6, 30) for year in range(2017, 2024))
+    then = [row for day in days for row in reports.unrecorded_revenue_estimate(spark, source, day).collect()]
     recorded, expected = (sum(abs(row[column] - final[row.month]) for row in then) for column in (1, 2))
     assert expected < 0.7 * recorded
