@@ -25,7 +25,7 @@ def test_some_mask_fits_between_any_substitutions():
     for swapped in combinations(range(WINDOW), SUBSTITUTIONS):
         placements = ((mask, start) for mask in MASKS for start in range(WINDOW - len(mask) + 1))
         assert any(
-            all(bit == "0" or start + step not in swapped for step, bit in enumerate(mask)) for mask, start in placements
+            all(bit == "0" or at not in swapped for at, bit in enumerate(mask, start)) for mask, start in placements
         )
 
 
@@ -36,7 +36,8 @@ def test_overlaps_equal_those_of_every_alignment(spark, as_if_large, broadcast_s
         passage = draw.choice(items).split()[draw.choice([0, 0, 3]) :][: draw.choice([10, 11, 13, 20, 45])]
         rate = draw.choice([0, 0.1, 0.25])
         passage = ", ".join("other" if draw.random() < rate else word.title() for word in passage)
-        texts.append(f"{prose(seed, draw.choice([0, 3, 40, 505]))}\n{passage} {prose(-seed - 999, draw.choice([0, 9]))}")
+        before, after = prose(seed, draw.choice([0, 3, 40, 505])), prose(seed + 999, draw.choice([0, 9]))
+        texts.append(f"{before}\n{passage} {after}")
     expected = [[n for n, item in enumerate(items) if overlaps(text, item)] for text in texts]
     assert 30 < sum(map(bool, expected)) < 90
     found = benchmark_overlaps(documents(spark, texts), benchmark(spark, enumerate(items)), broadcast_seeds)
@@ -45,7 +46,7 @@ def test_overlaps_equal_those_of_every_alignment(spark, as_if_large, broadcast_s
 
 def test_odd_rows(spark, odd):
     ending = " ".join(ODD_ROWS[10][1].split()[-20:])
-    items = benchmark(spark, [(1, ending), (1, ending), (None, ODD_ROWS[4][1]), (2, ODD_ROWS[2][1]), (3, None), (4, "")])
+    items = benchmark(spark, 2 * [(1, ending), (None, ODD_ROWS[4][1]), (2, ODD_ROWS[2][1]), (3, None), (4, "")])
     found = benchmark_overlaps(odd, items).collect()
     leaks = [(1 << 40, True, [1], 39_980), (7, True, [2], 0), (None, True, [], 0)]
     assert len(found) == len(ODD_ROWS) and unordered(row for row in found if row.contaminated) == leaks

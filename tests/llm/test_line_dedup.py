@@ -31,7 +31,8 @@ def brute_force(texts, threshold=Fraction(4, 5)):
 
 def test_word_hashes_are_equal_exactly_for_equal_words():
     long = "abcdefgh12345678"
-    texts = ["One, two\u2014ONE\u00a0\u00c9t\u00e9 \u00e9T\u00c9", "", "--", f"{long} {long}x {long[8:]}{long[:8]} {long}"]
+    texts = ["One, two\u2014ONE\u00a0\u00c9t\u00e9 \u00e9T\u00c9", "", "--"]
+    texts.append(f"{long} {long}x {long[8:]}{long[:8]} {long}")
     hashes, lengths = word_hashes(pa.array(texts))
     words = [word for text in texts for word in words_of(text)]
     assert lengths.tolist() == [5, 0, 0, 4]
@@ -47,7 +48,8 @@ def test_later_matches_go_even_if_their_match_went(spark):
 @pytest.mark.parametrize("threshold, block_entries", [("0.8", 10_000), ("0.8", 8), ("0.55", 30)])
 def test_crowds_of_lines_around_the_threshold(spark, as_if_large, threshold, block_entries):
     draw, lines = random.Random(1), []
-    for seed, (words, copies) in enumerate([(8, 150), (25, 300), (60, 60), (150, 40), (170, 40), (330, 30), (1500, 12)]):
+    crowds = [(8, 150), (25, 300), (60, 60), (150, 40), (170, 40), (330, 30), (1500, 12)]
+    for seed, (words, copies) in enumerate(crowds):
         lines += [edited(prose(seed, words), copy, draw.randint(1, words // 5)) for copy in range(copies)]
     lines += [" ".join(draw.sample("abcdefghijklmn", draw.randint(1, 9))) for _ in range(400)]
     draw.shuffle(lines)

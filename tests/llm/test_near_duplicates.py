@@ -57,7 +57,8 @@ def test_sketches_notice_order_and_repetition():
 
 
 def test_a_similarity_right_on_the_threshold_links(spark):
-    texts = ["a b c d e f g h i", "A, b c d e f g h x", "k l m n o p q r", "k l m n o p q x", "one two", "One two!", "two"]
+    texts = ["a b c d e f g h i", "A, b c d e f g h x", "k l m n o p q r", "k l m n o p q x"]
+    texts += ["one two", "One two!", "two"]
     classes = near_duplicate_classes(documents(spark, texts))
     assert [row[1] for row in unordered(classes)] == [0, 0, 2, 3, 4, 4, 6]
 

@@ -39,7 +39,8 @@ def test_limits_follow_language_and_source(spark, as_if_large):
 
     usual = [(prose(n, 60), "en", "web") for n in range(2000)] + [(marked(n), "en", "forum") for n in range(500)]
     usual += [(long_words(n), "de", "web") for n in range(500)]
-    unusual = [(marked(0), "en", "web"), (long_words(0), "en", "web"), (marked(0), "en", "new"), (marked(0), None, None)]
+    unusual = [(marked(0), "en", "web"), (long_words(0), "en", "web")]
+    unusual += [(marked(0), "en", "new"), (marked(0), None, None)]
     judged = judge_quality(documents(spark, [(n, *row) for n, row in enumerate(unusual + usual)]))
     expected = [(0, "symbols"), (1, "word_length"), (2, "symbols"), (3, "symbols")]
     assert unordered(judged.where("NOT kept").select("doc_id", "outliers")) == expected
@@ -53,7 +54,8 @@ def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
 
 
 def test_verdicts_agree_with_the_labels_of_the_sample_corpus(spark, sample):
-    judged = quality_verdicts(spark, sample).where("NOT base_failed").join(read_corpus(spark, sample, "labels"), "doc_id")
+    labels = read_corpus(spark, sample, "labels")
+    judged = quality_verdicts(spark, sample).where("NOT base_failed").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 

@@ -35,7 +35,8 @@ def test_many_rules_agree_with_trying_each(spark, as_if_large):
     draw = random.Random(0)
 
     def address():
-        return ".".join(draw.choices("ab", k=draw.randint(1, 4))), "/" + "".join(draw.choices("x/", k=draw.randint(0, 4)))
+        labels, path = draw.choices("ab", k=draw.randint(1, 4)), draw.choices("x/", k=draw.randint(0, 4))
+        return ".".join(labels), "/" + "".join(path)
 
     rules = [(*address(), draw.choice(["allow", "block"])) for _ in range(40)]
     pages = [(number, *address()) for number in range(300)]

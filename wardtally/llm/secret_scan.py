@@ -21,7 +21,7 @@ from wardtally.llm.tasks import Batches, map_slices
 
 @dataclass(frozen=True)
 class Shape:
-    """A known form of secret. The secret is the pattern's first group, and counts from `shortest` characters."""
+    """A known form of secret. A match is reported whole if its group has at least `shortest` characters."""
 
     kind: str
     pattern: str
@@ -119,7 +119,7 @@ def _shaped(text: str) -> Iterator[Span]:
     for shape in SHAPES:
         for match in re.finditer(shape.pattern, text):
             if len(match[1]) >= shape.shortest:
-                yield Span(shape.kind, *match.span(1))
+                yield Span(shape.kind, *match.span())
 
 
 def _random(text: str, allowed: list[re.Pattern]) -> Iterator[Span]:
