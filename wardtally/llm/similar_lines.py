@@ -109,7 +109,7 @@ class _PrefixJoin:
     def plan(cls, lines: DataFrame, threshold: Fraction, block_entries: int) -> "_PrefixJoin":
         rarity = Rarity.count(lines, word_sets)
         partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        entries = int(rarity.total_tokens * (1 - threshold)) + lines.count()
+        entries = int(rarity.recurring_tokens() * (1 - threshold)) + lines.count()
         join = cls(threshold, rarity, max(4 * partitions, entries // _BUCKET_ENTRIES))
 
         def keys(slices: Batches) -> Batches:

@@ -60,7 +60,6 @@ class Rarity:
     """
 
     levels: Broadcast
-    total_tokens: int
 
     @classmethod
     def count(cls, rows: DataFrame, sets_of: Callable[[pa.Array], Sets]) -> "Rarity":
@@ -74,10 +73,18 @@ class Rarity:
             yield pa.record_batch({"cell": cells.astype(np.int32), "sets": counts[cells]})
 
         counted = map_slices(rows.select("text"), count_cells, "cell int, sets long")
-        cells, counts = map(np.asarray, counted.groupBy("cell").sum("sets").toArrow().columns)
+        level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2(F.sum("sets"))), F.lit(255))
+        in_its_byte = F.call_function("shiftleft", level, 8 * (F.col("cell") % 8)).alias("level")
+        packed = counted.groupBy("cell").agg(in_its_byte).groupBy(F.shiftright("cell", 3)).agg(F.bit_or("level"))
+        places, eight_levels = map(np.asarray, packed.toArrow().columns)
         levels = np.zeros(1 << CELL_BITS, np.uint8)
-        levels[cells] = np.minimum(_LEVELS_PER_DOUBLING * np.log2(counts), 255)
-        return cls(rows.sparkSession.sparkContext.broadcast(levels), int(counts.sum()))
+        levels.view("<i8")[places] = eight_levels
+        return cls(rows.sparkSession.sparkContext.broadcast(levels))
+
+    def recurring_tokens(self) -> int:
+        """About how many tokens of all sets together `may_recur`."""
+        cells = np.bincount(self.levels.value, minlength=256)[1:]
+        return int(cells @ np.exp2(np.arange(1, 256) / _LEVELS_PER_DOUBLING))
 
     def rarest_first(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Sort the tokens within each set."""
