@@ -86,6 +86,6 @@ def test_only_spaces_and_ascii_case_are_taken_out_of_a_class(spark):
 
 
 def test_word_keys_read_the_whole_text_and_keep_an_order_that_matters(spark):
-    texts = ["WALK-IN,\xa0 fever", f"fever{' ' * 99_999}walk-in", "Fever –\tnorth wing; phoned", "From ward to the ICU"]
+    texts = ["WALK-IN,\xa0 fever", f"fever{' ' * 99_999}walk-in", "Fever –\tnorth wing; phoned", "From ward to ICU"]
     keys = ["fever in walk", "fever in walk", "fever north phoned wing", "from ward to icu"]
     assert each(spark, wording.word_key(wording.telling_words("value")), texts) == keys

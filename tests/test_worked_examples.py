@@ -138,7 +138,9 @@ EXAMPLES = {
     ),
     "care_episodes": (
         {
-            "encounters": [*CHAIN, stay("long", "q", 0, 90, 1), stay("inside", "q", 1, 2, 2), stay("after", "q", 120, 121)]
+            "encounters": [
+                *CHAIN, stay("long", "q", 0, 90, 1), stay("inside", "q", 1, 2, 2), stay("after", "q", 120, 121)
+            ]
         },
         [("p", at(-1), at(31), 2, 30.0), ("p", at(61 + SECOND), at(62), 1, None), ("q", at(0), at(121), 3, 3.0)],
     ),
@@ -148,7 +150,9 @@ EXAMPLES = {
     ),
     "care_transitions": (
         {
-            "encounters": [visit("b", "p", 0), *(visit(n, "p", d, kind="x") for n, d in zip("acdde", [0, 1.5, 2, 2, 4]))]
+            "encounters": [
+                visit("b", "p", 0), *(visit(n, "p", d, kind="x") for n, d in zip("acdde", [0, 1.5, 2, 2, 4]))
+            ]
         },
         [("x", None, 1, 1 / 3, 0.0), (None, "x", 1, 1.0, 1.5), ("x", "x", 2, 2 / 3, 1.25)],
     ),
@@ -158,7 +162,9 @@ EXAMPLES = {
     ),
     "monthly_revenue_trend": (
         {
-            "encounters": [*[visit("a", "p", 0, cost=15)] * 2, visit("b", "p", 31, cost=5), visit("c", "p", 365, cost=40)]
+            "encounters": [
+                *[visit("a", "p", 0, cost=15)] * 2, visit("b", "p", 31, cost=5), visit("c", "p", 365, cost=40)
+            ]
         },
         [
             (None, JANUARY, 30.0, 30.0, 30.0, None),
@@ -199,7 +205,9 @@ EXAMPLES = {
     "cost_concentration": (
         {"encounters": [visit(name, name, 0, cost=cost) for name, cost in zip("ppqrs", [20, 20, 40, 10, -5])]},
         [
-            *((top, 1, 40.0, 40.0, 44.44) for top in (1, 5, 10, 20)), (50, 2, 80.0, 40.0, 88.89), (100, 3, 90.0, 10.0, 100.0)
+            *((top, 1, 40.0, 40.0, 44.44) for top in (1, 5, 10, 20)),
+            (50, 2, 80.0, 40.0, 88.89),
+            (100, 3, 90.0, 10.0, 100.0)
         ],
     ),
     "top_out_of_pocket_patients": (
@@ -210,7 +218,9 @@ EXAMPLES = {
     ),
     "claim_outliers": (
         {
-            "encounters": [visit(n, "p", 0, cost=cost, description="d") for n, cost in zip("abcddd", [1, 10, 50, 51, 51, 51])]
+            "encounters": [
+                visit(n, "p", 0, cost=cost, description="d") for n, cost in zip("abcddd", [1, 10, 50, 51, 51, 51])
+            ]
         },
         [("d", "d", 2021, 51, 10)],
     ),

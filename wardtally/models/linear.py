@@ -85,7 +85,7 @@ def fit(
         cells = store(merged, "model-cells")
         total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
         if lowest == highest:
-            return LinearModel(family, lowest or 0.0, {}, [], _effect_table(cells.sparkSession, []))
+            return LinearModel("gaussian", lowest or 0.0, {}, [], _effect_table(cells.sparkSession, []))
         model = _starting_model(cells, total, family, list(categories), list(numbers), store)
         while True:
             steps = store(_newton_steps(model, cells), "model-steps")

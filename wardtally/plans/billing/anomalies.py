@@ -91,9 +91,9 @@ def _procedure_mixes(procedures: DataFrame, visits: DataFrame, store: Store) ->
     done = store(counted.join(visits.select("id", "reason"), "id"), "peer-procedures")
     usage = store(done.groupBy("reason", "description").agg(F.count("*").alias("visits")), "procedure-usage")
     totals = usage.groupBy("reason").agg(F.sum("visits").alias("total"))
-    shares = lookup(usage, totals, ["reason"]).withColumn("share", F.col("visits") / F.col("total"))
     return (
-        lookup(done, store(shares, "procedure-shares"), ["reason", "description"])
+        lookup(lookup(done, usage, ["reason", "description"]), totals, ["reason"], like=done)
+        .withColumn("share", F.col("visits") / F.col("total"))
         .groupBy("id")
         .agg(F.sum("times").alias("num_procedure"), F.min(F.struct("share", "description")).alias("rarest"))
     )
@@ -113,22 +113,24 @@ def _usual_ranges(visits: DataFrame, store: Store) -> DataFrame:
     own = counts.withColumn("reached", reached).groupBy(*_PEERS, "signal")
     own = store(own.agg(F.sum("n").alias("n"), F.array(*marks).cast("array<double>").alias("marks")), "quantiles")
 
-    def blend(ours: Column, wider: Column) -> Column:
-        return (F.col("n") * F.zeroifnull(ours) + _PRIOR_VISITS * wider) / (F.col("n") + _PRIOR_VISITS)
+    def level(depth: int, name: str) -> DataFrame:
+        rows = own.where(sum(F.col(peer).isNotNull().cast("int") for peer in _PEERS) == depth)
+        return rows.select(*_PEERS[:depth], "signal", F.struct("n", "marks").alias(name))
 
-    depth_of_row = sum(F.col(name).isNotNull().cast("int") for name in _PEERS)
-    ranges = own.where(depth_of_row == 0)
-    for depth in range(len(_PEERS)):
-        keys = [*_PEERS[:depth], "signal"]
-        wider = store(ranges.select(*keys, F.col("marks").alias("wider")), "wider-ranges")
-        ranges = lookup(own.where(depth_of_row == depth + 1), wider, keys)
-        ranges = ranges.withColumn("marks", F.zip_with("marks", "wider", blend))
+    def drawn_toward(ours: Column, wider: Column) -> Column:
+        share = ours["n"] / (ours["n"] + _PRIOR_VISITS)
+        return F.zip_with(ours["marks"], wider, lambda mark, other: share * F.zeroifnull(mark) + (1 - share) * other)
+
+    ranges = lookup(level(2, "peers"), level(1, "class"), ["visit_class", "signal"])
+    ranges = lookup(ranges, level(0, "hospital"), ["signal"]).withColumn(
+        "marks", drawn_toward(F.col("peers"), drawn_toward(F.col("class"), F.col("hospital.marks")))
+    )
     columns = (
         F.max(F.when(F.col("signal") == name, F.col("marks")[place])).alias(f"{name}_{percent}")
         for name in _LEAST_SPREAD
         for place, percent in enumerate(_PERCENTS)
     )
-    return ranges.groupBy(*_PEERS).agg(F.max("n").alias("num_peers"), *columns)
+    return ranges.groupBy(*_PEERS).agg(F.max("peers.n").alias("num_peers"), *columns)
 
 
 def _explained(signal: str) -> Column:
