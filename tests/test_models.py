@@ -149,14 +149,16 @@ def test_growth_and_season_are_followed_despite_a_placeholder_date(spark):
     assert sum(abs(row.forecast - row.actual) for row in found) < 0.04 * sum(row.actual for row in found)
 
 
-def test_a_new_class_and_a_seasonal_one_are_forecast_at_their_own_level(spark, sample):
+def test_a_new_a_closed_and_a_seasonal_class_are_forecast_at_their_own_level(spark, sample):
     months = spark.range(114).selectExpr("timestampadd(MONTH, id, TIMESTAMP_NTZ '2015-01-09') AS start")
-    sizes = "map('new', if(start > '2022-11-01', 300, 0), 'autumn', if(month(start) = 10, 400, 0))"
+    sizes = """map('new', if(start > '2022-11-01', 300, 0), 'closed', if(year(start) < 2020, 30, 0),
+        'autumn', if(month(start) = 10, 400, 0))"""
     added = months.selectExpr("start", f"explode({sizes}) AS (encounterclass, visits)").where("visits > 0")
     added = added.selectExpr("start", "encounterclass", "explode(cast(sequence(1, visits) AS array<string>)) AS id")
     visits = read_table(spark, sample, ENCOUNTERS).unionByName(added, allowMissingColumns=True)
-    found = forecast.monthly_visit_forecast(visits, FORECAST_FROM).where("visit_class IN ('new', 'autumn')").collect()
-    assert len(found) == 24 and all(row.forecast == pytest.approx(row.actual, rel=0.25, abs=2) for row in found)
+    found = forecast.monthly_visit_forecast(visits, FORECAST_FROM).collect()
+    found = [row for row in found if row.visit_class in ("new", "closed", "autumn")]
+    assert len(found) == 36 and all(row.forecast == pytest.approx(row.actual, rel=0.25, abs=2) for row in found)
 
 
 def test_thousands_of_descriptions_each_keep_their_own_price(spark):

@@ -19,7 +19,7 @@ from wardtally.functions.visits import visit_class
 from wardtally.sources.scratch import materialize
 from wardtally.sources.shipping import supply_package
 
-_HALF_LIFE_MONTHS = 24
+_HALF_LIFE_MONTHS, _SHIFT_HALF_LIFE_MONTHS = 24, 3
 
 # How far yearly growth and a month's season are expected to depart from the wider pattern, in logarithms.
 _GROWTH_SPREAD, _SEASON_SPREAD = 0.02, 0.04
@@ -84,9 +84,17 @@ def _fit(history: pd.Series, wider: np.ndarray) -> np.ndarray:
             determined = (1 - np.diag(covariance)[2:] / season_variance).sum()
             season_variance = (np.square(pattern - wider)[2:].sum() + 2 * _SEASON_SPREAD**2) / (determined + 2)
             noise = max(1, np.average(np.square(visits - expected) / (expected + 0.1), weights=weights))
+    pattern[0] += _recent_shift(visits, expected, weights * 2.0 ** (ahead / _SHIFT_HALF_LIFE_MONTHS))
     return pattern
 
 
+def _recent_shift(visits: np.ndarray, expected: np.ndarray, weights: np.ndarray) -> float:
+    """How far the level has lately moved, as when a ward opens or closes. A gap within chance hardly counts."""
+    due, gap = weights @ expected, weights @ (visits - expected)
+    chance = 9 * np.square(weights) @ (expected + np.square(_SEASON_SPREAD * expected))
+    return np.log1p(gap / due * gap**2 / (gap**2 + chance)) if chance else 0.0
+
+
 def _weights(visits: np.ndarray, ahead: np.ndarray) -> np.ndarray:
     """How much each month says about the future.
 
