@@ -3,6 +3,7 @@
 import zipfile
 from io import BytesIO
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,7 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    system, made_here = locate(spark, join(scratch_folder(spark, "code"), f"{_PACKAGE.name}-tasks.zip"))
+    system, made_here = locate(spark, join(scratch_folder(spark, "code"), f"{_PACKAGE.name}-{uuid4().hex}.zip"))
     stream = system.create(made_here, False)
     try:
         stream.write(bytearray(content.getvalue()))
