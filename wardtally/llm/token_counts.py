@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from wardtally.llm.corpus import digest_of, texts_of
 from wardtally.llm.tasks import Batches, map_slices
 from wardtally.llm.vocabulary import Vocabulary
-from wardtally.operators.skew import skew_join
 from wardtally.sources.files import Folder, join
 from wardtally.sources.scratch import materialize, materialized, scratch_folder
 
@@ -44,9 +43,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
     texts = texts_of(docs).withColumn("digest", digest_of(normalised))
     sizes = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
     sizes = materialize(sizes, "text-digests")
-    with materialized(sizes.select("digest").distinct().join(stored(), "digest", "left_anti"), "misses") as misses:
+    wanted = sizes.select("digest").distinct()
+    with materialized(wanted.join(stored(), "digest", "left_anti"), "misses") as misses:
         if not misses.isEmpty():
             # Copies are merged before the shuffle, and Spark moves the join ahead of that when the misses are few.
             new = texts.groupBy("digest").agg(F.first("text").alias("text")).join(misses, "digest", "left_semi")
             map_slices(new, count, _COUNTS).write.mode("append").parquet(join(cache, section))
-    return skew_join(sizes, stored().dropDuplicates(["digest"]), ["digest"]).select("doc_id", "n_bytes", "n_tokens")
+    # Spark splits the copies of a common text over tasks only if the join does not reuse an aggregate's shuffle.
+    counts = materialize(stored().join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "wanted-counts")
+    return sizes.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
