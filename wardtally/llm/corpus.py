@@ -33,8 +33,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def digest_of(text: Column) -> Column:
-    """The SHA-256 of a text as 32 bytes."""
-    return F.unhex(F.sha2(text, 256))
+    """The SHA-256 of a text as 32 bytes. It is never null, or a join would compute it once more to test for that."""
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
 
 
 def document_key(docs: DataFrame, *also: str) -> Column:
