@@ -43,6 +43,17 @@ def test_another_split_pattern(spark):
     assert unordered(encode_texts(documents(spark, ["a b"]), RANKS, pattern=".")) == [(0, [64, 220, 65])]
 
 
+def test_a_split_pattern_with_a_group_loses_no_text(spark):
+    assert unordered(encode_texts(documents(spark, ["a b"]), RANKS, pattern=" ?(a|b)")) == [(0, [64, 275])]
+
+
+def test_letters_of_any_unicode_version_split_as_in_the_library(spark):
+    # An apostrophe starts a new piece after a letter or digit, and joins the piece of any other character.
+    texts = [" ".join(f"{chr(start + step)}'s" for step in range(0x1000)) for start in range(0x10000, 0x20000, 0x1000)]
+    expected = enumerate(map(library().encode_ordinary, texts))
+    assert unordered(encode_texts(documents(spark, texts), RANKS)) == unordered(expected)
+
+
 def test_a_full_word_cache_forgets_words_but_stays_right():
     encode = library().encode_ordinary
     cache = WordCache(lambda words: flattened(list(map(encode, words))), capacity=3000)

@@ -15,12 +15,12 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import list_array, packed_ids
 from wardtally.llm.corpus import texts_of
+from wardtally.llm.splitting import splitter
 from wardtally.llm.tasks import Batches, map_slices
 from wardtally.llm.vocabulary import Vocabulary
 from wardtally.llm.word_cache import Encoded, WordCache, flattened
@@ -100,7 +100,7 @@ def _codec(vocabulary: Vocabulary) -> "RankCodec":
 @lru_cache(maxsize=1)
 def _text_encoder(vocabulary: Vocabulary, pattern: str) -> Callable[[pa.Array], Encoded]:
     """Only the published pattern is known to end every match where `WordCache` cuts."""
-    encode_piece, split = _codec(vocabulary).encode_piece, regex.compile(pattern).findall
+    encode_piece, split = _codec(vocabulary).encode_piece, splitter(pattern)
 
     def encode(texts: list[str]) -> Encoded:
         return flattened([[rank for piece in split(text) for rank in encode_piece(piece.encode())] for text in texts])
