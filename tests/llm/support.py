@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
     "document outcome numbers number first line digest leader leads node component key size count kept n_words "
-    "base_failed outliers symbols shard token_ids n_tokens spans score seed owner item_ids host rule verdict a.b"
+    "base_failed outliers symbols shard token_ids n_tokens spans score seed owner item_ids host rule verdict a.b "
+    "tree leaf claimed position width id row block proof conversation step edit copies chunk fault blocks lines stub"
 ).split()
 HARD_TEXTS = [
     "",
