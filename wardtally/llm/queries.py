@@ -1,17 +1,20 @@
 """Each corpus operator on a folder of tables, with the settings used in production.
 
-The folder holds `documents`, `pages` and `benchmark` as `NAME.parquet`. Bulky outputs, such as token ids, are
-reported as counts and checksums that two runs can be compared by.
+The folder holds `documents`, `pages`, `conversations` and `benchmark` as `NAME.parquet`. Bulky outputs, such as token
+ids, are reported as counts and checksums that two runs can be compared by.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.llm.byte_bpe import round_trip
+from wardtally.llm.conversations import repair_conversations
 from wardtally.llm.corpus import read_corpus
 from wardtally.llm.decontamination import benchmark_overlaps
 from wardtally.llm.language_id import identify_languages, train_language_model
 from wardtally.llm.line_dedup import duplicate_line_report
+from wardtally.llm.main_text import extract_main_text
+from wardtally.llm.manifest import build_manifest
 from wardtally.llm.near_duplicates import near_duplicate_classes
 from wardtally.llm.quality import judge_quality
 from wardtally.llm.secret_scan import SHAPES, find_secrets
@@ -111,3 +114,21 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source: str, threshold: float = 0.8) -> DataFrame:
     """Each document's class of exact and near copies, and whether another document stands for that class."""
     return near_duplicate_classes(read_corpus(spark, source), threshold)
+
+
+def membership_proofs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Each document's proof that it belongs to the corpus. With `output`, the manifest is also saved there."""
+    manifest = build_manifest(read_corpus(spark, source))
+    if output:
+        manifest.save(output)
+    return manifest.proofs()
+
+
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """The conversations, mended so that a chat template takes them."""
+    return repair_conversations(read_corpus(spark, source, "conversations")).repaired()
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(read_corpus(spark, source, "pages"))
