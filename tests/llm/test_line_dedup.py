@@ -10,6 +10,7 @@ from tests.llm.support import ODD_ROWS, documents, edited, prose, unordered, wor
 from wardtally.llm.arrays import word_hashes
 from wardtally.llm.line_dedup import drop_duplicate_lines, duplicate_line_report
 from wardtally.llm.queries import deduplicated_lines
+from wardtally.llm.similar_lines import word_sets
 
 
 def brute_force(texts, threshold=Fraction(4, 5)):
@@ -45,6 +46,19 @@ def test_later_matches_go_even_if_their_match_went(spark):
     assert unordered(duplicate_line_report(documents(spark, texts))) == expected
 
 
+def test_words_with_the_same_token_are_still_different_words(spark):
+    one, other = "7214209", "11875025"
+    assert len(set(word_sets(pa.array([one, other]))[0])) == 1
+    texts = [one, other, f"k l m n {one}", f"k l m n {other}", f"a b {one} {other}", f"a b c {one} {other}"]
+    found = unordered(duplicate_line_report(documents(spark, texts)))
+    assert found == unordered(brute_force(texts)) and [row[2] for row in found] == [0, 0, 0, 0, 0, 1]
+
+
+def test_null_and_empty_texts_have_no_lines(spark):
+    found = duplicate_line_report(documents(spark, [None, "", "\n"]))
+    assert unordered(found) == [(0, 0, 0, None), (1, 0, 0, ""), (2, 2, 0, "\n")]
+
+
 @pytest.mark.parametrize("threshold, block_entries", [("0.8", 10_000), ("0.8", 8), ("0.55", 30)])
 def test_crowds_of_lines_around_the_threshold(spark, as_if_large, threshold, block_entries):
     draw, lines = random.Random(1), []

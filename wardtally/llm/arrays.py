@@ -57,13 +57,26 @@ def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every `WORD` in text order, and the number of words of each text."""
+    data, edges, lengths = _word_edges(texts)
+    return span_hashes(data, edges[::2], edges[1::2] - edges[::2]), lengths
+
+
+def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `word_hashes`, but with numbers that are equal only for equal words. They hold within this one call."""
+    data, edges, lengths = _word_edges(texts)
+    bounds = pa.py_buffer(np.append(edges, len(data)))
+    words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges), [None, bounds, pa.py_buffer(data)])
+    return words_and_gaps.dictionary_encode().indices.to_numpy()[::2].astype(np.uint64), lengths
+
+
+def _word_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the texts in lower case, the start and end of each word in turn, and each text's number of words."""
     folded = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string())), _NON_ASCII_SEPARATOR, " ")
     # The spaces end each text's last word and let eight bytes be read from anywhere in a word.
     data, offsets = utf8_of(pc.binary_join_element_wise(folded, " " * 8, ""))
     in_word = (data >= 128) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts = edges[::2]
-    return span_hashes(data, starts, edges[1::2] - starts), np.diff(np.searchsorted(starts, offsets))
+    return data, edges, np.diff(np.searchsorted(edges[::2], offsets))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 This is PPJoin (Xiao, Wang, Lin and Yu, WWW 2008). A line is listed under its rarest few words, its prefix, and
 meets only lines of a fitting length in those lists. The positions of the shared word bound the overlap further,
-and so does a bitmap of all words (Sandes, Teodoro and Melo, 2020). What is left is verified on the texts.
+and so does a bitmap of all words (Sandes, Teodoro and Melo, 2020). These filters work on hashes. What passes
+them is verified on the words themselves.
 
 Three things keep this linear where many lines are alike:
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import mix, offsets_of, ranges, run_lengths, word_hashes
 from wardtally.llm.tasks import Batches, map_slices
-from wardtally.llm.token_sets import CELL_BITS, TOKEN_BITS, Rarity, Sets, distinct_tokens, overlaps, prefix_lengths
+from wardtally.llm.token_sets import CELL_BITS, TOKEN_BITS, Rarity, Sets, distinct_tokens, prefix_lengths, word_overlaps
 from wardtally.sources.scratch import Store
 
 # A line, or part of one, in the list `key`. `rest` counts its words from this one on; `low` and `high` are its bitmap.
@@ -145,8 +146,7 @@ class _PrefixJoin:
 
         def similar(slices: Batches) -> Batches:
             for rows in slices:
-                ours, theirs = word_sets(rows["text"]), word_sets(rows["partner_text"])
-                yield rows.select(["line"]).filter(self._suffices(overlaps(ours, theirs), ours[1] + theirs[1]))
+                yield rows.select(["line"]).filter(self._suffices(*word_overlaps(rows["text"], rows["partner_text"])))
 
         involved = pairs.select(F.explode(F.array("line", "partner")).alias("line"))
         texts = store(_among(lines, involved).select("line", "first", "text"), "paired-lines")

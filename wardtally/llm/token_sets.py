@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardtally.llm.arrays import word_numbers
 from wardtally.llm.tasks import Batches, map_slices
 
 # One 64-bit sort key holds a row of a slice, a level of rarity and a token, in this order.
@@ -40,16 +41,20 @@ def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def distinct_tokens(hashes: np.ndarray, lengths: np.ndarray) -> Sets:
-    """The distinct tokens of each list of hashes in a slice, and how many they are."""
-    keys = np.sort(_with_rows(hashes >> (64 - TOKEN_BITS), lengths))
-    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-    return keys & _TOKEN_MASK, _per_row(keys, len(lengths))
+    """The tokens of the distinct hashes of each list in a slice, and how many they are.
+
+    Different hashes with one token count twice, so that a collision makes sets look more alike, and never less.
+    """
+    keys = _distinct(_with_rows(hashes >> (64 - _ROW_SHIFT), lengths))
+    return keys >> (_ROW_SHIFT - TOKEN_BITS) & _TOKEN_MASK, _per_row(keys, len(lengths))
 
 
-def overlaps(first: Sets, second: Sets) -> np.ndarray:
-    """The number of tokens that each set of `first` shares with the set of `second` in the same row."""
-    keys = np.sort(np.concatenate([_with_rows(*first), _with_rows(*second)]))
-    return _per_row(keys[1:][keys[1:] == keys[:-1]], len(first[1]))
+def word_overlaps(first: pa.Array, second: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For the two texts of each row: how many distinct words they share, and the sum of both their counts."""
+    numbers, lengths = word_numbers(pa.concat_arrays([first, second]))
+    sides = zip(np.split(numbers, [lengths[: len(first)].sum()]), np.split(lengths, 2))
+    keys = np.sort(np.concatenate([_distinct(_with_rows(*side)) for side in sides]))
+    return _per_row(keys[1:][keys[1:] == keys[:-1]], len(first)), _per_row(keys, len(first))
 
 
 @dataclass(frozen=True)
@@ -96,6 +101,11 @@ class Rarity:
         return self.levels.value[_cells(tokens)] > 0
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=~keys[:1]) != 0]
+
+
 def _cells(tokens: np.ndarray) -> np.ndarray:
     return tokens.view(np.int64) & ((1 << CELL_BITS) - 1)
 
