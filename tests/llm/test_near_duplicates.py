@@ -5,12 +5,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.support import ODD_ROWS, documents, edited, prose, unordered, words_of
 from wardtally.llm.alignment import within_edits
 from wardtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from wardtally.llm.order_minhash import OrderMinHash
+from wardtally.llm.order_minhash import OrderMinHash, word_sequences
 from wardtally.llm.queries import near_duplicates
+from wardtally.llm.text_matcher import TextMatcher
 
 
 def edit_distance(first, second):
@@ -23,19 +25,36 @@ def edit_distance(first, second):
 
 
 def brute_force(texts):
-    """Align all pairs in full, and merge the classes of those that are similar."""
-    words = list(map(words_of, texts))
-    shingles = [[hash(tuple(some[at : at + 5])) for at in range(max(len(some) - 4, 1))] for some in words]
-    counts, classes = list(map(Counter, shingles)), list(range(len(texts)))
+    """Align the words of all pairs in full, and merge the classes of those that are similar."""
+    words = [list(map(hash, words_of(text))) for text in texts]
+    counts, classes = list(map(Counter, words)), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        longer = max(len(shingles[a]), len(shingles[b]))
+        longer = max(len(words[a]), len(words[b]))
         possible = classes[a] != classes[b] and 5 * (counts[a] & counts[b]).total() >= 4 * longer
-        if possible and 5 * edit_distance(shingles[a], shingles[b]) <= longer:
+        if possible and 5 * edit_distance(words[a], words[b]) <= longer:
             kept, merged = sorted([classes[a], classes[b]])
             classes = [kept if label == merged else label for label in classes]
     return [(number, label, number != label) for number, label in enumerate(classes)]
 
 
+@pytest.fixture
+def formed_pairs(monkeypatch):
+    """The pairs that leave the screen, and those that are aligned."""
+    formed = {"screened": [], "aligned": []}
+
+    def recording(name):
+        def step(*arguments, original=getattr(TextMatcher, name)):
+            result = original(*arguments)
+            formed[name] += map(frozenset, result.select("a", "b").collect())
+            return result
+
+        return step
+
+    for name in formed:
+        monkeypatch.setattr(TextMatcher, name, recording(name))
+    return formed
+
+
 def test_banded_alignment_is_exact():
     draw = random.Random(5)
     for _ in range(150):
@@ -48,30 +67,62 @@ def test_banded_alignment_is_exact():
 
 
 def test_sketches_notice_order_and_repetition():
-    scheme, blocks = OrderMinHash(sketches=400), [prose(seed, 200) for seed in range(8)]
+    scheme, blocks = OrderMinHash(minima=3, sketches=400), [prose(seed, 200) for seed in range(8)]
     text = " ".join(blocks)
     variants = [text, edited(text, 0, 16), " ".join(reversed(blocks)), f"{text} {text} {text}"]
-    original, *others = map(scheme.sketch, scheme.shingles(pa.array(variants)))
+    original, *others = scheme.sketch(word_sequences(pa.array(variants)))
     near, reordered, repeated = (np.mean(original == other) for other in others)
     assert near > 0.6 and reordered < 0.08 and repeated < 0.08
 
 
 def test_a_similarity_right_on_the_threshold_links(spark):
-    texts = ["a b c d e f g h i", "A, b c d e f g h x", "k l m n o p q r", "k l m n o p q x"]
+    texts = ["a b c d e f g h i j", "A, b c d e f g h x y", "k l m n o p q r s", "k l m n o p q x y"]
     texts += ["one two", "One two!", "two"]
     classes = near_duplicate_classes(documents(spark, texts))
     assert [row[1] for row in unordered(classes)] == [0, 0, 2, 3, 4, 4, 6]
 
 
-def test_groups_chains_and_shared_passages_give_the_classes_of_all_pairs(spark, as_if_large):
+def test_groups_chains_and_shared_passages_give_the_classes_of_all_pairs(spark, as_if_large, formed_pairs, monkeypatch):
+    monkeypatch.setattr("wardtally.llm.near_duplicates._TILE_SIDE", 8)
     draw, passage, chain = random.Random(6), prose(1, 70), [prose(2, 120)]
     for seed in range(40):
-        chain.append(edited(chain[-1], seed, draw.randint(3, 5)))
-    texts = chain + [edited(prose(3, 100), seed, draw.randint(1, 6)) for seed in range(120)]
+        chain.append(edited(chain[-1], seed, draw.randint(3, 15)))
+    texts = chain + [edited(prose(3, 100), seed, draw.randint(1, 16)) for seed in range(120)]
     texts += [f"{prose(seed, draw.randint(8, 40))} {passage}" for seed in range(1000, 1070)]
+    texts += [f"{passage} {prose(seed, draw.randint(3, 20))}" for seed in range(2000, 2030)]
     texts += [prose(4, 50)] * 60 + ["la " * 100, "la " * 110, "la " * 200]
     draw.shuffle(texts)
     assert unordered(near_duplicate_classes(documents(spark, texts))) == unordered(brute_force(texts))
+    assert len(set(formed_pairs["aligned"])) == len(formed_pairs["aligned"]) < 5 * len(texts)
+
+
+def test_scattered_edits_are_found_down_to_the_threshold_and_no_further(spark):
+    draw = random.Random(7)
+    originals = [prose(seed, draw.choice([40, 150, 600])) for seed in range(400)]
+    copies = [edited(text, n, round(len(text.split()) * draw.uniform(0.02, 0.26))) for n, text in enumerate(originals)]
+    classes = [row.class_id for row in sorted(near_duplicate_classes(documents(spark, originals + copies)).collect())]
+    united = np.equal(*np.split(np.array(classes), 2))
+    pairs = [(original.split(), copy.split()) for original, copy in zip(originals, copies)]
+    edits = np.array([edit_distance(*pair) / max(map(len, pair)) for pair in pairs])
+    assert united[edits <= 0.1].all() and not united[edits > 0.2].any() and (edits > 0.2).sum() > 40
+    assert united[edits <= 0.2].mean() >= 0.97 and united[(edits > 0.15) & (edits <= 0.2)].mean() >= 0.9
+
+
+@pytest.mark.parametrize(("passages", "words"), [(12, 25), (30, 8)])
+def test_the_same_passages_in_other_orders_form_few_pairs(spark, formed_pairs, passages, words):
+    draw, blocks = random.Random(8), [prose(seed, words) for seed in range(passages)]
+    texts = [" ".join(draw.sample(blocks, passages)) for _ in range(300)]
+    texts += [edited(text, seed, 15) for seed, text in enumerate(texts[:20])]
+    found = {row.doc_id: row.class_id for row in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert all(found[300 + number] == found[number] for number in range(20)) and len(set(found.values())) >= 295
+    assert len(set(formed_pairs["screened"])) < 0.05 * 320 * 319 / 2
+    assert len(set(formed_pairs["aligned"])) == len(formed_pairs["aligned"])
+
+
+def test_very_long_texts_are_aligned_to_their_ends(spark):
+    long = prose(9, 30_000)
+    texts = [long, edited(long, 0, 3000), f"{' '.join(long.split()[:23_000])} {prose(10, 7000)}"]
+    assert [row[1] for row in unordered(near_duplicate_classes(documents(spark, texts)))] == [0, 0, 2]
 
 
 def test_the_smallest_sample_corpus(spark, data_dir):
