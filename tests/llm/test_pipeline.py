@@ -1,5 +1,7 @@
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, edited, prose, unordered, with_clashing_columns
+from wardtally.llm.queries import near_duplicates
+from wardtally.llm.remnants import drop_copies_and_remnants
 
 LEAK = prose(100, 25)
 
@@ -11,22 +13,40 @@ def source_with(spark, folder, docs):
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
-    footer, article = prose(101, 12), prose(102, 300)
-    rewrapped = edited(article, 0, 3).replace("a ", "a\n")
+    footer, article = prose(101, 12), "\n".join(prose(seed, 30) for seed in range(200, 210))
+    rewrapped = edited(article.replace("\n", " "), 0, 3).replace("a ", "a\n")
     rows = [
         (20, f"{article}\n{footer}"),
         (21, f"{prose(103, 50)}\n{footer} again"),
         (22, rewrapped),
         (23, prose(104, 50).replace(" ", "### ")),
         (24, f"{prose(105, 50)} {LEAK}"),
+        # With their line breaks intact, these lose all lines but one: a near copy, a stub and a text that only quotes.
+        (25, article.replace(prose(204, 30), prose(106, 30))),
+        (26, f"{prose(200, 30)}\n{prose(107, 19)}"),
+        (27, f"{prose(200, 30)}\n{prose(108, 20)}"),
     ]
     source = source_with(spark, tmp_path, with_clashing_columns(documents(spark, ODD_ROWS + rows)))
     result = corpus_pipeline.run(spark, source).collect()
-    expected = [ODD_ROWS[number][:2] for number in (0, 2, 4, 8, 9, 10)] + [(9, ""), rows[0], (21, prose(103, 50))]
+    expected = [ODD_ROWS[number][:2] for number in (0, 2, 4, 8, 9, 10)]
+    expected += [rows[0], (21, prose(103, 50)), (27, prose(108, 20))]
     assert unordered((row.doc_id, row.text) for row in result) == unordered(expected)
     assert all(row.n_tokens == len(row.token_ids) >= len(row.text.split()) for row in result)
 
 
+def test_no_class_of_the_sample_corpus_keeps_two_members_and_no_stub_is_left(spark, sample):
+    texts = dict(corpus_pipeline.run(spark, sample).select("doc_id", "text").collect())
+    classes = [row.class_id for row in near_duplicates(spark, sample).collect() if row.doc_id in texts]
+    assert len(set(classes)) == len(texts) > 600 and min(len(text.split()) for text in texts.values()) >= 20
+
+
+def test_only_a_text_that_holds_a_document_is_its_earlier_form(spark):
+    own, other = prose(1, 40), prose(2, 400)
+    docs = documents(spark, [(1, other), (2, own), (3, "short but whole"), (4, prose(3, 25)), (None, ""), (5, None)])
+    uncut = documents(spark, [(2, other), (3, "short but whole"), (4, f"{other}\n{prose(3, 25)}"), (5, own)] * 2)
+    assert [row.doc_id for row in sorted(drop_copies_and_remnants(docs, uncut).collect())] == [1, 2, 3]
+
+
 def test_an_empty_table_keeps_its_columns_until_the_last_stage(spark, no_documents, tmp_path):
     source = source_with(spark, tmp_path, no_documents)
     results = [stage(spark, no_documents, source) for _, stage in corpus_pipeline.STAGES]
