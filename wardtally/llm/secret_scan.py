@@ -30,12 +30,21 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet in which `window` consecutive characters with at least `bits` of entropy each are suspect."""
+    """An alphabet in which `window` consecutive characters with enough entropy are suspect.
+
+    A random key of one window often repeats a few characters by chance, so `least_bits` a character are enough for it.
+    A key of two windows or more has many chances to show its entropy, and needs `most_bits` in one of them.
+    """
 
     kind: str
     alphabet: str
-    window: int
-    bits: float
+    least_bits: float
+    most_bits: float
+    window: int = 20
+
+    def bits_for(self, length: int) -> float:
+        """The entropy that makes a run of this length suspect. About 98 in 100 random keys reach it."""
+        return self.least_bits + (self.most_bits - self.least_bits) * min(length / self.window - 1, 1)
 
 
 SHAPES = (
@@ -44,22 +53,27 @@ SHAPES = (
     Shape("hex", r"([0-9a-f]{32,})", 32),
 )
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "0-9a-fA-F", 24, 3.0),
-    CharacterClass("entropy_base32", "A-Z0-9", 20, 3.5),
-    CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", 20, 3.9),
+    CharacterClass("entropy_hex", "0-9a-fA-F", 2.9, 3.0),
+    CharacterClass("entropy_base32", "A-Z0-9", 3.35, 3.6),
+    CharacterClass("entropy_base36", "a-z0-9", 3.4, 3.65),
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", 3.65, 3.9),
 )
 ALLOW_LIST = (
     # UUIDs, and plain numbers
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9+/_=-]+",
     # Words, names in camel case, and paths or slugs made of words and numbers
-    r"[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*",
+    r"[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*|[A-Z]?[a-z]{2,}(?:[0-9]{0,4}[A-Z][a-z]+)*[0-9]{0,4}",
     r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|\Z))+",
     # Placeholders and alphabets
     r"(?i).*(?:example|placeholder|abcdefgh|01234567).*",
 )
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# What stands on either side of an equals sign is judged on its own. At the end, equals signs are padding.
+_VALUE = re.compile(r"[^=]+(?:=+\Z)?")
+# Words that only name the value after them, as in `example_live_` or `hooks/`.
+_LABELS = re.compile(r"(?:(?:[A-Z]?[a-z]{3,}|[A-Z]{3,})[_/-]+(?=.{20}))*")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -73,8 +87,8 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, mask:
     """Each row's `doc_id` and `spans` (`kind`, `start`, `end`), and with `mask` its `text` with these replaced.
 
     Spans count code points from 0 and exclude their end. They are sorted by start, then by kind in the order of
-    `SHAPES` and `CHARACTER_CLASSES`; those of different kinds may overlap. A run of key-like characters that fully
-    matches a pattern of `allow_list` is not reported for its entropy, but known shapes always are.
+    `SHAPES` and `CHARACTER_CLASSES`; those of different kinds may overlap. A value that fully matches a pattern of
+    `allow_list` is not reported for its entropy, whatever name stands before it. Known shapes always are.
 
     A null or empty text has no spans, and a long one is scanned whole. Ids are passed on as they are, repeated rows
     stay repeated, other columns are ignored, and an empty table gives an empty result.
@@ -124,16 +138,21 @@ def _shaped(text: str) -> Iterator[Span]:
 
 def _random(text: str, allowed: list[re.Pattern]) -> Iterator[Span]:
     """Whole runs of a class in which some window is suspect, each under the narrowest class that finds it."""
+
+    def is_allowed(value: str) -> bool:
+        return any(pattern.fullmatch(value[_LABELS.match(value).end() :]) for pattern in allowed)
+
     for candidate in _CANDIDATE.finditer(text):
-        if any(pattern.fullmatch(candidate[0]) for pattern in allowed):
-            continue
-        kinds = {}
-        for characters in CHARACTER_CLASSES:
-            runs = re.compile(f"[{characters.alphabet}]{{{characters.window},}}").finditer(text, *candidate.span())
-            for run in runs:
-                if any(bits >= characters.bits for bits in window_entropies(run[0], characters.window)):
-                    kinds.setdefault(run.span(), characters.kind)
-        yield from (Span(kind, *span) for span, kind in kinds.items())
+        for value in _VALUE.finditer(text, *candidate.span()):
+            if is_allowed(value[0]):
+                continue
+            kinds = {}
+            for characters in CHARACTER_CLASSES:
+                for run in re.compile(f"[{characters.alphabet}]{{{characters.window},}}").finditer(text, *value.span()):
+                    bits = max(window_entropies(run[0], characters.window))
+                    if bits >= characters.bits_for(len(run[0])) and not is_allowed(run[0]):
+                        kinds.setdefault(run.span(), characters.kind)
+            yield from (Span(kind, *span) for span, kind in kinds.items())
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
