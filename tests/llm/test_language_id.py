@@ -1,11 +1,13 @@
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, prose, unordered
+from wardtally.llm import language_id
 from wardtally.llm.corpus import read_corpus
-from wardtally.llm.language_id import identify_languages, train_language_model
+from wardtally.llm.language_id import WINDOW_BYTES, LanguageModel, identify_languages, train_language_model
 from wardtally.llm.queries import language_predictions
 
 # Two invented languages with the same letters, which only their order tells apart.
@@ -17,6 +19,59 @@ def labelled(spark, sizes):
     return documents(spark, rows)
 
 
+@pytest.fixture(scope="module")
+def barely_trained():
+    """Some windows and their labels, and weights after a few steps on them, in double precision."""
+    windows = language_id._windows([prose(seed, 40).encode()[:WINDOW_BYTES] for seed in range(6)])
+    labels = np.arange(6) % 3
+    weights = language_id._fit(windows, labels, 3, steps=2)
+    return windows, labels, {name: value.astype(float) for name, value in weights.items()}
+
+
+def plain_forward(weights, window):
+    """The probabilities for one window, filter by filter and position by position."""
+    vectors, features = [weights["embedding"][byte] for byte in window.ljust(2 * WINDOW_BYTES, b"\0")], []
+    for width, kernel, bias in zip(language_id._FILTER_WIDTHS, weights["kernel"].T, weights["filter_bias"]):
+        taps = kernel.reshape(-1, len(vectors[0]))
+        peak = max(sum(vectors[at + step] @ taps[step] for step in range(width)) for at in range(WINDOW_BYTES))
+        features.append(max(peak + bias, 0))
+    odds = np.exp(features @ weights["output"] + weights["output_bias"])
+    return odds / odds.sum()
+
+
+def test_predictions_equal_a_forward_pass_in_plain_loops(spark, barely_trained):
+    weights, texts = barely_trained[2], ["a", "\u00e9t\u00e9 " * 30, "x" * WINDOW_BYTES, prose(9, 60)]
+    found = sorted(identify_languages(documents(spark, texts), LanguageModel(tuple("abc"), weights)).collect())
+    for row, text in zip(found, map(str.encode, texts)):
+        windows = [text[start : start + WINDOW_BYTES] for start in range(0, len(text), WINDOW_BYTES)]
+        chances = sum(len(window) * plain_forward(weights, window) for window in windows) / len(text)
+        assert (row.lang_pred, row.score) == ("abc"[chances.argmax()], pytest.approx(chances.max()))
+
+
+def test_gradients_equal_finite_differences(barely_trained):
+    windows, labels, weights = barely_trained
+
+    def loss(changed):
+        return -np.mean([np.log(plain_forward(weights | changed, bytes(one))[at]) for one, at in zip(windows, labels)])
+
+    for name, gradient in language_id._gradients(weights, windows, labels).items():
+        nudge = np.random.default_rng(0).normal(0, 1e-7, gradient.shape) * (weights[name] != 0)
+        change = (loss({name: weights[name] + nudge}) - loss({name: weights[name] - nudge})) / 2
+        assert change == pytest.approx((gradient * nudge).sum(), rel=1e-4) and change != 0
+
+
+def test_a_tie_goes_to_the_first_language(spark, barely_trained):
+    weights = barely_trained[2]
+    undecided = weights | {name: np.zeros_like(weights[name]) for name in ("output", "output_bias")}
+    (row,) = identify_languages(documents(spark, ["words"]), LanguageModel(tuple("abc"), undecided)).collect()
+    assert (row.lang_pred, row.score) == ("a", pytest.approx(1 / 3))
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="different values"):
+        train_language_model(spark.range(language_id.MAX_LANGUAGES + 1).selectExpr("id AS lang", "'words' AS text"))
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, sample):
     rows = language_predictions(spark, sample).join(read_corpus(spark, sample), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)

@@ -2,11 +2,22 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.support import HARD_TEXTS, ODD_ROWS, documents, prose, unordered, with_clashing_columns
 from wardtally.llm.corpus import read_corpus
-from wardtally.llm.quality import adaptive_limits, drop_low_quality, judge_quality, measure, sketch_signals
+from wardtally.llm.quality import (
+    COUNTS,
+    SIGNALS,
+    adaptive_limits,
+    drop_low_quality,
+    judge_quality,
+    measure,
+    sketch_signals,
+)
 from wardtally.llm.queries import quality_verdicts
 
 
@@ -30,6 +41,31 @@ def test_counts_equal_plain_python(spark):
     assert not any(row.kept and row.base_failed for row in found)
 
 
+def test_verdicts_equal_those_of_exact_quartiles_up_to_the_error_of_the_sketch(spark, sample):
+    docs = pd.read_parquet(f"{sample}/documents.parquet").set_index("doc_id")
+    docs[[*COUNTS, "failed"]] = pd.DataFrame(map(plain_counts, docs.text), docs.index)
+    docs["n_non_letters"] = [len(regex.findall(r"[^ \t-\r\p{L}\p{M}]", text)) for text in docs.text]
+    docs["n_lines"] = [sum(bool(line.strip()) for line in text.split("\n")) for text in docs.text]
+    passed, surely, maybe = docs[~docs.failed], True, True
+    for signal in SIGNALS:
+        values = passed[signal.count] / passed[signal.per]
+        quartiles = [np.quantile(values, share, method="inverted_cdf") for share in (0.25, 0.75)]
+        for peers in (values.groupby(passed.lang), values.groupby([passed.lang, passed.source])):
+            size = peers.transform("size")
+            own = (peers.transform(np.quantile, share, method="inverted_cdf") for share in (0.25, 0.75))
+            quartiles = [(size * ours + 100 * wider) / (size + 100) for ours, wider in zip(own, quartiles)]
+
+        def within(q1, q3):
+            margin = 3 * np.maximum(q3 - q1, signal.least_spread)
+            return values.between((q1 - margin) * signal.low_is_bad, q3 + margin)
+
+        surely &= within(1.01 * quartiles[0], 0.99 * quartiles[1])
+        maybe &= within(0.99 * quartiles[0], 1.01 * quartiles[1])
+    kept = {row.doc_id for row in quality_verdicts(spark, sample).where("kept").collect()}
+    assert set(passed.index[surely]) <= kept <= set(passed.index[maybe]) and len(kept) < len(passed)
+    assert (surely != maybe).sum() <= 2
+
+
 def test_limits_follow_language_and_source(spark, as_if_large):
     def marked(seed):
         return prose(seed, 60).replace(" ", "* ", 30)

@@ -55,7 +55,7 @@ def train_language_model(docs: DataFrame, max_documents: int = 8_000, steps: int
 
     Rows are chosen by a hash of their text, and windows from anywhere in them, so the model does not depend on ids
     or partitioning. Rows without a language or without a letter are passed over. If none is left, the model knows
-    no language.
+    no language. More than `MAX_LANGUAGES` labels mean that `lang` holds something else, and raise `ValueError`.
     """
     text = F.col("text")
     labelled = docs.select(docs["lang"].cast("string").alias("lang"), text_of(docs).alias("text"))
