@@ -16,9 +16,9 @@ from wardtally.llm.byte_bpe import round_trip
 from wardtally.llm.corpus import read_corpus
 from wardtally.llm.decontamination import drop_contaminated
 from wardtally.llm.line_dedup import drop_duplicate_lines
-from wardtally.llm.near_duplicates import drop_near_duplicates
 from wardtally.llm.quality import drop_low_quality
 from wardtally.llm.queries import RANKS
+from wardtally.llm.remnants import drop_copies_and_remnants
 from wardtally.sources.scratch import materialize, workspace
 
 
@@ -28,13 +28,16 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that resemble an earlier one. Every row stays; the next stage merges those that are left empty."""
+    """Cut the lines that resemble an earlier one. Every row stays; the next stage drops the mere remnants."""
     return drop_duplicate_lines(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep one row with the smallest id."""
-    return drop_near_duplicates(docs)
+    """Of exact copies, near copies and repeated rows, keep one row with the smallest id.
+
+    A document that has lost lines is also compared as it stands in `documents`, and goes if under 20 words are left.
+    """
+    return drop_copies_and_remnants(docs, read_corpus(spark, sf_dir))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
