@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.support.checks import assert_same_rows, rows_of, sql_rows
+from tests.support.grids import DIAGNOSES, SETTINGS, visit_grid
 from tests.support.tables import frame
 from wardtally import reports
 from wardtally.plans.billing.anomalies import unusual_billing_patterns
@@ -91,6 +92,41 @@ def test_wordings_of_one_reason_merge_and_different_reasons_do_not(spark):
     assert found == expected | {NO_REASON: {None, "", " ?"}}
 
 
+@pytest.mark.parametrize(
+    "shape",
+    [
+        {"settings": 3, "prices": [20_000, 300, 80], "visits": 40, "noise": 0},
+        {"settings": 6, "prices": [100, 105, 1000, 10_000, 9500], "visits": 25, "noise": 0.4},
+        {"settings": 4, "prices": [None] * 3, "visits": 30, "noise": 0},
+        {"settings": 5, "prices": [100, 1000, 10_000], "visits": 12, "noise": 0.3, "unspecified": 400},
+        {"settings": 3, "prices": [200, 400, 800, 1600], "visits": 150, "noise": 0.3, "remarked": 0.8},
+    ],
+    ids=["fixed prices", "similar prices", "no prices", "mostly no diagnosis", "mostly remarks"],
+)
+def test_a_grid_keeps_its_diagnoses_and_loses_its_wards_and_notes(spark, shape):
+    visits = visit_grid(**shape)
+    found = dict(rows_of(visit_reason_groups(frame(spark, "encounters", visits)).select("description", "reason")))
+    assert found == {visit["description"]: visit["reason"] for visit in visits}
+
+
+def test_a_place_stays_if_its_visits_differ_and_copies_are_no_evidence(spark):
+    visits = [visit | {"stop": visit["start"] + timedelta(hours=1)} for visit in visit_grid(4, [500], 60, 0.2)]
+    for number, visit in enumerate(visits[::10]):
+        text = f"{visit['reason']} - isolation wing"
+        longer = {"id": f"i{number}", "stop": visit["start"] + timedelta(days=9)}
+        visits.append(visit | longer | {"description": text, "reason": text})
+    visits += [next(visit for visit in visits if ";" in visit["description"])] * 500
+    found = dict(rows_of(visit_reason_groups(frame(spark, "encounters", visits)).select("description", "reason")))
+    assert found == {visit["description"]: visit["reason"] for visit in visits}
+
+
+def test_peers_share_their_diagnosis(spark):
+    visits = visit_grid(3, [20_000, 300, 80], 200, 0.1)
+    visits.append(visits[0] | {"id": "overbilled", "description": f"{SETTINGS[0]} - {DIAGNOSES[2]} - north wing"})
+    found = unusual_billing_patterns(frame(spark, "encounters", visits), frame(spark, "visit_procedures", []))
+    assert rows_of(found.where("flagged").select("id", "reason")) == [("overbilled", f"{SETTINGS[0]} - {DIAGNOSES[2]}")]
+
+
 def test_reasons_account_for_every_description_and_all_revenue(spark, sample, as_if_large):
     groups = reports.visit_reason_groups(spark, sample).collect()
     stored = sql_rows(sample, "SELECT description, count(*) FROM encounters GROUP BY ALL")

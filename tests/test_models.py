@@ -3,10 +3,12 @@
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.checks import assert_same_rows, rows_of, sql_rows
+from tests.support.grids import visit_grid
 from tests.support.tables import frame
 from wardtally import reports
 from wardtally.functions.times import moment_at
@@ -173,6 +175,53 @@ def test_thousands_of_descriptions_each_keep_their_own_price(spark):
     assert scored.selectExpr("max(abs(ln(predicted_cost / total_claim_cost)))").first()[0] < 0.15
 
 
+def error_against_the_median(scored):
+    found = scored.toPandas()
+    actual, held_out = np.log(found.total_claim_cost.astype(float)), found.split == "test"
+    errors = (np.log(found.predicted_cost) - actual, actual[~held_out].median() - actual)
+    return np.divide(*(error[held_out].abs().mean() for error in errors))
+
+
+def test_the_diagnosis_after_a_dash_sets_the_estimate(spark):
+    visits = frame(spark, "encounters", visit_grid(4, [20_000, 300, 80, 1500], 50, noise=0.1, remarked=0.5))
+    assert error_against_the_median(arrival.visit_cost_model(visits, frame(spark, "patients", []), TEST_FROM)) < 0.1
+
+
+@pytest.mark.parametrize(("descriptions", "name"), [(480, "Treatment "), (3000, "Treatment - kind ")])
+def test_dearer_new_descriptions_are_not_taken_for_inflation(spark, descriptions, name):
+    visits = spark.range(6 * descriptions).selectExpr(
+        "string(id) AS id",
+        f"timestampadd(YEAR, id % 6 + id div {descriptions}, TIMESTAMP_NTZ '2016-05-01') AS start",
+        f"concat('{name}', id div 6) AS description",
+        f"cast(exp(3 + id div 6 * 6 / {descriptions}) AS decimal(18,2)) AS total_claim_cost",
+    )
+    visits = frame(spark, "encounters", []).unionByName(visits, allowMissingColumns=True)
+    assert error_against_the_median(arrival.visit_cost_model(visits, frame(spark, "patients", []), TEST_FROM)) < 0.1
+
+
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+@pytest.mark.parametrize("dense_levels", [8, 512])
+def test_the_fit_is_the_joint_optimum_however_many_levels_are_dense(spark, family, dense_levels):
+    draw = np.random.default_rng(0)
+    kinds, tags = draw.integers(150, size=6000), draw.random((6000, 30)) < 0.08
+    years = kinds // 25 + draw.integers(3, size=6000)
+    truth = kinds / 40 - 2 + tags @ draw.normal(size=30) + draw.logistic(size=6000)
+    labels = truth if family == "gaussian" else 1.0 * (truth > 0)
+
+    design = np.column_stack([np.ones(6000), years, np.eye(150)[kinds], tags])
+    terms, penalty = np.zeros(182), np.append(0, np.full(181, linear.PENALTY[family]))
+    for _ in range(20):
+        expected = design @ terms if family == "gaussian" else 1 / (1 + np.exp(-design @ terms))
+        curvature = design.T * (1 if family == "gaussian" else expected * (1 - expected)) @ design + np.diag(penalty)
+        terms += np.linalg.solve(curvature, design.T @ (labels - expected) - penalty * terms)
+
+    columns = {"row": range(6000), "kind": kinds, "tags": list(map(np.flatnonzero, tags)), "year": years, "y": labels}
+    rows = spark.createDataFrame(pa.table(columns))
+    model = linear.fit(rows, F.col("y"), family, ["kind", "tags"], ["year"], dense_levels=dense_levels)
+    assert [row.prediction for row in sorted(model.transform(rows).collect())] == pytest.approx(expected, abs=0.005)
+    assert model.steps <= 20
+
+
 def changed_from(encounters, day, **values):
     """The visits, with other values in those that start on or after a day."""
     later = F.col("start") >= moment_at(day)

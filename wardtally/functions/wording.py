@@ -40,3 +40,9 @@ def word_key(words: Column) -> Column:
     """One text for all wordings with the same `telling_words`: sorted, unless their order has a meaning."""
     ordered = F.arrays_overlap(words, F.lit(_DIRECTIONS))
     return F.array_join(F.when(ordered, words).otherwise(F.sort_array(F.array_distinct(words))), " ")
+
+
+def segment_keys(description: Column | str = "description") -> Column:
+    """The `word_key` of each of the `segments`; empty for one without words."""
+    worded = F.transform(segments(description), lambda segment: telling_words(segment))
+    return F.transform(worded, lambda words: word_key(words))

@@ -14,10 +14,9 @@ from wardtally.functions.nulls import present
 from wardtally.functions.people import age_decade
 from wardtally.functions.times import moment_at, year_of
 from wardtally.functions.visits import is_admission, stay_hours, visit_class
-from wardtally.models.linear import Family, fit
+from wardtally.models.descriptions import learn_and_score
+from wardtally.models.linear import Family
 from wardtally.operators.dimensions import visits_with_patient
-from wardtally.operators.remarks import with_reason
-from wardtally.sources.scratch import materialize
 
 _KNOWN_ON_ARRIVAL = ["id", "patient", "start", "encounterclass", "description", "payer"]
 
@@ -73,11 +72,9 @@ def _fit_and_score(
     more_categories: dict[str, Column],
     test_from: date,
 ) -> DataFrame:
-    """Every visit's `split` and `prediction`, from its reason, class, payer, year and `more_categories`."""
+    """Every visit's `split` and `prediction`, from its description, class, payer, year and `more_categories`."""
     categories = {"class": visit_class(), "payer": F.col("payer")} | more_categories
     split = F.when(F.isnull(outcome), "score").when(F.col("start") < moment_at(test_from), "train").otherwise("test")
     columns = categories | {"years": year_of("start") - test_from.year, "split": split}
-    rows = materialize(visits.withColumns(columns).select("id", "description", outcome, *columns), "features")
-    in_train = "split = 'train'"
-    rows = with_reason(rows, evidence=in_train)
-    return fit(rows.where(in_train), to_label(outcome), family, ["reason", *categories], ["years"]).transform(rows)
+    rows = visits.withColumns(columns).select("id", "description", outcome, *columns)
+    return learn_and_score(rows, to_label(outcome), family, list(categories), ["years"])

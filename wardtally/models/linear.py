@@ -1,59 +1,48 @@
 """Ridge-penalised generalised linear models on categories of any size and a few coarse numbers.
 
 Rows with equal features are merged into weighted cells in one pass, which loses nothing for these models. Every
-value of a category has an effect of its own. The effects are kept in a table, fitted by coordinate descent with
-one aggregation for each step, and applied by joins, so nothing limits their number.
+value of a category has an effect of its own, and a category that is an array gives a row several. All effects are
+fitted together with the slopes (see `solver`), kept in a table and applied by joins, so nothing limits their number.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from wardtally.models.solver import CATEGORY_MASK, solve
 from wardtally.operators.skew import lookup
 from wardtally.sources.files import Folder, join
-from wardtally.sources.scratch import Store, materialize, workspace
+from wardtally.sources.scratch import materialize, workspace
 
 Family = Literal["gaussian", "binomial"]
 
 # The ridge penalty per family, in total rather than per row, so that it fades as the data grows.
-_PENALTY = {"gaussian": 0.2, "binomial": 20.0}
-
-# The levels of a category always add up to the intercept, so the solver needs some penalty at any size.
-_LEAST_PENALTY_PER_ROW = 1e-7
-
-# Descent is slow where large levels overlap, so it starts from a joint solution for this many of the largest.
-_STARTING_LEVELS = 512
-
-# The descent ends when no step would lower the loss by this much per row.
-_TOLERANCE = 1e-3
-
-_EFFECTS = "category string, level long, effect double"
+PENALTY = {"gaussian": 0.2, "binomial": 20.0}
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a slope for each number, and a table of (`category`, hashed `level`, `effect`)."""
+    """An intercept, a slope for each number, a table of each hashed `level` and its `effect`, and the fit's `steps`."""
 
     family: Family
     intercept: float
     slopes: dict[str, float]
     categories: list[str]
     effects: DataFrame
+    steps: int = 0
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the expected label as `prediction`. A value that was not seen in training has no effect."""
         trends = (F.col(name) * slope for name, slope in self.slopes.items())
         scored = rows.withColumn("prediction", sum(trends, F.lit(self.intercept)))
-        for name in self.categories:
-            effects = self.effects.where(F.col("category") == name).select("level", "effect").toDF("_level", "_effect")
-            joined = lookup(scored.withColumn("_level", F.xxhash64(name)), effects, ["_level"], "left")
+        for number, name in enumerate(self.categories):
+            key, effects = self._effects_of(rows, number, name)
+            joined = lookup(scored.withColumn("_key", key), effects, ["_key"], "left", like=rows.select(key))
             scored = joined.withColumn("prediction", F.col("prediction") + F.zeroifnull("_effect")).drop("_effect")
         expected = 1 / (1 + F.exp(-F.col("prediction"))) if self.family == "binomial" else F.col("prediction")
         return scored.select(*rows.columns, expected.alias("prediction"))
@@ -67,79 +56,58 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read what `save` wrote."""
-        effects = spark.read.schema(_EFFECTS).parquet(join(path, "effects"))
+        effects = spark.read.schema("level long, effect double").parquet(join(path, "effects"))
         return cls(effects=effects, **json.loads(Folder(spark, path).read_text("model.json")))
 
+    def _effects_of(self, rows: DataFrame, number: int, name: str) -> tuple[Column, DataFrame]:
+        """A key for a row's value of a category, and each key's effect. Each distinct array is added up once."""
+        effects = self.effects.where(F.col("level").bitwiseAND(CATEGORY_MASK) == number)
+        if not _is_array(rows, name):
+            return _level(F.col(name), number).alias("_key"), effects.toDF("_key", "_effect")
+        key = F.xxhash64(name).alias("_key")
+        entries = rows.select(key, F.explode(_levels(rows, number, name)).alias("level"))
+        summed = lookup(entries.distinct(), effects, ["level"], like=entries).groupBy("_key").sum("effect")
+        return key, materialize(summed.toDF("_key", "_effect"), "summed-effects")
+
 
 def fit(
-    train: DataFrame, label: Column, family: Family, categories: Sequence[str], numbers: Sequence[str] = ()
+    train: DataFrame,
+    label: Column,
+    family: Family,
+    categories: Sequence[str],
+    numbers: Sequence[str] = (),
+    shrinkage: Mapping[str, float] | None = None,
+    dense_levels: int = 1536,
 ) -> LinearModel:
     """Fit a model of `label`; a constant if there is nothing to learn.
 
-    A null category is a value like any other. Numbers must not be null.
+    A null category is a value like any other. Numbers must not be null. `shrinkage` multiplies the penalty of some
+    categories. `dense_levels` trades memory, which grows with its square, against steps; the model is the same.
     """
-    merged = train.groupBy(*categories, *numbers).agg(
+    levels = F.concat(*(_levels(train, number, name) for number, name in enumerate(categories))).alias("levels")
+    merged = train.groupBy(levels, F.array(*numbers).cast("array<double>").alias("numbers")).agg(
         F.count("*").cast("double").alias("weight"), F.avg(label.cast("double")).alias("label")
     )
     with workspace() as store:
         cells = store(merged, "model-cells")
-        total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+        lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
-            return LinearModel("gaussian", lowest or 0.0, {}, [], _effect_table(cells.sparkSession, []))
-        model = _starting_model(cells, total, family, list(categories), list(numbers), store)
-        while True:
-            steps = store(_newton_steps(model, cells), "model-steps")
-            gain, steepest = max(steps.groupBy("category").sum("gain").select("sum(gain)", "category").collect())
-            if gain <= _TOLERANCE * total:
-                effects = steps.select("category", "level", F.coalesce("effect", "improved").alias("effect"))
-                return replace(model, effects=materialize(effects, "model-effects"))
-            effect = F.when(F.col("category") == steepest, F.col("improved")).otherwise(F.col("effect"))
-            model = replace(model, effects=steps.select("category", "level", effect.alias("effect")))
-
-
-def _levels(categories: list[str]) -> Column:
-    levels = (F.struct(F.lit(name).alias("category"), F.xxhash64(name).alias("level")) for name in categories)
-    return F.inline(F.array(*levels))
-
-
-def _newton_steps(model: LinearModel, cells: DataFrame) -> DataFrame:
-    """Each level's `improved` effect if only its category moved, and the `gain` in penalised loss from that."""
-    weight, penalty = F.col("weight"), _PENALTY[model.family]
-    # The logistic loss curves by a quarter at most, so a step that assumes as much never overshoots.
-    curvature = F.col("rows") * (0.25 if model.family == "binomial" else 1.0) + penalty
-    step = (F.col("missed") - penalty * F.zeroifnull("effect")) / curvature
-    return (
-        model.transform(cells)
-        .select(weight, (weight * (F.col("label") - F.col("prediction"))).alias("missed"), _levels(model.categories))
-        .groupBy("category", "level")
-        .agg(F.sum(weight).alias("rows"), F.sum("missed").alias("missed"))
-        .join(model.effects, ["category", "level"], "left")
-        .withColumns({"improved": F.zeroifnull("effect") + step, "gain": curvature * step * step / 2})
-    )
+            no_effects = train.sparkSession.range(0).selectExpr("id AS level", "0D AS effect")
+            return LinearModel("gaussian", lowest or 0.0, {}, [], no_effects)
+        factors = [(shrinkage or {}).get(name, 1) for name in categories]
+        solution = solve(cells, family == "binomial", PENALTY[family], factors, dense_levels, store)
+        (intercept, *slopes), effects = solution.coefficients, materialize(solution.effects, "model-effects")
+    return LinearModel(family, intercept, dict(zip(numbers, slopes)), list(categories), effects, solution.steps)
 
 
-def _starting_model(
-    cells: DataFrame, total: float, family: Family, categories: list[str], numbers: list[str], store: Store
-) -> LinearModel:
-    sizes = cells.select("weight", _levels(categories)).groupBy("category", "level").sum("weight")
-    largest = sizes.orderBy(F.desc("sum(weight)"), "category", "level").limit(_STARTING_LEVELS).collect()
-    settings = {"weightCol": "weight", "regParam": max(_PENALTY[family] / total, _LEAST_PENALTY_PER_ROW)}
-    names = [f"{row.category}={row.level}" for row in largest]
-    stages = [
-        CountVectorizerModel.from_vocabulary(names, "levels", "indicators"),
-        VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
-        LinearRegression(standardization=False, solver="normal", **settings)
-        if family == "gaussian"
-        else GeneralizedLinearRegression(family=family, tol=1e-3, **settings),
-    ]
-    levels = F.array(*(F.concat_ws("=", F.lit(name), F.xxhash64(name)) for name in categories))
-    solution = Pipeline(stages=stages).fit(cells.withColumn("levels", levels)).stages[-1]
-    coefficients = solution.coefficients.toArray().tolist()
-    effects = [row.asDict() | {"effect": effect} for row, effect in zip(largest, coefficients[len(numbers) :])]
-    effects = store(_effect_table(cells.sparkSession, effects), "model-start")
-    return LinearModel(family, solution.intercept, dict(zip(numbers, coefficients)), categories, effects)
-
-
-def _effect_table(spark: SparkSession, effects: list[dict]) -> DataFrame:
-    listed = F.from_json(F.lit(json.dumps(effects)), f"array<struct<{_EFFECTS}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(listed))
+def _is_array(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, ArrayType)
+
+
+def _level(value: Column, number: int) -> Column:
+    return F.xxhash64(value).bitwiseAND(~CATEGORY_MASK).bitwiseOR(number)
+
+
+def _levels(rows: DataFrame, number: int, name: str) -> Column:
+    values = F.coalesce(name, F.array(F.lit(None))) if _is_array(rows, name) else F.array(name)
+    return F.array_distinct(F.transform(values, lambda value: _level(value, number)))

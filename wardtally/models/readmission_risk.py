@@ -9,13 +9,11 @@ from wardtally.functions.nulls import present
 from wardtally.functions.people import age_decade
 from wardtally.functions.times import moment_at, span_of
 from wardtally.functions.visits import is_admission, stay_hours, visit_class
-from wardtally.models.linear import fit
+from wardtally.models.descriptions import learn_and_score
 from wardtally.operators.dimensions import keyed
-from wardtally.operators.remarks import with_reason
 from wardtally.operators.skew import lookup
 from wardtally.operators.timeline import Timeline
 from wardtally.plans.readmissions.every_discharge import discharge_outcomes
-from wardtally.sources.scratch import materialize
 
 _HISTORY_DAYS = 365
 
@@ -45,11 +43,9 @@ def readmission_risk_model(
     }
     split = F.when(F.col("stop") < moment_at(test_from), "train").otherwise("test")
     columns = categories | numbers | {"split": split}
-    rows = materialize(discharges.withColumns(columns).select("id", "description", "readmitted", *columns), "features")
-    in_train = "split = 'train'"
-    rows = with_reason(rows, evidence=in_train)
-    model = fit(rows.where(in_train), F.col("readmitted"), "binomial", ["reason", *categories], list(numbers))
-    return model.transform(rows).select("id", "split", "readmitted", F.col("prediction").alias("risk"))
+    rows = discharges.withColumns(columns).select("id", "description", "readmitted", *columns)
+    scored = learn_and_score(rows, F.col("readmitted"), "binomial", list(categories), list(numbers))
+    return scored.select("id", "split", "readmitted", F.col("prediction").alias("risk"))
 
 
 def recent_use(encounters: DataFrame) -> DataFrame:

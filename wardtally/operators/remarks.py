@@ -1,59 +1,132 @@
 """Tell the reason for a visit from the remarks that clerks add to it.
 
-Punctuation cannot: the dash in "Emergency - sprained ankle" looks like that in "Check-up - north wing". Usage
-can. The words of a ward's name or a clerk's note turn up after many unrelated reasons, and seldom open one.
+Wording cannot: "Emergency - sprained ankle" looks like "Check-up - north wing", and a diagnosis follows as many
+openings as a ward does. The visits can. Each segment's visits are compared with those whose description is the same
+without it, and the comparisons are pooled for the whole segment and for each of its words, which also covers notes that
+are written only once. A segment or word belongs to remarks only if all of this holds:
+
+- the visits with it do not differ from those without it (see `likeness`);
+- it follows several different openings, and is seldom part of one;
+- it can be left out: most visits go without any addition, or enough go without this one to show that they are alike,
+  or it names a part of the building.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.functions.wording import segments, telling_words, word_key
+from wardtally.functions.wording import segment_keys, segments, telling_words, word_key
+from wardtally.operators.likeness import compare, differ, visit_profile
 from wardtally.operators.skew import lookup
-from wardtally.sources.scratch import materialize, workspace
+from wardtally.sources.scratch import Store, materialize, workspace
 
-# A word of remarks follows at least this many different openings, and this many times as many as contain it.
+# A remark follows at least this many different openings, and this many times as many as contain it.
 _LEAST_OPENINGS = 3
 
+# So many claims, compared with those of visits without a segment, show that it makes no difference.
+_ENOUGH_CLAIMS = 20
+
+# Words for parts of a hospital that are never part of a diagnosis.
+_PLACES = ["annex", "building", "campus", "pavilion", "wing"]
+
 
-def stated_reasons(descriptions: DataFrame, evidence: str = "true") -> DataFrame:
+def stated_reasons(encounters: DataFrame) -> DataFrame:
     """A stored table of each non-null `description`, what it has `stated` apart from remarks, and its key `words`.
 
-    `descriptions` may repeat. Only the rows that meet the SQL condition `evidence` show which words belong to
-    remarks. A segment is a remark if most of its words do, unless it is the first that has a word.
+    The opening, which is the first segment with a word, always stays. Another segment goes if it is a remark as a
+    whole, or if most of its words are and the visits differ for none of them.
     """
-    distinct = descriptions.dropna(subset="description").groupBy("description")
-    parts = (
-        distinct.agg(F.bool_or(F.expr(evidence)).alias("is_evidence"))
-        .select("*", F.posexplode(segments()).alias("place", "segment"))
-        .withColumn("terms", telling_words("segment"))
-    )
-    worded = F.when(F.size("terms") > 0, F.struct("place", F.xxhash64(word_key(F.col("terms"))).alias("key")))
-    parts = parts.withColumn("opening", F.min(worded).over(Window.partitionBy("description")))
     with workspace() as store:
-        parts = store(parts.withColumn("part", F.xxhash64("description", "place")), "description-segments")
-        follows = (F.col("place") > F.col("opening.place")).alias("follows")
-        term = F.explode(F.array_distinct("terms")).alias("term")
-        uses = parts.select("part", "is_evidence", follows, "opening.key", term)
-        marked = lookup(uses.where("follows"), store(_remark_words(uses), "remark-words"), ["term"], "left")
-        remarks = marked.groupBy("part").agg((2 * F.count("openings") > F.count("*")).alias("is_remark"))
-        kept = parts.join(remarks.where("is_remark"), "part", "left_anti")
-        text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "segment")))["segment"], "")
-        stated = kept.groupBy("description").agg(F.btrim(text, F.lit("; ")).alias("stated"))
+        profile = store(visit_profile(encounters.dropna(subset="description"), "description"), "description-profile")
+        described = store(_described(profile), "described")
+        worded = profile.join(described.select("description", "wording"), "description")
+        by_wording = store(_summed(worded, "wording", "signal", "band"), "wording-profile")
+        uses = store(_uses(described), "segment-uses")
+        terms = store(_judged_terms(described, uses, _comparisons(uses, by_wording, store)), "judged-terms")
+
+        is_remark, is_whole = F.col("is_remark"), F.col("is_whole")
+        by_words = ~F.bool_or("tells") & (2 * F.count_if(is_remark & ~is_whole) > F.count_if(~is_whole))
+        judged = lookup(uses.select("key").distinct().select("key", _terms("key")), terms, ["is_whole", "term"])
+        remarks = judged.groupBy("key").agg((F.bool_or(is_remark & is_whole) | by_words).alias("goes")).where("goes")
+
+        cut = F.posexplode(F.arrays_zip(segments().alias("segment"), "keys")).alias("place", "part")
+        parts = described.select("description", cut).withColumn("key", F.col("part.keys"))
+        parts = lookup(parts, store(remarks, "remarks"), ["key"], "left")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "part.segment", "key", "goes"))).alias("parts")
+        opening = F.array_position(F.transform("parts", lambda part: part["key"] != ""), True).alias("opening")
+        kept = F.filter("parts", lambda part: part["goes"].isNull() | (part["place"] < F.col("opening")))
+        stated = parts.groupBy("description").agg(in_order).select("*", opening)
+        stated = stated.select("description", F.btrim(F.array_join(kept["segment"], ""), F.lit("; ")).alias("stated"))
         return materialize(stated.withColumn("words", word_key(telling_words("stated"))), "stated-reasons")
 
 
-def with_reason(rows: DataFrame, evidence: str = "true") -> DataFrame:
-    """Stored `rows` with the key words of their `stated_reasons` as `reason`; null without a description."""
-    reasons = stated_reasons(rows, evidence).select("description", F.col("words").alias("reason"))
-    return lookup(rows, reasons, ["description"], "left")
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("visits").alias("visits"))
+
 
+def _terms(key: str) -> Column:
+    """A row for a whole segment, and one for each of its words."""
+    terms = F.array_prepend(F.array_distinct(F.split(key, " ")), F.col(key))
+    return F.inline(F.transform(terms, lambda term, at: F.struct((at == 0).alias("is_whole"), term.alias("term"))))
 
-def _remark_words(uses: DataFrame) -> DataFrame:
+
+def _described(profile: DataFrame) -> DataFrame:
+    """A `wording` is the XOR of the hashes of its segments, so one more XOR gives the wording without one of them."""
+    wording = F.aggregate("said", F.lit(0).cast("long"), lambda so_far, key: so_far.bitwiseXOR(F.xxhash64(key)))
     return (
-        uses.where("is_evidence")
-        .select("term", "key", "follows")
-        .distinct()
-        .groupBy("term")
-        .agg(F.count_if("follows").alias("openings"), F.count_if(~F.col("follows")).alias("opens"))
-        .where(F.col("openings") >= _LEAST_OPENINGS * F.greatest("opens", F.lit(1)))
+        _summed(profile.where("signal = 'class'"), "description")
+        .withColumn("keys", segment_keys())
+        .withColumn("said", F.array_distinct(F.array_remove("keys", "")))
+        .withColumns({"opening": F.get("said", 0), "wording": wording})
+    )
+
+
+def _uses(described: DataFrame) -> DataFrame:
+    """Each later segment `key` of each wording, its `context`, and the visits that have the context `alone`.
+
+    The context is the wording without the segment, or the bare opening if only that occurs.
+    """
+    later = described.withColumn("key", F.explode("said")).where("key != opening")
+    uses = later.groupBy("wording", "key").agg(F.min("opening").alias("opening"), F.sum("visits").alias("visits"))
+    choices = {"without": F.col("wording").bitwiseXOR(F.xxhash64("key")), "bare": F.xxhash64("opening")}
+    uses = probed = uses.withColumns(choices)
+    for name in choices:
+        uses = lookup(uses, _summed(described, "wording").toDF(name, f"{name}_visits"), [name], "left", like=probed)
+    context = F.when(F.isnull("without_visits") & F.isnotnull("bare_visits"), F.col("bare")).otherwise(F.col("without"))
+    alone = F.coalesce("without_visits", "bare_visits", F.lit(0.0))
+    return uses.select("wording", "key", "opening", "visits", context.alias("context"), alone.alias("alone"))
+
+
+def _comparisons(uses: DataFrame, by_wording: DataFrame, store: Store) -> DataFrame:
+    """A context that never stands alone is represented by its visits with other segments."""
+    cells = uses.select("wording", "context", "key", (F.col("alone") == 0).alias("is_included"))
+    cells = _summed(cells.join(by_wording, "wording"), "context", "key", "is_included", "signal", "band")
+    cells = store(cells, "segment-profile")
+    baselines = _summed(cells.where("is_included"), "context", "signal", "band").union(by_wording)
+    return store(compare(cells, baselines, "context", ["key"]), "comparisons")
+
+
+def _judged_terms(described: DataFrame, uses: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """For each later segment and each word of one, whether it `tells` visits apart, and whether it `is_remark`."""
+    term = ["is_whole", "term"]
+    added = _summed(uses, "context").toDF("context", "added")
+    optional = F.sum(F.when(F.col("alone") >= F.col("added"), F.col("visits")).otherwise(-F.col("visits"))) > 0
+    usage = (
+        lookup(uses, added, ["context"])
+        .select("*", _terms("key"))
+        .groupBy(*term)
+        .agg(F.count_distinct("opening").alias("follows"), optional.alias("is_optional"))
+    )
+    opens = described.select("opening").dropna().distinct().select(_terms("opening")).groupBy(*term).count()
+    claims = F.sum(F.when((F.col("signal") == "claim") & ~F.col("is_included"), F.col("weight")))
+    evidence = (
+        comparisons.select("*", _terms("key"))
+        .groupBy(*term, "signal")
+        .agg(differ().alias("tells"), claims.alias("claims"))
+        .groupBy(*term)
+        .agg(F.bool_or("tells").alias("tells"), F.sum("claims").alias("claims"))
     )
+    known = usage.join(opens, term, "left").join(evidence, term, "left").fillna({"tells": False, "claims": 0})
+    recurs = F.col("follows") >= _LEAST_OPENINGS * F.greatest("count", F.lit(1))
+    is_place = F.arrays_overlap(F.split("term", " "), F.lit(_PLACES))
+    dispensable = F.col("is_optional") | (F.col("claims") >= _ENOUGH_CLAIMS) | is_place
+    return known.select(*term, "tells", (~F.col("tells") & recurs & dispensable).alias("is_remark"))

@@ -7,7 +7,7 @@ from wardtally.operators.near_match import one_edit_candidates
 from wardtally.operators.remarks import stated_reasons
 from wardtally.operators.skew import lookup
 from wardtally.operators.tally import revenue_split, tally
-from wardtally.sources.scratch import materialize, materialized
+from wardtally.sources.scratch import materialize
 
 NO_REASON = "(not stated)"
 
@@ -19,8 +19,9 @@ def visit_reason_groups(encounters: DataFrame) -> DataFrame:
     """Every stored description with the `reason` it stands for, and the visit rows of each and of the reason.
 
     Descriptions share a reason if they differ only in case, spacing, punctuation, accents, filler words, one
-    mistyped letter, word order that has no meaning, or a remark such as a ward (see `wardtally.operators.remarks`).
-    A reason is named by its commonest wording. Join on `description` to regroup any report.
+    mistyped letter, word order that has no meaning, or a remark, such as a ward, that makes no difference to the
+    visits (see `wardtally.operators.remarks`). A reason is named by its commonest wording. Join on `description` to
+    regroup any report.
     """
     return _with_reasons(encounters).select(
         "description", "reason", "num_encounter", "reason_descriptions", "reason_encounters"
@@ -38,9 +39,8 @@ def revenue_by_reason(encounters: DataFrame) -> DataFrame:
 
 def _with_reasons(encounters: DataFrame) -> DataFrame:
     """The tally per description with its reason. The text work is done once per description, not per visit."""
-    with materialized(tally(encounters, "description"), "description-totals") as totals:
-        worded = totals.join(stated_reasons(totals), "description", "left").fillna({"words": ""})
-        descriptions = materialize(worded, "descriptions")
+    worded = tally(encounters, "description").join(stated_reasons(encounters), "description", "left")
+    descriptions = materialize(worded.fillna({"words": ""}), "descriptions")
     popularity = F.struct((-F.col("num_encounter")).alias("rarity"), "stated")
     wordings = descriptions.groupBy("words").agg(
         F.sum("num_encounter").alias("visits"),
