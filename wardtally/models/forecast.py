@@ -1,9 +1,8 @@
 """Monthly visits per class, forecast for capacity planning.
 
-Spark counts the visits per class and month. Each class's series, which the calendar bounds, then gets a
-Poisson regression on level, growth and month of the year. Every month since the class's first visit takes part.
-Penalties draw growth and season toward those of the whole hospital, and the hospital's toward none, so a short
-or thin history borrows what it cannot show, and a class with a season of its own keeps that.
+Spark counts the visits per class and month. Each class's series, which the calendar bounds, then gets a robust model
+of level, growth and season (see `monthly_series`). Growth and season are drawn toward those of the established classes
+together, so a short or thin history borrows what it cannot show, and a class with a season of its own keeps that.
 """
 
 from datetime import date
@@ -16,17 +15,12 @@ from pyspark.sql import functions as F
 from wardtally.functions.nulls import present
 from wardtally.functions.times import day_of, moment_at, month_number
 from wardtally.functions.visits import visit_class
+from wardtally.models.monthly_series import FLAT, fit_pattern
 from wardtally.sources.scratch import materialize
 from wardtally.sources.shipping import supply_package
 
-_HALF_LIFE_MONTHS, _SHIFT_HALF_LIFE_MONTHS = 24, 3
-
-# How far yearly growth and a month's season are expected to depart from the wider pattern, in logarithms.
-_GROWTH_SPREAD, _SEASON_SPREAD = 0.02, 0.04
-
-# The terms of a pattern are its level, its growth per year and twelve seasons.
-_TERMS = 14
-_NEWTON_STEPS, _LOOSE_STEPS = 40, 8
+# A class is established if it has visits in this share of the months of the class with the most.
+_ESTABLISHED = 0.8
 
 
 def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int = 12) -> DataFrame:
@@ -41,15 +35,14 @@ def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int
         .agg(F.count_distinct("id").alias("actual"))
     )
     counts = materialize(counts, "monthly-visits")
-    totals = dict(counts.where(F.col("ahead") < 0).groupBy("ahead").sum("actual").collect())
-    hospital = _fit(pd.Series(totals), np.zeros(_TERMS)) if totals else np.zeros(_TERMS)
+    hospital = _shared_shape(counts.where(F.col("ahead") < 0))
 
     def forecast_class(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         visits, ahead = rows.set_index("ahead")["actual"], np.arange(months)
         history = visits[visits.index < 0]
         if history.empty:
             return pd.DataFrame()
-        forecast = np.exp(_design(ahead) @ _fit(history, hospital))
+        forecast = fit_pattern(history, hospital).expected(ahead)
         actual = visits.reindex(ahead, fill_value=0).to_numpy()
         return pd.DataFrame({"visit_class": key[0], "ahead": ahead, "actual": actual, "forecast": forecast})
 
@@ -59,55 +52,11 @@ def monthly_visit_forecast(encounters: DataFrame, first_month: date, months: int
     return forecasts.select("visit_class", F.add_months(origin, "ahead").alias("month"), "actual", "forecast")
 
 
-def _design(ahead: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(ahead)), ahead / 12, np.eye(12)[ahead % 12]])
-
-
-def _fit(history: pd.Series, wider: np.ndarray) -> np.ndarray:
-    """The pattern of visits that are indexed by months ahead, penalised for departing from the `wider` one.
-
-    The penalty on the seasons starts loose and then settles at the spread that the series itself shows.
-    """
-    ahead = np.arange(history.index.min(), 0)
-    visits, design = history.reindex(ahead, fill_value=0).to_numpy(float), _design(ahead)
-    weights = _weights(visits, ahead)
-    pattern, season_variance, noise = wider.copy(), 10.0, 1.0
-    pattern[0] = np.log(np.average(visits, weights=weights))
-    for step in range(_NEWTON_STEPS):
-        # Months centuries back weigh nothing, but their expected visits must stay finite.
-        expected = np.exp(np.minimum(design @ pattern, 100))
-        penalty = np.array([1e-9, _GROWTH_SPREAD**-2, *[1 / season_variance] * 12])
-        covariance = np.linalg.inv(design.T * (weights * expected / noise) @ design + np.diag(penalty))
-        move = covariance @ (design.T @ (weights * (visits - expected) / noise) - penalty * (pattern - wider))
-        pattern += move / max(1, np.abs(move).max())
-        if step >= _LOOSE_STEPS:
-            determined = (1 - np.diag(covariance)[2:] / season_variance).sum()
-            season_variance = (np.square(pattern - wider)[2:].sum() + 2 * _SEASON_SPREAD**2) / (determined + 2)
-            noise = max(1, np.average(np.square(visits - expected) / (expected + 0.1), weights=weights))
-    pattern[0] += _recent_shift(visits, expected, weights * 2.0 ** (ahead / _SHIFT_HALF_LIFE_MONTHS))
-    return pattern
-
-
-def _recent_shift(visits: np.ndarray, expected: np.ndarray, weights: np.ndarray) -> float:
-    """How far the level has lately moved, as when a ward opens or closes. A gap within chance hardly counts."""
-    due, gap = weights @ expected, weights @ (visits - expected)
-    chance = 9 * np.square(weights) @ (expected + np.square(_SEASON_SPREAD * expected))
-    return np.log1p(gap / due * gap**2 / (gap**2 + chance)) if chance else 0.0
-
-
-def _weights(visits: np.ndarray, ahead: np.ndarray) -> np.ndarray:
-    """How much each month says about the future.
-
-    Weights halve every two years. They are also low for a month that towers over its neighbours and over the same
-    month of the years around it, as a placeholder date makes one do, and while a class has not yet had one typical
-    month's visits in all, since a few misdated visits before it opened would look like explosive growth.
-    """
-    recency = 2.0 ** (ahead / _HALF_LIFE_MONTHS)
-    padded = np.pad(visits, 12)
-    company = np.max([np.roll(padded, shift)[12:-12] for shift in (-12, -1, 1, 12)], axis=0)
-    excess = np.maximum(visits - 2 * company, 0) / (company + 4)
-    plausible = 1 / (1 + excess**4)
-    typical = np.average(visits, weights=plausible * visits)
-    opened = np.minimum(np.cumsum(visits) / typical, 1) ** 6
-    weights = np.maximum(recency * plausible * opened, 1e-200)
-    return weights / weights.max()
+def _shared_shape(history: DataFrame) -> np.ndarray:
+    """Classes that opened, closed or run for a season are left out, or others would borrow their ups and downs."""
+    classes = history.groupBy("visit_class").agg(F.collect_list(F.struct("ahead", "actual")).alias("months"))
+    longest = classes.agg(F.max(F.size("months"))).first()[0]
+    if longest is None:
+        return FLAT
+    established = classes.where(F.size("months") >= _ESTABLISHED * longest).select(F.inline("months"))
+    return fit_pattern(pd.Series(dict(established.groupBy("ahead").sum("actual").collect()))).shape
