@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +16,10 @@ LOCAL_FOLDER_VARIABLE = "WARDTALLY_WORK_DIR"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session that is writing working data: how many of its threads are, and its setting before they began.
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = Lock()
+
 Store = Callable[[DataFrame, str], DataFrame]
 
 
@@ -71,11 +76,20 @@ def _write_to_new_folder(rows: DataFrame, purpose: str) -> tuple[DataFrame, Java
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection."""
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
+
+    The setting belongs to the session. Of the threads that write at once, the first makes it and the last undoes it.
+    """
+    with _writers_lock:
+        writers, before = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        _writers[spark] = writers + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        with _writers_lock:
+            writers, before = _writers.pop(spark)
+            if writers > 1:
+                _writers[spark] = writers - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
