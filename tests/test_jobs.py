@@ -2,6 +2,7 @@
 
 import hmac
 import random
+import shutil
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -12,7 +13,9 @@ from tests.support.awkward import awkward_tables
 from tests.support.checks import assert_matches_statement, assert_same_rows, rows_of, sql_rows
 from tests.support.failures import stopped_before_publishing
 from tests.support.period import LAST_DAY
-from tests.support.tables import deliver, frame, write_source
+from tests.support.tables import arrow_table, deliver, frame, write_source
+from wardtally import reports
+from wardtally.jobs import consolidation
 from wardtally.jobs.active_patients import ActivePatients
 from wardtally.jobs.changes import VisitStore, merge_encounter_changes
 from wardtally.jobs.consolidation import ConsolidatedVisits, consolidate_visit_sources
@@ -20,9 +23,10 @@ from wardtally.jobs.extract import ExtractStore, load_encounter_extract, parse_l
 from wardtally.jobs.monthly_revenue import MonthlyRevenue, refresh_monthly_revenue
 from wardtally.jobs.report_suite import publish_report_suite
 from wardtally.jobs.research_extract import check_group_sizes, publish_research_extract
-from wardtally.jobs.validation import ValidatedVisits, validate_encounters
+from wardtally.jobs.validation import ValidatedVisits, check_visits, validate_encounters
 from wardtally.jobs.visit_facts import facts_table, publish_visit_facts
 from wardtally.jobs.visit_history import VisitHistory, visit_history_as_of
+from wardtally.sources.deliveries import ChangedFileError
 from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import CHANGES, ENCOUNTERS, EXTRACT, RECORDED_ENCOUNTERS
 from wardtally.statements import statement
@@ -195,13 +199,67 @@ def test_a_refresh_counts_a_late_file_and_a_redelivered_copy_once(spark, tmp_pat
         assert rows_of(refresh_monthly_revenue(spark, source, output).select("num_encounter", "num_added")) == [(3, 2)]
 
 
+def test_a_copied_source_adds_nothing_and_a_rewritten_file_stops_the_refresh(spark, tmp_path, output):
+    def refreshed(folder, *costs):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        visits = [{"id": f"e{number}", "total_claim_cost": cost} for number, cost in enumerate(costs)]
+        pq.write_table(arrow_table("encounters", visits), tmp_path / folder / "encounters.parquet")
+        return rows_of(refresh_monthly_revenue(spark, str(tmp_path / folder), output).select("num_added", "cost"))
+
+    assert refreshed("here", 10, 20) == refreshed("there", 10, 20) == [(2, 30.0)]
+    for costs in [(10, 20, 30), (10, 21)]:
+        with pytest.raises(ChangedFileError, match="such as encounters"):
+            refreshed("there", *costs)
+    assert MonthlyRevenue(spark, output).summary().first().cost == 30
+
+
+def test_files_are_scanned_in_batches_and_may_be_renamed_but_not_lost(spark, tmp_path, output):
+    def visits(**options):
+        return refresh_monthly_revenue(spark, source, output, files_per_scan=2, **options).first().num_encounter
+
+    source = write_source(tmp_path / "source", files=5, encounters=[{"id": f"e{number}"} for number in range(5)])
+    first, second, third, *_ = tmp_path.glob("source/encounters.parquet/*")
+    assert visits() == 5
+    first.rename(first.with_name("renamed.parquet"))
+    shutil.copy(second, second.with_name("delivered-again.parquet"))
+    assert visits() == 6
+    third.unlink()
+    deliver(tmp_path / "source", "encounters", [{"id": "new"}])
+    with pytest.raises(ChangedFileError, match=third.name):
+        visits()
+    assert visits(allow_removed=True) == 7
+
+
+def test_each_version_holds_from_its_date_to_the_next_change(spark, output):
+    def day(number):
+        return datetime(2020, 1, number)
+
+    def change(number, visit, on, op="update"):
+        return {"change_id": number, "id": visit, "changed_at": day(on), "op": op}
+
+    # Change 1 loses a tie to change 2, and visit b is changed before it is recorded.
+    recorded = [{"id": "a", "recorded_at": day(1)}, {"id": "b", "recorded_at": day(7)}]
+    changes = [change(2, "a", 3), change(1, "a", 3), change(3, "a", 5, "delete"), change(0, "a", 8), change(4, "b", 4)]
+    history = VisitHistory(spark, output)
+    history.replace(frame(spark, "encounters", recorded * 2), frame(spark, "encounter_changes", changes * 2))
+    expected = {
+        2: [("a", None, day(1), day(3))],
+        3: [("a", 2, day(3), day(5))],
+        5: [("b", 4, day(4), None)],
+        9: [("a", 0, day(8), None), ("b", 4, day(4), None)],
+    }
+    for number, rows in expected.items():
+        found = history.as_of(day(number)).select("id", "last_change_id", "valid_from", "valid_to")
+        assert_same_rows(rows_of(found), rows)
+
+
 def test_the_stored_history_ends_in_the_merged_visits(spark, awkward, output):
     assert visit_history_as_of(spark, awkward, output, datetime(1000, 1, 1)).count() == 0
     latest = VisitHistory(spark, output).as_of(datetime(9999, 12, 31)).drop("valid_from", "valid_to")
     assert_matches_statement(latest, "merge_encounter_changes", awkward)
 
 
-def test_sources_are_consolidated_by_precedence_and_only_once(spark, tmp_path, output):
+def test_sources_are_consolidated_by_precedence_and_only_once(spark, tmp_path, output, monkeypatch):
     def visit(name, cost, **more):
         known = {"start": "2020-01-01", "patient": "p", "payer": "x", "payer_coverage": 1}
         return known | {"id": name, "total_claim_cost": cost} | more
@@ -229,6 +287,12 @@ def test_sources_are_consolidated_by_precedence_and_only_once(spark, tmp_path, o
     assert_same_rows(rows_of(store.published().select("id")), [("a",), ("b",), ("c",)])
     assert rows_of(store.quarantine().select("id", "reasons")) == [("f", "unknown_payer")]
     assert rows_of(store.lines.quarantine()) == [("f", 4, "e,", "bad_shape")]
+    assert rows_of(reports.cost_by_gender(spark, output)) == [(None, 1, 21.67, 1.0)]
+
+    monkeypatch.setattr(consolidation, "check_visits", lambda *tables: check_visits(*tables).where("id != 'a'"))
+    with pytest.raises(RuntimeError, match="add up to"):
+        consolidate_visit_sources(spark, source, output)
+    assert reports.revenue_totals(spark, output).first().cost == 65
 
 
 def test_the_research_extract_hides_rare_kinds_of_patient(spark, tmp_path, output):

@@ -52,6 +52,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "secret":
         # Other users can see a command line, so secrets come from the environment.
         return
+    elif parameter.annotation is bool:
+        command.add_argument("--" + parameter.name.replace("_", "-"), action="store_true")
     elif parameter.annotation == datetime | None:
         command.add_argument("--as-of", type=datetime.fromisoformat, metavar="MOMENT", help="in UTC; default: now")
     elif parameter.name == "as_of":

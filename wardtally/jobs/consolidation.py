@@ -1,20 +1,25 @@
 """Bring hospital visits, clinic files and the change feed into one corrected and validated visit table."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.jobs.changes import latest_changes
 from wardtally.jobs.extract import ExtractStore
 from wardtally.jobs.validation import check_visits
+from wardtally.sources.editions import Editions, write_apart
 from wardtally.sources.files import join
 from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_table, read_tables
-from wardtally.sources.schemas import CHANGES, ENCOUNTERS, EXTRACT, PATIENTS, PAYERS, VISIT_COLUMNS, VISIT_DDL
+from wardtally.sources.schemas import CHANGES, ENCOUNTERS, EXTRACT, LINKS, PATIENTS, PAYERS, PROCEDURES, VISIT_COLUMNS
 from wardtally.sources.scratch import materialized
-from wardtally.sources.stored_table import StoredTable
 
 _VALUES = [name for name in VISIT_COLUMNS if name != "id"]
-_SCHEMA = f"{VISIT_DDL}, source string, changed boolean, loaded_cost decimal(18,2), reasons string, outcome string"
+_STORED = [*VISIT_COLUMNS, "source", "changed", "loaded_cost", "reasons", "outcome"]
+
+# The table for each outcome. The published visits are the encounters of every report.
+_TABLES = {"published": ENCOUNTERS.name, "quarantined": "quarantined_visits", "cancelled": "cancelled_visits"}
 
 
 class ConsolidatedVisits:
@@ -22,39 +27,51 @@ class ConsolidatedVisits:
 
     def __init__(self, spark: SparkSession, path: str):
         self.lines = ExtractStore(spark, join(path, "lines"))
-        self._visits = StoredTable(spark, join(path, "visits"), _SCHEMA, split_by="outcome", gather=False)
+        self._editions = Editions(spark, path)
 
-    def replace(self, encounters: DataFrame, changes: DataFrame, patients: DataFrame, payers: DataFrame) -> None:
-        """Rebuild the visits, and raise unless those stored have the counts and amounts of those that came in."""
+    def replace(self, source: str) -> None:
+        """Rebuild the visits. They are published only if those stored have the counts and amounts that came in."""
+        spark, draft = self._editions.spark, self._editions.draft()
+        encounters, changes, *dimensions = read_tables(spark, source, ENCOUNTERS, CHANGES, PATIENTS, PAYERS)
         with materialized(_corrected(encounters, self.lines.visits(), changes), "corrected-visits") as corrected:
             outcome = F.when(F.col("deleted"), "cancelled").when(F.col("reasons") == "", "published")
-            checked = check_visits(corrected, patients, payers)
-            self._visits.replace(checked.withColumn("outcome", outcome.otherwise("quarantined")))
-            expected, stored = (set(_account(rows, "source").collect()) for rows in (corrected, self._visits.read()))
+            checked = check_visits(corrected, *dimensions).withColumn("outcome", outcome.otherwise("quarantined"))
+            write_apart(checked.select(*_STORED), "outcome", draft, _TABLES)
+            expected, stored = (set(_account(rows, "source").collect()) for rows in (corrected, self._read(draft)))
         if stored != expected:
             raise RuntimeError(f"The stored visits add up to {stored}, not to {expected}")
+        borrowed = {table.name: str(source) for table in (PATIENTS, PAYERS, PROCEDURES, LINKS)}
+        self._editions.publish(draft, borrowed=borrowed)
 
     def published(self) -> DataFrame:
         """The sound visits with their `source`. Any analysis takes them as its encounters."""
-        return self._visits.read(["published"]).select(*VISIT_COLUMNS, "source")
+        return self._editions.read(_TABLES["published"]).select(*VISIT_COLUMNS, "source")
 
     def quarantine(self) -> DataFrame:
         """The visits that break a rule, with all their columns and the `reasons`."""
-        return self._visits.read(["quarantined"]).select(*VISIT_COLUMNS, "source", "reasons")
+        return self._editions.read(_TABLES["quarantined"]).select(*VISIT_COLUMNS, "source", "reasons")
 
     def account(self) -> DataFrame:
         """The stored visits and their amounts, as loaded and as corrected, per source and outcome."""
-        return _account(self._visits.read(), "source", "outcome")
+        return _account(self._read(self._editions.current()), "source", "outcome")
+
+    def _read(self, edition: str) -> DataFrame:
+        parts = (
+            self._editions.spark.read.parquet(join(edition, f"{table}.parquet")).withColumn("outcome", F.lit(outcome))
+            for outcome, table in _TABLES.items()
+        )
+        return reduce(DataFrame.union, parts)
 
 
 def consolidate_visit_sources(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store one validated table of hospital, clinic and fed-in visits, and account for every visit and amount.
 
     A hospital row beats a clinic's line with its id, a later line beats an earlier one, and a change beats both.
+    `output` then serves the reports as their source, with the patients, payers, procedures and links of `source`.
     """
     store = ConsolidatedVisits(spark, claim_output(spark, output, "consolidation"))
     store.lines.load(read_table(spark, source, EXTRACT))
-    store.replace(*read_tables(spark, source, ENCOUNTERS, CHANGES, PATIENTS, PAYERS))
+    store.replace(source)
     return store.account()
 
 

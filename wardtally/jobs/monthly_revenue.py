@@ -5,20 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardtally.functions.fingerprints import fingerprint
 from wardtally.functions.times import moment_at, month_of
 from wardtally.operators.tally import amounts, tally
 from wardtally.period import FIRST_LOAD_END
+from wardtally.sources.deliveries import FILE_DDL, inspect_files
 from wardtally.sources.files import join
 from wardtally.sources.outputs import claim_output
-from wardtally.sources.readers import read_table
 from wardtally.sources.schemas import RECORDED_ENCOUNTERS
-from wardtally.sources.scratch import materialized
+from wardtally.sources.scratch import materialized, workspace
 from wardtally.sources.stored_table import StoredTable
 
 _KEYS = ["month", "encounterclass"]
 _MEASURES = ["num_encounter", "sum_cost", "sum_coverage"]
-_SCHEMA = """month date, encounterclass string, num_encounter bigint, sum_cost decimal(38,2),
-    sum_coverage decimal(38,2), last_load bigint, num_added bigint"""
+_TOTALS = "month date, encounterclass string, num_encounter bigint, sum_cost decimal(38,2), sum_coverage decimal(38,2)"
+_SCHEMA = f"{_TOTALS}, last_load bigint, num_added bigint"
+_FILE_TOTALS = f"is_early boolean, {_TOTALS}"
 
 
 class MonthlyRevenue:
@@ -26,7 +28,7 @@ class MonthlyRevenue:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _SCHEMA, split_by="month")
-        self._files = StoredTable(spark, join(path, "_files"), "file string, delivery bigint")
+        self._files = StoredTable(spark, join(path, "_files"), f"{FILE_DDL}, totals array<struct<{_FILE_TOTALS}>>")
 
     def loads(self) -> list[str]:
         """The names of the loads that are in, oldest first."""
@@ -34,11 +36,48 @@ class MonthlyRevenue:
 
     def add(self, encounters: DataFrame, load: str) -> None:
         """Add the visits of a named load to the months they belong to. A load that is in is skipped."""
+        self._merge(tally(encounters.withColumn("month", month_of("start")), *_KEYS), load)
+
+    def add_new_files(self, source: str, cutoff: datetime, files_per_scan: int, allow_removed: bool) -> None:
+        """Add every row of the visit files that no earlier call has seen, whatever its times.
+
+        The files are first noted, with their totals, as a numbered delivery, which then names its load. So a stop in
+        between loses and repeats nothing. The first delivery is two loads: rows recorded before `cutoff`, and others.
+        """
+
+        def summarise(rows: DataFrame) -> DataFrame:
+            is_early = F.coalesce(F.col("recorded_at") < moment_at(cutoff), F.lit(False))
+            content = fingerprint("id", "start", "encounterclass", "total_claim_cost", "payer_coverage", "recorded_at")
+            rows = rows.withColumns({"is_early": is_early, "month": month_of("start")})
+            totals = tally(rows, "path", "is_early", *_KEYS, also=[content.alias("content")])
+            listed = F.collect_list(F.struct("is_early", *_KEYS, *_MEASURES)).alias("totals")
+            return totals.groupBy("path").agg(F.sum("content").alias("content"), listed)
+
+        self._load_last_delivery(cutoff)
+        with workspace() as store:
+            known = self._files.read()
+            files = inspect_files(known, source, RECORDED_ENCOUNTERS, summarise, store, files_per_scan, allow_removed)
+            if files is not None:
+                files = store(files.withColumn("totals", F.when(F.col("is_new"), F.col("totals"))), "files")
+                delivery = self._files.notes().get("delivery", 0) + (not files.where("is_new").isEmpty())
+                self._files.replace(files, delivery=delivery)
+        self._load_last_delivery(cutoff)
+
+    def _load_last_delivery(self, cutoff: datetime) -> None:
+        if not (delivery := self._files.notes().get("delivery")):
+            return
+        totals = self._files.read().select(F.inline("totals"))
+        if delivery == 1:
+            self._merge(totals.where("is_early"), f"recorded before {cutoff}")
+            totals = totals.where("NOT is_early")
+        self._merge(totals, f"delivery {delivery}")
+
+    def _merge(self, totals: DataFrame, load: str) -> None:
         loads = self.loads()
         if load in loads:
             return
-        totals = tally(encounters.withColumn("month", month_of("start")), *_KEYS).select(*_KEYS, *_MEASURES)
-        with materialized(totals.withColumn("num_added", F.col("num_encounter")), "revenue-load") as added:
+        totals = totals.select(*_KEYS, *_MEASURES, F.col("num_encounter").alias("num_added"))
+        with materialized(totals, "revenue-load") as added:
             months = self.table.parts_of(added)
             stored = self.table.read(months).select(*_KEYS, *_MEASURES, F.lit(0).alias("num_added"))
             merged = (
@@ -49,34 +88,6 @@ class MonthlyRevenue:
             )
             self.table.replace(merged, months, loads=[*loads, load])
 
-    def add_new_files(self, encounters: DataFrame, cutoff: datetime) -> None:
-        """Add every row of the files behind `encounters` that no earlier call has seen, whatever its times.
-
-        The files are first noted as a numbered delivery, which then names its load, so a stop in between loses and
-        repeats nothing. The first delivery is two loads: the rows recorded before `cutoff`, and the others.
-        """
-        rows = encounters.withColumn("file", F.col("_metadata.file_path"))
-        self._load_last_delivery(rows, cutoff)
-        unseen = rows.select("file").distinct().join(self._files.read(), "file", "left_anti")
-        with materialized(unseen, "new-files") as files:
-            if not files.isEmpty():
-                delivery = self._files.notes().get("delivery", 0) + 1
-                self._files.append(files.withColumn("delivery", F.lit(delivery)), delivery=delivery)
-                self._load_last_delivery(rows, cutoff)
-
-    def _load_last_delivery(self, rows: DataFrame, cutoff: datetime) -> None:
-        delivery = self._files.notes().get("delivery")
-        if delivery is None or f"delivery {delivery}" in self.loads():
-            return
-        # Spark lists these files anyway, and a filter on their paths keeps it from opening others.
-        files = self._files.read().where(F.col("delivery") == delivery).select("file").collect()
-        delivered = rows.where(F.col("file").isin([row.file for row in files]))
-        if delivery == 1:
-            early = F.coalesce(F.col("recorded_at") < moment_at(cutoff), F.lit(False))
-            self.add(delivered.where(early), f"recorded before {cutoff}")
-            delivered = delivered.where(~early)
-        self.add(delivered, f"delivery {delivery}")
-
     def summary(self) -> DataFrame:
         """The stored totals. `num_added` counts the visits that the latest load brought."""
         added = F.when(F.col("last_load") == len(self.loads()), F.col("num_added")).otherwise(0)
@@ -84,13 +95,19 @@ class MonthlyRevenue:
 
 
 def refresh_monthly_revenue(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: datetime = FIRST_LOAD_END
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: datetime = FIRST_LOAD_END,
+    files_per_scan: int = 5_000,
+    allow_removed: bool = False,
 ) -> DataFrame:
     """Load the visits recorded before `cutoff`, then all others, and return the stored summary.
 
-    A later run on the same output adds the files that have arrived since, late and repeated rows included. As for a
-    stream, a delivered file must not be changed or renamed.
+    A later run on the same output adds the files that have arrived since, late and repeated rows included. Files that
+    were only moved, copied or renamed add nothing. If the rows of a loaded file have changed or are gone, the job stops
+    before it adds anything; with `allow_removed`, deleted files just stay counted.
     """
     revenue = MonthlyRevenue(spark, claim_output(spark, output, "monthly-revenue", cutoff=cutoff.isoformat()))
-    revenue.add_new_files(read_table(spark, source, RECORDED_ENCOUNTERS), cutoff)
+    revenue.add_new_files(source, cutoff, files_per_scan, allow_removed)
     return revenue.summary()

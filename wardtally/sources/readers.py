@@ -1,9 +1,9 @@
 """Read input tables with their declared schemas.
 
-A source is a folder that holds `NAME.parquet` or `NAME.csv` (one file or a folder of files) for each table, or
-`catalog:DATABASE` for tables in the session catalog. Column names match in any case and extra columns are
-ignored. A missing column is an error: Spark would otherwise read it as nulls and every report would be
-quietly wrong.
+A source is a folder that holds `NAME.parquet` or `NAME.csv` (one file or a folder of files) for each table, the
+output of a job that publishes such tables, or `catalog:DATABASE` for tables in the session catalog. Column names match
+in any case and extra columns are ignored. A missing column is an error: Spark would otherwise read it as nulls and
+every report would be quietly wrong.
 """
 
 from pyspark.errors import AnalysisException
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
 
 from wardtally.functions.times import EPOCH, moment_at
+from wardtally.sources.editions import Editions
 from wardtally.sources.files import Folder, join
 from wardtally.sources.schemas import MOMENT, MONEY, NUMBER, TEXT, Table
 
@@ -25,14 +26,28 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """The declared columns of one table."""
+    stored, parquet = _as_stored(spark, source, table)
+    if parquet is None:
+        return conform(stored, table)
+    return spark.read.schema(table.schema).parquet(parquet).selectExpr(*table.schema.names)
+
+
+def read_whole_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """Like `read_table`, but with the undeclared columns too, all in their stored order."""
+    stored, _ = _as_stored(spark, source, table)
+    types = _stored_types(stored.schema, table)
+    return stored.withColumns({one.name: _cast(one.name, types[one.name], one.dataType) for one in table.schema})
+
+
+def table_path(spark: SparkSession, source: str, table: Table) -> str:
+    """The file or folder that holds a table."""
     if name := _catalog_name(source, table):
-        return conform(spark.table(name), table)
-    folder, exported = Folder(spark, source), f"{table.name}.csv"
-    if folder.exists(exported) and not folder.exists(f"{table.name}.parquet"):
-        return conform(spark.read.options(**_STRICT_CSV).csv(join(source, exported)), table)
-    path = join(source, f"{table.name}.parquet")
-    check_schema(spark.read.parquet(path).schema, table)
-    return spark.read.schema(table.schema).parquet(path).selectExpr(*table.schema.names)
+        return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").tail(1)[0].data_type
+    folder, names = Folder(spark, source), [f"{table.name}.parquet", f"{table.name}.csv"]
+    name = next(filter(folder.exists, names), None)
+    if name is None and (edition := Editions(spark, source).notes()):
+        return table_path(spark, edition.get("borrowed", {}).get(table.name, join(source, edition["folder"])), table)
+    return join(source, name or names[0])
 
 
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
@@ -76,6 +91,18 @@ def check_schema(found: StructType, table: Table) -> None:
         raise SchemaError(f"Table {table.name} has columns of the wrong type: {'; '.join(wrong)}")
 
 
+def _as_stored(spark: SparkSession, source: str, table: Table) -> tuple[DataFrame, str | None]:
+    """A table with all its columns, and its path if it is plain Parquet, whose types are then checked."""
+    if name := _catalog_name(source, table):
+        return spark.table(name), None
+    path = table_path(spark, source, table)
+    if path.endswith(".csv"):
+        return spark.read.options(**_STRICT_CSV).csv(path), None
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, table)
+    return stored, path
+
+
 def _catalog_name(source: str, table: Table) -> str | None:
     scheme, _, database = str(source).partition(":")
     return f"{database}.{table.name}" if scheme == "catalog" and database else None
