@@ -10,10 +10,14 @@ from wardtally.jobs.active_patients import approx_active_patients
 from wardtally.jobs.audit import audit_table_columns
 from wardtally.jobs.changes import merge_encounter_changes
 from wardtally.jobs.consolidation import consolidate_visit_sources
+from wardtally.jobs.drift import monitor_visit_drift
 from wardtally.jobs.extract import load_encounter_extract
+from wardtally.jobs.ledger import post_billing_ledger
 from wardtally.jobs.monthly_revenue import refresh_monthly_revenue
+from wardtally.jobs.patient_export import export_patient_records
 from wardtally.jobs.report_suite import publish_report_suite
 from wardtally.jobs.research_extract import publish_research_extract
+from wardtally.jobs.retention import archive_inactive_patients
 from wardtally.jobs.validation import validate_encounters
 from wardtally.jobs.visit_facts import publish_visit_facts
 from wardtally.jobs.visit_history import visit_history_as_of
@@ -35,6 +39,10 @@ JOBS = [
     publish_research_extract,
     refresh_monthly_revenue,
     approx_active_patients,
+    archive_inactive_patients,
+    export_patient_records,
+    monitor_visit_drift,
+    post_billing_ledger,
 ]
 STREAMS = [
     stream_revenue_by_class,

@@ -13,3 +13,6 @@ OUTCOMES_KNOWN_BEFORE = date(2024, 6, 1)
 
 # The first month that is forecast.
 FORECAST_FROM = date(2023, 7, 1)
+
+# People who have not been seen from this moment on are archived.
+RETAINED_FROM = datetime(2019, 7, 1)
