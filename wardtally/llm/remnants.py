@@ -4,11 +4,14 @@ Cutting lines strips a near copy down to its edited lines, and that remnant no l
 document takes part twice, as it is and as it was, and goes if either form has an earlier near copy.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.corpus import digest_of, document_key, text_of, texts_of
 from wardtally.llm.near_duplicates import class_leaders, one_row_of_each
+from wardtally.operators.skew import skew_join
 from wardtally.sources.scratch import materialize, workspace
 
 
@@ -24,20 +27,27 @@ def drop_copies_and_remnants(docs: DataFrame, uncut: DataFrame, least_words: int
     is_short = ~text.rlike(rf"\A(?:\s*+\S++){{{least_words}}}")
     facts = "doc_id", key, is_short.alias("is_short"), digest_of(text).alias("digest"), _lines(text).alias("lines")
     with workspace() as store:
-        present = store(docs.select(*facts).dropDuplicates(["document"]), "present-texts")
-        named = present.dropna(subset="doc_id").groupBy("doc_id").agg(F.count("*").alias("texts"))
-        traceable = store(present.join(named.where("texts = 1"), "doc_id", "left_semi"), "traceable-texts")
+        present = store(docs.select(*facts), "present-texts")
+        ids = present.groupBy("doc_id").agg(
+            (F.min("document") != F.max("document")).alias("is_shared"),
+            *(F.first(name).alias(name) for name in ("document", "is_short", "lines")),
+        )
         was_cut = (F.xxhash64("text") != F.col("document.version")) & _holds_all(F.col("text"), F.col("lines"))
-        earlier = texts_of(uncut).join(traceable, "doc_id").where(was_cut).select("document", "is_short", "text")
-        earlier = store(earlier.withColumn("digest", digest_of(F.col("text"))), "earlier-texts")
-
-        untraceable = present.where("is_short").join(traceable, "document", "left_anti").select("document")
-        stubs = store(earlier.where("is_short").select("document").union(untraceable).distinct(), "stubs")
-        forms = docs.select(key, is_short.alias("is_short"), text.alias("text")).union(earlier.drop("digest"))
+        earlier = skew_join(texts_of(uncut), ids.where("NOT is_shared"), ["doc_id"]).where(was_cut)
+        earlier = store(earlier.select("document", "is_short", "text"), "earlier-texts")
+        forms = docs.select(key, is_short.alias("is_short"), text.alias("text")).union(earlier)
         leaders = class_leaders(forms.select(F.struct("is_short", "document").alias("document"), "text"))
-        both = present.select("document", "digest").union(earlier.select("document", "digest"))
-        beaten = both.join(leaders, "digest").where("document != leader.document").select("document")
-        staying = materialize(present.select("document").subtract(beaten.union(stubs)), "staying")
+
+        digests = present.select("document", "digest").union(earlier.select("document", digest_of(F.col("text"))))
+        going = [
+            digests.join(leaders, "digest").where("document != leader.document"),
+            earlier.where("is_short"),
+            present.where("is_short").join(ids.where("is_shared").select("doc_id"), "doc_id", "left_semi"),
+            present.where("is_short AND doc_id IS NULL"),
+        ]
+        votes = reduce(DataFrame.union, (rows.select("document", F.lit(rows is present)) for rows in [present, *going]))
+        verdicts = votes.toDF("document", "stays").groupBy("document").agg(F.bool_and("stays").alias("stays"))
+        staying = materialize(verdicts.where("stays").select("document"), "staying")
     return one_row_of_each(docs, staying)
 
 
