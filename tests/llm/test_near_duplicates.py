@@ -13,6 +13,7 @@ from wardtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_c
 from wardtally.llm.order_minhash import OrderMinHash, word_sequences
 from wardtally.llm.queries import near_duplicates
 from wardtally.llm.text_matcher import TextMatcher
+from wardtally.sources.scratch import materialize
 
 
 def edit_distance(first, second):
@@ -43,8 +44,8 @@ def formed_pairs(monkeypatch):
     formed = {"screened": [], "aligned": []}
 
     def recording(name):
-        def step(*arguments, original=getattr(TextMatcher, name)):
-            result = original(*arguments)
+        def step(*arguments, original=getattr(TextMatcher, name), **options):
+            result = materialize(original(*arguments, **options), name)
             formed[name] += map(frozenset, result.select("a", "b").collect())
             return result
 
@@ -115,7 +116,7 @@ def test_the_same_passages_in_other_orders_form_few_pairs(spark, formed_pairs, p
     texts += [edited(text, seed, 15) for seed, text in enumerate(texts[:20])]
     found = {row.doc_id: row.class_id for row in near_duplicate_classes(documents(spark, texts)).collect()}
     assert all(found[300 + number] == found[number] for number in range(20)) and len(set(found.values())) >= 295
-    assert len(set(formed_pairs["screened"])) < 0.05 * 320 * 319 / 2
+    assert len(set(formed_pairs["screened"])) < 0.01 * 320 * 319 / 2
     assert len(set(formed_pairs["aligned"])) == len(formed_pairs["aligned"])
 
 
