@@ -18,8 +18,15 @@ Batches = Iterator[pa.RecordBatch]
 
 def map_slices(rows: DataFrame, work: Callable[[Batches], Batches], schema: str, sized_by: str = "text") -> DataFrame:
     """`mapInArrow` on slices of at most `SLICE_ROWS` rows and, but for their last row, 1 Mi bytes or list items."""
+
+    def task(batches: Batches) -> Batches:
+        yield from work(_slices(batches, sized_by))
+        # The worker outlives its task, and would hold on to its peak while the JVM needs the memory.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     supply_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(_slices(batches, sized_by)), schema)
+    return rows.mapInArrow(task, schema)
 
 
 def _slices(batches: Batches, sized_by: str) -> Batches:
