@@ -1,7 +1,8 @@
 """Near-duplicate removal for documents whose repeated lines have already been cut.
 
 Cutting lines strips a near copy down to its edited lines, and that remnant no longer resembles anything. So a cut
-document takes part twice, as it is and as it was, and goes if either form has an earlier near copy.
+document is compared as it was. If it has lost much it is also compared as it is, and goes if either form has an earlier
+near copy. Forms are matched by the hashes of their lines, so the texts are shuffled no more often than without them.
 """
 
 from functools import reduce
@@ -14,6 +15,11 @@ from wardtally.llm.near_duplicates import class_leaders, one_row_of_each
 from wardtally.operators.skew import skew_join
 from wardtally.sources.scratch import materialize, workspace
 
+# A document that has kept this share of its text is a near copy of its earlier form, which can stand for both.
+_MOSTLY = 0.8
+# What a form belongs to, in the order in which it is preferred as the leader of its class.
+_FORM = ["is_short", "document"]
+
 
 def drop_copies_and_remnants(docs: DataFrame, uncut: DataFrame, least_words: int = 20) -> DataFrame:
     """One row, with all its columns, of each class of near copies; but none that was cut to under `least_words`.
@@ -23,24 +29,26 @@ def drop_copies_and_remnants(docs: DataFrame, uncut: DataFrame, least_words: int
     null, or shared by different texts, have no known earlier form, so they count as cut whenever they are too short.
     All else is as in `near_duplicate_classes`.
     """
-    key, text = document_key(docs).alias("document"), text_of(docs)
-    is_short = ~text.rlike(rf"\A(?:\s*+\S++){{{least_words}}}")
-    facts = "doc_id", key, is_short.alias("is_short"), digest_of(text).alias("digest"), _lines(text).alias("lines")
+    is_short = (~text_of(docs).rlike(rf"\A(?:\s*+\S++){{{least_words}}}")).alias("is_short")
     with workspace() as store:
-        present = store(docs.select(*facts), "present-texts")
+        present = store(docs.select("doc_id", document_key(docs).alias("document"), is_short, _form(docs)), "present")
         ids = present.groupBy("doc_id").agg(
             (F.min("document") != F.max("document")).alias("is_shared"),
-            *(F.first(name).alias(name) for name in ("document", "is_short", "lines")),
+            *(F.first(name).alias(name) for name in ("document", "is_short", "form")),
         )
-        was_cut = (F.xxhash64("text") != F.col("document.version")) & _holds_all(F.col("text"), F.col("lines"))
-        earlier = skew_join(texts_of(uncut), ids.where("NOT is_shared"), ["doc_id"]).where(was_cut)
-        earlier = store(earlier.select("document", "is_short", "text"), "earlier-texts")
-        forms = docs.select(key, is_short.alias("is_short"), text.alias("text")).union(earlier)
-        leaders = class_leaders(forms.select(F.struct("is_short", "document").alias("document"), "text"))
+        whole = store(uncut.select(uncut["doc_id"].cast(docs.schema["doc_id"].dataType), _form(uncut)), "uncut")
+        earlier = skew_join(whole.toDF("doc_id", "whole"), ids.where("NOT is_shared"), ["doc_id"])
+        earlier = earlier.where("whole.digest != form.digest AND size(array_except(form.lines, whole.lines)) = 0")
+        replaces = (F.col("is_short") | (F.col("form.bytes") >= _MOSTLY * F.col("whole.bytes"))).alias("replaces")
+        earlier = store(earlier.select(*_FORM, "whole.digest", replaces), "earlier")
+        own = present.join(earlier.where("replaces"), "document", "left_anti").select(*_FORM, "form.digest")
+        forms = own.union(earlier.drop("replaces"))
 
-        digests = present.select("document", "digest").union(earlier.select("document", digest_of(F.col("text"))))
+        firsts = forms.groupBy("digest").agg(F.min(F.struct(*_FORM)).alias("first"))
+        copies = texts_of(docs).union(texts_of(uncut)).groupBy(digest_of(F.col("text")).alias("digest"))
+        leaders = class_leaders(copies.agg(F.first("text").alias("text")).join(firsts, "digest"))
         going = [
-            digests.join(leaders, "digest").where("document != leader.document"),
+            forms.join(leaders, "digest").where("document != leader.document"),
             earlier.where("is_short"),
             present.where("is_short").join(ids.where("is_shared").select("doc_id"), "doc_id", "left_semi"),
             present.where("is_short AND doc_id IS NULL"),
@@ -51,9 +59,8 @@ def drop_copies_and_remnants(docs: DataFrame, uncut: DataFrame, least_words: int
     return one_row_of_each(docs, staying)
 
 
-def _lines(text: Column) -> Column:
-    return F.transform(F.array_remove(F.split(text, "\n"), ""), lambda line: F.xxhash64(line))
-
-
-def _holds_all(text: Column, lines: Column) -> Column:
-    return F.size(F.array_except(lines, _lines(text))) == 0
+def _form(docs: DataFrame) -> Column:
+    """What is needed of a text to tell that another was cut from it."""
+    text = text_of(docs)
+    lines = F.transform(F.array_remove(F.split(text, "\n"), ""), lambda line: F.xxhash64(line)).alias("lines")
+    return F.struct(digest_of(text).alias("digest"), F.octet_length(text).alias("bytes"), lines).alias("form")
