@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.support import unordered, with_clashing_columns
 from tests.support.checks import plan_of
 from wardtally.llm.queries import url_verdicts
@@ -57,6 +59,24 @@ def test_many_rules_agree_with_trying_each(spark, as_if_large):
     assert unordered(found) == unordered((*page, *decide(*page[1:])) for page in pages)
 
 
+def crawl(spark, size):
+    """A third of the pages have no url, a third are blocked and a third allowed."""
+    url = F.format_string("http://w%d.example.org/%s/%d", "id", F.expr("IF(id % 3 = 1, 'es', 'fr')"), "id")
+    pages = spark.range(size).select(F.col("id").alias("page_id"), F.when(F.col("id") % 3 > 0, url).alias("url"))
+    return judge_urls(pages, spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block")], RULES))
+
+
+def test_pages_are_not_shuffled_and_the_stored_verdicts_do_not_grow_with_them(spark):
+    result = crawl(spark, 3000)
+    assert spark.read.parquet(*result.inputFiles()).count() == 2
+    assert "BroadcastHashJoin" in plan_of(result) and "SortMergeJoin" not in plan_of(result)
+
+
+def test_hot_stems_keep_all_their_pages(spark, as_if_large):
+    counts = unordered(crawl(spark, 3000).groupBy("rule", "verdict").count())
+    assert counts == [("example.org/es/", "block", 1000), ("org/", "allow", 1000), (None, "allow", 1000)]
+
+
 def test_empty_tables(spark):
     pages, rules = spark.createDataFrame([(1, "a://b")], PAGES), spark.createDataFrame([("B", None, "block")], RULES)
     assert unordered(judge_urls(pages, rules)) == [(1, "b", "", "b", "block")]

@@ -3,6 +3,10 @@
 Every address is expanded into the expressions `host suffix + path prefix` that a rule could have. The first
 four bytes of their digests are joined to those of the rules. That side is small enough to broadcast even for
 millions of rules, and it discards nearly all expressions. The survivors are confirmed on the full digest.
+
+Only confirmed hits are shuffled, and they are merged by stem: as much of a host's end and a path's beginning as any
+rule can see. Pages then look their stem up, by a broadcast if the stored verdicts are small and with hot stems kept
+in place if not.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -11,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.corpus import text_of
+from wardtally.operators.skew import lookup
 from wardtally.sources.scratch import materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_STEM = ["host_end", "path_start"]
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -35,15 +41,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     with workspace() as store:
         listed = store(_listed(rules), "url-rules")
         prefixes = store(listed.select("prefix").distinct(), "url-prefixes")
-        fitting = (
-            _expressions(addresses.select("host", "path").distinct(), listed)
-            .join(prefixes, "prefix", "left_semi")
-            .join(listed.select("digest", "rule", "verdict"), "digest")
-        )
+        labels, lengths = map(sorted, listed.agg(F.collect_set("host_labels"), F.collect_set("path_length")).first())
+        stem = F.substring_index("host", ".", -max(labels, default=0)), F.left("path", F.lit(max(lengths, default=0)))
+        addresses = addresses.withColumns(dict(zip(_STEM, stem)))
+
         precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
-        winners = fitting.groupBy("host", "path").agg(F.max(precedence).alias("winner"))
-        winners = materialize(winners.select("host", "path", "winner.rule", "winner.verdict"), "url-verdicts")
-    return addresses.join(winners, ["host", "path"], "left").select(
+        strongest = listed.groupBy("digest").agg(F.max(precedence).alias("precedence"))
+        hits = lookup(_expressions(addresses, labels, lengths), prefixes, ["prefix"], "left_semi")
+        confirmed = lookup(hits, store(strongest, "url-digests"), ["digest"])
+        winners = confirmed.groupBy(*_STEM).agg(F.max("precedence").alias("winner"))
+        winners = materialize(winners.select(*_STEM, "winner.rule", "winner.verdict"), "url-verdicts")
+    return lookup(addresses, winners, _STEM, "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
@@ -59,16 +67,16 @@ def _listed(rules: DataFrame) -> DataFrame:
     )
 
 
-def _expressions(addresses: DataFrame, listed: DataFrame) -> DataFrame:
+def _expressions(addresses: DataFrame, labels: list[int], lengths: list[int]) -> DataFrame:
     """Only suffixes and prefixes of sizes that some rule has. The length of the longest rule bounds their number."""
-    sizes = listed.agg(F.collect_set("host_labels"), F.collect_set("path_length")).first()
-    labels, lengths = (F.lit(sorted(found)).cast("array<int>") for found in sizes)
-    suffixes = F.transform(labels, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
-    beginnings = F.transform(lengths, lambda n: F.left("path", n))
+    host, path = map(F.col, _STEM)
+    host_sizes, path_sizes = (F.lit(sizes).cast("array<int>") for sizes in (labels, lengths))
+    suffixes = F.transform(host_sizes, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    beginnings = F.transform(path_sizes, lambda n: F.left(path, n))
     return (
         addresses.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
         .withColumn("beginning", F.explode(F.array_distinct(beginnings)))
-        .select("host", "path", *_digests(F.concat("suffix", "beginning")))
+        .select(*_STEM, *_digests(F.concat("suffix", "beginning")))
     )
 
 
