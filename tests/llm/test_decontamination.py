@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose, unordered, words_of
+from wardtally.llm import decontamination
 from wardtally.llm.decontamination import MASKS, SUBSTITUTIONS, WINDOW, benchmark_overlaps, drop_contaminated
 
 
@@ -44,6 +45,34 @@ def test_overlaps_equal_those_of_every_alignment(spark, as_if_large, broadcast_s
     assert unordered(found.drop("first_word")) == unordered((n, bool(ids), ids) for n, ids in enumerate(expected))
 
 
+def test_an_instruction_that_all_items_share_is_verified_once(spark, monkeypatch):
+    instruction, possible_hits, hits = prose(1, 16), decontamination._possible_hits, []
+
+    def recorded(*tables):
+        hits.extend(possible_hits(*tables).collect())
+        return possible_hits(*tables)
+
+    monkeypatch.setattr(decontamination, "_possible_hits", recorded)
+    items = benchmark(spark, ((n, f"task {n} {instruction} {n} {prose(100 + n, 9)}") for n in range(300)))
+    found = benchmark_overlaps(documents(spark, [f"one two {instruction} three", prose(2, 30)]), items)
+    assert unordered(found) == [(0, True, list(range(300)), 2), (1, False, [], None)]
+    assert len(hits) == sum(16 - len(mask) + 1 for mask in MASKS) and all(hit.is_certain for hit in hits)
+
+
+def test_items_that_share_a_part_are_told_apart_by_the_rest(spark):
+    draw, shared = random.Random(3), [prose(seed, words) for seed, words in enumerate([7, 9, 10, 14])]
+    items = [f"{prose(10 + n, n % 3 * 3)} {shared[n % 4]} {prose(50 + n % 8, n % 5 * 2)}" for n in range(24)]
+    texts = []
+    for seed in range(200, 300):
+        passage = draw.choice(items).split()[draw.randint(0, 6) :][: draw.randint(8, 16)]
+        passage = " ".join("other" if draw.random() < 0.06 else word for word in passage)
+        texts.append(f"{prose(seed, 5)} {passage} {prose(seed + 999, 5)}")
+    expected = [[n for n, item in enumerate(items) if overlaps(text, item)] for text in texts]
+    assert len(set(map(len, expected))) > 3
+    found = benchmark_overlaps(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert unordered(found.select("doc_id", "item_ids")) == unordered(enumerate(expected))
+
+
 def test_odd_rows(spark, odd):
     ending = " ".join(ODD_ROWS[10][1].split()[-20:])
     items = benchmark(spark, 2 * [(1, ending), (None, ODD_ROWS[4][1]), (2, ODD_ROWS[2][1]), (3, None), (4, "")])

@@ -4,14 +4,20 @@ A document overlaps a benchmark item when 13 consecutive words of each agree in
 of case and punctuation. Hashing plain runs of words would miss that, so each position is hashed through spaced
 seeds: masks whose zeros ignore a word. Wherever two substitutions fall among 13 words, one of the masks fits
 between them, so no overlap is lost. Every hit is then verified on the words around it.
+
+Thousands of items can share an instruction. A hit is therefore first held against the words that all items of its seed
+have in common, which confirms or clears them all at once. Only a hit that hinges on the words in which they differ
+meets them one by one.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import WORD
-from wardtally.llm.corpus import document_key, text_of
-from wardtally.sources.scratch import materialize, materialized
+from wardtally.llm.corpus import digest_of, document_key, text_of
+from wardtally.sources.scratch import materialize, workspace
 
 WINDOW, SUBSTITUTIONS = 13, 2
 MASKS = ("1111011", "111010011")
@@ -56,18 +62,51 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, broadcast_seeds: int) -
         F.col("context").alias("item_context"),
         F.least("n_words", F.lit(WINDOW - SUBSTITUTIONS)).alias("needed"),
     )
-    with materialized(items.distinct(), "benchmark-seeds") as items:
+    with workspace() as store:
+        items = store(items.distinct(), "benchmark-seeds")
+        common = store(_in_common(items), "common-contexts")
         seeds = _seeds(docs, document_key(docs), filler=0)
-        if items.count() <= broadcast_seeds:
-            seeds = seeds.join(F.broadcast(items.select("seed")), "seed", "left_semi")
-        agreement = _best_agreement(F.col("context"), F.col("item_context"))
-        verified = seeds.join(items, "seed").where(agreement >= F.col("needed"))
+        if common.count() <= broadcast_seeds:
+            seeds = seeds.join(F.broadcast(common.select("seed")), "seed", "left_semi")
+        hits = store(_possible_hits(seeds, common), "benchmark-hits")
+
+        groups = common.select("group", "item_ids").dropDuplicates(["group"])
+        together = hits.where("is_certain").groupBy("owner", "group").agg(F.min("word").alias("word"))
+        together = together.join(groups, "group").select("owner", "word", F.explode_outer("item_ids").alias("item_id"))
+        agreement = _fullest_window(_same_places(F.col("context"), F.col("item_context")))
+        singly = hits.where("NOT is_certain").join(items, "seed").where(agreement >= F.col("needed"))
+        verified = together.union(singly.select(*together.columns))
         found = verified.groupBy(F.col("owner").alias("document")).agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("word").alias("first_word")
         )
         return materialize(found, "contaminated")
 
 
+def _in_common(items: DataFrame) -> DataFrame:
+    """Per seed: its `item_ids`, a `group` that names this set, their `common` context and its `varying` places."""
+    words = (F.col("item_context")[place] for place in range(_CONTEXT))
+    summary = items.groupBy("seed").agg(
+        F.array(*(F.when(F.min(word) == F.max(word), F.min(word)) for word in words)).alias("common"),
+        F.min("needed").alias("least_needed"),
+        F.max("needed").alias("most_needed"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+    varying = _bits(F.col("common")[place].isNull() for place in range(_CONTEXT))
+    return summary.withColumns({"varying": varying, "group": digest_of(F.to_json("item_ids"))})
+
+
+def _possible_hits(seeds: DataFrame, common: DataFrame) -> DataFrame:
+    """The hits that some item of their seed may confirm. One that all items confirm `is_certain`."""
+    same = _same_places(F.col("context"), F.col("common"))
+    return (
+        seeds.join(common, "seed")
+        .where(_fullest_window(same.bitwiseOR(F.col("varying"))) >= F.col("least_needed"))
+        .withColumn("is_certain", _fullest_window(same) >= F.col("most_needed"))
+        .withColumn("context", F.when(~F.col("is_certain"), F.col("context")))
+        .select("owner", "word", "seed", "group", "is_certain", "context")
+    )
+
+
 def _seeds(rows: DataFrame, owner: Column, filler: int) -> DataFrame:
     """One row for each word and mask, with the hashes of the words around it as `context`.
 
@@ -102,8 +141,16 @@ def _seeds(rows: DataFrame, owner: Column, filler: int) -> DataFrame:
     )
 
 
-def _best_agreement(ours: Column, theirs: Column) -> Column:
-    """The most places in which any window within two contexts agrees."""
-    same = sum(F.when(ours[place] == theirs[place], 1 << place).otherwise(0) for place in range(_CONTEXT))
+def _bits(conditions: Iterable[Column]) -> Column:
+    return sum(F.when(condition, 1 << place).otherwise(0) for place, condition in enumerate(conditions))
+
+
+def _same_places(ours: Column, theirs: Column) -> Column:
+    """One bit for each place in which two contexts agree."""
+    return _bits(ours[place] == theirs[place] for place in range(_CONTEXT))
+
+
+def _fullest_window(places: Column) -> Column:
+    """The most of these places that any window within a context holds."""
     windows = (((1 << WINDOW) - 1) << start for start in range(_LEAD + 1))
-    return F.greatest(*(F.bit_count(same.bitwiseAND(window)) for window in windows))
+    return F.greatest(*(F.bit_count(places.bitwiseAND(window)) for window in windows))
