@@ -11,6 +11,7 @@ from wardtally.llm.arrays import word_hashes
 from wardtally.llm.line_dedup import drop_duplicate_lines, duplicate_line_report
 from wardtally.llm.queries import deduplicated_lines
 from wardtally.llm.similar_lines import word_sets
+from wardtally.llm.token_sets import Rarity
 
 
 def brute_force(texts, threshold=Fraction(4, 5)):
@@ -40,6 +41,14 @@ def test_word_hashes_are_equal_exactly_for_equal_words():
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes)) == 6
 
 
+def test_rarity_adds_up_the_lines_of_all_partitions(spark):
+    lines = documents(spark, ["often"] * 40 + ["often twice once once", "twice often"]).repartition(5)
+    rarity = Rarity.count(lines, word_sets)
+    in_order = word_sets(pa.array(["once", "twice", "often"]))[0]
+    assert rarity.rarest_first(*word_sets(pa.array(["twice often once"]))).tolist() == in_order.tolist()
+    assert rarity.may_recur(in_order).tolist() == [False, True, True]
+
+
 def test_later_matches_go_even_if_their_match_went(spark):
     texts = ["a b c d\n\n---\nD, c; B a!", "a b c d e\n---", "a b c d e f\na b c x"]
     expected = [(0, 4, 1, "a b c d\n\n---"), (1, 2, 1, "---"), (2, 2, 1, "a b c x")]

@@ -56,16 +56,19 @@ def _with_outcome(docs: DataFrame, threshold: float, block_entries: int) -> tupl
             F.when(docs["text"].isNotNull(), F.array_join(left, "\n")).alias("text"),
         )
 
-    joined = docs.join(kept, document_key(docs) == kept["document"], "left")
+    # As an expression in the join's condition, the key would be hashed anew for each comparison of its sort.
+    key = free_name(docs, "key")
+    joined = docs.withColumn(key, document_key(docs)).join(kept, F.col(key) == kept["document"], "left")
     outcomes = F.transform(F.array(F.split(text_of(docs), "\n")), outcome)
     return joined.select(docs["*"], F.explode(outcomes).alias(name)), name
 
 
 def _kept_lines(docs: DataFrame, threshold: float, block_entries: int) -> DataFrame:
     """For each `document`, the `numbers` of its lines that have a word and no earlier match."""
-    occurrences = docs.select(
-        document_key(docs).alias("document"), F.posexplode(F.split(text_of(docs), "\n")).alias("number", "text")
-    ).where(F.col("text").rlike(WORD))
+    # The key comes first, or the whole text would be hashed once for each of its lines.
+    keyed = docs.select(document_key(docs).alias("document"), text_of(docs).alias("whole"))
+    occurrences = keyed.select("document", F.posexplode(F.split("whole", "\n")).alias("number", "text"))
+    occurrences = occurrences.where(F.col("text").rlike(WORD))
     distinct = occurrences.groupBy("text").agg(F.min(F.struct("document", "number")).alias("first"))
     with workspace() as store:
         lines = store(distinct.withColumn("line", F.monotonically_increasing_id()), "lines")

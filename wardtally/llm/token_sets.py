@@ -4,6 +4,7 @@ Two sets that overlap enough must share one of their first few tokens in any fix
 first keeps the lists of sets under each such token short.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -12,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import word_numbers
 from wardtally.llm.tasks import Batches, map_slices
@@ -24,6 +24,8 @@ CELL_BITS = 22
 _ROW_SHIFT = TOKEN_BITS + 8
 _TOKEN_MASK = (1 << TOKEN_BITS) - 1
 _LEVELS_PER_DOUBLING = 6
+# The cells are added up in stripes, each of which travels as one row.
+_STRIPED = (256, (1 << CELL_BITS) // 256)
 
 Sets = tuple[np.ndarray, np.ndarray]
 
@@ -74,17 +76,25 @@ class Rarity:
             counts = np.zeros(1 << CELL_BITS, np.int64)
             for part in slices:
                 np.add.at(counts, _cells(sets_of(part["text"])[0]), 1)
-            cells = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": cells.astype(np.int32), "sets": counts[cells]})
-
-        counted = map_slices(rows.select("text"), count_cells, "cell int, sets long")
-        level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2(F.sum("sets"))), F.lit(255))
-        in_its_byte = F.call_function("shiftleft", level, 8 * (F.col("cell") % 8)).alias("level")
-        packed = counted.groupBy("cell").agg(in_its_byte).groupBy(F.shiftright("cell", 3)).agg(F.bit_or("level"))
-        places, eight_levels = map(np.asarray, packed.toArrow().columns)
-        levels = np.zeros(1 << CELL_BITS, np.uint8)
-        levels.view("<i8")[places] = eight_levels
-        return cls(rows.sparkSession.sparkContext.broadcast(levels))
+            for stripe, sets in enumerate(counts.reshape(_STRIPED)):
+                if len(cells := np.flatnonzero(sets)):
+                    yield pa.record_batch({"stripe": [stripe], "pack": [np.stack([cells, sets[cells]]).tobytes()]})
+
+        def add_up(slices: Batches) -> Batches:
+            totals = defaultdict(lambda: np.zeros(_STRIPED[1], np.int64))
+            for part in slices:
+                for stripe, pack in zip(*part.to_pydict().values()):
+                    cells, sets = np.frombuffer(pack, np.int64).reshape(2, -1)
+                    totals[stripe][cells] += sets
+            for stripe, sets in totals.items():
+                levels = (_LEVELS_PER_DOUBLING * np.log2(sets.clip(min=1))).clip(max=255).astype(np.uint8)
+                yield pa.record_batch({"stripe": [stripe], "pack": [levels.tobytes()]})
+
+        schema, levels = "stripe long, pack binary", np.zeros(_STRIPED, np.uint8)
+        counted = map_slices(rows.select("text"), count_cells, schema).repartition("stripe")
+        for stripe, pack in map_slices(counted, add_up, schema, "pack").collect():
+            levels[stripe] = np.frombuffer(pack, np.uint8)
+        return cls(rows.sparkSession.sparkContext.broadcast(levels.ravel()))
 
     def recurring_tokens(self) -> int:
         """About how many tokens of all sets together `may_recur`."""
