@@ -3,11 +3,12 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents, edited, prose, unordered, words_of
-from wardtally.llm.arrays import word_hashes
+from wardtally.llm.arrays import WORD, word_hashes
 from wardtally.llm.line_dedup import drop_duplicate_lines, duplicate_line_report
 from wardtally.llm.queries import deduplicated_lines
 from wardtally.llm.similar_lines import word_sets
@@ -41,9 +42,16 @@ def test_word_hashes_are_equal_exactly_for_equal_words():
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes)) == 6
 
 
+def test_every_character_joins_or_separates_words_as_the_pattern_says():
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    joins = pc.match_substring_regex(pc.utf8_lower(pa.array(characters)), WORD).to_pylist()
+    lengths = word_hashes(pa.array([f"a{character}b" for character in characters]))[1]
+    assert lengths.tolist() == [1 if joined else 2 for joined in joins]
+
+
 def test_rarity_adds_up_the_lines_of_all_partitions(spark):
-    lines = documents(spark, ["often"] * 40 + ["often twice once once", "twice often"]).repartition(5)
-    rarity = Rarity.count(lines, word_sets)
+    lines = documents(spark, ["often"] * 40 + ["often twice once", "twice often"]).repartition(5)
+    rarity = Rarity.count(lines)
     in_order = word_sets(pa.array(["once", "twice", "often"]))[0]
     assert rarity.rarest_first(*word_sets(pa.array(["twice often once"]))).tolist() == in_order.tolist()
     assert rarity.may_recur(in_order).tolist() == [False, True, True]

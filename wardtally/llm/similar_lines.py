@@ -108,7 +108,7 @@ class _PrefixJoin:
 
     @classmethod
     def plan(cls, lines: DataFrame, threshold: Fraction, block_entries: int) -> "_PrefixJoin":
-        rarity = Rarity.count(lines, word_sets)
+        rarity = Rarity.count(lines)
         partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         entries = int(rarity.recurring_tokens() * (1 - threshold)) + lines.count()
         join = cls(threshold, rarity, max(4 * partitions, entries // _BUCKET_ENTRIES))
@@ -294,9 +294,9 @@ def _as_bytes(entries: np.ndarray) -> np.ndarray:
 def _packs(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """A pack holds the first bytes of all its entries, then the second bytes and so on, which compresses well."""
     buckets, entries = map(np.concatenate, zip(*waiting))
-    order = np.argsort(buckets)
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
     starts = offsets_of(run_lengths(buckets[order]))[:-1]
-    packs = [entries[chosen].T.copy().tobytes() for chosen in np.split(order, starts[1:])]
+    packs = [entries.take(chosen, axis=0).T.copy().tobytes() for chosen in np.split(order, starts[1:])]
     return pa.record_batch({"bucket": buckets[order[starts]], "pack": packs})
 
 

@@ -5,7 +5,6 @@ first keeps the lists of sets under each such token short.
 """
 
 from collections import defaultdict
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from wardtally.llm.arrays import word_numbers
+from wardtally.llm.arrays import word_hashes, word_numbers
 from wardtally.llm.tasks import Batches, map_slices
 
 # One 64-bit sort key holds a row of a slice, a level of rarity and a token, in this order.
@@ -61,7 +60,7 @@ def word_overlaps(first: pa.Array, second: pa.Array) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class Rarity:
-    """How many sets of a whole table hold each token, counted in hashed cells: 4 MB for a table of any size.
+    """How often each token occurs in a whole table, counted in hashed cells: 4 MB for a table of any size.
 
     Tokens that share a cell look more common than they are. That can lengthen lists, but changes no result.
     """
@@ -69,25 +68,25 @@ class Rarity:
     levels: Broadcast
 
     @classmethod
-    def count(cls, rows: DataFrame, sets_of: Callable[[pa.Array], Sets]) -> "Rarity":
-        """Count the tokens that `sets_of` finds in the `text` of all rows."""
+    def count(cls, rows: DataFrame) -> "Rarity":
+        """Count the tokens of the words in the `text` of all rows."""
 
         def count_cells(slices: Batches) -> Batches:
             counts = np.zeros(1 << CELL_BITS, np.int64)
             for part in slices:
-                np.add.at(counts, _cells(sets_of(part["text"])[0]), 1)
-            for stripe, sets in enumerate(counts.reshape(_STRIPED)):
-                if len(cells := np.flatnonzero(sets)):
-                    yield pa.record_batch({"stripe": [stripe], "pack": [np.stack([cells, sets[cells]]).tobytes()]})
+                np.add.at(counts, _cells(word_hashes(part["text"])[0] >> (64 - TOKEN_BITS)), 1)
+            for stripe, uses in enumerate(counts.reshape(_STRIPED)):
+                if len(cells := np.flatnonzero(uses)):
+                    yield pa.record_batch({"stripe": [stripe], "pack": [np.stack([cells, uses[cells]]).tobytes()]})
 
         def add_up(slices: Batches) -> Batches:
             totals = defaultdict(lambda: np.zeros(_STRIPED[1], np.int64))
             for part in slices:
                 for stripe, pack in zip(*part.to_pydict().values()):
-                    cells, sets = np.frombuffer(pack, np.int64).reshape(2, -1)
-                    totals[stripe][cells] += sets
-            for stripe, sets in totals.items():
-                levels = (_LEVELS_PER_DOUBLING * np.log2(sets.clip(min=1))).clip(max=255).astype(np.uint8)
+                    cells, uses = np.frombuffer(pack, np.int64).reshape(2, -1)
+                    totals[stripe][cells] += uses
+            for stripe, uses in totals.items():
+                levels = (_LEVELS_PER_DOUBLING * np.log2(uses.clip(min=1))).clip(max=255).astype(np.uint8)
                 yield pa.record_batch({"stripe": [stripe], "pack": [levels.tobytes()]})
 
         schema, levels = "stripe long, pack binary", np.zeros(_STRIPED, np.uint8)
@@ -97,7 +96,7 @@ class Rarity:
         return cls(rows.sparkSession.sparkContext.broadcast(levels.ravel()))
 
     def recurring_tokens(self) -> int:
-        """About how many tokens of all sets together `may_recur`."""
+        """About how many words of all texts together `may_recur`."""
         cells = np.bincount(self.levels.value, minlength=256)[1:]
         return int(cells @ np.exp2(np.arange(1, 256) / _LEVELS_PER_DOUBLING))
 
