@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave when stopped or run again."""
 
 import hmac
+import os
 import random
 import shutil
 from datetime import date, datetime
@@ -230,6 +231,41 @@ def test_files_are_scanned_in_batches_and_may_be_renamed_but_not_lost(spark, tmp
     assert visits(allow_removed=True) == 7
 
 
+def test_compacted_files_add_nothing_beside_new_ones_and_after_a_deletion(spark, tmp_path, output):
+    def written(*groups):
+        files = [deliver(source, "encounters", [{"id": name} for name in group]) for group in groups]
+        for file in files:
+            os.utime(file, (second := next(seconds), second))
+        return files
+
+    def visits(*removed, **options):
+        for file in removed:
+            file.unlink()
+        return refresh_monthly_revenue(spark, str(source), output, **options).first().num_encounter
+
+    source, seconds = tmp_path / "source", iter(range(1_000, 2_000))
+    oldest, *small = written("ab", "cd", "de", "f")
+    assert visits() == 7
+    _, *merged, _ = written("g", "fdc", "ed", "hi")
+    assert visits(*small) == 10
+    assert visits(oldest, allow_removed=True) == 10
+    written("cddef")
+    assert visits(*merged, allow_removed=True) == 10
+
+
+@pytest.mark.parametrize("rewritten", ["abc", "abbcd"])
+def test_a_compaction_that_loses_or_gains_a_row_stops_the_refresh(spark, tmp_path, output, rewritten):
+    source = tmp_path / "source"
+    loaded = [deliver(source, "encounters", [{"id": name} for name in group]) for group in ("ab", "bc")]
+    refresh_monthly_revenue(spark, str(source), output)
+    deliver(source, "encounters", [{"id": name} for name in rewritten])
+    for file in loaded:
+        file.unlink()
+    with pytest.raises(ChangedFileError):
+        refresh_monthly_revenue(spark, str(source), output)
+    assert MonthlyRevenue(spark, output).summary().first().num_encounter == 4
+
+
 def test_each_version_holds_from_its_date_to_the_next_change(spark, output):
     def day(number):
         return datetime(2020, 1, number)

@@ -105,8 +105,9 @@ def refresh_monthly_revenue(
     """Load the visits recorded before `cutoff`, then all others, and return the stored summary.
 
     A later run on the same output adds the files that have arrived since, late and repeated rows included. Files that
-    were only moved, copied or renamed add nothing. If the rows of a loaded file have changed or are gone, the job stops
-    before it adds anything; with `allow_removed`, deleted files just stay counted.
+    were only moved, copied, renamed or compacted add nothing. If the rows of a loaded file have changed or are gone,
+    the job stops before it adds anything; with `allow_removed`, deleted files just stay counted. Refresh right before a
+    compaction: one that mixes in unloaded rows or coincides with a deletion looks like a deletion and a delivery.
     """
     revenue = MonthlyRevenue(spark, claim_output(spark, output, "monthly-revenue", cutoff=cutoff.isoformat()))
     revenue.add_new_files(source, cutoff, files_per_scan, allow_removed)

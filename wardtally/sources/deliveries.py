@@ -2,7 +2,7 @@
 
 A file is known by its path within the table, its size and its date, which a listing gives without opening it. Only
 files that differ in one of these are read. Their content then shows whether they are new, or were merely copied,
-touched or renamed.
+touched or renamed. Fingerprints of rows add up, so they also show when files were compacted or split into others.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardtally.operators.timeline import Timeline
 from wardtally.sources.files import locate
 from wardtally.sources.readers import read_table, table_path
 from wardtally.sources.schemas import Table
@@ -52,12 +53,12 @@ def inspect_files(
 
     `summarise` reduces rows with a `path` to one row for each, with a fingerprint of its `content` and whatever else
     the job needs. No plan names more than `files_per_scan` files. A known file whose rows are gone raises
-    `ChangedFileError`, unless it has been removed and that is allowed.
+    `ChangedFileError`, unless it has been removed and that is allowed. It then stays known, without a size.
     """
     spark, known = known.sparkSession, known.select(*_IDENTITY, "content")
     listed = store(list_files(spark, source, table), "listed-files")
     unread, gone = listed.join(known, _IDENTITY, "left_anti"), known.join(listed, _IDENTITY, "left_anti")
-    if unread.isEmpty() and (allow_removed or gone.isEmpty()):
+    if unread.isEmpty() and (gone.dropna(subset="bytes") if allow_removed else gone).isEmpty():
         return None
 
     rows = read_table(spark, source, table).withColumn("path", F.col("_metadata.file_path"))
@@ -68,10 +69,32 @@ def inspect_files(
 
     nth = F.row_number().over(Window.partitionBy("content").orderBy("file"))
     read, gone, twin = read.withColumn("nth", nth), gone.withColumn("nth", nth), ["content", "nth"]
-    lost = gone.join(read, twin, "left_anti").where("content != 0")
+    lost = gone.join(read, twin, "left_anti").where("content != 0").drop("nth")
+    read = read.join(gone.select(*twin, F.lit(False).alias("is_new")), twin, "left").fillna({"is_new": True})
+    read, lost = _without_compacted(read.drop("path", "nth"), lost, store)
     if examples := (lost.join(listed, "file", "left_semi") if allow_removed else lost).head(5):
         names = ", ".join(row.file for row in examples)
         raise ChangedFileError(f"Files in {source} were changed or removed after they were loaded, such as {names}")
-    read = read.join(gone.select(*twin, F.lit(False).alias("is_new")), twin, "left").fillna({"is_new": True})
-    staying = known.join(listed, _IDENTITY, "left_semi").unionByName(lost.drop("nth"))
-    return read.drop("path", "nth").unionByName(staying.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    staying = known.join(listed, _IDENTITY, "left_semi").unionByName(lost.drop("bytes"), allowMissingColumns=True)
+    return read.unionByName(staying.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+
+
+def _without_compacted(read: DataFrame, lost: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """If some new files hold exactly the rows of all that were just lost, the former are not new nor the latter lost.
+
+    A compaction writes its files one after another, with deliveries before and after it. So they are a run in order of
+    date, which lies between two running totals of the fingerprints that differ by those of the lost files.
+    """
+    missing = lost.dropna(subset="bytes").agg(F.sum("content")).first()[0]
+    if missing is None:
+        return read, lost
+    order = ["modified", "file"]
+    place = F.struct(*order)
+    new = store(read.where("is_new").select("is_new", *order, "content"), "new-files")
+    totals = store(Timeline.of(new, ["is_new"], order).running_total(total=F.col("content")).rows(), "file-totals")
+    starts = totals.select(place.alias("first"), (F.col("total") - F.col("content") + missing).alias("total"))
+    runs = starts.join(totals.select(place.alias("last"), "total"), "total").where("first <= last")
+    if not (run := runs.orderBy("first", "last").first()):
+        return read, lost
+    first, last = (F.struct(*(F.lit(end[name]).alias(name) for name in order)) for end in (run.first, run.last))
+    return read.withColumn("is_new", F.col("is_new") & ~place.between(first, last)), lost.where("bytes IS NULL")
