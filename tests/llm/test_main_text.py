@@ -48,6 +48,8 @@ def texts_of(spark, pages):
         ("""<p title="a > b" alt='"'>x<img src=a/b.png>y</div></p>""", ["xy"]),
         ("<p>a<span hidden>b<span>c</span>d</span>e<svg><text>f</svg><i style='display: none'>g", ["ae"]),
         ("<ul><li>a<li>b</ul>c<p>cut off <a href='", ["a", "b", "c", "cut off"]),
+        ("<p>a<b style='DISPLAY :NONE'>b</b><i style='color: red; visibility: hidden'>c</i>d", ["ad"]),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre><span class=comment>no</span>", ["x = 1 # one"]),
         ("<title>t</title>x<script>never closed", ["x"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
@@ -78,6 +80,44 @@ def test_the_story_is_recovered_from_every_layout(spark):
     assert texts_of(spark, pages) == expected
 
 
+def test_names_that_only_describe_the_story_do_not_hide_it(spark):
+    first, second, notice = sentence(1, 60), sentence(2, 40), sentence(3, 150)
+    story = f"<p>{first}<h2 id=related-work>Before</h2><h3><span id=Social_life>Friends</span></h3><p>{second}"
+    names = ["post category-social", "post tag-cookies", "hasSidebar", "no-comments", "entry share-enabled", "ad-free"]
+    pages = [
+        f"<div class='cookie-notice has-button'>{notice}</div><{tag} class='{name}'>{story}</{tag}>"
+        for name in names
+        for tag in ("article", "div")
+    ]
+    assert texts_of(spark, pages) == [f"{first} Before Friends {second}"] * len(pages)
+
+
+def test_comments_without_marks_are_known_by_their_heading_however_long(spark):
+    first, second = sentence(1, 60), sentence(2, 40)
+    comments = "".join(f"<div><h2>name</h2><p>{sentence(seed, 300)}</div>" for seed in range(3, 6))
+    layouts = [
+        "<div><p>{first}<p>{second}</div><div><h3>{heading}</h3>{comments}</div>",
+        "<article><p>{first}<p>{second}<h3>{heading}</h3>{comments}</article>",
+        "<article><p>{first}<section><h3>{heading}</h3>{comments}</section><p>{second}</article>",
+    ]
+    headings = ["Comments", "3 Kommentare", "Commentaires (3)", "COMENTARIOS:", "3 responses to “Title”"]
+    pages = [
+        layout.format(first=first, second=second, heading=heading, comments=comments)
+        for layout in layouts
+        for heading in headings
+    ]
+    assert texts_of(spark, pages) == [f"{first} {second}"] * len(pages)
+
+
+def test_headings_that_merely_speak_of_comments_stay(spark):
+    first, second = sentence(1, 60), sentence(2, 40)
+    pages = [
+        f"<article><h2>Comments</h2><p>{first}<h2>Comments on the draft</h2><p>{second}</article>",
+        f"<article><p>{first}<h3>Comments</h3><p>{sentence(3, 50)}<h2>Update</h2><p>{second}</article>",
+    ]
+    assert texts_of(spark, pages) == [f"Comments {first} Comments on the draft {second}", f"{first} Update {second}"]
+
+
 def test_short_blocks_inherit_from_their_nearest_decided_neighbour(spark):
     good, link = sentence(1, 80), "<a href=/>somewhere else</a>"
     blocks = [link, "one", link, "two", "three", good, "four", prose(2, 30), good, sentence(3, 25), link, "five"]

@@ -29,6 +29,10 @@ _FURNITURE_WORDS = set(
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# First and last words of names that describe an element instead of saying what it is: `has-sidebar`, `ads-enabled`.
+_DESCRIBING_FIRST = set("category has no tag topic with without".split())
+_DESCRIBING_LAST = set("allowed disabled enabled free".split())
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     | <(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)*)(?:>|\Z)
@@ -37,6 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -84,11 +89,14 @@ def split_page(html: str) -> tuple[list[Block], list[Element]]:
 
 @lru_cache(maxsize=1024)
 def _described(tag: str, attributes: str) -> tuple[str | None, str]:
-    """What an element is marked as, and its name with its class."""
+    """What an element is marked as, and its name with its class.
+
+    The id of a heading or inline element is an anchor made of its own words, such as `related-work`, and marks nothing.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-    if tag in _UNSEEN or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    naming = ("class", "role", "id") if tag in _BLOCKS and tag not in HEADINGS else ("class", "role")
+    words = {tag}.union(*(_naming_words(name) for attribute in naming for name in values.get(attribute, "").split()))
+    if tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         mark = HIDDEN
     elif MAIN in (tag, values.get("role")):
         mark = MAIN
@@ -99,6 +107,11 @@ def _described(tag: str, attributes: str) -> tuple[str | None, str]:
     return mark, f"{tag}.{values.get('class', '')}"
 
 
+def _naming_words(name: str) -> list[str]:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    return [] if words and (words[0] in _DESCRIBING_FIRST or words[-1] in _DESCRIBING_LAST) else words
+
+
 class _Page:
     """The open elements, and the blocks that have ended. Inline elements are tracked only if they link or hide."""
 
@@ -122,7 +135,8 @@ class _Page:
             self.close(tag)
         if tag in _VOID or tag in ("html", "body") or (attributes.endswith("/") and tag != "a"):
             return
-        mark, name = _described(tag, "" if tag == "a" else attributes)
+        # In a listing, a class such as `comment` only colours the code.
+        mark, name = _described(tag, "" if tag == "a" or self._counts["pre"] else attributes)
         if tag in _BLOCKS or tag == "a" or mark or self._hidden:
             parent = self._containers[-1]
             self._open.append(element := Element(tag, mark, (parent.path[1], name), parent, len(self.blocks)))

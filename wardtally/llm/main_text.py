@@ -6,9 +6,11 @@ label of its nearest decided neighbour: nearest in the tree of elements, and amo
 also stays if the block after it does.
 
 Reader comments and cookie notices are prose too, so between the passes the page is narrowed to one story. What the
-markup names as furniture is set aside, and the story is the marked article or else the division with the most prose.
+markup or a heading names as furniture is set aside, and the story is the marked article or else the division with the
+most prose.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +37,13 @@ STOP_WORDS = frozenset(
     al como con del el las lo los más no o para pero por su sus una y""".split()
 )
 
+# Headings that open the readers' comments, in the same languages, with or without their number.
+_DISCUSSION = re.compile(
+    r"(\d+ )?((reader |user )?comments?|(leser)?kommentare?|commentaires?|comentarios?)( ?\(\d+\))? ?:?"
+    r"|\d+ (comments?|repl(y|ies)|responses?)( (on|to) [\"“].*)?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 _BLOCK = pa.struct({"text": "str", "link_density": "f8", "stop_density": "f8", "label": "str", "is_main": "bool"})
 _BLOCKS = "array<struct<text: string, link_density: double, stop_density: double, label: string, is_main: boolean>>"
 
@@ -111,7 +120,7 @@ def _weight(block: Block, label: str) -> int:
 
 
 def _furniture(blocks: list[Block], marked: list[Element], rules: BlockRules) -> list[bool]:
-    """Whether each block is inside an element that is marked as furniture.
+    """Whether each block is inside an element that is marked as furniture, or under a heading that opens comments.
 
     A mark on what wraps the page's main part, such as `with-sidebar` or a form around everything, does not count.
     Nor does a mark hide the headline inside an article.
@@ -128,12 +137,27 @@ def _furniture(blocks: list[Block], marked: list[Element], rules: BlockRules) ->
         return is_central and held >= max(rules.long_length, text[-1] / 2)
 
     aside = _covered([one for one in marked if one.mark == FURNITURE and not is_wrapper(one)], len(blocks))
+    aside = list(map(max, aside, _in_discussion(blocks, aside, rules)))
     free = [0, *accumulate(not hidden for hidden in aside)]
     articles = [one for one in marked if one.mark == ARTICLE and free[one.stop] > free[one.start]]
     in_article = _covered(articles, len(blocks))
     return [hidden and not (inside and block.tag == "h1") for hidden, inside, block in zip(aside, in_article, blocks)]
 
 
+def _in_discussion(blocks: list[Block], aside: list[bool], rules: BlockRules) -> Iterator[bool]:
+    """Comments follow some text, and run from their heading to the end of its division or its next heading as high."""
+    heading, follows_text = None, False
+    for at, block in enumerate(blocks):
+        is_heading = block.tag in HEADINGS
+        if heading:
+            is_outranked = is_heading and block.container is heading.container and block.tag <= heading.tag
+            heading = None if is_outranked or at >= heading.container.stop else heading
+        if not heading and follows_text and is_heading and block.tag != "h1" and _DISCUSSION.fullmatch(block.text):
+            heading = block
+        follows_text = follows_text or (not aside[at] and len(block.text) - block.linked >= rules.short_length)
+        yield heading is not None
+
+
 def _covered(elements: list[Element], blocks: int) -> list[bool]:
     changes = Counter(element.start for element in elements)
     changes.subtract(element.stop for element in elements)
