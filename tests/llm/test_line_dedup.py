@@ -71,6 +71,12 @@ def test_words_with_the_same_token_are_still_different_words(spark):
     assert found == unordered(brute_force(texts)) and [row[2] for row in found] == [0, 0, 0, 0, 0, 1]
 
 
+def test_only_lines_with_a_word_count_as_repeats_whatever_they_start_with(spark):
+    characters = [chr(code) for code in range(0x100) if chr(code) != "\n"]
+    texts = ["\n".join(characters), "\n\n".join(characters), "\n".join(f"{one} x" for one in characters), "p q\n\nr s\n"]
+    assert unordered(duplicate_line_report(documents(spark, texts * 2))) == unordered(brute_force(texts * 2))
+
+
 def test_null_and_empty_texts_have_no_lines(spark):
     found = duplicate_line_report(documents(spark, [None, "", "\n"]))
     assert unordered(found) == [(0, 0, 0, None), (1, 0, 0, ""), (2, 2, 0, "\n")]

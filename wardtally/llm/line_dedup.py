@@ -45,15 +45,18 @@ def _with_outcome(docs: DataFrame, threshold: float, block_entries: int) -> tupl
     kept, name = _kept_lines(docs, threshold, block_entries), free_name(docs, "outcome")
 
     def outcome(lines: Column) -> Column:
-        wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number)))
-        staying = F.sort_array(F.concat(F.coalesce(kept["numbers"], F.array()), wordless))
-        return once(F.transform(staying, lambda number: lines[number]), lambda left: summary(lines, left))
-
-    def summary(lines: Column, left: Column) -> Column:
+        numbers = F.coalesce(kept["numbers"], F.array())
+        wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~_has_word(line), number)))
+        staying = F.transform(F.sort_array(F.concat(numbers, wordless)), lambda number: lines[number])
+        rebuilt = once(staying, lambda left: summary(lines, left, F.array_join(left, "\n")))
+        is_whole = F.size(numbers) == F.size(F.array_remove(lines, ""))
+        return F.when(is_whole, summary(lines, lines, text_of(docs))).otherwise(rebuilt)
+
+    def summary(lines: Column, left: Column, text: Column) -> Column:
         return F.struct(
             F.when(docs["text"] != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
             (F.size(lines) - F.size(left)).cast("long").alias("n_removed"),
-            F.when(docs["text"].isNotNull(), F.array_join(left, "\n")).alias("text"),
+            F.when(docs["text"].isNotNull(), text).alias("text"),
         )
 
     # As an expression in the join's condition, the key would be hashed anew for each comparison of its sort.
@@ -63,12 +66,17 @@ def _with_outcome(docs: DataFrame, threshold: float, block_entries: int) -> tupl
     return joined.select(docs["*"], F.explode(outcomes).alias(name)), name
 
 
+def _has_word(line: Column) -> Column:
+    """A line that starts with an ASCII letter is known by that byte, without being decoded for the pattern."""
+    return ((line >= "A") & (line < "[")) | ((line >= "a") & (line < "{")) | line.rlike(WORD)
+
+
 def _kept_lines(docs: DataFrame, threshold: float, block_entries: int) -> DataFrame:
     """For each `document`, the `numbers` of its lines that have a word and no earlier match."""
     # The key comes first, or the whole text would be hashed once for each of its lines.
     keyed = docs.select(document_key(docs).alias("document"), text_of(docs).alias("whole"))
     occurrences = keyed.select("document", F.posexplode(F.split("whole", "\n")).alias("number", "text"))
-    occurrences = occurrences.where(F.col("text").rlike(WORD))
+    occurrences = occurrences.where(_has_word(F.col("text")))
     distinct = occurrences.groupBy("text").agg(F.min(F.struct("document", "number")).alias("first"))
     with workspace() as store:
         lines = store(distinct.withColumn("line", F.monotonically_increasing_id()), "lines")
