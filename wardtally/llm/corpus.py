@@ -45,6 +45,14 @@ def document_key(docs: DataFrame, *also: str) -> Column:
     )
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame, *also: str) -> DataFrame:
+    """The rows, with all their columns, whose `document_key` is not in the column `document` of `unwanted`."""
+    key, match = free_name(docs, "document"), free_name(docs, "match")
+    # Spark would move the key into the condition of an anti-join, and hash two texts for each comparison of its sort.
+    keyed, listed = docs.withColumn(key, document_key(docs, *also)), unwanted.select(F.col("document").alias(match))
+    return keyed.join(listed, F.col(key) == F.col(match), "left").where(F.isnull(match)).drop(key, match)
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
     taken = {column.lower() for column in rows.columns}

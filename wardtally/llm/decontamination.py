@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import WORD
-from wardtally.llm.corpus import digest_of, document_key, text_of
+from wardtally.llm.corpus import digest_of, document_key, text_of, without_documents
 from wardtally.sources.scratch import materialize, workspace
 
 WINDOW, SUBSTITUTIONS = 13, 2
@@ -51,8 +51,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_seeds: i
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, broadcast_seeds: int = 4_000_000) -> DataFrame:
     """The rows in which `benchmark_overlaps` finds nothing, with all their columns."""
-    found = _contaminated(docs, benchmark, broadcast_seeds)
-    return docs.join(found, document_key(docs) == found["document"], "left_anti")
+    return without_documents(docs, _contaminated(docs, benchmark, broadcast_seeds))
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, broadcast_seeds: int) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardtally.llm.corpus import document_key, once, text_of
+from wardtally.llm.corpus import document_key, once, text_of, without_documents
 from wardtally.operators.skew import lookup
 from wardtally.sources.scratch import Store, materialize, workspace
 
@@ -70,7 +70,7 @@ def drop_low_quality(docs: DataFrame, reach: float = 3.0, prior_documents: int =
     with workspace() as store:
         rejected = _judged(docs, reach, prior_documents, store).where(~F.col("kept"))
         rejected = materialize(rejected.select("document").distinct(), "low-quality")
-    return docs.join(rejected, document_key(docs, *_PEERS) == rejected["document"], "left_anti")
+    return without_documents(docs, rejected, *_PEERS)
 
 
 def measure(docs: DataFrame) -> DataFrame:
