@@ -49,6 +49,13 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def quoters_with_copies(count: int, own_words: int = 60) -> list[str]:
+    """Texts that end in one passage, then a near copy of each that has no other five words in a row in common."""
+    owns = [prose(seed, own_words).split() for seed in range(5000, 5000 + count)]
+    owns += [[f"{word}x" if at % 4 == 3 else word for at, word in enumerate(own)] for own in owns]
+    return [" ".join([*own, prose(4999, 90)]) for own in owns]
+
+
 def words_of(text: str | None) -> list[str]:
     return regex.findall(WORD, (text or "").lower())
 

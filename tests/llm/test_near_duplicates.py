@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_ROWS, documents, edited, prose, unordered, words_of
-from wardtally.llm.alignment import within_edits
+from tests.llm.support import ODD_ROWS, documents, edited, prose, quoters_with_copies, unordered, words_of
+from wardtally.llm.alignment import edit_distances, within_edits
 from wardtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from wardtally.llm.order_minhash import OrderMinHash, word_sequences
 from wardtally.llm.queries import near_duplicates
 from wardtally.llm.text_matcher import TextMatcher
+from wardtally.llm.token_sets import exact_threshold
 from wardtally.sources.scratch import materialize
 
 
@@ -67,6 +68,15 @@ def test_banded_alignment_is_exact():
         assert not within_edits(*arrays, distance - 1)
 
 
+def test_distances_to_several_sequences_at_once_are_exact():
+    draw = random.Random(9)
+    for symbols, longest in [(1, 9), (2, 3), (2, 90), (5, 90), (256, 90)] * 30:
+        start, end = (bytes(draw.choice([0, 7])) for _ in range(2))
+        middles = [bytes(draw.choices(range(symbols), k=draw.randint(0, longest))) for _ in range(draw.randint(2, 6))]
+        first, *others = (start + middle + end for middle in middles)
+        assert list(edit_distances(first, others)) == [edit_distance(first, list(other)) for other in others]
+
+
 def test_sketches_notice_order_and_repetition():
     scheme, blocks = OrderMinHash(minima=3, sketches=400), [prose(seed, 200) for seed in range(8)]
     text = " ".join(blocks)
@@ -97,6 +107,23 @@ def test_groups_chains_and_shared_passages_give_the_classes_of_all_pairs(spark,
     assert len(set(formed_pairs["aligned"])) == len(formed_pairs["aligned"]) < 5 * len(texts)
 
 
+def test_copies_that_meet_only_in_the_crowd_of_a_quoted_passage_are_linked(spark, monkeypatch):
+    monkeypatch.setattr("wardtally.llm.near_duplicates._TILE_SIDE", 4)
+    texts = quoters_with_copies(60)
+    expected = [(number, number % 60, number >= 60) for number in range(120)]
+    assert unordered(near_duplicate_classes(documents(spark, texts))) == unordered(expected)
+
+
+def test_a_copy_with_a_moved_passage_passes_the_screen(spark):
+    # The moved passage holds all the shingles that occur only once.
+    passage, refrain = prose(11, 30), " ".join([prose(12, 10)] * 40)
+    matcher = TextMatcher(OrderMinHash(), exact_threshold(0.8))
+    texts = documents(spark, [f"{passage} {refrain}", f"{refrain} {passage}"]).withColumnRenamed("doc_id", "node")
+    entry = "struct(node = 1 AS seeks, node, node AS component, outline, array(node) AS earlier)"
+    tile = matcher.outlined(texts).selectExpr(f"sort_array(collect_list({entry})) AS entries")
+    assert unordered(matcher.aligned(matcher.screened(tile, 1), texts, "a")) == [(1, 0, True)]
+
+
 def test_scattered_edits_are_found_down_to_the_threshold_and_no_further(spark):
     draw = random.Random(7)
     originals = [prose(seed, draw.choice([40, 150, 600])) for seed in range(400)]

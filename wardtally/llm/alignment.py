@@ -1,5 +1,7 @@
 """Banded alignment of two sequences, by the bit-parallel edit distance of Myers (JACM 1999)."""
 
+from os.path import commonprefix
+
 import numpy as np
 
 _FIRST_SLACK = 32
@@ -46,5 +48,35 @@ def banded_distance(rows: np.ndarray, columns: np.ndarray, slack: int) -> int:
     return score + rises.bit_count() - falls.bit_count() + len(rows) - bottom
 
 
+def edit_distances(first: bytes, others: list[bytes]) -> np.ndarray:
+    """The edit distance of `first` to each of the `others`.
+
+    The others lie side by side in the bits of one number, each followed by a spare bit that takes its carry.
+    """
+    texts = [first, *others]
+    for _ in ("start", "end"):
+        shared = len(commonprefix(texts))
+        texts = [text[shared:][::-1] for text in texts]
+    first, *others = texts
+    starts = np.cumsum([0, *(len(other) + 1 for other in others[:-1])])
+    row, symbols = np.frombuffer(b"\0".join([*others, b""]), np.uint8), np.unique(np.frombuffer(first, np.uint8))
+    tops = sum(1 << start for start in starts.tolist())
+    used = _ones(len(row) - 1) ^ tops >> 1
+    places = np.packbits(symbols[:, None] == row, axis=1, bitorder="little")
+    matches = dict(zip(symbols.tolist(), (int.from_bytes(bits.tobytes(), "little") for bits in places)))
+    rises, falls = used, 0
+    for symbol in first:
+        free = matches[symbol] | falls
+        level = ((((free & rises) + rises) ^ rises) | free) & used
+        gains, losses = (falls | (used ^ (level | rises))) << 1 | tops, (rises & level) << 1
+        rises, falls = (losses | (used ^ (level | gains))) & used, gains & level
+    return len(first) + np.add.reduceat(_bits(rises, len(row)) - _bits(falls, len(row)), starts)
+
+
+def _bits(number: int, count: int) -> np.ndarray:
+    packed = np.frombuffer(number.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=count, bitorder="little").astype(np.int64)
+
+
 def _ones(count: int) -> int:
     return (1 << count) - 1

@@ -7,14 +7,15 @@ A bucket of texts with the same sketch can hold a third of the corpus, so its pa
 
 1. Equal texts are merged.
 2. Each text is aligned with a central text of its buckets. That already unites a group of near copies.
-3. Where that fails because the two only quote the same passage, any link of the text must rest on its other words too.
-   It leaves the crowds that the passage has put it in, and keeps all sketches that have a minimum elsewhere.
-4. In buckets that still hold several classes, the texts outside the largest one screen the others in tiles, by length,
-   a bitmap of words and the places of shared shingles. Only pairs that pass leave the task. A text aligns with its
-   closest few first, and with more in each pass until none is left. No pair is aligned twice.
+3. In buckets that still hold several classes, the texts outside the largest one screen the others in tiles, by lower
+   bounds on their distance. Only pairs that pass leave the task. A text aligns with its closest few first, and with
+   more in each pass until none is left. No pair is aligned twice.
+
+So the classes are those that aligning all candidates would give, however large a bucket is. The price is that a
+bucket of unlike texts, such as those that quote one passage, is screened pair by pair, spread over tasks.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +28,8 @@ from wardtally.operators.components import connected_components
 from wardtally.operators.ranking import top_k
 from wardtally.sources.scratch import Store, materialize, workspace
 
-# In a bucket of up to this many texts, all screen each other whatever passages they share.
-_SMALL_BUCKET = 8
-_TILE_SIDE = 96
+# The first pass unites most texts. What is left must meet its whole bucket, and wider tiles copy it less often.
+_TILE_SIDE, _WIDENING = 96, 8
 _FIRST_BANDS, _FIRST_PARTNERS, _GROWTH, _LANE_PARTNERS = 2, 8, 512, 16
 
 
@@ -96,13 +96,13 @@ def _classes(texts: DataFrame, matcher: TextMatcher, store: Store) -> DataFrame:
 
     members, unfinished, effort = members.withColumn("has_met_all", F.lit(False)), members.select("node").limit(0), 1
     while True:
-        members = _in_mixed_buckets(store(_remaining(members, classes, tried[-1], unfinished), "entries"), store)
+        members = _in_mixed_buckets(store(_remaining(members, classes, unfinished), "entries"), store)
         if members.isEmpty():
             return classes
         pairs, unfinished = _next_pairs(members, texts, reduce(DataFrame.union, tried), effort, matcher, store)
         tried.append(store(matcher.aligned(pairs, texts, busier="b" if effort == 1 else "a"), "alignments"))
         classes = _merged(classes, tried[-1].where("linked"), store)
-        is_screened = F.col("seekers") <= _reach(effort) * _TILE_SIDE
+        is_screened = _is_screened_whole(effort)
         if unfinished.union(members.where(~is_screened).select("node")).isEmpty():
             return classes
         members = members.withColumn("has_met_all", is_screened & (F.col("component") != F.col("largest")))
@@ -113,6 +113,14 @@ def _reach(effort: int) -> int:
     return _FIRST_BANDS * effort
 
 
+def _side(effort: int) -> int:
+    return _TILE_SIDE * min(effort, _WIDENING)
+
+
+def _is_screened_whole(effort: int) -> Column:
+    return F.col("seekers") <= _reach(effort) * _side(effort)
+
+
 def _most_central() -> Column:
     return F.max(F.struct("centrality", "node")).alias("centre")
 
@@ -131,27 +139,23 @@ def _merged(classes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     return store(moved.union(unions.join(classes, "node", "left_anti")), "classes")
 
 
-def _remaining(members: DataFrame, classes: DataFrame, alignments: DataFrame, unfinished: DataFrame) -> DataFrame:
-    """The members with their class, but for mere quoters and for those who have tried all their partners there."""
-    news = [alignments.select(F.col("a").alias("node"), F.explode("explained").alias("quoted")), classes]
-    news.append(unfinished.withColumn("is_unfinished", F.lit(True)))
-    states = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), news).groupBy("node")
-    states = states.agg(F.collect_set("quoted"), F.max("component"), F.max("is_unfinished"))
-    joined = members.drop("component").join(states.toDF("node", "quoted", "component", "is_unfinished"), "node", "left")
-    only_quotes = F.array_contains("quoted", F.col("key")).eqNullSafe(True) & (F.col("crowd") > _SMALL_BUCKET)
-    staying = joined.where(~only_quotes & (~F.col("has_met_all") | F.col("is_unfinished")))
-    return staying.select("key", "node", "centrality", F.coalesce("component", "node").alias("component"))
+def _remaining(members: DataFrame, classes: DataFrame, unfinished: DataFrame) -> DataFrame:
+    """The members with their class, but for those who have tried all their partners there."""
+    news = classes.unionByName(unfinished.withColumn("is_unfinished", F.lit(True)), allowMissingColumns=True)
+    states = news.groupBy("node").agg(F.max("component"), F.max("is_unfinished"))
+    joined = members.drop("component").join(states.toDF("node", "component", "is_unfinished"), "node", "left")
+    staying = joined.where(~F.col("has_met_all") | F.col("is_unfinished"))
+    return staying.select("key", "node", F.coalesce("component", "node").alias("component"))
 
 
 def _in_mixed_buckets(entries: DataFrame, store: Store) -> DataFrame:
-    """The entries of buckets of several classes, with their `crowd`, `centre`, `largest` class and `seekers`."""
+    """The entries of buckets of several classes, with their `crowd`, `largest` class and `seekers`."""
     buckets = (
         entries.groupBy("key", "component")
-        .agg(F.count("*").alias("count"), _most_central())
+        .count()
         .groupBy("key")
         .agg(
             F.sum("count").alias("crowd"),
-            F.max(F.struct("centre.*", "component")).alias("centre"),
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             (F.sum("count") - F.max("count")).alias("seekers"),
         )
@@ -164,20 +168,17 @@ def _next_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Untried pairs for the seekers, more of them the greater the `effort`, and the seekers that have yet more."""
     partners, per_lane = _FIRST_PARTNERS * effort, min(effort, _LANE_PARTNERS)
-    screened = matcher.screened(_tiles(members.join(texts.select("node", "outline"), "node"), _reach(effort)), partners)
-    # The screen keeps a text from the others that quote a passage, so only a centre can show it that they do.
-    in_crowds = members.where((F.col("seekers") > _TILE_SIDE) & F.expr("component NOT IN (largest, centre.component)"))
-    proposed = screened.union(in_crowds.select("node", "centre.node", F.lit(-1), F.lit(False)))
+    screened = matcher.screened(_tiles(members.join(texts.select("node", "outline"), "node"), effort), partners)
     both_ways = tried.select(F.inline(F.array(F.struct("a", "b"), F.expr("struct(b AS a, a AS b)"))))
     waiting = (
-        proposed.unionByName(both_ways, allowMissingColumns=True)
+        screened.unionByName(both_ways, allowMissingColumns=True)
         .groupBy("a", "b")
         .agg(F.min("distance"), F.max("has_more"), F.max(F.isnull("distance")))
         .toDF("a", "b", "distance", "has_more", "is_tried")
         .where("has_more OR NOT is_tried")
     )
     # The many partners of one text are ranked in several lanes, so that they do not meet in one task.
-    lane = F.when(F.col("distance") < 0, -1 - F.col("b")).otherwise(F.pmod(F.xxhash64("b"), partners // per_lane))
+    lane = F.pmod(F.xxhash64("b"), partners // per_lane)
     preference = [F.col("is_tried"), F.col("distance"), F.col("b")]
     ranked = store(top_k(waiting.withColumn("lane", lane), ["a", "lane"], preference, per_lane + 1, "place"), "pairs")
     is_due = F.col("place") <= per_lane
@@ -186,11 +187,12 @@ def _next_pairs(
     return pairs, ranked.where(F.col("has_more") | ~is_due).select(F.col("a").alias("node"))
 
 
-def _tiles(members: DataFrame, reach: int) -> DataFrame:
-    """Cut a bucket's texts into blocks and its seekers into bands, and pair each block with `reach` of the bands.
+def _tiles(members: DataFrame, effort: int) -> DataFrame:
+    """Cut a bucket's texts into blocks and its seekers into bands, and pair each block with the bands in reach.
 
     A block is packed into one row before it is sent to its tiles, and so are the seekers among its texts. Each
     entry lists its `earlier` buckets: for an offer all that hold it, for a seeker those in which it meets everyone.
+    Of the buckets that only a later pass can screen whole, a text seeks in two for now, which unites most near copies.
     """
 
     def packed(seeks: bool, chosen: Column) -> Column:
@@ -206,17 +208,21 @@ def _tiles(members: DataFrame, reach: int) -> DataFrame:
         return F.transform(others, lambda other: tile(other, block % bands, True))
 
     block, blocks, bands = map(F.col, ("block", "blocks", "bands"))
-    meets_all = F.expr("component != largest") & (F.col("seekers") <= reach * _TILE_SIDE)
+    side = _side(effort)
+    meets_all = F.expr("component != largest") & _is_screened_whole(effort)
     keys = {"held": F.collect_list("key"), "sought": F.collect_list(F.when(meets_all, F.col("key")))}
+    deferred = F.when(F.expr("component != largest") & ~meets_all, F.col("key"))
+    keys |= {"lowest": F.min(deferred), "highest": F.max(deferred)}
+    seeks_here = meets_all | F.expr("key IN (lowest, highest)")
     packs = (
         members.withColumns({name: listed.over(Window.partitionBy("node")) for name, listed in keys.items()})
-        .withColumn("blocks", F.ceil(F.col("crowd") / _TILE_SIDE))
-        .withColumns({"bands": F.ceil(F.col("seekers") / _TILE_SIDE), "block": F.pmod(F.hash("node", "key"), blocks)})
+        .withColumn("blocks", F.ceil(F.col("crowd") / side))
+        .withColumns({"bands": F.ceil(F.col("seekers") / side), "block": F.pmod(F.hash("node", "key"), blocks)})
         .repartition("key", block)
         .groupBy("key", block, blocks, bands)
-        .agg(packed(False, F.lit(True)).alias("offers"), packed(True, F.expr("component != largest")).alias("seekers"))
+        .agg(packed(False, F.lit(True)).alias("offers"), packed(True, seeks_here).alias("seekers"))
     )
-    turns = F.sequence(F.lit(0), F.least(bands, F.lit(reach)) - 1)
+    turns = F.sequence(F.lit(0), F.least(bands, F.lit(_reach(effort))) - 1)
     offered = F.transform(turns, lambda turn: tile(block, (block + turn) % bands, False))
     sought = F.when(F.size("seekers") > 0, F.flatten(F.transform(turns, visited))).otherwise(F.array())
     pack = F.when(F.col("seeks"), F.col("seekers")).otherwise(F.col("offers")).alias("pack")

@@ -8,24 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardtally.llm.alignment import within_edits
+from wardtally.llm.alignment import edit_distances, within_edits
 from wardtally.llm.arrays import list_array, mix, offsets_of, ranges, run_lengths
-from wardtally.llm.order_minhash import OrderMinHash, occurrences_of, shingles_of, word_sequences
+from wardtally.llm.order_minhash import OrderMinHash, occurrences_of, word_sequences
 from wardtally.llm.tasks import Batches, map_slices
 
-# Every word of a text flips one bit of its bitmap. Its shingles that occur once are dealt into bins by hash, and the
-# least of each bin is a landmark: one byte of its hash, and its place in 256ths of the text.
-_BITMAP_WORDS, _LANDMARKS = 16, 128
-_OUTLINE = np.dtype(
-    [("size", "i8"), ("bitmap", "u8", _BITMAP_WORDS), ("marks", "u1", _LANDMARKS), ("places", "u1", _LANDMARKS)]
-)
-_PAIRS_AT_ONCE = 1 << 13
-
-# So many words in a row without three in a row from the other text are taken for other content, not for edits.
-# A share of them, give or take, still lines up with unrelated words by chance.
-_FOREIGN_STRETCH, _SHARED_RUN, _CHANCE_MATCHES = 8, 3, 0.06
-
-_STANDARD_ERRORS = 3.5
+# Every word of a text flips one bit of its bitmap. Its trace follows: one byte of the hash of each word, in order.
+# A trace that ends before its text rules out fewer partners, and never one that matches.
+_BITMAP_WORDS, _TRACED_WORDS = 16, 1 << 13
+_HEAD = np.dtype([("size", "i8"), ("bitmap", "u8", _BITMAP_WORDS)])
+_PAIRS_AT_ONCE, _TRACES_AT_ONCE = 1 << 13, 32
 
 
 @dataclass(frozen=True)
@@ -48,7 +40,7 @@ class TextMatcher:
         return map_slices(texts, sketch, f"{texts.schema.toDDL()}, size long, sketches array<long>")
 
     def outlined(self, texts: DataFrame) -> DataFrame:
-        """Each `node` and `text` with an `outline` of a few hundred bytes, by which `screened` rules out partners."""
+        """Each `node` and `text` with an `outline` of about a byte a word, by which `screened` rules out partners."""
 
         def outline(slices: Batches) -> Batches:
             for rows in slices:
@@ -68,7 +60,9 @@ class TextMatcher:
             for rows in slices:
                 entries, bounds = rows["entries"].flatten(), offsets_of(rows["entries"].value_lengths().to_numpy())
                 seeks, nodes, components = (np.asarray(entries.field(name)) for name in ("seeks", "node", "component"))
-                outlines = np.frombuffer(b"".join(entries.field("outline").to_pylist()), _OUTLINE)
+                outlines = entries.field("outline").to_pylist()
+                heads = np.frombuffer(b"".join(outline[: _HEAD.itemsize] for outline in outlines), _HEAD)
+                sizes, bitmaps = (heads[name].copy() for name in _HEAD.names)
                 seekers = np.flatnonzero(seeks)
                 met_earlier = _key_matcher(entries.field("earlier"), seekers)
                 tile = np.searchsorted(bounds, seekers, "right") - 1
@@ -76,9 +70,12 @@ class TextMatcher:
                 for some in np.array_split(np.arange(len(seekers)), 1 + offers.sum() // _PAIRS_AT_ONCE):
                     a, b = np.repeat(seekers[some], offers[some]), ranges(bounds[tile[some]], offers[some])
                     apart = components[a] != components[b]
-                    a, b, distance = self._closest_first(outlines, a[apart], b[apart])
-                    is_new = ~met_earlier(a, b)
-                    a, b, distance = a[is_new], b[is_new], distance[is_new]
+                    a, b, distance = self._closest_first(sizes, bitmaps, a[apart], b[apart])
+                    new = np.flatnonzero(~met_earlier(a, b))
+                    passed = new[self._in_order(outlines, sizes, a[new], b[new], partners + 1)]
+                    if not len(passed):
+                        continue
+                    a, b, distance = a[passed], b[passed], distance[passed]
                     counts = run_lengths(a)
                     found = {"a": nodes[a], "b": nodes[b], "distance": distance}
                     found["has_more"] = np.repeat(counts > partners, counts)
@@ -88,67 +85,59 @@ class TextMatcher:
         return map_slices(tiles.select("entries"), screen, schema, "entries")
 
     def aligned(self, pairs: DataFrame, texts: DataFrame, busier: str) -> DataFrame:
-        """Each pair (`a`, `b`), whether it is `linked`, and if not the sketches of `a` that `b` has `explained`.
+        """Each pair (`a`, `b`) and whether it is `linked`.
 
         Many pairs share their `busier` end, so it is joined first, while the rows are narrow and Spark can split them.
         """
 
         def align(slices: Batches) -> Batches:
             for rows in slices:
-                both = list(zip(word_sequences(rows["a_text"]), word_sequences(rows["b_text"])))
+                both = zip(word_sequences(rows["a_text"]), word_sequences(rows["b_text"]))
                 linked = [within_edits(a, b, self._edits(max(len(a), len(b)))) for a, b in both]
-                explained = [[] if is_link else self._explained(*pair) for is_link, pair in zip(linked, both)]
-                verdicts = rows.select(["a", "b"]).append_column("linked", pa.array(linked))
-                yield verdicts.append_column("explained", pa.array(explained, pa.list_(pa.int64())))
+                yield rows.select(["a", "b"]).append_column("linked", pa.array(linked))
 
         for end in sorted("ab", key=lambda end: end != busier):
             pairs = pairs.join(texts.select("node", "text").toDF(end, f"{end}_text"), end)
-        schema = "a long, b long, linked boolean, explained array<long>"
+        schema = "a long, b long, linked boolean"
         return map_slices(pairs.select("a", "b", "a_text", "b_text"), align, schema, "a_text")
 
     def _edits(self, size: np.ndarray | int) -> np.ndarray | int:
         return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.denominator
 
-    def _explained(self, words: np.ndarray, other: np.ndarray) -> np.ndarray | list:
-        """The sketches of a text that lie in passages it shares with another, if those are too little for a link."""
-        shared = np.flatnonzero(np.isin(shingles_of(words, _SHARED_RUN), shingles_of(other, _SHARED_RUN)))
-        stretches = np.diff(shared, prepend=-_SHARED_RUN, append=len(words)) - _SHARED_RUN
-        foreign = stretches[stretches >= _FOREIGN_STRETCH].sum()
-        if foreign - _at_most(_CHANCE_MATCHES, foreign) <= self._edits(len(words)):
-            return []
-        shingles, places = self.scheme.sample(words)
-        quoted = np.isin(shingles[places], shingles_of(other, self.scheme.words)).all(axis=1)
-        return self.scheme.sketch([words])[0, quoted]
-
     def _outline(self, words: np.ndarray) -> bytes:
         bits = 64 * _BITMAP_WORDS
         flips = np.bincount(mix(words + occurrences_of(words)).view(np.int64) % bits, minlength=bits)
-        shingles, where, _, times = np.unique_all(mix(shingles_of(words, self.scheme.words)))
-        shingles, where = shingles[times == 1], where[times == 1]
-        bins, least = np.unique(shingles % _LANDMARKS, return_index=True)
-        marks, places = np.zeros((2, _LANDMARKS), np.uint8)
-        marks[bins], places[bins] = shingles[least] % 255 + 1, 256 * where[least] // len(words)
-        return np.array((len(words), np.packbits(flips & 1).view(np.uint64), marks, places), _OUTLINE).tobytes()
-
-    def _closest_first(self, outlines: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-        """The pairs that their sizes, words and order of landmarks leave possible, sorted within each `a`."""
-        sizes, bitmaps, marks, places = (outlines[name] for name in _OUTLINE.names)
+        head = np.array((len(words), np.packbits(flips & 1).view(np.uint64)), _HEAD)
+        return head.tobytes() + words[:_TRACED_WORDS].astype(np.uint8).tobytes()
+
+    def _closest_first(self, sizes: np.ndarray, bitmaps: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
+        """The pairs that their sizes and words leave possible, sorted within each `a`."""
         longer, gap = np.maximum(sizes[a], sizes[b]), np.abs(sizes[a] - sizes[b])
+        fitting = np.flatnonzero(gap <= self._edits(longer))
+        a, b, longer, gap = (values[fitting] for values in (a, b, longer, gap))
         # A substitution flips at most two bits, and each of the insertions that the sizes call for flips one.
-        distance = _count(bitmaps[a] ^ bitmaps[b])
-        close = np.maximum(distance, gap) + gap <= 2 * self._edits(longer)
-        a, b, longer, gap, distance = (values[close] for values in (a, b, longer, gap, distance))
-
-        # A shift beyond the difference in size must be made by insertions, and undone by as many deletions. So only
-        # landmarks in the edited share of a link can lie outside this band.
-        band = np.minimum(128 * (self._edits(longer) + gap) // longer + 1, 255).astype(np.uint8)
-        ours, here, there = marks[a], places[a], places[b]
-        shared = (ours == marks[b]) & (ours > 0)
-        astray = _count(shared & (np.maximum(here, there) - np.minimum(here, there) > band[:, None]))
-        in_order = np.flatnonzero(astray <= _at_most(1 - float(self.threshold), _count(shared)))
-        order = in_order[np.lexsort((b[in_order], distance[in_order], a[in_order]))]
+        distance = _count(bitmaps.take(a, axis=0) ^ bitmaps.take(b, axis=0))
+        close = np.flatnonzero(distance + gap <= 2 * self._edits(longer))
+        order = close[np.lexsort((b[close], distance[close], a[close]))]
         return [a[order], b[order], 1000 * distance[order] // longer[order]]
 
+    def _in_order(self, outlines: list, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, enough: int) -> list[int]:
+        """The places of the pairs that their traces leave possible: all of them for each `a`, or at least `enough`.
+
+        Traces are no further apart than their texts, or twice as far if they end early and so out of step.
+        """
+        bounds, places = offsets_of(run_lengths(a)), []
+        for start, stop in zip(bounds, bounds[1:]):
+            ours, passed = outlines[a[start]][_HEAD.itemsize :], []
+            while start < stop and len(passed) < enough:
+                some = np.arange(start, min(start + min(enough, _TRACES_AT_ONCE), stop))
+                distance = edit_distances(ours, [outlines[offer][_HEAD.itemsize :] for offer in b[some]])
+                longer = np.maximum(sizes[a[some]], sizes[b[some]])
+                passed.extend(some[distance <= self._edits(longer) * (1 + (longer > _TRACED_WORDS))])
+                start += len(some)
+            places += passed
+        return places
+
 
 def _key_matcher(lists: pa.Array, seekers: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A test of whether the lists of keys at `a`, which are among the `seekers`, and at `b` have one in common."""
@@ -167,10 +156,5 @@ def _key_matcher(lists: pa.Array, seekers: np.ndarray) -> Callable[[np.ndarray,
     return have_one
 
 
-def _at_most(chance: float, draws: np.ndarray) -> np.ndarray:
-    """A number of successes that so many draws all but never exceed."""
-    return chance * draws + _STANDARD_ERRORS * np.sqrt(chance * (1 - chance) * draws)
-
-
 def _count(flags: np.ndarray) -> np.ndarray:
     return np.bitwise_count(flags.view(np.uint64)).sum(axis=1, dtype=np.int64)
