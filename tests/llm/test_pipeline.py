@@ -1,5 +1,5 @@
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, documents, edited, prose, unordered, with_clashing_columns
+from tests.llm.support import ODD_ROWS, documents, edited, prose, quoters_with_copies, unordered, with_clashing_columns
 from wardtally.llm.queries import near_duplicates
 from wardtally.llm.remnants import drop_copies_and_remnants
 
@@ -40,6 +40,12 @@ def test_no_class_of_the_sample_corpus_keeps_two_members_and_no_stub_is_left(spa
     assert len(set(classes)) == len(texts) > 600 and min(len(text.split()) for text in texts.values()) >= 20
 
 
+def test_copies_among_many_texts_that_quote_one_passage_are_dropped(spark, tmp_path):
+    docs = documents(spark, quoters_with_copies(60))
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, source_with(spark, tmp_path, docs))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
+
+
 def test_only_a_text_that_holds_a_document_is_its_earlier_form(spark):
     own, other = prose(1, 40), prose(2, 400)
     docs = documents(spark, [(1, other), (2, own), (3, "short but whole"), (4, prose(3, 25)), (None, ""), (5, None)])
