@@ -15,6 +15,8 @@ from wardtally.statements import statement
 
 # Makes a few rows take the paths that a large table would: hot keys are split and nothing is broadcast.
 AS_IF_LARGE = {MIN_PIECE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes a few kilobytes too much for one task.
+SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.checks import assert_same_rows, rows_of, sql_rows
+from tests.support.checks import SMALL_TASKS, assert_matches_statement, assert_same_rows, rows_of, settings, sql_rows
 from tests.support.failures import stopped_before_publishing
 from tests.support.tables import deliver, write_source
 from wardtally import reports
@@ -18,6 +18,7 @@ from wardtally.jobs.drift import drift_alerts, monitor_visit_drift
 from wardtally.jobs.ledger import BillingLedger, post_billing_ledger, postings
 from wardtally.jobs.patient_export import PatientExport, export_patient_records
 from wardtally.jobs.retention import archive_inactive_patients, archive_source, check_division
+from wardtally.operators.timeline import Timeline
 
 
 @pytest.fixture
@@ -103,6 +104,35 @@ def test_the_export_reads_back_unchanged_and_is_replaced_only_when_finished(spar
     assert_same_rows(done, sql_rows(awkward, "SELECT encounter, description FROM visit_procedures"))
 
 
+def test_the_export_numbers_only_the_keys_of_records_with_several_pages(spark, tmp_path, monkeypatch):
+    ordered = []
+
+    def recording(rows, *arguments, original=Timeline.of):
+        ordered.extend(rows.collect())
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(Timeline, "of", recording)
+    owners = {"a": "long", "b": "long", "c": "long", "d": "short", "e": "short", "idle": None}
+    source = write_source(
+        tmp_path,
+        patients=[{"id": name} for name in ("long", "short", "idle")],
+        encounters=[{"id": name, "patient": patient} for name, patient in owners.items()],
+        visit_procedures=[{"encounter": name} for name in ("c", "c", "idle", "short", None)],
+    )
+    assert sorted(rows_of(export_patient_records(spark, source, page_size=2))) == [
+        ("idle", 1, None, None, 0, 0, 0, 0),
+        ("long", 1, "a", "b", 2, 0, 0, 0),
+        ("long", 2, "c", "c", 1, 0, 2, 0),
+        ("short", 1, "d", "e", 2, 0, 0, 0),
+    ]
+    assert sorted(row.id for row in ordered) == ["a", "b", "c"] and "description" not in ordered[0]
+
+
+def test_the_export_is_the_same_over_many_tasks(spark, awkward, as_if_large):
+    with settings(spark, SMALL_TASKS):
+        assert_matches_statement(export_patient_records(spark, awkward), "export_patient_records", awkward)
+
+
 def test_drift_is_measured_against_twelve_months_and_alerts_follow_the_limits(spark, tmp_path, output):
     loads = {
         "2019-12-31": [("z", 1)],

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from wardtally.functions.times import epoch_micros
 from wardtally.operators.dimensions import keyed
 from wardtally.operators.procedures import procedure_counts
-from wardtally.operators.skew import lookup
+from wardtally.operators.skew import Spread, lookup, without_hot_copies
 from wardtally.operators.timeline import Timeline
 from wardtally.sources.editions import Editions
 from wardtally.sources.files import join
 from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_tables
 from wardtally.sources.schemas import PATIENTS, PAYERS, RECORDED_ENCOUNTERS, RECORDED_PROCEDURES, VISIT_DDL
-from wardtally.sources.scratch import materialized
+from wardtally.sources.scratch import Store, workspace
 
 _VISIT = f"""struct<{VISIT_DDL}, recorded_at timestamp_ntz, payer_name string,
     procedures array<struct<description string, times bigint>>>"""
@@ -26,6 +26,9 @@ _DOCUMENT = f"patient {PATIENTS.schema.simpleString()}, page bigint, visits arra
 # By default Spark leaves out null fields and writes times to the millisecond.
 _JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
+# In place of a page number: for a visit that names no patient, and for the procedures of a visit that does not exist.
+_NO_PATIENT, _NO_VISIT = 0, -1
+
 
 class PatientExport:
     """The last finished export in a folder: its documents, and the rows that belong in none of them."""
@@ -40,14 +43,17 @@ class PatientExport:
         if page_size < 1:
             raise ValueError(f"A page must hold at least one visit, not {page_size}")
         draft, spark = self._editions.draft(), self._editions.spark
-        with materialized(_with_details(encounters, patients, payers, procedures), "detailed-visits") as visits:
-            known = visits.where("person IS NOT NULL")
-            _pages(known, patients, page_size).write.options(**_JSON).json(join(draft, "documents"))
-            unknown = visits.where("person IS NULL").select(*encounters.columns)
-            unknown.write.parquet(join(draft, "unmatched_visits.parquet"))
-            unmatched = lookup(procedures, keyed(known, "encounter"), ["encounter"], "left_anti")
+        with workspace() as store:
+            later = _later_pages(encounters, page_size, store)
+            pages = store(_pages(encounters, patients, payers, procedures, later), "pages")
+            known, unknown = pages.where("person IS NOT NULL"), pages.where("person IS NULL")
+            _documents(known, patients).write.options(**_JSON).json(join(draft, "documents"))
+            _visits(unknown).select(*encounters.columns).write.parquet(join(draft, "unmatched_visits.parquet"))
+            strays = store(unknown.select(F.explode("visits.id").alias("encounter")), "stray-visits")
+            unmatched = lookup(procedures, strays, ["encounter"], "left_semi")
+            unmatched = unmatched.unionByName(procedures.where("encounter IS NULL"))
             unmatched.write.parquet(join(draft, "unmatched_procedures.parquet"))
-            expected = [visits.count(), procedures.count()]
+            expected = [_visits(pages).count(), procedures.count()]
         exported = _summaries(self._read(draft)).groupBy().sum("num_encounter", "num_procedure").first()
         aside = (spark.read.parquet(join(draft, f"unmatched_{name}.parquet")) for name in ("visits", "procedures"))
         if (stored := [(count or 0) + rows.count() for count, rows in zip(exported, aside)]) != expected:
@@ -91,26 +97,59 @@ def _people(patients: DataFrame) -> DataFrame:
     return keyed(patients, "patient", F.struct(*PATIENTS.schema.names).alias("person"))
 
 
-def _with_details(encounters: DataFrame, patients: DataFrame, payers: DataFrame, procedures: DataFrame) -> DataFrame:
+def _later_pages(encounters: DataFrame, page_size: int, store: Store) -> DataFrame:
+    """The `page` of each visit `id` that is not on a first one. Only the keys of long records are put in order."""
+    long = encounters.groupBy("patient").count().where(F.col("count") > page_size).select("patient")
+    order = {"has_start": F.isnotnull("start"), "moment": F.zeroifnull(epoch_micros("start"))}
+    keys = encounters.withColumns(order).select("patient", *order, "id")
+    keys = store(lookup(keys, store(long, "long-records"), ["patient"], "left_semi"), "visit-keys")
+    numbered = Timeline.of(keys, ["patient"], [*order, "id"]).running_total(nth=F.lit(1)).rows()
+    later = numbered.select("id", F.expr(f"(nth - 1) div {page_size} + 1").alias("page")).where("page > 1")
+    return store(later, "later-pages")
+
+
+def _pages(
+    encounters: DataFrame, patients: DataFrame, payers: DataFrame, procedures: DataFrame, later: DataFrame
+) -> DataFrame:
+    """All `visits` by `page`, with their `person` if known. A visit is shuffled to its procedures and to its page."""
+    spread = Spread.of(encounters, procedures, apart=["page"])
     listed = F.sort_array(F.collect_list(F.struct("description", "times"))).alias("procedures")
-    done = procedure_counts(procedures).groupBy("id").agg(listed)
-    visits = encounters.dropDuplicates(["id"]).join(done, "id", "left")
+    done = spread.by_key(procedure_counts(procedures), ["id"]).groupBy("id").agg(listed)
+    visits = without_hot_copies(encounters, ["id"])
+    visits, later = (spread.by_key(rows, ["id"]).dropDuplicates(["id"]) for rows in (visits, later))
+    page = F.when(F.isnull("patient"), _NO_PATIENT).otherwise(F.coalesce("page", F.lit(1)))
+    visits = visits.join(later, "id", "left").withColumn("page", page).join(done, "id", "full")
+    # Rows without a patient travel under their own id, or they would all meet in one task.
+    owner = {"patient": F.coalesce("patient", "id")}
+    visits = visits.withColumns(owner | {"page": F.coalesce("page", F.lit(_NO_VISIT))})
     insurers = keyed(payers, "payer", F.col("name").alias("payer_name"))
-    for dimension, key in ((insurers, "payer"), (_people(patients), "patient")):
-        visits = lookup(visits, dimension, [key], "left", like=encounters)
-    return visits.withColumn("procedures", F.coalesce("procedures", F.array()))
+    visits = lookup(visits, insurers, ["payer"], "left", like=encounters)
 
+    def if_numbered(name: str) -> Column:
+        return F.when(F.col("page") > _NO_PATIENT, F.col(name)).alias(name)
 
-def _pages(visits: DataFrame, patients: DataFrame, page_size: int) -> DataFrame:
-    order = {"has_start": F.isnotnull("start"), "moment": F.zeroifnull(epoch_micros("start"))}
-    numbered = Timeline.of(visits.withColumns(order), ["patient"], [*order, "id"]).running_total(nth=F.lit(1)).rows()
-    visit = F.struct(*RECORDED_ENCOUNTERS.schema.names, "payer_name", "procedures").alias("visit")
-    filled = numbered.groupBy("patient", F.expr(f"(nth - 1) div {page_size} + 1").alias("page")).agg(
-        F.first("person").alias("person"), F.sort_array(F.collect_list(F.struct("nth", visit)))["visit"].alias("visits")
-    )
-    unvisited = _people(patients).join(visits.select("patient").distinct(), "patient", "left_anti").distinct()
+    def filled(rows: DataFrame) -> DataFrame:
+        columns = (if_numbered(name) if name == "patient" else name for name in encounters.columns)
+        visit = F.struct(*columns, "payer_name", F.coalesce("procedures", F.array()).alias("procedures"))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "id", visit.alias("visit"))))["visit"]
+        person = F.first(if_numbered("person"))
+        return rows.groupBy("patient", "page").agg(person.alias("person"), in_order.alias("visits"))
+
+    like = encounters.withColumns(owner)
+    return lookup(visits, _people(patients), ["patient"], "left", then=filled, like=like, spread=spread)
+
+
+def _visits(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("page") != _NO_VISIT).select(F.explode("visits").alias("visit")).select("visit.*")
+
+
+def _documents(pages: DataFrame, patients: DataFrame) -> DataFrame:
+    fields = [*RECORDED_ENCOUNTERS.schema.names, "payer_name", "procedures"]
+    visits = F.transform("visits", lambda visit: F.struct(*(visit[name].alias(name) for name in fields)))
+    visited = pages.where("page = 1").select("patient")
+    unvisited = _people(patients).join(visited, "patient", "left_anti").distinct()
     blank = unvisited.withColumns({"page": F.lit(1), "visits": F.array()})
-    return filled.unionByName(blank).select(F.col("person").alias("patient"), "page", "visits")
+    return pages.unionByName(blank).select(F.col("person").alias("patient"), "page", visits.alias("visits"))
 
 
 def _summaries(documents: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ _MIN_PIECE_ROWS = 5_000
 _PIECES_PER_PARTITION = 8
 _MAX_PIECES = 20_000
 _PROBES_PER_PIECE = 16
+# Rows take several times more room in a sort or a hash table than in their files.
+_GROWTH_IN_MEMORY = 8
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -83,6 +85,39 @@ class HotKeys:
         return len(set(self.cuts)) < len(self.cuts)
 
 
+@dataclass(frozen=True)
+class Spread:
+    """A number of `tasks` that grows with a table, so that what one task holds does not. None leaves it to Spark.
+
+    The rows of one key may go to different tasks if they differ in the columns `apart`.
+    """
+
+    tasks: int | None = None
+    apart: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, *tables: DataFrame, apart: Sequence[str]) -> "Spread":
+        """Size the tasks by the files behind `tables` and the session's advisory partition size."""
+        spark = tables[0].sparkSession
+        per_task = _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        tasks = math.ceil(_GROWTH_IN_MEMORY * sum(map(_stored_bytes, tables)) / per_task)
+        return cls(max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None, apart)
+
+    def by_key(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Deal out the rows with each key in one task. A join keeps this only if both its sides are dealt so."""
+        return rows.repartition(self.tasks, *keys) if self.tasks else rows
+
+    def evenly(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Deal out the rows with a key's own split over tasks."""
+        return self.by_key(rows, [*keys, *self.apart])
+
+
+def without_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each row of a hot key once, since no shuffle could divide its copies. Other rows may still repeat."""
+    hot = HotKeys.find(rows, keys)
+    return rows.where(~hot.is_hot).union(rows.where(hot.is_hot).distinct()) if hot else rows
+
+
 def skew_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -91,22 +126,24 @@ def skew_join(
     *,
     then: Step = lambda joined: joined,
     like: DataFrame | None = None,
+    spread: Spread = Spread(),
 ) -> DataFrame:
     """Inner, left, semi or anti join to a dimension that has one row per key and may be of any size.
 
     The facts of hot keys stay where they are, and their few dimension rows are broadcast to them. All other
     facts are shuffled by key as usual. `then` is a step that never mixes keys, such as removing repeats or
     grouping by the key. It runs on both parts before they are united, so it reuses the join's shuffle.
+    If that step holds its rows in memory, pass a `spread` to deal both parts out for it.
     If `facts` are dear to compute, pass the rows they come from as `like` to have those probed instead.
     """
     if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in on):
         raise TypeError(f"The keys {list(on)} must have the same types on both sides, or they hash differently")
     hot = HotKeys.find(facts if like is None else like, on)
     if not hot:
-        return then(facts.join(dimension, list(on), how))
-    usual = facts.where(~hot.is_hot).join(dimension, list(on), how)
+        return then(spread.by_key(facts, on).join(spread.by_key(dimension, on), list(on), how))
+    usual = spread.by_key(facts.where(~hot.is_hot), on).join(spread.by_key(dimension, on), list(on), how)
     # One row per hot key, and HotKeys bounds their number.
-    crowded = facts.where(hot.is_hot).join(F.broadcast(dimension.where(hot.is_hot)), list(on), how)
+    crowded = spread.evenly(facts.where(hot.is_hot), on).join(F.broadcast(dimension.where(hot.is_hot)), list(on), how)
     return then(usual).unionByName(then(crowded))
 
 
@@ -118,6 +155,7 @@ def lookup(
     *,
     then: Step = lambda joined: joined,
     like: DataFrame | None = None,
+    spread: Spread = Spread(),
 ) -> DataFrame:
     """Join to a stored dimension whose repeated rows count once.
 
@@ -125,16 +163,24 @@ def lookup(
     goes through `skew_join` if not. It is not computed to find that out.
     """
     if _is_small(dimension):
-        return then(facts.join(F.broadcast(dimension.distinct()), list(on), how))
-    return skew_join(facts, dimension.dropDuplicates(list(on)), on, how, then=then, like=like)
+        return then(spread.evenly(facts, on).join(F.broadcast(dimension.distinct()), list(on), how))
+    once = spread.by_key(dimension, on).dropDuplicates(list(on))
+    return skew_join(facts, once, on, how, then=then, like=like, spread=spread)
 
 
 def _is_small(rows: DataFrame) -> bool:
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_limit(rows.sparkSession)
+    return int(str(size)) <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` are read from, as far as Spark knows it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(nth).stats().sizeInBytes())) for nth in range(tables.size()))
+    unknown = _bytes_setting(rows.sparkSession, "spark.sql.defaultSizeInBytes")
+    return sum(size for size in sizes if size != unknown)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)([kmgt]?)", setting).groups()
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", spark.conf.get(name).strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
