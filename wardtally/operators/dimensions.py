@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.operators.skew import lookup, without_repeats
+from wardtally.operators.skew import Spread, Step, lookup, without_hot_copies, without_repeats
 
 
 def keyed(dimension: DataFrame, key: str, *attributes: Column | str) -> DataFrame:
@@ -12,7 +12,18 @@ def keyed(dimension: DataFrame, key: str, *attributes: Column | str) -> DataFram
 
 
 def visits_with_patient(
-    visits: DataFrame, patients: DataFrame, *attributes: Column | str, how: str = "inner"
+    visits: DataFrame,
+    patients: DataFrame,
+    *attributes: Column | str,
+    how: str = "inner",
+    then: Step = lambda rows: rows,
 ) -> DataFrame:
-    """Each distinct row of `visits`, which needs `id` and `patient`, with attributes of its patient."""
-    return lookup(visits, keyed(patients, "patient", *attributes), ["patient"], how, then=without_repeats)
+    """Each distinct row of `visits`, which needs `id` and `patient`, with attributes of its patient.
+
+    A task holds its visits in memory to find the repeats, so a larger table gets more tasks. `then` is a further
+    step within each patient, as in `skew_join`.
+    """
+    people, spread = keyed(patients, "patient", *attributes), Spread.of(visits, apart=["id"])
+    if spread.tasks:
+        visits = without_hot_copies(visits, ["id"])
+    return lookup(visits, people, ["patient"], how, then=lambda rows: then(without_repeats(rows)), spread=spread)

@@ -38,13 +38,21 @@ def cost_by_age_at_visit(encounters: DataFrame, patients: DataFrame) -> DataFram
         "id", "patient", year_of("start").alias("year"), "total_claim_cost", "payer_coverage"
     )
     means = {"avg_cost": "total_claim_cost", "avg_coverage": "payer_coverage"}
+
+    def per_patient_and_year(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("patient", "year", age_band(F.col("year") - year_of("birthdate")).alias("age_group")).agg(
+            F.count("*").alias("visits"),
+            *(F.sum(amount).alias(amount) for amount in means.values()),
+            *(F.count(amount).alias(f"with_{amount}") for amount in means.values()),
+        )
+
     return (
-        visits_with_patient(visits, patients.where(present("birthdate")), "birthdate")
-        .groupBy("year", age_band(F.col("year") - year_of("birthdate")).alias("age_group"))
+        visits_with_patient(visits, patients.where(present("birthdate")), "birthdate", then=per_patient_and_year)
+        .groupBy("year", "age_group")
         .agg(
-            F.count_distinct("patient").alias("patient_count"),
-            F.count("*").alias("num_encounter"),
-            *(rounded_ratio(F.sum(amount), F.count(amount)).alias(name) for name, amount in means.items()),
+            F.count("*").alias("patient_count"),
+            F.sum("visits").alias("num_encounter"),
+            *(rounded_ratio(F.sum(amount), F.sum(f"with_{amount}")).alias(name) for name, amount in means.items()),
         )
     )
 
