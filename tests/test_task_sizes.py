@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.checks import AS_IF_LARGE, SMALL_TASKS, assert_matches_statement, settings
+from tests.support.period import LAST_DAY
 from tests.support.tables import write_source
 from wardtally import reports
+from wardtally.jobs.visit_facts import publish_visit_facts, visit_facts
 from wardtally.operators.dimensions import visits_with_patient
 from wardtally.sources.readers import read_tables
-from wardtally.sources.schemas import ENCOUNTERS, PATIENTS
+from wardtally.sources.schemas import ENCOUNTERS, PATIENTS, PAYERS
 
 
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
@@ -37,3 +39,12 @@ def test_visits_meet_their_patients_in_tasks_of_bounded_size(spark, tmp_path, sm
 
 def test_costs_by_age_are_the_same_over_many_tasks(spark, awkward, small_tasks):
     assert_matches_statement(reports.cost_by_age_at_visit(spark, awkward), "cost_by_age_at_visit", awkward)
+
+
+def test_visit_facts_are_made_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    counts = rows_per_task(visit_facts(*read_tables(spark, hospital(tmp_path, 12_000), ENCOUNTERS, PATIENTS, PAYERS)))
+    assert sum(counts) == 12_000 and max(counts) < 700
+
+
+def test_visit_facts_are_the_same_over_many_tasks(spark, awkward, small_tasks):
+    assert_matches_statement(publish_visit_facts(spark, awkward, as_of=LAST_DAY), "publish_visit_facts", awkward)
