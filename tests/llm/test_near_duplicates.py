@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, edited, prose, quoters_with_copies, unordered, words_of
 from wardtally.llm.alignment import edit_distances, within_edits
-from wardtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from wardtally.llm.near_duplicates import class_leaders, drop_near_duplicates, near_duplicate_classes
 from wardtally.llm.order_minhash import OrderMinHash, word_sequences
 from wardtally.llm.queries import near_duplicates
 from wardtally.llm.text_matcher import TextMatcher
@@ -114,6 +114,13 @@ def test_copies_that_meet_only_in_the_crowd_of_a_quoted_passage_are_linked(spark
     assert unordered(near_duplicate_classes(documents(spark, texts))) == unordered(expected)
 
 
+def test_forms_of_one_document_that_meet_no_other_are_not_aligned(spark, formed_pairs):
+    texts = [prose(1, 100), prose(1, 110), prose(2, 100), prose(2, 110)]
+    forms = spark.createDataFrame(list(zip("abcd", [1, 1, 2, 3], texts)), "digest string, first long, text string")
+    assert unordered(class_leaders(forms).select("digest", "leader")) == list(zip("abcd", [1, 1, 2, 2]))
+    assert len(formed_pairs["aligned"]) == 1
+
+
 def test_a_copy_with_a_moved_passage_passes_the_screen(spark):
     # The moved passage holds all the shingles that occur only once.
     passage, refrain = prose(11, 30), " ".join([prose(12, 10)] * 40)

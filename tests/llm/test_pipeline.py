@@ -46,6 +46,25 @@ def test_copies_among_many_texts_that_quote_one_passage_are_dropped(spark, tmp_p
     assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
 
 
+def test_copies_that_differed_only_in_their_cut_lines_are_dropped(spark, tmp_path):
+    # Made-up articles, each once below a menu and once, slightly edited, above a notice.
+    articles = [prose(seed, 200) for seed in range(20)]
+    copies = [edited(article, seed, 4) for seed, article in enumerate(articles)]
+    uncut = [f"{prose(98, 30)}\n{article}" for article in articles] + [f"{copy}\n{prose(99, 30)}" for copy in copies]
+    source = source_with(spark, tmp_path, documents(spark, uncut))
+    kept = corpus_pipeline.keep_one_of_each_class(spark, documents(spark, articles + copies), source)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
+def test_a_class_reaches_through_both_forms_of_a_cut_document(spark):
+    opening = prose(1, 165)
+    article = f"{opening} {prose(2, 35)}"
+    page = f"{article}\n{prose(3, 30)}"
+    others = [f"{page} {prose(4, 50)}", opening]
+    kept = drop_copies_and_remnants(documents(spark, [*others, article]), documents(spark, [*others, page]))
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_only_a_text_that_holds_a_document_is_its_earlier_form(spark):
     own, other = prose(1, 40), prose(2, 400)
     docs = documents(spark, [(1, other), (2, own), (3, "short but whole"), (4, prose(3, 25)), (None, ""), (5, None)])

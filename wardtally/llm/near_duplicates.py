@@ -82,10 +82,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 
 def _classes(texts: DataFrame, matcher: TextMatcher, store: Store) -> DataFrame:
     """The `component` of each `node` that has a link."""
-    entries = texts.select("node", F.explode("sketches").alias("key"))
-    shared = store(entries.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"), "shared-sketches")
-    centrality = F.sum("crowd").over(Window.partitionBy("node"))
-    members = store(entries.join(shared, "key").withColumn("centrality", centrality), "members")
+    members = _in_shared_buckets(texts, store)
     texts = store(matcher.outlined(texts.join(members.select("node").distinct(), "node", "left_semi")), "candidates")
     centres = store(members.groupBy("key").agg(_most_central()), "centres")
     met = members.join(centres, "key").where("node != centre.node").repartition("node").groupBy("node", "centre")
@@ -109,6 +106,22 @@ def _classes(texts: DataFrame, matcher: TextMatcher, store: Store) -> DataFrame:
         effort *= _GROWTH
 
 
+def _in_shared_buckets(texts: DataFrame, store: Store) -> DataFrame:
+    """Each `node` under every `key` that it shares, with its `centrality`.
+
+    Texts with the same `first` are forms of one document. If they meet only each other they are left out, since that
+    document leads them whether they are linked or not.
+    """
+    entries = texts.select("node", F.xxhash64("first").alias("owner"), F.explode("sketches").alias("key"))
+    has_others = (F.min("owner") != F.max("owner")).alias("has_others")
+    buckets = entries.groupBy("key").agg(F.count("*").alias("crowd"), has_others)
+    shared, forms = store(buckets.where("crowd > 1"), "shared-sketches"), Window.partitionBy("owner")
+    members = entries.join(shared, "key").withColumns(
+        {"centrality": F.sum("crowd").over(forms), "meets_others": F.max("has_others").over(forms)}
+    )
+    return store(members.where("meets_others").select("key", "node", "centrality"), "members")
+
+
 def _reach(effort: int) -> int:
     return _FIRST_BANDS * effort
 

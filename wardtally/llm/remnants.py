@@ -1,8 +1,9 @@
 """Near-duplicate removal for documents whose repeated lines have already been cut.
 
-Cutting lines strips a near copy down to its edited lines, and that remnant no longer resembles anything. So a cut
-document is compared as it was. If it has lost much it is also compared as it is, and goes if either form has an earlier
-near copy. Forms are matched by the hashes of their lines, so the texts are shuffled no more often than without them.
+Cutting lines strips a near copy down to its edited lines, and that remnant no longer resembles anything. It can also
+remove all that told two documents apart. So a cut document is compared both as it was and as it is, however little it
+has lost, and goes if either form has an earlier near copy. Forms are matched by the hashes of their lines, so the texts
+are shuffled no more often than without them.
 """
 
 from functools import reduce
@@ -15,8 +16,6 @@ from wardtally.llm.near_duplicates import class_leaders, one_row_of_each
 from wardtally.operators.skew import skew_join
 from wardtally.sources.scratch import materialize, workspace
 
-# A document that has kept this share of its text is a near copy of its earlier form, which can stand for both.
-_MOSTLY = 0.8
 # What a form belongs to, in the order in which it is preferred as the leader of its class.
 _FORM = ["is_short", "document"]
 
@@ -39,17 +38,16 @@ def drop_copies_and_remnants(docs: DataFrame, uncut: DataFrame, least_words: int
         whole = store(uncut.select(uncut["doc_id"].cast(docs.schema["doc_id"].dataType), _form(uncut)), "uncut")
         earlier = skew_join(whole.toDF("doc_id", "whole"), ids.where("NOT is_shared"), ["doc_id"])
         earlier = earlier.where("whole.digest != form.digest AND size(array_except(form.lines, whole.lines)) = 0")
-        replaces = (F.col("is_short") | (F.col("form.bytes") >= _MOSTLY * F.col("whole.bytes"))).alias("replaces")
-        earlier = store(earlier.select(*_FORM, "whole.digest", replaces), "earlier")
-        own = present.join(earlier.where("replaces"), "document", "left_anti").select(*_FORM, "form.digest")
-        forms = own.union(earlier.drop("replaces"))
+        earlier = store(earlier.select(*_FORM, "whole.digest"), "earlier")
+        stubs = earlier.where("is_short")
+        forms = present.join(stubs, "document", "left_anti").select(*_FORM, "form.digest").union(earlier)
 
         firsts = forms.groupBy("digest").agg(F.min(F.struct(*_FORM)).alias("first"))
         copies = texts_of(docs).union(texts_of(uncut)).groupBy(digest_of(F.col("text")).alias("digest"))
         leaders = class_leaders(copies.agg(F.first("text").alias("text")).join(firsts, "digest"))
         going = [
             forms.join(leaders, "digest").where("document != leader.document"),
-            earlier.where("is_short"),
+            stubs,
             present.where("is_short").join(ids.where("is_shared").select("doc_id"), "doc_id", "left_semi"),
             present.where("is_short AND doc_id IS NULL"),
         ]
@@ -63,4 +61,4 @@ def _form(docs: DataFrame) -> Column:
     """What is needed of a text to tell that another was cut from it."""
     text = text_of(docs)
     lines = F.transform(F.array_remove(F.split(text, "\n"), ""), lambda line: F.xxhash64(line)).alias("lines")
-    return F.struct(digest_of(text).alias("digest"), F.octet_length(text).alias("bytes"), lines).alias("form")
+    return F.struct(digest_of(text).alias("digest"), lines).alias("form")
