@@ -1,6 +1,7 @@
 """Retention, the patient export, the drift monitor and the ledger, on small hospitals worked out by hand."""
 
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -158,6 +159,58 @@ def test_drift_is_measured_against_twelve_months_and_alerts_follow_the_limits(sp
     }
 
 
+def monthly_visits(loads):
+    """One visit for each pair of amounts in cents. The loads are those of successive months."""
+
+    def money(cents):
+        return None if cents is None else Decimal(cents) / 100
+
+    return [
+        {
+            "id": f"{month}/{number}",
+            "recorded_at": date(2020 + month // 12, month % 12 + 1, 1),
+            "total_claim_cost": money(cost),
+            "payer_coverage": money(coverage),
+        }
+        for month, load in enumerate(loads)
+        for number, (cost, coverage) in enumerate(load)
+    ]
+
+
+def test_drift_does_not_order_every_amount_for_each_of_its_comparisons(spark, tmp_path, monkeypatch):
+    draw, ordered = random.Random(1), []
+
+    def recording(rows, *arguments, original=Timeline.of):
+        ordered.append(rows.count())
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(Timeline, "of", recording)
+    visits = monthly_visits([(round(draw.lognormvariate(12, 1)), None) for _ in range(1500)] for _ in range(14))
+    source = write_source(tmp_path, encounters=visits)
+    assert_matches_statement(monitor_visit_drift(spark, source), "monitor_visit_drift", source)
+    assert sum(ordered) < 13 * len(visits) / 5
+
+
+def test_drift_is_exact_wherever_the_widest_gap_lies(spark, tmp_path, as_if_large):
+    draw = random.Random(2)
+    shapes = [
+        lambda: draw.randint(-300, 300),
+        lambda: 10**9 + draw.randint(0, 50),
+        lambda: draw.choice([None, 0, 5_000, 5_000, 5_001, draw.randint(4_900, 5_100)]),
+        lambda: draw.choice([-1, 1]) * (10**18 - draw.randint(1, 9)),
+        lambda: None,
+    ]
+    # Each shape comes twice in a row. A gap of a year follows, so the second load has only the first as its baseline.
+    loads = []
+    for shape in shapes:
+        loads += [[(shape(), 700 + number % 5) for number in range(size)] for size in (40, 25)] + [[]] * 12
+    loads += [[(draw.choice(shapes)(), draw.choice(shapes)()) for _ in range(30)] for _ in range(15)]
+    visits = monthly_visits(loads)
+    source = write_source(tmp_path, files=3, encounters=visits + visits[::7] + visits[:1] * 300)
+    with settings(spark, SMALL_TASKS):
+        assert_matches_statement(monitor_visit_drift(spark, source), "monitor_visit_drift", source)
+
+
 def test_the_ledger_posts_each_close_once_and_only_if_it_balances(spark, tmp_path, output, monkeypatch):
     def version(day, payer, cost):
         return {"id": "a", "changed_at": f"2020-{day}", "payer": payer, "total_claim_cost": cost}

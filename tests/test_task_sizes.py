@@ -7,10 +7,11 @@ from tests.support.checks import AS_IF_LARGE, SMALL_TASKS, assert_matches_statem
 from tests.support.period import LAST_DAY
 from tests.support.tables import write_source
 from wardtally import reports
+from wardtally.jobs import drift
 from wardtally.jobs.visit_facts import publish_visit_facts, visit_facts
 from wardtally.operators.dimensions import visits_with_patient
 from wardtally.sources.readers import read_tables
-from wardtally.sources.schemas import ENCOUNTERS, PATIENTS, PAYERS
+from wardtally.sources.schemas import ENCOUNTERS, PATIENTS, PAYERS, RECORDED_ENCOUNTERS
 
 
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
@@ -48,3 +49,8 @@ def test_visit_facts_are_made_in_tasks_of_bounded_size(spark, tmp_path, small_ta
 
 def test_visit_facts_are_the_same_over_many_tasks(spark, awkward, small_tasks):
     assert_matches_statement(publish_visit_facts(spark, awkward, as_of=LAST_DAY), "publish_visit_facts", awkward)
+
+
+def test_the_drift_monitor_drops_repeats_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    counts = rows_per_task(drift._visits(*read_tables(spark, hospital(tmp_path, 12_000), RECORDED_ENCOUNTERS)))
+    assert sum(counts) == 12_000 and max(counts) < 700

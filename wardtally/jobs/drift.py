monitor_visit_drift: hold less in each task by comparing amounts in bands

Symptom: Tasks grew with the visit table until their hash tables and sorts spilled to disk.
Evidence: Every amount was copied into 13 comparisons, so 1 million visits became 13.7 million shuffled rows and 11.5 million sorted ones, with up to 336 MB in one task.
Fix: Amounts are compared in logarithmic bands, and one by one only in bands whose bound exceeds the widest gap at any band's end, so distances stay exact. Repeats are dropped in a number of tasks that grows with the table.
Effect: at 1 GB of input CPU 1450 -> 378 s, shuffle 3.62 -> 1.18 GB, spill 0.78 -> 0.00 GB, read 1.08 -> 0.73 GB, longest task 37 -> 4 s, peak JVM execution memory of a task 885 -> 139 MB; at 6 GB of input CPU 4556 -> 968 s, shuffle 14.94 -> 7.17 GB, spill 3.52 -> 0.00 GB, read 4.60 -> 4.01 GB, longest task 122 -> 8 s, peak JVM execution memory of a task 1804 -> 302 MB; with hot keys, at 1 GB of input CPU 1508 -> 379 s, shuffle 3.61 -> 1.17 GB, spill 0.78 -> 0.00 GB, read 1.08 -> 0.72 GB, longest task 41 -> 4 s, peak JVM execution memory of a task 885 -> 143 MB.

@@ -2,13 +2,18 @@
 
 Each month's newly recorded visits, its load, are compared with those of the twelve months before, its baseline. The
 visits are counted once per month and value. Everything after that works on these counts, in exact integers.
+
+Amounts have nearly as many values as visits, and each takes part in thirteen comparisons. They are therefore compared
+in bands first, and one by one only within the bands where the greatest difference may lie.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import month_number
-from wardtally.operators.skew import lookup
+from wardtally.operators.skew import Spread, lookup, without_hot_copies
 from wardtally.operators.timeline import Timeline
 from wardtally.sources.editions import Editions
 from wardtally.sources.files import join
@@ -91,11 +96,19 @@ def _value_counts(encounters: DataFrame) -> DataFrame:
         fields = {"column_name": F.lit(name), "text": text.cast("string"), "cents": cents.cast("long")}
         return F.struct(*(field.alias(label) for label, field in fields.items()))
 
-    visits = encounters.select("id", month_number("recorded_at").alias("month"), *_TEXTS, *_AMOUNTS).distinct()
-    values = visits.select("month", F.inline(F.array(*map(value, _TEXTS + _AMOUNTS))))
+    values = _visits(encounters).select("month", F.inline(F.array(*map(value, _TEXTS + _AMOUNTS))))
     return values.groupBy(*values.columns).agg(F.count("*").alias("load"))
 
 
+def _visits(encounters: DataFrame) -> DataFrame:
+    """Each visit once. A task holds its visits in memory to find the repeats, so a larger table gets more tasks."""
+    visits = encounters.select("id", month_number("recorded_at").alias("month"), *_TEXTS, *_AMOUNTS)
+    spread = Spread.of(visits, apart=[])
+    if spread.tasks:
+        visits = without_hot_copies(visits, ["id"])
+    return spread.by_key(visits, ["id"]).distinct()
+
+
 def _totals(counts: DataFrame) -> DataFrame:
     has_value = F.isnotnull("text") | F.isnotnull("cents")
     totals = counts.groupBy(*_KEYS).agg(
@@ -115,12 +128,61 @@ def _text_distances(counts: DataFrame, totals: DataFrame) -> DataFrame:
 
 def _amount_distances(counts: DataFrame, totals: DataFrame, store: Store) -> DataFrame:
     """The distance times both sizes, as `gap`. A month's amounts are added up in order, in as many slices as needed."""
-    age, load = F.col("age"), F.col("load")
-    aged = counts.dropna(subset="cents").withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_BASELINE_MONTHS))))
-    steps = aged.groupBy((F.col("month") + age).alias("month"), "column_name", "cents").agg(
-        F.sum(F.when(age == 0, load).otherwise(0)).alias("now"), F.sum(F.when(age > 0, load).otherwise(0)).alias("then")
-    )
-    steps = store(steps, "amount-steps")
+    amounts = counts.dropna(subset="cents").withColumn("band", _band(totals))
+    steps = store(_steps(amounts, store(_bands(amounts, totals), "amount-bands")), "amount-steps")
     reached = Timeline.of(steps, _KEYS, ["cents"]).running_total(load=F.col("now"), baseline=F.col("then")).rows()
-    gap = F.max(F.abs(_times("load", "baseline_values") - _times("baseline", "values")))
-    return lookup(reached, totals, _KEYS, like=steps).groupBy(*_KEYS).agg(gap.alias("gap"))
+    return lookup(reached, totals, _KEYS, like=steps).groupBy(*_KEYS).agg(F.max(F.abs(_lead())).alias("gap"))
+
+
+def _lead() -> Column:
+    """How far the share of the `load` up to an amount is above that of the `baseline`, times both sizes."""
+    return _times("load", "baseline_values") - _times("baseline", "values")
+
+
+def _ages() -> Column:
+    """One row for each number of months from a load to a comparison that it takes part in."""
+    return F.explode(F.sequence(F.lit(0), F.lit(_BASELINE_MONTHS)))
+
+
+def _now_and_then() -> list[Column]:
+    """The visits of a month's load and those of its baseline."""
+    age, load = F.col("age"), F.col("load")
+    sides = {"now": age == 0, "then": age > 0}
+    return [F.sum(F.when(belongs, load).otherwise(0)).alias(name) for name, belongs in sides.items()]
+
+
+def _band(totals: DataFrame) -> Column:
+    """Logarithmic bands of `cents`, in order. Their width only decides how much work is saved.
+
+    Chance alone sets a load of n visits about 1 / sqrt(n) apart from its baseline, so the bands narrow at that rate.
+    """
+    fineness = math.sqrt(totals.agg(F.max("num_encounter")).first()[0] or 1)
+    return (F.signum("cents") * F.ceil(F.log1p(F.abs("cents")) * fineness)).cast("long")
+
+
+def _bands(amounts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per month and band: the visits `now` and `then`, their highest `cents`, and whether the gap `may_peak` inside."""
+    edges = [F.min("lowest").alias("lowest"), F.max("cents").alias("cents")]
+    loads = amounts.withColumn("lowest", F.col("cents")).groupBy(*_KEYS, "band")
+    loads = loads.agg(F.sum("load").alias("load"), *edges)
+    # With all months of a band in one task, its thirteen copies are added up where they are made.
+    aged = loads.repartition("column_name", "band").withColumn("age", _ages())
+    bands = aged.groupBy((F.col("month") + F.col("age")).alias("month"), "column_name", "band")
+    bands = lookup(bands.agg(*_now_and_then(), *edges), totals, _KEYS, like=amounts)
+
+    month = Window.partitionBy(*_KEYS)
+    so_far = month.orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bands = bands.withColumns({"load": F.sum("now").over(so_far), "baseline": F.sum("then").over(so_far)})
+    # Within a band the gap is widest if all visits of one side come before all those of the other.
+    at_most = F.greatest(_lead() + _times("then", "values"), _times("now", "baseline_values") - _lead())
+    may_peak = (F.col("lowest") < F.col("cents")) & (at_most > F.max(F.abs(_lead())).over(month))
+    return bands.select(*_KEYS, "band", "cents", "now", "then", may_peak.alias("may_peak"))
+
+
+def _steps(amounts: DataFrame, bands: DataFrame) -> DataFrame:
+    """The visits `now` and `then` at each amount of the bands in which the gap may peak. Any other band is one step."""
+    wanted = bands.where("may_peak").select(*_KEYS, "band", _ages().alias("age"))
+    wanted = wanted.withColumn("loaded", F.col("month") - F.col("age"))
+    inside = amounts.withColumnRenamed("month", "loaded").join(wanted, ["loaded", "column_name", "band"])
+    steps = inside.groupBy(*_KEYS, "cents").agg(*_now_and_then())
+    return steps.union(bands.where("NOT may_peak").select(*steps.columns))
