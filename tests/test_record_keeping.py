@@ -9,8 +9,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support.checks import SMALL_TASKS, assert_matches_statement, assert_same_rows, rows_of, settings, sql_rows
+from pyspark.sql import DataFrameWriter
+
+from tests.support.checks import (
+    SMALL_TASKS,
+    assert_matches_statement,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    settings,
+    sql_rows,
+)
 from tests.support.failures import stopped_before_publishing
 from tests.support.tables import deliver, write_source
 from wardtally import reports
@@ -134,6 +143,53 @@ def test_the_export_is_the_same_over_many_tasks(spark, awkward, as_if_large):
         assert_matches_statement(export_patient_records(spark, awkward), "export_patient_records", awkward)
 
 
+def test_the_export_repeats_no_work_for_a_hot_patient(spark, tmp_path, as_if_large, monkeypatch):
+    plans = {}
+
+    def recording(writer, path, original=DataFrameWriter.parquet, **options):
+        plans[Path(path).name.partition("-")[0]] = plan_of(writer._df)
+        original(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    source = write_source(
+        tmp_path,
+        patients=[{"id": "hot"}],
+        encounters=[{"id": f"v{number}", "patient": "hot", "payer": f"i{number}"} for number in range(30)],
+        visit_procedures=[{"encounter": f"v{number}"} for number in range(35)],
+    )
+    summaries = export_patient_records(spark, source, page_size=10)
+    assert sorted(rows_of(summaries.select("page", "num_procedure"))) == [(1, 10), (2, 10), (3, 10)]
+    assert plans["pages"].count("encounters.parquet") == plans["pages"].count("visit_procedures.parquet") == 1
+    assert plans["unmatched_procedures.parquet"].count("visit_procedures.parquet") == 1
+    assert "Scan json" not in plan_of(summaries)
+
+
+def test_the_export_accounts_for_null_keys_and_repeated_rows(spark, tmp_path, output):
+    owners = {"a": "known", "b": "known", "c": "unknown", "d": "unknown", "idle": None}
+    source = write_source(
+        tmp_path / "source",
+        patients=2 * [{"id": "known"}, {"id": "idle"}, {"id": None}, {"id": None, "gender": "F"}],
+        encounters=2 * [{"id": name, "patient": patient} for name, patient in owners.items()],
+        visit_procedures=2 * [{"encounter": name} for name in ("b", "d", "idle", "known", None)],
+    )
+    expected = [
+        (None, 1, None, None, 0, 0, 0, 0.0),
+        (None, 1, None, None, 0, 0, 0, 0.0),
+        ("idle", 1, None, None, 0, 0, 0, 0.0),
+        ("known", 1, "a", "a", 1, 0, 0, 0.0),
+        ("known", 2, "b", "b", 1, 0, 2, 0.0),
+    ]
+    assert_same_rows(rows_of(export_patient_records(spark, source, output, page_size=1)), expected)
+    export = PatientExport(spark, output)
+    assert sorted(rows_of(export.unmatched_visits().select("id", "patient"))) == list(owners.items())[2:]
+    aside = [(name, None, datetime(2024, 1, 1)) for name in ("d", "idle", "known", None)]
+    assert_same_rows(rows_of(export.unmatched_procedures()), 2 * aside)
+
+
+def test_the_export_of_empty_tables_is_empty(spark, empty, as_if_large):
+    assert export_patient_records(spark, empty).count() == 0
+
+
 def test_drift_is_measured_against_twelve_months_and_alerts_follow_the_limits(spark, tmp_path, output):
     loads = {
         "2019-12-31": [("z", 1)],

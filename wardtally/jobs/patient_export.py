export_patient_records: stop repeating scans, a join and the JSON parse

Symptom: The export read visits five times and procedures four times, joined them twice and parsed its JSON twice.
Evidence: On 1 million visits it read 9.7 million rows. Splitting off the hot patient repeated the join for 22 CPU s, and the second parse took 20.
Fix: Patients join whole pages, which are never hot keys. One pass sets procedures aside and counts them, and the summaries that verify the export are also the result.
Effect: at 1 GB of input CPU 1176 -> 992 s, shuffle 4.23 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 13.44 -> 8.17 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 209 -> 169 MB; at 6 GB of input CPU 4611 -> 3617 s, shuffle 27.86 -> 27.44 GB, spill 0.00 -> 0.00 GB, read 81.24 -> 50.69 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1276 -> 886 s, shuffle 4.25 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 13.44 -> 8.17 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 210 -> 170 MB.

@@ -4,7 +4,7 @@ A record is cut into pages, each one document on one line. That bounds the docum
 even for the stand-in record that owns a large share of all visits.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import epoch_micros
@@ -17,7 +17,7 @@ from wardtally.sources.files import join
 from wardtally.sources.outputs import claim_output
 from wardtally.sources.readers import read_tables
 from wardtally.sources.schemas import PATIENTS, PAYERS, RECORDED_ENCOUNTERS, RECORDED_PROCEDURES, VISIT_DDL
-from wardtally.sources.scratch import Store, workspace
+from wardtally.sources.scratch import Store, materialize, workspace
 
 _VISIT = f"""struct<{VISIT_DDL}, recorded_at timestamp_ntz, payer_name string,
     procedures array<struct<description string, times bigint>>>"""
@@ -28,6 +28,7 @@ _JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss
 
 # In place of a page number: for a visit that names no patient, and for the procedures of a visit that does not exist.
 _NO_PATIENT, _NO_VISIT = 0, -1
+_PAGE_KEY = ["patient", "page"]
 
 
 class PatientExport:
@@ -38,27 +39,30 @@ class PatientExport:
 
     def replace(
         self, patients: DataFrame, encounters: DataFrame, payers: DataFrame, procedures: DataFrame, page_size: int
-    ) -> None:
-        """Write a new export. It takes the last one's place only if it accounts for every visit and procedure."""
+    ) -> DataFrame:
+        """Write a new export, and return a summary of each page as it is read back.
+
+        The export takes the last one's place only if it accounts for every visit and procedure.
+        """
         if page_size < 1:
             raise ValueError(f"A page must hold at least one visit, not {page_size}")
         draft, spark = self._editions.draft(), self._editions.spark
         with workspace() as store:
             later = _later_pages(encounters, page_size, store)
-            pages = store(_pages(encounters, patients, payers, procedures, later), "pages")
+            pages = store(_pages(encounters, _headings(patients, later, store), payers, procedures, later), "pages")
             known, unknown = pages.where("person IS NOT NULL"), pages.where("person IS NULL")
-            _documents(known, patients).write.options(**_JSON).json(join(draft, "documents"))
+            _documents(known).write.options(**_JSON).json(join(draft, "documents"))
             _visits(unknown).select(*encounters.columns).write.parquet(join(draft, "unmatched_visits.parquet"))
             strays = store(unknown.select(F.explode("visits.id").alias("encounter")), "stray-visits")
-            unmatched = lookup(procedures, strays, ["encounter"], "left_semi")
-            unmatched = unmatched.unionByName(procedures.where("encounter IS NULL"))
-            unmatched.write.parquet(join(draft, "unmatched_procedures.parquet"))
-            expected = [_visits(pages).count(), procedures.count()]
-        exported = _summaries(self._read(draft)).groupBy().sum("num_encounter", "num_procedure").first()
+            num_procedure = _set_aside(procedures, strays, join(draft, "unmatched_procedures.parquet"))
+            expected = [_visits(pages).count(), num_procedure]
+        summaries = materialize(_summaries(self._read(draft)), "page-summaries")
+        exported = summaries.groupBy().sum("num_encounter", "num_procedure").first()
         aside = (spark.read.parquet(join(draft, f"unmatched_{name}.parquet")) for name in ("visits", "procedures"))
         if (stored := [(count or 0) + rows.count() for count, rows in zip(exported, aside)]) != expected:
             raise RuntimeError(f"The export has {stored} visits and procedures, not {expected}")
         self._editions.publish(draft, page_size=page_size)
+        return summaries
 
     def folder(self) -> str:
         """Where the JSON files are."""
@@ -89,8 +93,8 @@ def export_patient_records(
     rows count each time, and other repeated rows once. A rerun replaces the export.
     """
     export = PatientExport(spark, claim_output(spark, output, "patient-export"))
-    export.replace(*read_tables(spark, source, PATIENTS, RECORDED_ENCOUNTERS, PAYERS, RECORDED_PROCEDURES), page_size)
-    return _summaries(export.documents())
+    tables = read_tables(spark, source, PATIENTS, RECORDED_ENCOUNTERS, PAYERS, RECORDED_PROCEDURES)
+    return export.replace(*tables, page_size)
 
 
 def _people(patients: DataFrame) -> DataFrame:
@@ -98,58 +102,70 @@ def _people(patients: DataFrame) -> DataFrame:
 
 
 def _later_pages(encounters: DataFrame, page_size: int, store: Store) -> DataFrame:
-    """The `page` of each visit `id` that is not on a first one. Only the keys of long records are put in order."""
+    """The `patient` and `page` of each visit `id` beyond a first page. Only keys of long records are put in order."""
     long = encounters.groupBy("patient").count().where(F.col("count") > page_size).select("patient")
     order = {"has_start": F.isnotnull("start"), "moment": F.zeroifnull(epoch_micros("start"))}
     keys = encounters.withColumns(order).select("patient", *order, "id")
     keys = store(lookup(keys, store(long, "long-records"), ["patient"], "left_semi"), "visit-keys")
     numbered = Timeline.of(keys, ["patient"], [*order, "id"]).running_total(nth=F.lit(1)).rows()
-    later = numbered.select("id", F.expr(f"(nth - 1) div {page_size} + 1").alias("page")).where("page > 1")
-    return store(later, "later-pages")
+    paged = numbered.select("id", "patient", F.expr(f"(nth - 1) div {page_size} + 1").alias("page"))
+    return store(paged.where("page > 1"), "later-pages")
+
+
+def _headings(patients: DataFrame, later: DataFrame, store: Store) -> DataFrame:
+    """The `person` for each `page` of a known `patient`. Everyone has a first page, and its row may repeat."""
+    people, further = _people(patients), store(later.select(*_PAGE_KEY).distinct(), "page-keys")
+    return people.withColumn("page", F.lit(1)).unionByName(lookup(further, people, ["patient"]))
 
 
 def _pages(
-    encounters: DataFrame, patients: DataFrame, payers: DataFrame, procedures: DataFrame, later: DataFrame
+    encounters: DataFrame, headings: DataFrame, payers: DataFrame, procedures: DataFrame, later: DataFrame
 ) -> DataFrame:
     """All `visits` by `page`, with their `person` if known. A visit is shuffled to its procedures and to its page."""
-    spread = Spread.of(encounters, procedures, apart=["page"])
+    spread = Spread.of(encounters, procedures, apart=[])
     listed = F.sort_array(F.collect_list(F.struct("description", "times"))).alias("procedures")
     done = spread.by_key(procedure_counts(procedures), ["id"]).groupBy("id").agg(listed)
     visits = without_hot_copies(encounters, ["id"])
     visits, later = (spread.by_key(rows, ["id"]).dropDuplicates(["id"]) for rows in (visits, later))
-    page = F.when(F.isnull("patient"), _NO_PATIENT).otherwise(F.coalesce("page", F.lit(1)))
+    later = later.withColumnRenamed("patient", "record")
+    page = F.when(F.isnull("patient"), _NO_PATIENT).when(F.expr("patient = record"), F.col("page")).otherwise(1)
     visits = visits.join(later, "id", "left").withColumn("page", page).join(done, "id", "full")
     # Rows without a patient travel under their own id, or they would all meet in one task.
-    owner = {"patient": F.coalesce("patient", "id")}
-    visits = visits.withColumns(owner | {"page": F.coalesce("page", F.lit(_NO_VISIT))})
+    owner, page = F.coalesce("patient", "id"), F.coalesce("page", F.lit(_NO_VISIT))
+    visits = visits.withColumns({"patient": owner, "page": page})
     insurers = keyed(payers, "payer", F.col("name").alias("payer_name"))
     visits = lookup(visits, insurers, ["payer"], "left", like=encounters)
 
-    def if_numbered(name: str) -> Column:
-        return F.when(F.col("page") > _NO_PATIENT, F.col(name)).alias(name)
-
-    def filled(rows: DataFrame) -> DataFrame:
-        columns = (if_numbered(name) if name == "patient" else name for name in encounters.columns)
-        visit = F.struct(*columns, "payer_name", F.coalesce("procedures", F.array()).alias("procedures"))
-        in_order = F.sort_array(F.collect_list(F.struct("start", "id", visit.alias("visit"))))["visit"]
-        person = F.first(if_numbered("person"))
-        return rows.groupBy("patient", "page").agg(person.alias("person"), in_order.alias("visits"))
-
-    like = encounters.withColumns(owner)
-    return lookup(visits, _people(patients), ["patient"], "left", then=filled, like=like, spread=spread)
+    patient = F.when(F.col("page") > _NO_PATIENT, F.col("patient")).alias("patient")
+    columns = (patient if name == "patient" else name for name in encounters.columns)
+    visit = F.struct(*columns, "payer_name", F.coalesce("procedures", F.array()).alias("procedures"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "id", visit.alias("visit"))))["visit"]
+    # Unlike a patient, a page is never a hot key. Splitting off hot keys would compute the visits once for each part.
+    filled = spread.by_key(visits, _PAGE_KEY).groupBy(*_PAGE_KEY).agg(in_order.alias("visits"))
+    version = F.row_number().over(Window.partitionBy(*_PAGE_KEY).orderBy("person"))
+    pages = filled.join(spread.by_key(headings, _PAGE_KEY).distinct().withColumn("version", version), _PAGE_KEY, "full")
+    # Should patient rows share an id and yet differ, their visits are still exported once.
+    wanted = F.when(F.isnull("visits"), F.col("page") == 1).otherwise(F.coalesce("version", F.lit(1)) == 1)
+    return pages.where(wanted).select(*_PAGE_KEY, "person", F.coalesce("visits", F.array()).alias("visits"))
 
 
 def _visits(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("page") != _NO_VISIT).select(F.explode("visits").alias("visit")).select("visit.*")
 
 
-def _documents(pages: DataFrame, patients: DataFrame) -> DataFrame:
+def _documents(pages: DataFrame) -> DataFrame:
     fields = [*RECORDED_ENCOUNTERS.schema.names, "payer_name", "procedures"]
     visits = F.transform("visits", lambda visit: F.struct(*(visit[name].alias(name) for name in fields)))
-    visited = pages.where("page = 1").select("patient")
-    unvisited = _people(patients).join(visited, "patient", "left_anti").distinct()
-    blank = unvisited.withColumns({"page": F.lit(1), "visits": F.array()})
-    return pages.unionByName(blank).select(F.col("person").alias("patient"), "page", visits.alias("visits"))
+    return pages.select(F.col("person").alias("patient"), "page", visits.alias("visits"))
+
+
+def _set_aside(procedures: DataFrame, strays: DataFrame, path: str) -> int:
+    """Write the procedures of `strays` and those that name no visit. The same pass counts all procedure rows."""
+    seen = Observation()
+    marked = lookup(procedures, strays.withColumn("is_stray", F.lit(True)), ["encounter"], "left")
+    unmatched = marked.observe(seen, F.count("*").alias("rows")).where("is_stray OR encounter IS NULL")
+    unmatched.drop("is_stray").write.parquet(path)
+    return seen.get["rows"]
 
 
 def _summaries(documents: DataFrame) -> DataFrame:
