@@ -73,6 +73,24 @@ def test_items_that_share_a_part_are_told_apart_by_the_rest(spark):
     assert unordered(found.select("doc_id", "item_ids")) == unordered(enumerate(expected))
 
 
+def test_only_words_that_open_a_passage_of_an_item_get_seeds(spark, monkeypatch):
+    seeds, made = decontamination._seeds, []
+
+    def recorded(*arguments, **options):
+        made.append(seeds(*arguments, **options).collect())
+        return seeds(*arguments, **options)
+
+    monkeypatch.setattr(decontamination, "_seeds", recorded)
+    # The item is made up for the test. In the leak, its first three words cross the end of a block.
+    item = " ".join(f"item{number}" for number in range(13))
+    leak = f"{'other ' * 511}{item.upper()} end"
+    rows = [(1, leak), (1, leak), (1, "other words"), (None, leak), (2, None), (3, "")]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), benchmark(spark, [(5, item), (6, None)])
+    expected = [(number, True, [5], 511) if text == leak else (number, False, [], None) for number, text in rows]
+    assert unordered(benchmark_overlaps(docs, items)) == unordered(expected)
+    assert {row.word for row in made[-1]} == set(range(511, 522))
+
+
 def test_odd_rows(spark, odd):
     ending = " ".join(ODD_ROWS[10][1].split()[-20:])
     items = benchmark(spark, 2 * [(1, ending), (None, ODD_ROWS[4][1]), (2, ODD_ROWS[2][1]), (3, None), (4, "")])

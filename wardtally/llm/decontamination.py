benchmark_contamination: make seeds only where a passage can begin

Symptom: Searching a corpus for benchmark passages spent CPU on words that could not match.
Evidence: On 0.51 GB the scan of the texts took 163 of 221 JVM CPU s. It hashed, exploded and looked up two seeds for every word.
Fix: All masks begin with the same three words, so one lookup of those now drops a position before its seeds are made. That broadcast counts against the existing limit.
Effect: at 0.6 GB of input CPU 1160 -> 300 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 92 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10169 -> 1234 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 233 -> 30 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 487 -> 205 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,7 +3,8 @@
 A document overlaps a benchmark item when 13 consecutive words of each agree in at least 11 places, regardless
 of case and punctuation. Hashing plain runs of words would miss that, so each position is hashed through spaced
 seeds: masks whose zeros ignore a word. Wherever two substitutions fall among 13 words, one of the masks fits
-between them, so no overlap is lost. Every hit is then verified on the words around it.
+between them, so no overlap is lost. Every hit is then verified on the words around it. All masks begin with the same
+three words, their opening, so a position whose opening is in no item needs no seeds.
 
 Thousands of items can share an instruction. A hit is therefore first held against the words that all items of its seed
 have in common, which confirms or clears them all at once. Only a hit that hinges on the words in which they differ
@@ -25,6 +26,7 @@ MASKS = ("1111011", "111010011")
 # A window that holds a seed starts at most this many words before it.
 _LEAD = WINDOW - min(map(len, MASKS))
 _CONTEXT = _LEAD + WINDOW
+_OPENING = min(mask.index("0") for mask in MASKS)
 _BLOCK = 512
 
 
@@ -64,8 +66,11 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, broadcast_seeds: int) -
     with workspace() as store:
         items = store(items.distinct(), "benchmark-seeds")
         common = store(_in_common(items), "common-contexts")
-        seeds = _seeds(docs, document_key(docs), filler=0)
-        if common.count() <= broadcast_seeds:
+        n_seeds = common.count()
+        # Each opening has a seed for every mask, which bounds their number. Both count against the one limit.
+        openings = _openings(items) if n_seeds + n_seeds // len(MASKS) <= broadcast_seeds else None
+        seeds = _seeds(docs, document_key(docs), filler=0, openings=openings)
+        if n_seeds <= broadcast_seeds:
             seeds = seeds.join(F.broadcast(common.select("seed")), "seed", "left_semi")
         hits = store(_possible_hits(seeds, common), "benchmark-hits")
 
@@ -106,11 +111,21 @@ def _possible_hits(seeds: DataFrame, common: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(rows: DataFrame, owner: Column, filler: int) -> DataFrame:
+def _opening(words: Column, at: Column) -> Column:
+    """The hash of the words that all masks begin with, for the context that starts `at` a place in `words`."""
+    return F.xxhash64(*(F.get(words, at + (_LEAD + step)) for step in range(_OPENING)))
+
+
+def _openings(items: DataFrame) -> DataFrame:
+    return items.select(_opening(F.col("item_context"), F.lit(0)).alias("opening")).distinct()
+
+
+def _seeds(rows: DataFrame, owner: Column, filler: int, openings: DataFrame | None = None) -> DataFrame:
     """One row for each word and mask, with the hashes of the words around it as `context`.
 
     `filler` stands for the words beyond a text's ends; the two sides use different ones, so these never agree.
     Texts are first cut into overlapping blocks, so that no row of a word has to carry a whole long text.
+    If `openings` are given, they are broadcast, and only the words that begin one of them get rows.
     """
     hashes = F.transform(F.regexp_extract_all(F.lower(text_of(rows)), F.lit(WORD), 0), lambda word: F.xxhash64(word))
     before, after = (F.array_repeat(F.lit(filler).cast("long"), length) for length in (_LEAD, WINDOW))
@@ -119,7 +134,7 @@ def _seeds(rows: DataFrame, owner: Column, filler: int) -> DataFrame:
         F.xxhash64(F.lit(number), *(F.get(block, at + (_LEAD + step)) for step, bit in enumerate(mask) if bit == "1"))
         for number, mask in enumerate(MASKS)
     )
-    return (
+    places = (
         rows.select(owner.alias("owner"), F.concat(before, hashes, after).alias("padded"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("padded") - _CONTEXT, F.lit(_BLOCK))))
         .select(
@@ -129,14 +144,15 @@ def _seeds(rows: DataFrame, owner: Column, filler: int) -> DataFrame:
             F.slice("padded", F.col("offset") + 1, _BLOCK + _CONTEXT - 1).alias("block"),
         )
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size(block) - _CONTEXT)))
-        .withColumn("seed", F.explode(F.array(*seeds)))
-        .select(
-            "owner",
-            "n_words",
-            "seed",
-            (F.col("offset") + at).alias("word"),
-            F.slice(block, at + 1, _CONTEXT).alias("context"),
-        )
+    )
+    if openings is not None:
+        places = places.join(F.broadcast(openings), _opening(block, at) == F.col("opening"), "left_semi")
+    return places.withColumn("seed", F.explode(F.array(*seeds))).select(
+        "owner",
+        "n_words",
+        "seed",
+        (F.col("offset") + at).alias("word"),
+        F.slice(block, at + 1, _CONTEXT).alias("context"),
     )
 
 
